@@ -1,0 +1,157 @@
+"""Reports for the people who approve batches: what they would touch, and what they did."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratebook.functions.codes import default_nulls, status_label
+from ratebook.functions.prices import is_finite, match_tier
+from ratebook.functions.times import month_name
+from ratebook.operators.batches import lines_of, with_status
+from ratebook.operators.cells import (
+    live_cells,
+    price_cells,
+    rates,
+    version_cells,
+    working_entries,
+)
+from ratebook.operators.combine import hot_join, union_all, with_counts
+from ratebook.operators.routing import (
+    CARD_KINDS,
+    cover,
+    distinct_mapping,
+    resolve_codes,
+    routes,
+)
+from ratebook.operators.validation import priced_lines
+from ratebook.operators.versions import current_plan_links, published_cards, versions_as_of
+from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE, VERSION_KEY
+from ratebook.sources.scratch import materialize, side_by_side
+from ratebook.sources.tables import Tables
+from ratebook.status import Status
+
+
+def batch_status_report(batches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Batches, lines and flagged lines by load month and outcome."""
+    sizes = lines.groupBy("batch_id").agg(
+        F.count("*").alias("n_lines"), F.expr(f"count_if(status != {Status.VALIDATED}) AS n_flagged")
+    )
+    labelled = with_counts(batches, sizes, "batch_id").withColumns(
+        {"load_month": month_name("loaded_at"), "status_label": status_label(F.col("status"))}
+    )
+    return (
+        default_nulls(labelled, {"load_month": "unknown"})
+        .groupBy("load_month", "status_label")
+        .agg(
+            F.count("*").alias("n_batches"),
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_flagged").alias("n_flagged"),
+        )
+    )
+
+
+def published_batch_audit(tables: Tables) -> DataFrame:
+    """Per published batch, its prices that stand, differ or are missing in the versions in force."""
+    published = with_status(tables.price_batches, Status.PUBLISHED).select("batch_id", "effective_at")
+    lines = priced_lines(lines_of(tables.price_lines, published)).join(published, "batch_id")
+    asked = materialize(hot_join(lines, routes(tables.price_mapping, tables), SOURCE_KEY, "left"))
+    moments = asked.select("card_id", "effective_at").distinct()
+    in_force = versions_as_of(moments, tables.card_versions, "effective_at").drop("valid_from")
+    stored = (
+        version_cells(in_force.select(VERSION_KEY).distinct(), tables)
+        .groupBy(*ADDRESS, "card_version")
+        .agg(
+            F.expr("count(param_value) = count(*) AND min(param_value) = max(param_value) AS agrees"),
+            F.max("param_value").alias("value"),
+        )
+    )
+    asked = hot_join(asked, in_force, ["card_id", "effective_at"], "left")
+    found = hot_join(asked, stored, [*ENTRY_ADDRESS, "card_version"], "left", also=match_tier())
+    stands = "bool_and(if(tier IS NULL, NULL, agrees AND value = double(price))) AS stands"
+    counts = (
+        found.groupBy(*LINE_KEY, "price")
+        .agg(F.expr(stands))
+        .groupBy("batch_id")
+        .agg(
+            F.expr("count_if(stands) AS n_matching"),
+            F.expr("count_if(NOT stands) AS n_differing"),
+            F.expr("count_if(stands IS NULL) AS n_missing"),
+        )
+    )
+    return with_counts(published.select("batch_id"), counts, "batch_id")
+
+
+def unapplied_lines(batches: DataFrame, tables: Tables) -> DataFrame:
+    """Mapped keys that could not change a price, with the `reason` where their path ends."""
+    addresses = (
+        price_cells(working_entries(tables.card_entries, tables), tables)
+        .groupBy(ADDRESS)
+        .agg(F.expr("bool_or(card_version > 0) AS is_live"), F.expr("bool_or(card_version = 0) AS in_draft"))
+        .where("is_live")
+    )
+    cards = published_cards(tables.card_versions).selectExpr("card_id", "true AS reaches")
+    paths = cover(hot_join(routes(tables.price_mapping, tables), cards, "card_id"), addresses, "left")
+    targets = distinct_mapping(tables.price_mapping).selectExpr(*SOURCE_KEY, "true AS is_target")
+    reason = """CASE
+        WHEN count(reaches) = 0 THEN 'no_card'
+        WHEN count(is_live) = 0 THEN 'no_live_cell'
+        WHEN count_if(in_draft) = 0 THEN 'no_draft_cell' END AS reason"""
+    keys = union_all([paths, targets]).groupBy(SOURCE_KEY)
+    futile = keys.agg(F.expr(reason), F.count("is_target").alias("n_targets")).where("reason IS NOT NULL")
+    lines = lines_of(tables.price_lines, batches).select(LINE_KEY)
+    return hot_join(lines, futile, SOURCE_KEY).distinct()
+
+
+def plan_impact(batches: DataFrame, tables: Tables) -> DataFrame:
+    """Per batch and plan, the cards it changes, their uses, and the uses that no line asked for.
+
+    A card's uses are counted per plan before they meet the batches. Only a use that a plan links
+    to several cards is followed one by one, so that it is not counted twice.
+    """
+    cards = published_cards(tables.card_versions).select("card_id")
+    links = current_plan_links(tables.plan_links, tables.model_versions)
+    links = hot_join(links, cards, "card_id", "semi").select("plan_id", "card_id", F.struct(*USE).alias("use"))
+    named = resolve_codes(tables.price_mapping, tables.catalog_codes, CARD_KINDS)
+    named = named.select(*SOURCE_KEY, F.struct(*USE).alias("use")).distinct()
+    asked = hot_join(lines_of(tables.price_lines, batches), named, SOURCE_KEY)
+    links, asked = side_by_side(
+        batches.sparkSession,
+        lambda: materialize(links, "links"),
+        lambda: materialize(asked.select("batch_id", "use").distinct(), "asked"),
+    )
+    plan_uses = links.groupBy("plan_id", "use").agg(F.expr("count(*) > 1 AS is_shared"))
+    bundles = (
+        hot_join(links, plan_uses, ["plan_id", "use"])
+        .groupBy("plan_id", "card_id", F.expr("if(is_shared, use, NULL) AS shared_use"))
+        .agg(F.expr("count_if(NOT is_shared) AS n_sole_uses"))
+    )
+    reached = hot_join(asked, links.select("use", "card_id").distinct(), "use")
+    touched = hot_join(reached.select("batch_id", "card_id").distinct(), bundles, "card_id")
+    pair = ["batch_id", "plan_id"]
+    impact = touched.groupBy(pair).agg(
+        F.count_distinct("card_id").alias("n_cards"),
+        F.expr("sum(n_sole_uses) + count(DISTINCT shared_use) AS n_uses"),
+    )
+    intended = hot_join(asked, plan_uses, "use").groupBy(pair).agg(F.count("*").alias("n_asked"))
+    return with_counts(impact, intended, pair).selectExpr(
+        *pair, "n_cards", "n_uses", "n_uses - n_asked AS n_side_uses"
+    )
+
+
+def largest_price_changes(batches: DataFrame, tables: Tables, top: int = 5) -> DataFrame:
+    """The `top` biggest relative moves of each batch against the live rates.
+
+    Spark applies the rank limit before the shuffle too, so a large batch sends few rows.
+    """
+    live = rates(live_cells(tables)).where((F.col("rate") > 0) & is_finite(F.col("rate")))
+    lines = priced_lines(lines_of(tables.price_lines, batches))
+    given = cover(hot_join(lines, routes(tables.price_mapping, tables), SOURCE_KEY), live)
+    moves = given.where("double(price) != rate").selectExpr(
+        "batch_id",
+        *ADDRESS,
+        "rate AS old_rate",
+        "price AS new_price",
+        "(double(price) - rate) / rate AS change_ratio",
+    )
+    by_size = Window.partitionBy("batch_id").orderBy(F.abs("change_ratio").desc(), *ADDRESS, "new_price")
+    ranked = moves.distinct().withColumn("move_rank", F.row_number().over(by_size))
+    return ranked.where(F.col("move_rank") <= top).select("batch_id", "move_rank", *moves.columns[1:])

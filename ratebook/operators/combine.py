@@ -1,0 +1,74 @@
+"""Joins and unions that work on any table."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _same_value(name: str) -> str:
+    """An expression equal to the column, whose partitioning the planner does not carry over."""
+    return f"greatest(`{name}`, NULL)"
+
+
+def hot_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join on a key that may hold a large share of the rows.
+
+    Spark broadcasts a side that it measures as small, and otherwise splits oversized partitions.
+    It only splits, though, if both sides come straight from a shuffle and the next step does not
+    lean on the join's partitioning. An aggregate on the same key, before or after, would leave the
+    hot key in one task. Passing the key through an identity expression rules out both cases.
+
+    `also` is a further condition on a matching pair. The key columns are those of `left`.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    twins = {name: f"right_{name}" for name in key}
+    right = right.selectExpr(
+        [f"{_same_value(c)} AS `{twins[c]}`" if c in twins else f"`{c}`" for c in right.columns]
+    )
+    matches = F.expr(" AND ".join(f"`{name}` = `{twin}`" for name, twin in twins.items()))
+    joined = left.join(right, matches if also is None else matches & also, how)
+    return joined.drop(*twins.values()).withColumn(key[0], F.expr(_same_value(key[0])))
+
+
+def mark_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add a boolean `name`: whether `others` holds the row's key. Rows are never multiplied."""
+    keys = others.select(*key).distinct().withColumn(name, F.lit(True))
+    return hot_join(rows, keys, key, "left").withColumn(name, F.expr(f"`{name}` IS NOT NULL"))
+
+
+def with_counts(rows: DataFrame, counts: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Add the columns of `counts`, which has one row per key, with 0 where it lacks the key."""
+    key = [key] if isinstance(key, str) else list(key)
+    added = [name for name in counts.columns if name not in key]
+    return rows.join(counts, key, "left").fillna(0, added)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; missing columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Insert `rows` into the columns that they name. The table's other columns are null."""
+    if unknown := set(rows.columns) - set(table.columns):
+        raise ValueError(f"The table has no column {', '.join(sorted(unknown))}.")
+    return union_all([table, rows])
+
+
+def upsert_rows(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Put `rows` in the place of all the table's rows with the same key."""
+    return append_rows(hot_join(table, rows.select(*key).distinct(), key, "anti"), rows)
+
+
+def highest(name: str, *tables: DataFrame) -> int:
+    """The largest value of a whole-number column in any of the tables, and at least 0."""
+    largest = union_all(table.select(name) for table in tables).agg(F.max(name)).first()[0]
+    return max(largest or 0, 0)

@@ -1,0 +1,49 @@
+"""Which batches must wait for each other, and which parts of the catalog are independent."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.operators.batches import pending_batches, queue_order
+from ratebook.operators.combine import hot_join, with_counts
+from ratebook.operators.graphs import connected_components, queue_depths
+from ratebook.operators.ordering import number_rows
+from ratebook.operators.routing import reached_cards
+from ratebook.operators.versions import published_cards
+from ratebook.sources.scratch import materialize, side_by_side
+from ratebook.sources.tables import Tables
+
+
+def _reach(batches: DataFrame, tables: Tables) -> DataFrame:
+    return materialize(reached_cards(batches, tables).select("batch_id", "card_id"), "reach")
+
+
+def batch_waves(batches: DataFrame, tables: Tables) -> DataFrame:
+    """Each batch's `wave`, one after the last wave of the earlier batches that share a card."""
+    (queue, n_batches), reach = side_by_side(
+        batches.sparkSession,
+        lambda: number_rows(batches.select("batch_id", "effective_at"), queue_order(), "turn"),
+        lambda: _reach(batches, tables),
+    )
+    depths = queue_depths(reach.join(queue, "batch_id"), "card_id", n_batches)
+    waves = queue.join(depths, "turn", "left").selectExpr("batch_id", "int(coalesce(depth, 1)) AS wave")
+    return with_counts(waves, reach.groupBy("batch_id").agg(F.count("*").alias("n_cards")), "batch_id")
+
+
+def card_groups(tables: Tables) -> DataFrame:
+    """Each published card with the group that batches tie it into, named by its smallest card.
+
+    A batch ties its cards to the smallest of them, which connects them without pairing them all.
+    """
+    reach = _reach(tables.price_batches, tables)
+    hubs = reach.groupBy("batch_id").agg(F.min("card_id").alias("hub"))
+    roots = connected_components(hot_join(reach, hubs, "batch_id").select("card_id", "hub"))
+    pending = hubs.join(pending_batches(tables.price_batches), "batch_id", "semi")
+    pending = pending.groupBy(F.col("hub").alias("card_id")).agg(F.count("*").alias("n_pending"))
+    cards = with_counts(published_cards(tables.card_versions).select("card_id"), pending, "card_id")
+    cards = cards.join(roots.withColumnRenamed("node", "card_id"), "card_id", "left").selectExpr(
+        "card_id", "coalesce(root, card_id) AS group_id", "n_pending"
+    )
+    groups = cards.groupBy("group_id").agg(
+        F.count("*").alias("n_cards"), F.sum("n_pending").alias("n_pending")
+    )
+    return hot_join(cards.drop("n_pending"), groups, "group_id")

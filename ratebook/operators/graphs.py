@@ -1,0 +1,84 @@
+"""Graph computations whose number of Spark jobs stays small however long the chains are."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.operators.combine import hot_join
+from ratebook.operators.ordering import running_totals
+from ratebook.sources.scratch import materialize, materialize_measuring
+
+# Sweeps after which a queue counts as deep enough for pointer jumping to pay off.
+PLAIN_SWEEPS = 6
+
+
+def _star_step(edges: DataFrame) -> DataFrame:
+    """Hang every node's larger neighbours, then its smaller ones, on its smallest neighbour.
+
+    Edges point from `high` to `low`. `has_moved` marks those that either half changed.
+    """
+    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    raised = hot_join(edges, smallest, "low", "left").selectExpr(
+        "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS has_moved"
+    )
+    smallest = raised.groupBy("high").agg(F.min("low").alias("smallest"))
+    lowered = hot_join(raised, smallest, "high").selectExpr(
+        "if(low = smallest, high, low) AS high",
+        "smallest AS low",
+        "has_moved OR low != smallest AS has_moved",
+    )
+    return lowered.groupBy("high", "low").agg(F.bool_or("has_moved").alias("has_moved"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` but the smallest of its component, that smallest node as `root`.
+
+    `edges` has two columns of node ids. This is the alternating algorithm of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which about halves every path per step.
+    """
+    edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges, n_open = materialize_measuring(edges.distinct(), F.count("*"), "edges")
+    while n_open:
+        stars = _star_step(edges.select("high", "low"))
+        edges, n_open = materialize_measuring(stars, F.count_if("has_moved"), "stars")
+    return edges.selectExpr("high AS node", "low AS root")
+
+
+def _depths_along(blockers: DataFrame) -> DataFrame:
+    """The depth of each job if it only waited along `blocker` links, found by pointer jumping."""
+    links, n_open = blockers.selectExpr("turn", "blocker", "coalesce(distance, 1) AS depth"), 1
+    while n_open:
+        above = links.selectExpr("turn AS blocker", "blocker AS further", "depth AS more")
+        jumped = hot_join(links, above, "blocker", "left").selectExpr(
+            "turn", "further AS blocker", "depth + coalesce(more, 0) AS depth"
+        )
+        links, n_open = materialize_measuring(jumped, F.count("blocker"), "jumps")
+    return links.select("turn", "depth")
+
+
+def queue_depths(needs: DataFrame, resource: str, last_turn: int) -> DataFrame:
+    """The `depth` of each job: 1 plus the greatest depth of an earlier job that shares a resource.
+
+    `needs` has one row per job, named by its `turn`, and resource. A sweep carries depths along the
+    whole line of every resource at once, so a busy resource costs no more sweeps than a quiet one.
+    Chains that keep changing resource are shortened by pointer jumping.
+    """
+    in_line = running_totals(needs, [resource], "turn", last_turn, {"place": ("sum", F.lit(1))})
+    in_line = materialize(in_line.selectExpr("turn", resource, "coalesce(place, 0) AS place"), "line")
+    depths = in_line.groupBy("turn").agg(F.expr("max(place) + 1 AS depth"))
+    slowest = {"ahead": ("max", F.expr("struct(depth - place AS delay, turn, place)"))}
+    for sweep in count(1):
+        seen = running_totals(hot_join(in_line, depths, "turn"), [resource], "turn", last_turn, slowest)
+        waits = seen.withColumn("earliest", F.expr("coalesce(ahead.delay + place, 1)")).groupBy("turn")
+        waits = waits.agg(
+            F.expr("max(earliest) > max(depth) AS has_grown"),
+            F.expr("max_by(struct(ahead.turn AS blocker, place - ahead.place AS distance), earliest) AS link"),
+            F.max("earliest").alias("depth"),
+        )
+        waits, n_grown = materialize_measuring(waits, F.count_if("has_grown"), "depths")
+        depths = waits.select("turn", "depth")
+        if not n_grown:
+            return depths
+        if sweep >= PLAIN_SWEEPS:
+            depths = _depths_along(waits.select("turn", "link.*"))

@@ -1,0 +1,139 @@
+"""Prices over time: as they stood, how they changed, and where the version history is unsound."""
+
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.functions.times import moment
+from ratebook.operators.cells import live_and_draft_cells, rates, version_cells
+from ratebook.operators.combine import highest, hot_join
+from ratebook.operators.ordering import running_totals
+from ratebook.operators.versions import published_headers
+from ratebook.schemas import ADDRESS, VERSION_KEY
+from ratebook.sources.tables import Tables
+
+
+def _version_chain(card_versions: DataFrame, last_version: int) -> DataFrame:
+    """Published headers with their neighbours `previous` and `next`, and their gapless `position`.
+
+    `latest_earlier_date` is the greatest date among the card's lower headers.
+    """
+    headers = published_headers(card_versions).select(*VERSION_KEY, "valid_from")
+    header = F.struct("card_version", "valid_from")
+    behind = {
+        "previous": ("max", header),
+        "latest_earlier_date": ("max", "valid_from"),
+        "position": ("sum", F.lit(1)),
+    }
+    chain = running_totals(headers, ["card_id"], "card_version", last_version, behind)
+    ahead = {"next": ("min", header)}
+    chain = running_totals(chain, ["card_id"], "card_version", last_version, ahead, reverse=True)
+    return chain.fillna(0, ["position"])
+
+
+def _change_kind(old: str, new: str) -> Column:
+    kind = f"CASE WHEN {old} IS NULL THEN 'added' WHEN {new} IS NULL THEN 'removed' ELSE 'changed' END"
+    return F.expr(kind).alias("change_kind")
+
+
+def prices_as_of(tables: Tables, moments: Iterable[datetime]) -> DataFrame:
+    """The rate of every address in the version that was in force at each moment.
+
+    A version that several moments share is read once.
+    """
+    as_of = F.explode(F.array([moment(when) for when in sorted(set(moments))]))
+    started = published_headers(tables.card_versions).withColumn("as_of", as_of)
+    in_force = started.where("valid_from <= as_of").groupBy("card_id", "as_of")
+    in_force = in_force.agg(F.max("card_version").alias("card_version"))
+    versions = in_force.select(VERSION_KEY).distinct()
+    priced = hot_join(rates(version_cells(versions, tables), "card_version"), in_force, VERSION_KEY)
+    return priced.select("as_of", *ADDRESS, "card_version", "rate")
+
+
+def version_price_diff(tables: Tables) -> DataFrame:
+    """The rates that each published version added, removed or changed against the one before.
+
+    Each cell counts as new in its own version and as old in the next, so one grouping does the
+    work of a self-join.
+    """
+    chain = _version_chain(tables.card_versions, highest("card_version", tables.card_versions))
+    versions = chain.selectExpr(
+        *VERSION_KEY, "previous.card_version AS lower", "next.card_version AS higher"
+    )
+    roles = "stack(2, card_version, lower, true, higher, card_version, false)"
+    sides = version_cells(versions, tables).selectExpr(
+        *ADDRESS, "param_value", f"{roles} AS (card_version, previous_version, is_new)"
+    )
+    pair = ["card_version", "previous_version"]
+    compared = (
+        sides.where("card_version IS NOT NULL AND previous_version IS NOT NULL")
+        .groupBy(*ADDRESS, *pair)
+        .agg(
+            F.expr("max(if(is_new, NULL, param_value)) AS old_rate"),
+            F.expr("max(if(is_new, param_value, NULL)) AS new_rate"),
+        )
+    )
+    return compared.where("NOT old_rate <=> new_rate").select(
+        *ADDRESS, *pair, _change_kind("old_rate", "new_rate"), "old_rate", "new_rate"
+    )
+
+
+def price_intervals(tables: Tables) -> DataFrame:
+    """One row per address and longest run of consecutive versions with the same rate."""
+    last_version = highest("card_version", tables.card_versions)
+    versions = _version_chain(tables.card_versions, last_version).selectExpr(
+        *VERSION_KEY,
+        "position",
+        "valid_from",
+        "next.valid_from AS valid_to",
+        "next IS NULL AS is_latest",
+    )
+    history = rates(version_cells(versions, tables), *versions.columns[1:])
+    price = [*ADDRESS, "rate"]
+    history = running_totals(history, price, "position", last_version, {"seen": ("sum", F.lit(1))})
+    # The number of earlier versions without this rate stays the same exactly as long as a run does.
+    runs = history.groupBy(*price, F.expr("position - coalesce(seen, 0) AS run")).agg(
+        F.min("card_version").alias("first_version"),
+        F.max("card_version").alias("last_version"),
+        F.min_by("valid_from", "card_version").alias("valid_from"),
+        F.max_by("valid_to", "card_version").alias("valid_to"),
+        F.bool_or("is_latest").alias("is_latest"),
+    )
+    return runs.select(
+        *ADDRESS, "first_version", "last_version", "rate", "valid_from", "valid_to", "is_latest"
+    )
+
+
+def draft_drift(tables: Tables) -> DataFrame:
+    """Addresses of published cards whose rate in the draft is not the live one."""
+    cells = live_and_draft_cells(tables).where("latest_version IS NOT NULL")
+    compared = cells.groupBy(ADDRESS).agg(
+        F.expr("max(if(card_version > 0, param_value, NULL)) AS live_rate"),
+        F.expr("max(if(card_version = 0, param_value, NULL)) AS draft_rate"),
+    )
+    return compared.where("NOT live_rate <=> draft_rate").select(
+        *ADDRESS, _change_kind("live_rate", "draft_rate"), "live_rate", "draft_rate"
+    )
+
+
+def _shown(rows: DataFrame, anomalies: dict[str, str]) -> DataFrame:
+    names = ", ".join(f"if({sign}, '{name}', NULL)" for name, sign in anomalies.items())
+    listed = rows.selectExpr(*VERSION_KEY, f"explode(array({names})) AS anomaly")
+    return listed.where("anomaly IS NOT NULL")
+
+
+def version_anomalies(card_versions: DataFrame) -> DataFrame:
+    """Headers whose number or date would mislead the date check, and cards that cannot publish."""
+    of_headers = {
+        "gap": "card_version - coalesce(previous.card_version, 0) > 1",
+        "undated": "valid_from IS NULL",
+        "same_date": "valid_from = previous.valid_from",
+        "out_of_order": "valid_from < latest_earlier_date",
+    }
+    of_cards = {"no_draft": "lowest > 0", "never_published": "card_version = 0"}
+    chain = _version_chain(card_versions, highest("card_version", card_versions))
+    cards = card_versions.where("card_version >= 0").groupBy("card_id")
+    cards = cards.agg(F.min("card_version").alias("lowest"), F.max("card_version").alias("card_version"))
+    return _shown(chain, of_headers).union(_shown(cards, of_cards))

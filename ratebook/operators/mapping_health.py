@@ -1,0 +1,99 @@
+"""Reports for the people who maintain the mapping: dead rows, blind spots and collisions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.functions.prices import match_tier, to_price
+from ratebook.operators.cells import live_addresses, live_cells
+from ratebook.operators.combine import hot_join, with_counts
+from ratebook.operators.routing import (
+    card_uses,
+    cover,
+    distinct_mapping,
+    resolve_codes,
+    routes,
+    unmapped_lines,
+)
+from ratebook.operators.versions import published_cards
+from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, SOURCE_KEY, USE
+from ratebook.sources.tables import Tables
+
+
+def _named(mapping: DataFrame) -> DataFrame:
+    """The mapping rows that a line can match."""
+    return mapping.where("service IS NOT NULL AND destination IS NOT NULL")
+
+
+def dead_mapping_rows(tables: Tables) -> DataFrame:
+    """Distinct mapping rows that cover no live cell, with the `reason` where their path breaks."""
+    rows = distinct_mapping(tables.price_mapping).withColumnRenamed("tier", "mapped_tier")
+    cards = published_cards(tables.card_versions).select("card_id", "card_version")
+    paths = resolve_codes(rows, tables.catalog_codes, how="left")
+    paths = hot_join(paths, card_uses(tables), USE, "left")
+    paths = hot_join(paths, cards, "card_id", "left")
+    paths = hot_join(paths, live_addresses(tables), ENTRY_ADDRESS, "left")
+    all_ids = ", ".join(f"{kind}_id" for kind in CODE_COLUMNS)
+    reason = f"""CASE
+        WHEN count({all_ids}) = 0 THEN 'unknown_code'
+        WHEN count(card_id) = 0 THEN 'no_link'
+        WHEN count(card_version) = 0 THEN 'unpublished'
+        WHEN count(tier) = 0 THEN 'no_cell'
+        WHEN count_if(tier IS NOT NULL AND fits_tier) = 0 THEN 'no_tier' END AS reason"""
+    judged = paths.withColumn("fits_tier", match_tier()).groupBy(rows.columns).agg(F.expr(reason))
+    return judged.where("reason IS NOT NULL").withColumnRenamed("mapped_tier", "tier")
+
+
+def mapping_coverage(tables: Tables) -> DataFrame:
+    """Per published card, its live addresses and how many of them a price file can change."""
+    covered = cover(live_cells(tables), routes(_named(tables.price_mapping), tables, keep=[]), "left")
+    counts = (
+        covered.groupBy(ADDRESS)
+        .agg(F.expr("count(mapped_tier) > 0 AS is_covered"))
+        .groupBy("card_id")
+        .agg(F.count("*").alias("n_addresses"), F.count_if("is_covered").alias("n_covered"))
+    )
+    cards = with_counts(published_cards(tables.card_versions).select("card_id"), counts, "card_id")
+    return cards.withColumn("covered_share", F.try_divide("n_covered", "n_addresses"))
+
+
+def mapping_collisions(tables: Tables) -> DataFrame:
+    """Live addresses that several source keys control, with the first and last of those keys."""
+    covered = cover(routes(_named(tables.price_mapping), tables), live_addresses(tables))
+    controls = covered.select(*ADDRESS, F.struct(*SOURCE_KEY).alias("key")).distinct()
+    shared = controls.groupBy(ADDRESS).agg(
+        F.count("*").alias("n_keys"), F.min("key").alias("first"), F.max("key").alias("last")
+    )
+    ends = [f"{end}.{name} AS {end}_{name}" for end in ("first", "last") for name in SOURCE_KEY]
+    return shared.where("n_keys > 1").selectExpr(*ADDRESS, "n_keys", *ends)
+
+
+def current_source_prices(tables: Tables) -> DataFrame:
+    """The live price behind each source key; null where its `n_cells` cells hold several values."""
+    valued = live_cells(tables).where("param_value IS NOT NULL")
+    values = valued.groupBy(*ADDRESS, "param_value").agg(F.count("*").alias("n_cells"))
+    covered = cover(routes(_named(tables.price_mapping), tables), values).drop("mapped_tier")
+    keys = (
+        covered.distinct()
+        .groupBy(SOURCE_KEY)
+        .agg(
+            F.min("param_value").alias("value"),
+            F.sum("n_cells").alias("n_cells"),
+            F.count_distinct("param_value").alias("n_values"),
+        )
+    )
+    price = F.when(F.col("n_values") == 1, to_price(F.col("value"))).alias("price")
+    return keys.select(*SOURCE_KEY, price, "n_cells", "n_values")
+
+
+def frequent_unmapped_destinations(
+    lines: DataFrame, mapping: DataFrame, min_percent: int = 1
+) -> DataFrame:
+    """Destinations with at least `min_percent` of all unmapped lines.
+
+    Lines collapse to one row per name before the join, which makes exact counts as cheap as a sketch.
+    """
+    keys = lines.groupBy(SOURCE_KEY).agg(F.count("*").alias("n_lines"))
+    names = unmapped_lines(keys, mapping).groupBy("destination")
+    names = names.agg(F.sum("n_lines").alias("approx_lines"))
+    total = names.agg(F.sum("approx_lines")).scalar()
+    return names.where(F.col("approx_lines") * 100 >= total * min_percent)

@@ -1,0 +1,111 @@
+"""Numbering and running totals that never put a whole table, or a whole hot key, in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ratebook.sources.scratch import materialize
+
+# The most rows of one key that a window handles in one task.
+SEGMENT_ROWS = 250_000
+
+# Fixed, so that ids do not depend on the size or settings of the cluster.
+ID_BUCKETS = 4096
+
+
+class Numbered(NamedTuple):
+    rows: DataFrame
+    n_rows: int
+
+
+def _count_across_parts(rows: DataFrame, name: str, after: int) -> Numbered:
+    """Turn `name`, which counts within each `part`, into a count over all parts from `after`."""
+    rows = materialize(rows, name)
+    sizes = dict(rows.groupBy("part").agg(F.max(name)).collect())
+    in_order = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
+    starts = ",".join(map(str, accumulate(in_order, initial=after)))
+    start = F.split(F.lit(starts), ",").cast("array<bigint>")[F.col("part")]
+    return Numbered(rows.withColumn(name, start + F.col(name)).drop("part"), sum(sizes.values()))
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+) -> Numbered:
+    """Number the rows `after` + 1, `after` + 2, ... by `order`, with a range-partitioned sort.
+
+    The numbers repeat from run to run as long as `order` has no ties.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The low 33 bits of Spark's increasing id count the rows of a partition.
+    within_part = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1
+    counted = in_order.withColumns({"part": F.spark_partition_id(), name: within_part})
+    return _count_across_parts(counted, name, after)
+
+
+def assign_ids(
+    rows: DataFrame, key: Sequence[str], name: str, after: int, count: str | None = None
+) -> DataFrame:
+    """Give each row a fresh id above `after`, without gaps and the same on every retry.
+
+    `key` identifies a row. With the column `count`, each row reserves that many consecutive ids
+    and `name` is the first of them.
+    """
+    wanted = F.col(count) if count else F.lit(1)
+    so_far = Window.partitionBy("part").orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)
+    bucketed = rows.withColumn("part", F.pmod(F.hash(*key), F.lit(ID_BUCKETS)))
+    last_ids = bucketed.withColumn(name, F.sum(wanted).over(so_far))
+    return _count_across_parts(last_ids, name, after).rows.withColumn(
+        name, F.col(name) - wanted + 1
+    )
+
+
+def _earlier_rows(key: Sequence[str], order: str, reverse: bool) -> WindowSpec:
+    window = Window.partitionBy(*key).orderBy(F.desc(order) if reverse else F.asc(order))
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+# For each kind of total: how to aggregate rows, and how to merge two partial totals.
+_TOTALS = {"min": (F.min, F.least), "max": (F.max, F.greatest), "sum": (F.sum, _add)}
+
+
+def running_totals(
+    rows: DataFrame,
+    key: Sequence[str],
+    position: str,
+    last_position: int,
+    totals: dict[str, tuple[str, Column | str]],
+    reverse: bool = False,
+) -> DataFrame:
+    """Add totals over the rows that come before each row within its key; null if there are none.
+
+    `totals` maps a new column to ("min" | "max" | "sum", value). `position` is a whole number up
+    to `last_position` that no two rows of a key share. If that allows a key too many rows for one
+    task, the rows are windowed in segments and each segment takes over the totals before it.
+    """
+    steps = {name: (*_TOTALS[kind], value) for name, (kind, value) in totals.items()}
+    if last_position <= SEGMENT_ROWS:
+        earlier = _earlier_rows(key, position, reverse)
+        return rows.withColumns(
+            {name: total(value).over(earlier) for name, (total, _, value) in steps.items()}
+        )
+    segment_key = [*key, "segment"]
+    rows = materialize(rows).withColumn("segment", F.expr(f"{position} div {SEGMENT_ROWS}"))
+    segments = rows.groupBy(segment_key).agg(
+        *(total(value).alias(name) for name, (total, _, value) in steps.items())
+    )
+    earlier_segments = _earlier_rows(key, "segment", reverse)
+    carried = [total(name).over(earlier_segments).alias(name) for name, (total, *_) in steps.items()]
+    rows = rows.join(segments.select(*segment_key, F.struct(carried).alias("before")), segment_key)
+    earlier = _earlier_rows(segment_key, position, reverse)
+    merged = {
+        name: merge(total(value).over(earlier), F.col(f"before.{name}"))
+        for name, (total, merge, value) in steps.items()
+    }
+    return rows.withColumns(merged).drop("segment", "before")

@@ -1,0 +1,60 @@
+"""A model of usual prices, for spotting typing errors before they are published.
+
+    ln(price) = overall level + service effect + destination effect + effect of the pair
+
+Each effect is the mean of what the others leave unexplained. An unseen name has no effect, so a new
+pair falls back on its service and destination, and a wholly new one on the overall level.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.operators.combine import hot_join
+from ratebook.schemas import SOURCE_KEY
+from ratebook.sources.scratch import materialize
+
+# Logarithms are kept as whole multiples of 1 / UNITS. Whole sums do not depend on the order of the
+# rows, so the same lines always give the same model.
+UNITS = 10_000
+
+# The effects in the order in which they are fitted, each with the number of imagined lines at zero
+# that pull a rarely seen name towards no effect.
+_EFFECTS = [(["service"], 0), (["destination"], 1), (["service"], 0), (SOURCE_KEY, 0.25)]
+
+
+def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    key = [name for name in effects.columns if name != "effect"]
+    raised = hot_join(rows, effects, key, "left")
+    return raised.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
+
+
+@dataclass(frozen=True)
+class PriceModel:
+    level: int
+    effects: list[DataFrame]
+
+    @classmethod
+    def fit(cls, lines: DataFrame) -> "PriceModel":
+        """Learn from the lines with a price above 0."""
+        pairs = lines.where("price > 0").groupBy(SOURCE_KEY)
+        pairs = pairs.agg(F.count("*").alias("n"), F.expr(f"sum(bigint(round(ln(price) * {UNITS}))) AS total"))
+        pairs = materialize(pairs, "pairs")
+        level = pairs.selectExpr("sum(total) div sum(n)").first()[0] or 0
+        pairs, effects = pairs.withColumn("fitted", F.lit(level)), []
+        for key, prior in _EFFECTS:
+            mean = F.expr(f"bigint(round(sum(total - n * fitted) / (double(sum(n)) + {prior}))) AS effect")
+            effects.append(materialize(pairs.groupBy(key).agg(mean), "effects"))
+            pairs = _add_effect(pairs, effects[-1])
+        return cls(level, effects)
+
+    def predict(self, lines: DataFrame, tolerance: float = 5) -> DataFrame:
+        """Add `expected_price`, and `is_suspect` for prices more than `tolerance` times off it."""
+        rows = lines.withColumn("fitted", F.lit(self.level))
+        for effects in self.effects:
+            rows = _add_effect(rows, effects)
+        price, expected = F.col("price").cast("double"), F.col("expected_price")
+        return rows.select(*lines.columns, F.exp(F.col("fitted") / UNITS).alias("expected_price")).withColumn(
+            "is_suspect", (price > expected * tolerance) | (price < expected / tolerance)
+        )

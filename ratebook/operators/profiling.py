@@ -1,0 +1,57 @@
+"""The shape of the data: price spreads, card sizes and prices far off their neighbours."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.functions.prices import is_finite
+from ratebook.operators.combine import hot_join
+from ratebook.operators.ordering import number_rows
+from ratebook.schemas import ADDRESS
+
+# Ranks are off by at most a thousandth of the prices.
+QUANTILE_ACCURACY = 1000
+
+# 2^14 registers give a standard error of about 0.8%. Small sets are counted almost exactly.
+SKETCH_BITS = 14
+
+
+def price_quantiles(lines: DataFrame) -> DataFrame:
+    """Per destination, the number of prices and estimates of their 50th, 90th and 99th percentile."""
+    estimate = F.percentile_approx("price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q")
+    priced = lines.where("price IS NOT NULL").groupBy("destination")
+    return priced.agg(F.count("*").alias("n_prices"), estimate).selectExpr(
+        "destination", "n_prices", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99"
+    )
+
+
+def _distinct_estimate(name: str) -> Column:
+    hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+
+
+def card_profile(params: DataFrame) -> DataFrame:
+    """Per filing card_id, its params and estimates of its distinct elements and values."""
+    return params.groupBy("card_id").agg(
+        F.count("*").alias("n_params"),
+        _distinct_estimate("element_id").alias("approx_elements"),
+        _distinct_estimate("param_value").alias("approx_values"),
+    )
+
+
+def price_outliers(live_rates: DataFrame, factor: float = 20, min_peers: int = 5) -> DataFrame:
+    """Rates more than `factor` times off the exact median of their card, band and rate type.
+
+    One range-partitioned sort numbers all rates, and a median is then the middle of its group's
+    numbers. No task ever holds a whole card.
+    """
+    peers = ["card_id", "band_id", "rate_type_id"]
+    usable = live_rates.where((F.col("rate") > 0) & is_finite(F.col("rate")))
+    ranked = number_rows(usable, [*peers, "rate", "zone_id", "tier"], "position").rows
+    groups = ranked.groupBy(peers).agg(F.min("position").alias("first"), F.count("*").alias("n_peers"))
+    middles = groups.where(F.col("n_peers") >= min_peers).selectExpr(
+        "n_peers", "explode(sequence(first + (n_peers - 1) div 2, first + n_peers div 2)) AS position"
+    )
+    medians = ranked.join(middles, "position").groupBy(*peers, "n_peers")
+    medians = medians.agg(F.avg("rate").alias("median_rate"))
+    far_off = F.expr(f"rate > median_rate * {factor} OR rate * {factor} < median_rate")
+    return hot_join(ranked, medians, peers, also=far_off).select(*ADDRESS, "rate", "median_rate", "n_peers")

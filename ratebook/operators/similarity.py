@@ -1,0 +1,106 @@
+"""Equal files and similar cards, found without gathering any set in one row."""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.functions.text import line_text
+from ratebook.operators.combine import hot_join, union_all
+from ratebook.operators.ordering import number_rows
+from ratebook.sources.scratch import materialize
+
+_ITEM = ["zone_id", "band_id", "rate_type_id", "rate"]
+
+
+def _digest(*values: Column | str) -> Column:
+    """128 bits that stand for a member of a set."""
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
+def _fingerprint() -> Column:
+    """Aggregate over distinct `digest`s: equal for equal sets, in whatever order they come."""
+    return F.struct(
+        F.count("digest").alias("size"),
+        F.bit_xor("digest.high").alias("high"),
+        F.bit_xor("digest.low").alias("low"),
+    ).alias("fingerprint")
+
+
+def duplicate_files(inbox: DataFrame) -> DataFrame:
+    """Files with the same set of data lines as another, and the name of the one that came first."""
+    lines = inbox.withColumn("text", F.when(F.col("line_no") > 1, line_text()))
+    digest = F.when(F.col("text").isNotNull(), _digest("text")).alias("digest")
+    first_arrival = F.min("arrived_at").alias("arrived_at")
+    distinct = lines.groupBy("file_name", digest).agg(first_arrival)
+    files = distinct.groupBy("file_name").agg(first_arrival, _fingerprint())
+    files = materialize(files.where("fingerprint.size > 0"), "files")
+    contents = files.groupBy("fingerprint").agg(
+        F.expr("min(struct(arrived_at, file_name)).file_name AS original_name"),
+        F.count("*").alias("n_files"),
+    )
+    return hot_join(files, contents.where("n_files > 1"), "fingerprint").selectExpr(
+        "file_name", "original_name", "n_files", "fingerprint.size AS n_lines"
+    )
+
+
+def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """All pairs of cards that could reach the threshold, by prefix filtering.
+
+    With every card's items ordered from rare to common, the first item that two similar cards share
+    comes early in both. Items that many cards hold come last and are rarely joined on. The bounds
+    are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    """
+    holders = items.groupBy(_ITEM).agg(F.count("*").alias("n_holders")).where("n_holders > 1")
+    ranked = number_rows(hot_join(items, holders, _ITEM), ["card_id", "n_holders", *_ITEM], "position").rows
+    ends = ranked.groupBy("card_id").agg(F.max("position").alias("last"))
+    ranked = hot_join(ranked, ends, "card_id").withColumn("n_left", F.expr("last - position + 1"))
+    top, bottom = threshold.numerator, threshold.denominator
+
+    def side(name: str, enough_left: str) -> DataFrame:
+        renamed = [f"card_id AS card_{name}", f"size AS size_{name}", f"n_left AS left_{name}"]
+        return ranked.where(enough_left).selectExpr(*_ITEM, *renamed)
+
+    smaller = side("a", f"n_left * {top + bottom} >= size * {2 * top}")
+    larger = side("b", f"n_left * {bottom} >= size * {top}")
+    can_reach = F.expr(
+        "(size_a < size_b OR size_a = size_b AND card_a < card_b)"
+        f" AND least(left_a, left_b) * {top + bottom} >= (size_a + size_b) * {top}"
+    )
+    pairs = hot_join(smaller, larger, _ITEM, also=can_reach)
+    return pairs.select("card_a", "card_b", "size_a", "size_b").distinct()
+
+
+def similar_cards(
+    live_rates: DataFrame, threshold: Fraction = Fraction(3, 5), min_items: int = 3
+) -> DataFrame:
+    """Every pair of cards whose sets of positive rates have at least this Jaccard similarity.
+
+    The result is exact. Cards with equal sets are searched as one and only paired at the end.
+    """
+    items = materialize(live_rates.where("rate > 0").select("card_id", *_ITEM).distinct(), "items")
+    cards = items.withColumn("digest", _digest(*_ITEM)).groupBy("card_id").agg(_fingerprint())
+    cards = cards.where(F.col("fingerprint.size") >= min_items)
+    models = cards.groupBy("fingerprint").agg(F.min("card_id").alias("model"))
+    cards = hot_join(cards, models, "fingerprint").select("card_id", "model", "fingerprint.size")
+    cards = materialize(cards, "cards")
+    models = cards.where("card_id = model").drop("model")
+
+    candidates = _candidate_pairs(hot_join(items, models, "card_id"), threshold)
+    probed = hot_join(candidates, items.withColumnRenamed("card_id", "card_a"), "card_a")
+    shared = probed.join(items.withColumnRenamed("card_id", "card_b"), ["card_b", *_ITEM], "semi")
+    overlaps = shared.groupBy(candidates.columns).agg(F.count("*").alias("n_shared"))
+    overlaps = overlaps.selectExpr("card_a", "card_b", "n_shared", "size_a + size_b - n_shared AS n_all")
+    similar = overlaps.where(f"n_shared * {threshold.denominator} >= n_all * {threshold.numerator}")
+    equal = models.selectExpr("card_id AS card_a", "card_id AS card_b", "size AS n_shared", "size AS n_all")
+
+    pairs = union_all([similar, equal])
+    for side in "ab":
+        members = cards.selectExpr(f"model AS card_{side}", f"card_id AS member_{side}")
+        pairs = hot_join(pairs, members, f"card_{side}")
+    return pairs.where("card_a != card_b OR member_a < member_b").selectExpr(
+        "least(member_a, member_b) AS card_a",
+        "greatest(member_a, member_b) AS card_b",
+        "n_shared",
+        "n_shared / n_all AS similarity",
+    )

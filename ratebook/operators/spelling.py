@@ -1,0 +1,71 @@
+"""The nearest mapped spelling of an unmapped destination, without comparing all pairs.
+
+Cut a mapped name into k + 1 pieces. A name within k edits of it contains one piece unchanged, close
+to its old position, so an equi-join on pieces finds every candidate. The bounds on that position
+are those of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratebook.operators.combine import hot_join, mark_matches, union_all
+from ratebook.operators.routing import unmapped_lines
+from ratebook.schemas import SOURCE_KEY
+from ratebook.sources.scratch import materialize
+
+_PIECE_KEY = ["service", "size", "piece_no", "piece"]
+
+
+def _piece(text: str, edits: int, shift: str = "0") -> str:
+    """Piece `piece_no` of a name of length `size`, read from `text` at an offset of `shift`."""
+    start, end = (f"int({number} * size div {edits + 1})" for number in ("piece_no", "(piece_no + 1)"))
+    return f"substring({text}, {start} + {shift} + 1, {end} - {start}) AS piece"
+
+
+def _nearest_within(names: DataFrame, candidates: DataFrame, edits: int) -> DataFrame:
+    """For each of `names`, the `best` candidate of its service that is at most `edits` away."""
+    indexed = candidates.selectExpr(
+        "*", "length(spelling) AS size", f"explode(sequence(0, {edits})) AS piece_no"
+    ).selectExpr("*", _piece("spelling", edits))
+    # Some unchanged piece has at most as many edits before it as there are pieces, and so after it.
+    placements = ", ".join(
+        f"({growth}, {piece_no}, {shift})"
+        for growth in range(-edits, edits + 1)
+        for piece_no in range(edits + 1)
+        for shift in range(-piece_no, piece_no + 1)
+        if abs(growth - shift) <= edits - piece_no
+    )
+    probes = (
+        names.selectExpr(*SOURCE_KEY, "typed", f"inline(array({placements})) AS (growth, piece_no, shift)")
+        .withColumn("size", F.expr("length(typed) - growth"))
+        .selectExpr("*", _piece("typed", edits, "shift"))
+    )
+    pairs = hot_join(probes, indexed, _PIECE_KEY)
+    near = pairs.withColumn("edits", F.levenshtein("typed", "spelling", edits)).where("edits >= 0")
+    return near.groupBy(SOURCE_KEY).agg(F.expr("min(struct(edits, suggestion)) AS best"))
+
+
+def suggest_mappings(lines: DataFrame, mapping: DataFrame, max_edits: int = 3) -> DataFrame:
+    """Each unmapped source key with the closest destination that its service has mapped.
+
+    Names are compared in lower case and without outer spaces. Most slips are a single edit, and
+    long pieces match few names, so those are settled first and only the rest is searched widely.
+    """
+    names = (
+        unmapped_lines(lines, mapping)
+        .groupBy(SOURCE_KEY)
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("batch_id").alias("n_batches"))
+        .withColumn("typed", F.lower(F.trim("destination")))
+    )
+    names = materialize(mark_matches(names, mapping, ["service"], "service_known"), "unmapped")
+    candidates = (
+        mapping.where("destination NOT IN ('', '*')")
+        .selectExpr("service", "destination AS suggestion")
+        .distinct()
+        .withColumn("spelling", F.lower(F.trim("suggestion")))
+    )
+    close = _nearest_within(names, candidates, min(1, max_edits))
+    farther = _nearest_within(names.join(close, SOURCE_KEY, "anti"), candidates, max_edits)
+    return names.join(union_all([close, farther]), SOURCE_KEY, "left").select(
+        *SOURCE_KEY, "n_lines", "n_batches", "service_known", "best.suggestion", "best.edits"
+    )

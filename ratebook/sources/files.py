@@ -1,0 +1,55 @@
+"""Small file operations through Hadoop, so that they work wherever Spark can read and write."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, located = _locate(spark, str(path))
+    return system.makeQualified(located).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is missing."""
+    system, located = _locate(spark, folder)
+    if not system.exists(located):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(located))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a file appear whole, by renaming a hidden one. An existing file is an error."""
+    system, located = _locate(spark, path)
+    _, hidden = _locate(spark, f"{path.rsplit('/', 1)[0]}/.{uuid4().hex}")
+    stream = system.create(hidden, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if system.exists(located) or not system.rename(hidden, located):
+        raise FileExistsError(path)
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under `parent` that goes away when the application ends."""
+    path = f"{parent.rstrip('/')}/ratebook-{uuid4().hex}"
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+    return path

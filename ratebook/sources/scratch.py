@@ -1,0 +1,63 @@
+"""Intermediate results, written to the shared folder named by `spark.checkpoint.dir`.
+
+A written table survives the loss of any executor and cuts the plan. Unlike a cached or checkpointed
+one, it also lets later steps prune columns and tells the planner its true size.
+"""
+
+import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from ratebook.sources.files import temporary_folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratebook-"))
+    return context.getCheckpointDir()
+
+
+_own_folder = cache(temporary_folder)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+def materialize(
+    rows: DataFrame, purpose: str = "rows", spark: SparkSession | None = None
+) -> DataFrame:
+    """Compute `rows` once, for steps that read them several times.
+
+    A stream hands out its rows in a session of its own. Pass `spark` to get them back in yours.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, measure: Column, purpose: str) -> tuple[DataFrame, int]:
+    """Materialize `rows` and compute one whole-number aggregate in the same pass; null gives 0."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")), purpose)
+    return stored, observation.get["measure"] or 0
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent Spark actions at once and return their results in order."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]

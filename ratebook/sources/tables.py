@@ -1,0 +1,47 @@
+"""Access to the staging and catalog tables by name."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ratebook.schemas import SCHEMAS
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a folder of tables keeps one table, as a Parquet file or a folder of them."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
+def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer can see is empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
+class Tables:
+    """The declared tables as attributes, such as `tables.price_lines`, opened on first use."""
+
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
+        self._opened: dict[str, DataFrame] = {}
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "Tables":
+        return cls(lambda name: scan_table(spark, folder, name))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._read(name)
+        return self._opened[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        return self[name]

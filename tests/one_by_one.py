@@ -1,0 +1,259 @@
+"""A brute-force load in plain Python: one batch after another, each editing the tables in place.
+
+It shares no code and no shortcut with the library, so the two agreeing means something.
+"""
+
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import count, product
+
+TARGET = ("package_code", "service_code", "zone_name", "band_name", "usage_code", "rate_type_code")
+PLACE = ("card_id", "zone_id", "band_id", "rate_type_id")
+
+
+def grouped(rows, *key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[key[0]] if len(key) == 1 else tuple(row[name] for name in key)].append(row)
+    return groups
+
+
+def source_key(row):
+    return row["service"], row["destination"]
+
+
+@dataclass
+class Outcome:
+    status: int = 0
+    flags: dict = field(default_factory=dict)
+    trace: list = field(default_factory=list)
+    counts: Counter = field(default_factory=Counter)
+
+
+class Catalog:
+    def __init__(self, tables):
+        """`tables` maps table names to lists of dicts, which are copied."""
+        tables = {name: [dict(row) for row in rows] for name, rows in tables.items()}
+        self.batches = tables["price_batches"]
+        self.lines = grouped(tables["price_lines"], "batch_id")
+        self.mapping = grouped(tables["price_mapping"], "service", "destination")
+        self.codes = grouped(tables["catalog_codes"], "kind", "code")
+        self.newest = {
+            model: max(row["model_version"] for row in rows)
+            for model, rows in grouped(tables["model_versions"], "kind", "model_id").items()
+        }
+        links = [row for row in tables["plan_links"] if self.is_newest(row, "plan")]
+        self.links = grouped(links, "package_id", "service_id", "usage_id")
+        self.headers = grouped(tables["card_versions"], "card_id")
+        self.zones = grouped(tables["card_zones"], "card_id", "card_version")
+        self.entries = grouped(tables["card_entries"], "card_id", "card_version")
+        self.elements = grouped(tables["card_elements"], "entry_id")
+        self.params = grouped(tables["card_params"], "element_id")
+        self.fresh_ids = count(10**15)
+        self.idle = defaultdict(list)
+        used = {line["service"] for line in tables["price_lines"]}
+        for row in tables["price_mapping"]:
+            if row["destination"] is not None and row["service"] not in used:
+                for card in self.linked(row):
+                    self.idle[card].append(row)
+        self.outcomes = {}
+        self.new_prices = []
+        self.new_versions = []
+        self.touched = {}
+
+    def is_newest(self, row, kind):
+        version = row[f"{kind}_version"]
+        return version is not None and version == self.newest.get((kind, row[f"{kind}_id"]))
+
+    def ids(self, kind, text):
+        return [row["code_id"] for row in self.codes[kind, text]]
+
+    def linked(self, row):
+        uses = product(*(self.ids(k, row[f"{k}_code"]) for k in ("package", "service", "usage")))
+        return {link["card_id"] for use in uses for link in self.links[use]} - {None}
+
+    def latest(self, card):
+        published = [row for row in self.headers[card] if row["card_version"] > 0]
+        return max(published, key=lambda row: row["card_version"], default=None)
+
+    def draft_header(self, card):
+        return next((row for row in self.headers[card] if row["card_version"] == 0), None)
+
+    def cells(self, entries, current_only):
+        """{place: {tier: [param, ...]}} for the price cells of these entries."""
+        found = defaultdict(lambda: defaultdict(list))
+        for entry in entries:
+            place = tuple(entry[name] for name in PLACE)
+            is_current = self.is_newest(entry, "zone_model") and self.is_newest(entry, "time_model")
+            if None in place or (current_only and not is_current):
+                continue
+            for element in self.elements[entry["entry_id"]]:
+                for param in self.params[element["element_id"]]:
+                    if param["slot"] == (1 if element["module_code"] == 3 else 4):
+                        found[place][param["tier"]].append(param)
+        return found
+
+    def live_cells(self, card):
+        latest = self.latest(card)
+        return self.cells(self.entries[card, latest["card_version"]] if latest else [], True)
+
+    def covered(self, row, card, cells):
+        """Yield (place, tier, params) for each address of `cells` that a mapping row covers."""
+        zones, bands = self.ids("zone", row["zone_name"]), self.ids("band", row["band_name"])
+        for place in product([card], zones, bands, self.ids("rate_type", row["rate_type_code"])):
+            for tier, params in cells.get(place, {}).items():
+                if row["tier"] in (0, tier):
+                    yield place, tier, params
+
+    def load(self, statuses=(0,), order_by="effective_at", check_mapping=True):
+        queue = [batch for batch in self.batches if batch["status"] in statuses]
+        queue.sort(key=lambda batch: (batch[order_by] or datetime.max, batch["batch_id"]))
+        for batch in queue:
+            outcome = self.outcomes[batch["batch_id"]] = Outcome()
+            lines = self.lines[batch["batch_id"]]
+            outcome.flags = dict.fromkeys(map(source_key, lines))
+            if check_mapping:
+                self.check_mapping(lines, outcome)
+            if not outcome.status:
+                self.apply(batch, lines, outcome)
+        return self
+
+    def check_mapping(self, lines, outcome):
+        if unmapped := [key for key in outcome.flags if not self.mapping[key]]:
+            outcome.status = 10
+            outcome.flags |= dict.fromkeys(unmapped, 10)
+            return
+        by_target = defaultdict(list)
+        for line in lines:
+            for row in self.mapping[source_key(line)]:
+                by_target[*(row[name] for name in TARGET), row["tier"]].append(line)
+        for sharing in by_target.values():
+            if len({line["price"] for line in sharing} - {None}) > 1:
+                outcome.status = 40
+                outcome.flags |= dict.fromkeys(map(source_key, sharing), 40)
+
+    def apply(self, batch, lines, outcome):
+        when = batch["effective_at"]
+        paths = [
+            (line, row, card)
+            for line in lines
+            for row in self.mapping[source_key(line)]
+            for card in self.linked(row)
+        ]
+        linked = {card for _, _, card in paths}
+        dates = {card: self.latest(card)["valid_from"] for card in linked if self.latest(card)}
+        late = {card for card, date in dates.items() if date and when and date > when}
+        outcome.trace = [(card, "ERR" if card in late else "ADD", dates[card]) for card in sorted(dates)]
+        live = {card: self.live_cells(card) for card in linked}
+        draft = {card: self.cells(self.entries[card, 0], True) for card in linked}
+
+        priced, carried = defaultdict(list), defaultdict(set)
+        idle = [({"price": None}, row, card) for card in dates for row in self.idle[card]]
+        for line, row, card in paths + idle:
+            for place, tier, params in self.covered(row, card, {} if card in late else live[card]):
+                if line["price"] is None:
+                    carried[place, tier] |= {param["param_value"] for param in params}
+                else:
+                    priced[place, tier].append(line)
+        for sharing in priced.values():
+            if len({line["price"] for line in sharing}) > 1:
+                outcome.status = 40
+                outcome.flags |= dict.fromkeys(map(source_key, sharing), 40)
+        if outcome.status:
+            return
+
+        outcome.flags |= {source_key(line): 20 for line, _, card in paths if card in late}
+        for line, row, card in paths:
+            if line["price"] is None or outcome.flags[source_key(line)] == 20:
+                continue
+            for place, tier, params in self.covered(row, card, draft[card]):
+                others = {param["param_value"] for param in params} - {None, float(line["price"])}
+                if others and tier not in live[card].get(place, {}):
+                    outcome.flags[source_key(line)] = 30
+        if 30 in outcome.flags.values():
+            outcome.status = 30
+        elif late:
+            outcome.status = 20
+        elif not dates:
+            outcome.status = 60
+        elif when is None or not all(map(self.draft_header, dates)):
+            outcome.status = 50
+        else:
+            outcome.status = 100
+            values = {address: only for address, (only, *more) in carried.items() if not more}
+            values |= {address: float(sharing[0]["price"]) for address, sharing in priced.items()}
+            for card in dates:
+                self.reprice(card, values, outcome)
+                self.publish(card, batch, outcome)
+
+    def reprice(self, card, values, outcome):
+        for place, tiers in self.cells(self.entries[card, 0], False).items():
+            for tier, params in tiers.items():
+                for param in params if (place, tier) in values else []:
+                    key = param["element_id"], param["slot"], tier, card
+                    self.touched.setdefault(key, (param["param_value"], param))
+                    outcome.counts["repriced"] += param["param_value"] != values[place, tier]
+                    param["param_value"] = values[place, tier]
+
+    def publish(self, card, batch, outcome):
+        version, when = self.latest(card)["card_version"] + 1, batch["effective_at"]
+        self.draft_header(card)["valid_from"] = when
+        self.headers[card].append(self.draft_header(card) | {"card_version": version})
+        counts = Counter(headers=1, zones=len(self.zones[card, 0]))
+        copies = {}
+        for entry in self.entries[card, 0]:
+            copy = entry | {"entry_id": None, "card_version": version, "has_external_charge": False}
+            for element in self.elements[entry["entry_id"]]:
+                has_module = element["module_code"] is not None
+                if not (has_module or entry["has_external_charge"]):
+                    continue
+                parent = copies.setdefault(tuple(copy.values()), copy | {"entry_id": next(self.fresh_ids)})
+                ids = {"element_id": next(self.fresh_ids)}
+                self.elements[parent["entry_id"]].append(element | ids)
+                params = self.params[element["element_id"]] if has_module else []
+                self.params[ids["element_id"]] = [param | ids for param in params]
+                counts.update(elements=1, params=len(params))
+        counts["entries"] = len(copies)
+        self.entries[card, version] += copies.values()
+        outcome.counts.update(counts)
+        self.new_versions.append(
+            (card, version, batch["batch_id"], when, counts["entries"], counts["params"])
+        )
+        for place, tiers in self.cells(copies.values(), False).items():
+            for tier, params in tiers.items():
+                self.new_prices += [
+                    (batch["batch_id"], version, when, *place, tier, param["param_value"])
+                    for param in params
+                ]
+
+    def batch_rows(self, *counts):
+        return [
+            (batch_id, outcome.status, *(outcome.counts[name] for name in counts))
+            for batch_id, outcome in self.outcomes.items()
+        ]
+
+    def flag_rows(self):
+        return [
+            (batch_id, *key, outcome.status, flag)
+            for batch_id, outcome in self.outcomes.items()
+            for key, flag in outcome.flags.items()
+        ]
+
+    def changed_params(self):
+        return [
+            (*key, old, param["param_value"])
+            for key, (old, param) in self.touched.items()
+            if old != param["param_value"]
+        ]
+
+    def trace_rows(self):
+        return [
+            (
+                batch_id,
+                outcome.status,
+                ";".join(f"{card}|{action}|{day.date() if day else ''}" for card, action, day in outcome.trace),
+            )
+            for batch_id, outcome in self.outcomes.items()
+            if outcome.status not in (10, 40)
+        ]
