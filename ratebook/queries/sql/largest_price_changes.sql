@@ -1,10 +1,13 @@
-WITH moves AS (
+WITH controlled AS MATERIALIZED (
+    SELECT DISTINCT service, destination, card_id, zone_id, band_id, rate_type_id, tier, rate
+    FROM covers c JOIN rates USING (card_id, zone_id, band_id, rate_type_id, tier, card_version)
+    WHERE c.is_live AND rate > 0 AND isfinite(rate)
+),
+moves AS (
     SELECT DISTINCT batch_id, card_id, zone_id, band_id, rate_type_id, tier, rate AS old_rate,
            price AS new_price, (price::DOUBLE - rate) / rate AS change_ratio
-    FROM pending_lines
-    JOIN covers c USING (service, destination)
-    JOIN rates USING (card_id, zone_id, band_id, rate_type_id, tier, card_version)
-    WHERE c.is_live AND rate > 0 AND isfinite(rate) AND rate <> price::DOUBLE
+    FROM pending_lines JOIN controlled USING (service, destination)
+    WHERE rate <> price::DOUBLE
 )
 SELECT batch_id,
        row_number() OVER (

@@ -1,0 +1,39 @@
+"""The session and the tables that most tests run on."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from ratebook import get_spark
+from tests.support.awkward import awkward_tables
+from tests.support.compare import read_folder, write_folder
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    settings = {
+        "spark.driver.memory": "4g",
+        # Plans over a few rows finish before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = get_spark("local[4]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def input_rows():
+    """The smallest sample tables together with made-up awkward rows, as lists of dicts."""
+    sample = read_folder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    awkward = awkward_tables(seed=1, n_carriers=150)
+    return {name: rows + awkward[name] for name, rows in sample.items()}
+
+
+@pytest.fixture(scope="session")
+def folder(input_rows, tmp_path_factory):
+    """`input_rows` as a folder of Parquet tables."""
+    return write_folder(tmp_path_factory.mktemp("tables"), input_rows)
