@@ -4,7 +4,7 @@ from ratebook.operators.publishing import Signature
 from ratebook.plans.load import apply_batches, load_pending, requeue_rejected, validate_pending
 from ratebook.plans.load_plan import Load, LoadOptions
 from ratebook.session import get_spark
-from ratebook.sources.store import Store
+from ratebook.sources.store import Store, open_tables
 from ratebook.sources.tables import Tables
 from ratebook.status import Status
 
@@ -18,6 +18,7 @@ __all__ = [
     "apply_batches",
     "get_spark",
     "load_pending",
+    "open_tables",
     "requeue_rejected",
     "validate_pending",
 ]

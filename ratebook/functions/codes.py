@@ -1,6 +1,6 @@
 """Defaults, code translation and what follows from a status code."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ratebook.status import PRECEDENCE, REASONS, Status
 
 
+def all_filled(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def default_nulls(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Fill the nulls of each named column with a constant or with another column."""
     return rows.withColumns(

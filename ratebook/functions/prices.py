@@ -8,17 +8,15 @@ from ratebook.schemas import PRICE
 # An element keeps its price in slot 1 if its conversion module is 3, and otherwise in slot 4.
 SPECIAL_MODULE, SPECIAL_SLOT, USUAL_SLOT = 3, 1, 4
 
+# A mapped tier of 0 or null matches every tier; any other only itself.
+MATCHES_TIER = "coalesce(mapped_tier, 0) IN (0, tier)"
+
 
 def price_slot(module: str = "module_code") -> Column:
     """The slot that holds an element's price."""
     return F.expr(f"if({module} = {SPECIAL_MODULE}, {SPECIAL_SLOT}, {USUAL_SLOT})")
 
 
-def match_tier(mapped: str = "mapped_tier", actual: str = "tier") -> Column:
-    """A mapped tier of 0 or null matches every tier; any other only itself."""
-    return F.expr(f"coalesce({mapped}, 0) IN (0, {actual})")
-
-
 def is_finite(value: Column) -> Column:
     """Spark sorts NaN above infinity, so one comparison rules out both."""
     return F.abs(value) < float("inf")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.codes import default_nulls, status_label
-from ratebook.functions.prices import is_finite, match_tier
+from ratebook.functions.prices import MATCHES_TIER, is_finite
 from ratebook.functions.times import month_name
-from ratebook.operators.batches import lines_of, with_status
+from ratebook.operators.batches import dated_lines, lines_of, with_status
 from ratebook.operators.cells import (
     live_cells,
     price_cells,
@@ -25,7 +25,7 @@ from ratebook.operators.routing import (
 from ratebook.operators.validation import priced_lines
 from ratebook.operators.versions import current_plan_links, published_cards, versions_as_of
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE, VERSION_KEY
-from ratebook.sources.scratch import materialize, side_by_side
+from ratebook.sources.scratch import materialize, materialize_all
 from ratebook.sources.tables import Tables
 from ratebook.status import Status
 
@@ -33,7 +33,8 @@ from ratebook.status import Status
 def batch_status_report(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Batches, lines and flagged lines by load month and outcome."""
     sizes = lines.groupBy("batch_id").agg(
-        F.count("*").alias("n_lines"), F.expr(f"count_if(status != {Status.VALIDATED}) AS n_flagged")
+        F.count("*").alias("n_lines"),
+        F.expr(f"count_if(status != {Status.VALIDATED}) AS n_flagged"),
     )
     labelled = with_counts(batches, sizes, "batch_id").withColumns(
         {"load_month": month_name("loaded_at"), "status_label": status_label(F.col("status"))}
@@ -49,23 +50,31 @@ def batch_status_report(batches: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _stored_values(versions: DataFrame, tables: Tables) -> DataFrame:
+    """Per address of these card versions, whether all its cells hold one `value`."""
+    one_value = "count(param_value) = count(*) AND min(param_value) = max(param_value)"
+    return (
+        version_cells(versions.select(VERSION_KEY).distinct(), tables)
+        .groupBy(*ADDRESS, "card_version")
+        .agg(F.expr(f"{one_value} AS agrees"), F.max("param_value").alias("value"))
+    )
+
+
 def published_batch_audit(tables: Tables) -> DataFrame:
-    """Per published batch, its prices that stand, differ or are missing in the versions in force."""
-    published = with_status(tables.price_batches, Status.PUBLISHED).select("batch_id", "effective_at")
-    lines = priced_lines(lines_of(tables.price_lines, published)).join(published, "batch_id")
-    asked = materialize(hot_join(lines, routes(tables.price_mapping, tables), SOURCE_KEY, "left"))
-    moments = asked.select("card_id", "effective_at").distinct()
+    """Per published batch, its prices that stand, differ or are missing in the version in force."""
+    published = with_status(tables.price_batches, Status.PUBLISHED)
+    lines = dated_lines(tables.price_lines.where("price IS NOT NULL").drop("status"), published)
+    asked = hot_join(lines.distinct(), routes(tables.price_mapping, tables), SOURCE_KEY, "left")
+    asked = materialize(asked, "asked")
+    moments = asked.select("card_id", "effective_at").dropna().distinct()
     in_force = versions_as_of(moments, tables.card_versions, "effective_at").drop("valid_from")
-    stored = (
-        version_cells(in_force.select(VERSION_KEY).distinct(), tables)
-        .groupBy(*ADDRESS, "card_version")
-        .agg(
-            F.expr("count(param_value) = count(*) AND min(param_value) = max(param_value) AS agrees"),
-            F.max("param_value").alias("value"),
-        )
+    found = hot_join(
+        hot_join(asked, in_force, ["card_id", "effective_at"], "left"),
+        _stored_values(in_force, tables),
+        [*ENTRY_ADDRESS, "card_version"],
+        "left",
+        also=MATCHES_TIER,
     )
-    asked = hot_join(asked, in_force, ["card_id", "effective_at"], "left")
-    found = hot_join(asked, stored, [*ENTRY_ADDRESS, "card_version"], "left", also=match_tier())
     stands = "bool_and(if(tier IS NULL, NULL, agrees AND value = double(price))) AS stands"
     counts = (
         found.groupBy(*LINE_KEY, "price")
@@ -85,18 +94,26 @@ def unapplied_lines(batches: DataFrame, tables: Tables) -> DataFrame:
     addresses = (
         price_cells(working_entries(tables.card_entries, tables), tables)
         .groupBy(ADDRESS)
-        .agg(F.expr("bool_or(card_version > 0) AS is_live"), F.expr("bool_or(card_version = 0) AS in_draft"))
+        .agg(
+            F.expr("bool_or(card_version > 0) AS is_live"),
+            F.expr("bool_or(card_version = 0) AS in_draft"),
+        )
         .where("is_live")
     )
     cards = published_cards(tables.card_versions).selectExpr("card_id", "true AS reaches")
-    paths = cover(hot_join(routes(tables.price_mapping, tables), cards, "card_id"), addresses, "left")
+    reaching = hot_join(routes(tables.price_mapping, tables), cards, "card_id")
+    paths = cover(reaching, addresses, "left")
     targets = distinct_mapping(tables.price_mapping).selectExpr(*SOURCE_KEY, "true AS is_target")
     reason = """CASE
         WHEN count(reaches) = 0 THEN 'no_card'
         WHEN count(is_live) = 0 THEN 'no_live_cell'
         WHEN count_if(in_draft) = 0 THEN 'no_draft_cell' END AS reason"""
-    keys = union_all([paths, targets]).groupBy(SOURCE_KEY)
-    futile = keys.agg(F.expr(reason), F.count("is_target").alias("n_targets")).where("reason IS NOT NULL")
+    futile = (
+        union_all([paths, targets])
+        .groupBy(SOURCE_KEY)
+        .agg(F.expr(reason), F.count("is_target").alias("n_targets"))
+        .where("reason IS NOT NULL")
+    )
     lines = lines_of(tables.price_lines, batches).select(LINE_KEY)
     return hot_join(lines, futile, SOURCE_KEY).distinct()
 
@@ -109,15 +126,12 @@ def plan_impact(batches: DataFrame, tables: Tables) -> DataFrame:
     """
     cards = published_cards(tables.card_versions).select("card_id")
     links = current_plan_links(tables.plan_links, tables.model_versions)
-    links = hot_join(links, cards, "card_id", "semi").select("plan_id", "card_id", F.struct(*USE).alias("use"))
+    use = F.struct(*USE).alias("use")
+    links = hot_join(links, cards, "card_id", "semi").select("plan_id", "card_id", use)
     named = resolve_codes(tables.price_mapping, tables.catalog_codes, CARD_KINDS)
-    named = named.select(*SOURCE_KEY, F.struct(*USE).alias("use")).distinct()
+    named = named.select(*SOURCE_KEY, use).distinct()
     asked = hot_join(lines_of(tables.price_lines, batches), named, SOURCE_KEY)
-    links, asked = side_by_side(
-        batches.sparkSession,
-        lambda: materialize(links, "links"),
-        lambda: materialize(asked.select("batch_id", "use").distinct(), "asked"),
-    )
+    links, asked = materialize_all(links=links, asked=asked.select("batch_id", "use").distinct())
     plan_uses = links.groupBy("plan_id", "use").agg(F.expr("count(*) > 1 AS is_shared"))
     bundles = (
         hot_join(links, plan_uses, ["plan_id", "use"])
@@ -152,6 +166,7 @@ def largest_price_changes(batches: DataFrame, tables: Tables, top: int = 5) -> D
         "price AS new_price",
         "(double(price) - rate) / rate AS change_ratio",
     )
-    by_size = Window.partitionBy("batch_id").orderBy(F.abs("change_ratio").desc(), *ADDRESS, "new_price")
-    ranked = moves.distinct().withColumn("move_rank", F.row_number().over(by_size))
-    return ranked.where(F.col("move_rank") <= top).select("batch_id", "move_rank", *moves.columns[1:])
+    largest_first = [F.abs("change_ratio").desc(), *ADDRESS, "new_price"]
+    rank = F.row_number().over(Window.partitionBy("batch_id").orderBy(largest_first))
+    ranked = moves.distinct().select("batch_id", rank.alias("move_rank"), *moves.columns[1:])
+    return ranked.where(F.col("move_rank") <= top)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.codes import default_nulls, gravest, rejection_reason
-from ratebook.operators.combine import hot_join, mark_matches, with_counts
+from ratebook.operators.combine import hot_join, mark_matches, union_all, with_counts, with_keys
 from ratebook.operators.ordering import number_rows
 from ratebook.schemas import LINE_KEY
 from ratebook.sources.tables import Tables
@@ -59,6 +59,11 @@ def lines_of(lines: DataFrame, batches: DataFrame) -> DataFrame:
     return hot_join(lines, batches.select("batch_id"), "batch_id", "semi")
 
 
+def dated_lines(lines: DataFrame, batches: DataFrame, how: str = "inner") -> DataFrame:
+    """The lines of these batches with their `effective_at`; with `how="left"`, all lines."""
+    return hot_join(lines, batches.select("batch_id", "effective_at"), "batch_id", how)
+
+
 def pending_lines(tables: Tables) -> DataFrame:
     return lines_of(tables.price_lines, pending_batches(tables.price_batches))
 
@@ -80,9 +85,13 @@ def flag_lines(lines: DataFrame, keys: DataFrame, flag: Status) -> DataFrame:
     return marked.withColumn("status", overwrite).drop("is_hit")
 
 
-def replace_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
-    """Forget the stored line statuses and take those of `flags`, which has one row per key."""
-    return hot_join(lines.drop("status"), flags.select(*LINE_KEY, "status"), LINE_KEY, "left")
+def reflagged_lines(lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """The lines of every key that has a stored status or is in `flags`, with the status of `flags`.
+
+    `flags` has one row per key. Keys with neither an old nor a new flag are left out.
+    """
+    touched = with_keys(lines, union_all([flags, lines.where("status IS NOT NULL")]), LINE_KEY)
+    return hot_join(touched.drop("status"), flags.select(*LINE_KEY, "status"), LINE_KEY, "left")
 
 
 def set_batch_status(batches: DataFrame, findings: DataFrame, otherwise: Status) -> DataFrame:
@@ -99,8 +108,8 @@ def deciding_flags(faults: DataFrame, outcomes: DataFrame) -> DataFrame:
     The draft check and the date check report together. Any other rejection ends the checks.
     """
     verdicts = outcomes.selectExpr("batch_id", "status AS verdict")
-    explains = f"status = verdict OR status = {Status.BACKDATED} AND verdict = {Status.DRAFT_DIFFERS}"
-    return hot_join(faults, verdicts, "batch_id", "semi", also=F.expr(explains))
+    together = f"status = {Status.BACKDATED} AND verdict = {Status.DRAFT_DIFFERS}"
+    return hot_join(faults, verdicts, "batch_id", "semi", also=f"status = verdict OR {together}")
 
 
 def with_cards_text(batches: DataFrame, cards: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.codes import all_filled
 from ratebook.functions.prices import SPECIAL_SLOT, USUAL_SLOT, price_slot
 from ratebook.operators.combine import hot_join
 from ratebook.operators.versions import current_entries, mark_current, published_cards
@@ -12,7 +13,7 @@ from ratebook.sources.tables import Tables
 
 def is_addressed() -> Column:
     """Only entries with a card, zone, band and rate type hold price cells."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ENTRY_ADDRESS))
+    return all_filled(ENTRY_ADDRESS)
 
 
 def price_slots(entries: DataFrame, elements: DataFrame) -> DataFrame:

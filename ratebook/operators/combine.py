@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,7 +17,7 @@ def hot_join(
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    also: Column | None = None,
+    also: str = "true",
 ) -> DataFrame:
     """An inner, left, semi or anti join on a key that may hold a large share of the rows.
 
@@ -26,16 +26,28 @@ def hot_join(
     lean on the join's partitioning. An aggregate on the same key, before or after, would leave the
     hot key in one task. Passing the key through an identity expression rules out both cases.
 
-    `also` is a further condition on a matching pair. The key columns are those of `left`.
+    `also` is a further SQL condition on a matching pair. The key columns are those of `left`.
     """
     key = [on] if isinstance(on, str) else list(on)
     twins = {name: f"right_{name}" for name in key}
     right = right.selectExpr(
         [f"{_same_value(c)} AS `{twins[c]}`" if c in twins else f"`{c}`" for c in right.columns]
     )
-    matches = F.expr(" AND ".join(f"`{name}` = `{twin}`" for name, twin in twins.items()))
-    joined = left.join(right, matches if also is None else matches & also, how)
-    return joined.drop(*twins.values()).withColumn(key[0], F.expr(_same_value(key[0])))
+    equal_keys = " AND ".join(f"`{name}` = `{twin}`" for name, twin in twins.items())
+    joined = left.join(right, F.expr(f"{equal_keys} AND ({also})"), how)
+    if how not in ("semi", "anti"):
+        joined = joined.drop(*twins.values())
+    return joined.withColumn(key[0], F.expr(_same_value(key[0])))
+
+
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`."""
+    return hot_join(rows, others.select(*key).distinct(), key, "semi")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`."""
+    return hot_join(rows, others.select(*key).distinct(), key, "anti")
 
 
 def mark_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -65,7 +77,7 @@ def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 def upsert_rows(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put `rows` in the place of all the table's rows with the same key."""
-    return append_rows(hot_join(table, rows.select(*key).distinct(), key, "anti"), rows)
+    return append_rows(without_keys(table, rows, key), rows)
 
 
 def highest(name: str, *tables: DataFrame) -> int:

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ratebook.functions.text import empty_as_null
-from ratebook.operators.combine import hot_join, mark_matches, union_all
+from ratebook.functions.codes import all_filled
+from ratebook.operators.combine import hot_join, union_all
 from ratebook.schemas import CODE_COLUMNS, VERSION_KEY
 from ratebook.sources.tables import Tables
 
@@ -22,6 +22,9 @@ class Rule(NamedTuple):
     required: bool = True
 
 
+_OPTIONAL = Rule(required=False)
+_PROBLEMS = "array<struct<column_name: string, problem: string, bad_value: string>>"
+
 # The declared text lengths and required columns of the staging tables.
 STAGING_RULES = {
     "price_mapping": {
@@ -47,19 +50,14 @@ class SchemaCheck(NamedTuple):
     violations: DataFrame
 
 
-def _problem(name: str, given: Column, typed: Column, rule: Rule) -> Column:
-    text = F.col(name).cast("string")
-
-    def found(problem: str, value: Column | str = "") -> Column:
-        fields = {"column_name": name, "problem": problem, "bad_value": value}
-        return F.struct(*(F.lit(content).alias(field) for field, content in fields.items()))
-
-    return (
-        F.when(F.length(text) > F.lit(rule.max_length), found("too_long", text))
-        .when(given.isNotNull() & typed.isNull(), found("wrong_type", text))
-        .when(given.isNull() & F.lit(rule.required), found("missing"))
-        .when(given.isNull() & text.isNotNull(), found("emptied"))
-    )
+def _problem(name: str, given: str, typed: str, rule: Rule) -> str:
+    """SQL for what is wrong with a column's value, or null."""
+    return f"""CASE
+        WHEN length(string(`{name}`)) > {rule.max_length or "NULL"} THEN 'too_long'
+        WHEN {typed} IS NOT NULL THEN NULL
+        WHEN {given} IS NOT NULL THEN 'wrong_type'
+        WHEN {rule.required} THEN 'missing'
+        WHEN `{name}` IS NOT NULL THEN 'emptied' END"""
 
 
 def enforce_schema(rows: DataFrame, schema: StructType, rules: Mapping[str, Rule]) -> SchemaCheck:
@@ -68,30 +66,29 @@ def enforce_schema(rows: DataFrame, schema: StructType, rules: Mapping[str, Rule
     'too_long', 'wrong_type' (which includes overflow) and 'missing' set a row aside. 'emptied'
     only notes that an optional empty string became null.
     """
-    typed, checks = {}, []
+    typed, problems = {}, {}
     for declared in schema:
         name, actual = declared.name, rows.schema[declared.name].dataType
-        given = empty_as_null(F.col(name)) if isinstance(actual, StringType) else F.col(name)
-        typed[name] = given.try_cast(declared.dataType)
+        given = f"nullif(`{name}`, '')" if isinstance(actual, StringType) else f"`{name}`"
+        typed[name] = f"try_cast({given} AS {declared.dataType.simpleString()})"
         if name in rules or actual != declared.dataType:
-            checks.append(_problem(name, given, typed[name], rules.get(name, Rule(required=False))))
-    problems = F.array_compact(F.array(checks)).cast(
-        "array<struct<column_name: string, problem: string, bad_value: string>>"
+            problems[name] = _problem(name, given, typed[name], rules.get(name, _OPTIONAL))
+    notes = ", ".join(
+        f"struct('{name}', {problem}, coalesce(string(`{name}`), ''))"
+        for name, problem in problems.items()
     )
-    checked = rows.withColumn("problems", problems)
-    conforms = F.expr("size(array_remove(problems.problem, 'emptied')) = 0")
-    listed = checked.select(F.inline("problems"))
+    listed = F.expr(f"filter(CAST(array({notes}) AS {_PROBLEMS}), n -> n.problem IS NOT NULL)")
+    is_noted = f"coalesce({', '.join([*problems.values(), 'NULL'])}) IS NOT NULL"
+    passes = [f"coalesce({problem}, 'emptied') = 'emptied'" for problem in problems.values()]
+    conforms = F.expr(" AND ".join([*passes, "true"]))
+    found = rows.where(is_noted).select(F.inline(listed))
     return SchemaCheck(
-        checked.where(conforms).select([value.alias(name) for name, value in typed.items()]),
-        checked.where(~conforms),
-        listed.groupBy(listed.columns).agg(F.count("*").alias("n_rows")),
+        rows.where(conforms).selectExpr([f"{value} AS `{name}`" for name, value in typed.items()]),
+        rows.where(~conforms).withColumn("problems", listed),
+        found.groupBy(found.columns).agg(F.count("*").alias("n_rows")),
     )
 
 
-def _has_null(key: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in key))
-
-
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that repeat or hold a null, with their rows and the distinct variants among those."""
     variants = rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
@@ -100,7 +97,7 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     text = F.array_join(F.array([F.col(name).cast("string") for name in key]), "|", "")
     described = keys.select(
-        text.alias("key_text"), "n_rows", "n_variants", _has_null(key).alias("has_null")
+        text.alias("key_text"), "n_rows", "n_variants", (~all_filled(key)).alias("has_null")
     )
     return described.where("n_rows > 1 OR has_null")
 
@@ -110,8 +107,8 @@ def strict_lookup(
 ) -> DataFrame:
     """Add the one `value` that `lookup` has for each row's key, and `n_matches`.
 
-    No match gives null. Several fail the job with the key in the message, or give null if `strict`
-    is off.
+    No match gives null. Several fail the job with the key in the message, or give null if
+    `strict` is off.
     """
     matches = lookup.groupBy(*key).agg(F.count("*").alias("n_matches"), F.min(value).alias(value))
     found = hot_join(rows, matches, key, "left").fillna(0, ["n_matches"])
@@ -133,10 +130,15 @@ def look_up_codes(mapping: DataFrame, codes: DataFrame, strict: bool = False) ->
 
 
 def orphan_counts(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: all children, those with a null in `key`, the orphans, and the parents they lack."""
-    families = children.groupBy(*key).agg(F.count("*").alias("n"))
-    families = mark_matches(families, parents, key, "has_parent").withColumn("has_null", _has_null(key))
-    return families.selectExpr(
+    """One row: all children, those with a null in `key`, the orphans, and the parents they lack.
+
+    Parents and children meet in one aggregate, so a large family is counted before the shuffle.
+    """
+    members = children.selectExpr(*key, "true AS is_child").union(parents.selectExpr(*key, "false"))
+    families = members.groupBy(*key).agg(
+        F.expr("count_if(is_child) AS n"), F.expr("bool_or(NOT is_child) AS has_parent")
+    )
+    return families.withColumn("has_null", ~all_filled(key)).selectExpr(
         "coalesce(sum(n), 0) AS n_rows",
         "coalesce(sum(if(has_null, n, 0)), 0) AS n_null",
         "coalesce(sum(if(has_null OR has_parent, 0, n)), 0) AS n_orphans",

@@ -25,8 +25,11 @@ def batch_waves(batches: DataFrame, tables: Tables) -> DataFrame:
         lambda: _reach(batches, tables),
     )
     depths = queue_depths(reach.join(queue, "batch_id"), "card_id", n_batches)
-    waves = queue.join(depths, "turn", "left").selectExpr("batch_id", "int(coalesce(depth, 1)) AS wave")
-    return with_counts(waves, reach.groupBy("batch_id").agg(F.count("*").alias("n_cards")), "batch_id")
+    waves = queue.join(depths, "turn", "left").selectExpr(
+        "batch_id", "int(coalesce(depth, 1)) AS wave"
+    )
+    sizes = reach.groupBy("batch_id").agg(F.count("*").alias("n_cards"))
+    return with_counts(waves, sizes, "batch_id")
 
 
 def card_groups(tables: Tables) -> DataFrame:

@@ -1,7 +1,10 @@
 """Graph computations whose number of Spark jobs stays small however long the chains are."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +34,43 @@ def _star_step(edges: DataFrame) -> DataFrame:
     return lowered.groupBy("high", "low").agg(F.bool_or("has_moved").alias("has_moved"))
 
 
+def _contract_partitions(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each partition by stars that connect the same nodes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.column_stack(batch.columns) for batch in batches]
+        if not ends:
+            return
+        nodes, pairs = np.unique(np.concatenate(ends), return_inverse=True)
+        root, pairs = np.arange(len(nodes)), pairs.reshape(-1, 2)
+        while len(pairs):
+            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+            pairs = root[pairs]
+            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        is_leaf = nodes != nodes[root]
+        yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[root][is_leaf]})
+
+    return edges.mapInArrow(contract, "high long, low long")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` but the smallest of its component, that smallest node as `root`.
 
-    `edges` has two columns of node ids. This is the alternating algorithm of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), which about halves every path per step.
+    `edges` has two columns of node ids. What one partition can connect is contracted there. The
+    rest is left to the alternating algorithm of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (2014), which about halves every path per step.
     """
-    edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, n_open = materialize_measuring(edges.distinct(), F.count("*"), "edges")
+    downward = edges.toDF("a", "b").selectExpr(
+        "bigint(greatest(a, b)) AS high", "bigint(least(a, b)) AS low"
+    )
+    stars = _contract_partitions(downward.where("high != low").distinct())
+    stars, n_open = materialize_measuring(stars, "edges", "count(*)")
     while n_open:
-        stars = _star_step(edges.select("high", "low"))
-        edges, n_open = materialize_measuring(stars, F.count_if("has_moved"), "stars")
-    return edges.selectExpr("high AS node", "low AS root")
+        stars = _star_step(stars.select("high", "low"))
+        stars, n_open = materialize_measuring(stars, "stars", "count_if(has_moved)")
+    return stars.selectExpr("high AS node", "low AS root")
 
 
 def _depths_along(blockers: DataFrame) -> DataFrame:
@@ -53,30 +81,36 @@ def _depths_along(blockers: DataFrame) -> DataFrame:
         jumped = hot_join(links, above, "blocker", "left").selectExpr(
             "turn", "further AS blocker", "depth + coalesce(more, 0) AS depth"
         )
-        links, n_open = materialize_measuring(jumped, F.count("blocker"), "jumps")
+        links, n_open = materialize_measuring(jumped, "jumps", "count(blocker)")
     return links.select("turn", "depth")
 
 
 def queue_depths(needs: DataFrame, resource: str, last_turn: int) -> DataFrame:
     """The `depth` of each job: 1 plus the greatest depth of an earlier job that shares a resource.
 
-    `needs` has one row per job, named by its `turn`, and resource. A sweep carries depths along the
-    whole line of every resource at once, so a busy resource costs no more sweeps than a quiet one.
-    Chains that keep changing resource are shortened by pointer jumping.
+    `needs` has one row per job, named by its `turn`, and resource. A sweep carries depths along
+    the whole line of every resource at once, so a busy resource costs no more sweeps than a quiet
+    one. Chains that keep changing resource are shortened by pointer jumping.
     """
-    in_line = running_totals(needs, [resource], "turn", last_turn, {"place": ("sum", F.lit(1))})
-    in_line = materialize(in_line.selectExpr("turn", resource, "coalesce(place, 0) AS place"), "line")
+    in_line = running_totals(needs, [resource], "turn", last_turn, {"place": ("sum", "1")})
+    in_line = in_line.selectExpr("turn", resource, "coalesce(place, 0) AS place")
+    in_line = materialize(in_line, "line")
     depths = in_line.groupBy("turn").agg(F.expr("max(place) + 1 AS depth"))
-    slowest = {"ahead": ("max", F.expr("struct(depth - place AS delay, turn, place)"))}
+    slowest = {"ahead": ("max", "struct(depth - place AS delay, turn, place)")}
+    earliest = "coalesce(ahead.delay + place, 1)"
+    link = "struct(ahead.turn AS blocker, place - ahead.place AS distance)"
     for sweep in count(1):
-        seen = running_totals(hot_join(in_line, depths, "turn"), [resource], "turn", last_turn, slowest)
-        waits = seen.withColumn("earliest", F.expr("coalesce(ahead.delay + place, 1)")).groupBy("turn")
-        waits = waits.agg(
-            F.expr("max(earliest) > max(depth) AS has_grown"),
-            F.expr("max_by(struct(ahead.turn AS blocker, place - ahead.place AS distance), earliest) AS link"),
-            F.max("earliest").alias("depth"),
+        placed = hot_join(in_line, depths, "turn")
+        waits = (
+            running_totals(placed, [resource], "turn", last_turn, slowest)
+            .groupBy("turn")
+            .agg(
+                F.expr(f"max({earliest}) > max(depth) AS has_grown"),
+                F.expr(f"max_by({link}, {earliest}) AS link"),
+                F.expr(f"max({earliest}) AS depth"),
+            )
         )
-        waits, n_grown = materialize_measuring(waits, F.count_if("has_grown"), "depths")
+        waits, n_grown = materialize_measuring(waits, "depths", "count_if(has_grown)")
         depths = waits.select("turn", "depth")
         if not n_grown:
             return depths

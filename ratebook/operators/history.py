@@ -21,11 +21,11 @@ def _version_chain(card_versions: DataFrame, last_version: int) -> DataFrame:
     `latest_earlier_date` is the greatest date among the card's lower headers.
     """
     headers = published_headers(card_versions).select(*VERSION_KEY, "valid_from")
-    header = F.struct("card_version", "valid_from")
+    header = "struct(card_version, valid_from)"
     behind = {
         "previous": ("max", header),
         "latest_earlier_date": ("max", "valid_from"),
-        "position": ("sum", F.lit(1)),
+        "position": ("sum", "1"),
     }
     chain = running_totals(headers, ["card_id"], "card_version", last_version, behind)
     ahead = {"next": ("min", header)}
@@ -34,7 +34,7 @@ def _version_chain(card_versions: DataFrame, last_version: int) -> DataFrame:
 
 
 def _change_kind(old: str, new: str) -> Column:
-    kind = f"CASE WHEN {old} IS NULL THEN 'added' WHEN {new} IS NULL THEN 'removed' ELSE 'changed' END"
+    kind = f"if({old} IS NULL, 'added', if({new} IS NULL, 'removed', 'changed'))"
     return F.expr(kind).alias("change_kind")
 
 
@@ -92,7 +92,7 @@ def price_intervals(tables: Tables) -> DataFrame:
     )
     history = rates(version_cells(versions, tables), *versions.columns[1:])
     price = [*ADDRESS, "rate"]
-    history = running_totals(history, price, "position", last_version, {"seen": ("sum", F.lit(1))})
+    history = running_totals(history, price, "position", last_version, {"seen": ("sum", "1")})
     # The number of earlier versions without this rate stays the same exactly as long as a run does.
     runs = history.groupBy(*price, F.expr("position - coalesce(seen, 0) AS run")).agg(
         F.min("card_version").alias("first_version"),
@@ -134,6 +134,9 @@ def version_anomalies(card_versions: DataFrame) -> DataFrame:
     }
     of_cards = {"no_draft": "lowest > 0", "never_published": "card_version = 0"}
     chain = _version_chain(card_versions, highest("card_version", card_versions))
-    cards = card_versions.where("card_version >= 0").groupBy("card_id")
-    cards = cards.agg(F.min("card_version").alias("lowest"), F.max("card_version").alias("card_version"))
+    cards = (
+        card_versions.where("card_version >= 0")
+        .groupBy("card_id")
+        .agg(F.min("card_version").alias("lowest"), F.max("card_version").alias("card_version"))
+    )
     return _shown(chain, of_headers).union(_shown(cards, of_cards))

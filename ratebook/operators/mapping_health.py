@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.prices import match_tier, to_price
+from ratebook.functions.prices import MATCHES_TIER, to_price
 from ratebook.operators.cells import live_addresses, live_cells
 from ratebook.operators.combine import hot_join, with_counts
 from ratebook.operators.routing import (
@@ -38,14 +38,15 @@ def dead_mapping_rows(tables: Tables) -> DataFrame:
         WHEN count(card_id) = 0 THEN 'no_link'
         WHEN count(card_version) = 0 THEN 'unpublished'
         WHEN count(tier) = 0 THEN 'no_cell'
-        WHEN count_if(tier IS NOT NULL AND fits_tier) = 0 THEN 'no_tier' END AS reason"""
-    judged = paths.withColumn("fits_tier", match_tier()).groupBy(rows.columns).agg(F.expr(reason))
+        WHEN count_if(tier IS NOT NULL AND {MATCHES_TIER}) = 0 THEN 'no_tier' END AS reason"""
+    judged = paths.groupBy(rows.columns).agg(F.expr(reason))
     return judged.where("reason IS NOT NULL").withColumnRenamed("mapped_tier", "tier")
 
 
 def mapping_coverage(tables: Tables) -> DataFrame:
     """Per published card, its live addresses and how many of them a price file can change."""
-    covered = cover(live_cells(tables), routes(_named(tables.price_mapping), tables, keep=[]), "left")
+    reachable = routes(_named(tables.price_mapping), tables, keep=[])
+    covered = cover(live_cells(tables), reachable, "left")
     counts = (
         covered.groupBy(ADDRESS)
         .agg(F.expr("count(mapped_tier) > 0 AS is_covered"))
@@ -90,7 +91,7 @@ def frequent_unmapped_destinations(
 ) -> DataFrame:
     """Destinations with at least `min_percent` of all unmapped lines.
 
-    Lines collapse to one row per name before the join, which makes exact counts as cheap as a sketch.
+    Lines collapse to one row per name before the join, so exact counts cost no more than a sketch.
     """
     keys = lines.groupBy(SOURCE_KEY).agg(F.count("*").alias("n_lines"))
     names = unmapped_lines(keys, mapping).groupBy("destination")

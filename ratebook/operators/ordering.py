@@ -4,16 +4,28 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.sources.scratch import materialize
+from ratebook.operators.combine import hot_join
+from ratebook.sources.scratch import materialize, materialize_measuring
 
 # The most rows of one key that a window handles in one task.
 SEGMENT_ROWS = 250_000
 
-# Fixed, so that ids do not depend on the size or settings of the cluster.
-ID_BUCKETS = 4096
+# Fresh ids are counted in this many interleaved lanes. The number is fixed, so that ids do not
+# depend on the size or settings of the cluster.
+ID_LANES = 16_384
+
+# Running totals by the name of their new column: ("min" | "max" | "sum", an SQL value).
+Totals = dict[str, tuple[str, str]]
+
+# For each kind of total, how to merge two partial totals, of which either may be null.
+_MERGES = {
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+}
 
 
 class Numbered(NamedTuple):
@@ -21,58 +33,63 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
-def _count_across_parts(rows: DataFrame, name: str, after: int) -> Numbered:
-    """Turn `name`, which counts within each `part`, into a count over all parts from `after`."""
-    rows = materialize(rows, name)
-    sizes = dict(rows.groupBy("part").agg(F.max(name)).collect())
-    in_order = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
-    starts = ",".join(map(str, accumulate(in_order, initial=after)))
-    start = F.split(F.lit(starts), ",").cast("array<bigint>")[F.col("part")]
-    return Numbered(rows.withColumn(name, start + F.col(name)).drop("part"), sum(sizes.values()))
-
-
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> Numbered:
     """Number the rows `after` + 1, `after` + 2, ... by `order`, with a range-partitioned sort.
 
-    The numbers repeat from run to run as long as `order` has no ties.
+    Only one count per partition leaves the executors. The numbers repeat from run to run as long
+    as `order` has no ties.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The low 33 bits of Spark's increasing id count the rows of a partition.
-    within_part = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1
-    counted = in_order.withColumns({"part": F.spark_partition_id(), name: within_part})
-    return _count_across_parts(counted, name, after)
+    place = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
+    counted = in_order.selectExpr("*", "spark_partition_id() AS part", f"{place} AS {name}")
+    counted = materialize(counted, name)
+    sizes = dict(counted.groupBy("part").count().collect())
+    sizes_in_order = (sizes.get(part, 0) for part in range(max(sizes, default=0)))
+    starts = ",".join(map(str, accumulate(sizes_in_order, initial=after)))
+    number = F.expr(f"CAST(split('{starts}', ',') AS array<bigint>)[part] + {name}")
+    return Numbered(counted.withColumn(name, number).drop("part"), sum(sizes.values()))
+
+
+def _over_earlier(key: Sequence[str], order: str) -> str:
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY {', '.join(key)} ORDER BY {order} {frame})"
 
 
 def assign_ids(
-    rows: DataFrame, key: Sequence[str], name: str, after: int, count: str | None = None
+    rows: DataFrame, key: Sequence[str], name: str, after: int, count: str = "1"
 ) -> DataFrame:
-    """Give each row a fresh id above `after`, without gaps and the same on every retry.
+    """Give each row a fresh id above `after`, the same on every retry.
 
-    `key` identifies a row. With the column `count`, each row reserves that many consecutive ids
-    and `name` is the first of them.
+    `key` identifies a row and picks its lane. Lanes count on their own, so the ids have gaps but
+    need only one shuffle. With `count`, a column, each row reserves that many ids: `name` is the
+    first, and the others follow at intervals of `ID_LANES`.
     """
-    wanted = F.col(count) if count else F.lit(1)
-    so_far = Window.partitionBy("part").orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)
-    bucketed = rows.withColumn("part", F.pmod(F.hash(*key), F.lit(ID_BUCKETS)))
-    last_ids = bucketed.withColumn(name, F.sum(wanted).over(so_far))
-    return _count_across_parts(last_ids, name, after).rows.withColumn(
-        name, F.col(name) - wanted + 1
-    )
+    columns = ", ".join(key)
+    in_lanes = rows.withColumn("lane", F.expr(f"pmod(hash({columns}), {ID_LANES})"))
+    taken = f"coalesce(sum({count}) {_over_earlier(['lane'], columns)}, 0)"
+    fresh = F.expr(f"{taken} * {ID_LANES} + lane + {after + 1}")
+    return in_lanes.withColumn(name, fresh).drop("lane")
 
 
-def _earlier_rows(key: Sequence[str], order: str, reverse: bool) -> WindowSpec:
-    window = Window.partitionBy(*key).orderBy(F.desc(order) if reverse else F.asc(order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def _windowed(rows: DataFrame, key: Sequence[str], order: str, totals: Totals) -> DataFrame:
+    over = _over_earlier(key, order)
+    return rows.selectExpr(
+        "*", *(f"{kind}({value}) {over} AS {name}" for name, (kind, value) in totals.items())
+    )
 
 
-# For each kind of total: how to aggregate rows, and how to merge two partial totals.
-_TOTALS = {"min": (F.min, F.least), "max": (F.max, F.greatest), "sum": (F.sum, _add)}
+def _totals_before_segments(
+    rows: DataFrame, key: Sequence[str], direction: str, totals: Totals
+) -> DataFrame:
+    """Per key and `segment`, each total over the earlier segments as `before_<name>`."""
+    segments = rows.groupBy(*key, "segment").agg(
+        *(F.expr(f"{kind}({value}) AS {name}") for name, (kind, value) in totals.items())
+    )
+    before = {f"before_{name}": (kind, name) for name, (kind, _) in totals.items()}
+    return _windowed(segments, key, f"segment {direction}", before).drop(*totals)
 
 
 def running_totals(
@@ -80,32 +97,30 @@ def running_totals(
     key: Sequence[str],
     position: str,
     last_position: int,
-    totals: dict[str, tuple[str, Column | str]],
+    totals: Totals,
     reverse: bool = False,
 ) -> DataFrame:
     """Add totals over the rows that come before each row within its key; null if there are none.
 
-    `totals` maps a new column to ("min" | "max" | "sum", value). `position` is a whole number up
-    to `last_position` that no two rows of a key share. If that allows a key too many rows for one
-    task, the rows are windowed in segments and each segment takes over the totals before it.
+    `position` is a whole number up to `last_position` that no two rows of a key share. A key with
+    too many rows for one task is windowed in segments, each taking over the totals before it.
     """
-    steps = {name: (*_TOTALS[kind], value) for name, (kind, value) in totals.items()}
-    if last_position <= SEGMENT_ROWS:
-        earlier = _earlier_rows(key, position, reverse)
-        return rows.withColumns(
-            {name: total(value).over(earlier) for name, (total, _, value) in steps.items()}
-        )
-    segment_key = [*key, "segment"]
-    rows = materialize(rows).withColumn("segment", F.expr(f"{position} div {SEGMENT_ROWS}"))
-    segments = rows.groupBy(segment_key).agg(
-        *(total(value).alias(name) for name, (total, _, value) in steps.items())
-    )
-    earlier_segments = _earlier_rows(key, "segment", reverse)
-    carried = [total(name).over(earlier_segments).alias(name) for name, (total, *_) in steps.items()]
-    rows = rows.join(segments.select(*segment_key, F.struct(carried).alias("before")), segment_key)
-    earlier = _earlier_rows(segment_key, position, reverse)
-    merged = {
-        name: merge(total(value).over(earlier), F.col(f"before.{name}"))
-        for name, (total, merge, value) in steps.items()
-    }
-    return rows.withColumns(merged).drop("segment", "before")
+    direction = "DESC" if reverse else "ASC"
+    order, n_crowded = f"{position} {direction}", 0
+    if last_position > SEGMENT_ROWS:
+        rows = materialize(rows, "unsegmented")
+        crowded = rows.groupBy(*key).count().where(f"count > {SEGMENT_ROWS}")
+        crowded, n_crowded = materialize_measuring(crowded, "crowded", "count(*)")
+    if not n_crowded:
+        return _windowed(rows, key, order, totals)
+
+    segmented = rows.withColumn("segment", F.expr(f"{position} div {SEGMENT_ROWS}"))
+    of_crowded = hot_join(segmented, crowded, key, "semi")
+    before = materialize(_totals_before_segments(of_crowded, key, direction, totals), "segments")
+    # The segments of all other keys find no `share`, and so stay together.
+    shared = segmented.join(before.withColumn("share", F.col("segment")), [*key, "segment"], "left")
+    merged = [
+        f"{_MERGES[kind].format(name, f'before_{name}')} AS {name}"
+        for name, (kind, _) in totals.items()
+    ]
+    return _windowed(shared, [*key, "share"], order, totals).selectExpr(*rows.columns, *merged)

@@ -2,8 +2,8 @@
 
     ln(price) = overall level + service effect + destination effect + effect of the pair
 
-Each effect is the mean of what the others leave unexplained. An unseen name has no effect, so a new
-pair falls back on its service and destination, and a wholly new one on the overall level.
+Each effect is the mean of what the others leave unexplained. An unseen name has no effect, so a
+new pair falls back on its service and destination, and a wholly new one on the overall level.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.combine import hot_join
 from ratebook.schemas import SOURCE_KEY
-from ratebook.sources.scratch import materialize
+from ratebook.sources.scratch import materialize, materialize_measuring
 
 # Logarithms are kept as whole multiples of 1 / UNITS. Whole sums do not depend on the order of the
 # rows, so the same lines always give the same model.
@@ -38,14 +38,14 @@ class PriceModel:
     @classmethod
     def fit(cls, lines: DataFrame) -> "PriceModel":
         """Learn from the lines with a price above 0."""
-        pairs = lines.where("price > 0").groupBy(SOURCE_KEY)
-        pairs = pairs.agg(F.count("*").alias("n"), F.expr(f"sum(bigint(round(ln(price) * {UNITS}))) AS total"))
-        pairs = materialize(pairs, "pairs")
-        level = pairs.selectExpr("sum(total) div sum(n)").first()[0] or 0
+        total = F.expr(f"sum(bigint(round(ln(price) * {UNITS}))) AS total")
+        pairs = lines.where("price > 0").groupBy(SOURCE_KEY).agg(F.count("*").alias("n"), total)
+        pairs, level = materialize_measuring(pairs, "pairs", "sum(total) div sum(n)")
         pairs, effects = pairs.withColumn("fitted", F.lit(level)), []
         for key, prior in _EFFECTS:
-            mean = F.expr(f"bigint(round(sum(total - n * fitted) / (double(sum(n)) + {prior}))) AS effect")
-            effects.append(materialize(pairs.groupBy(key).agg(mean), "effects"))
+            mean = f"sum(total - n * fitted) / (double(sum(n)) + {prior})"
+            effect = pairs.groupBy(key).agg(F.expr(f"bigint(round({mean})) AS effect"))
+            effects.append(materialize(effect, "effects"))
             pairs = _add_effect(pairs, effects[-1])
         return cls(level, effects)
 
@@ -54,7 +54,8 @@ class PriceModel:
         rows = lines.withColumn("fitted", F.lit(self.level))
         for effects in self.effects:
             rows = _add_effect(rows, effects)
-        price, expected = F.col("price").cast("double"), F.col("expected_price")
-        return rows.select(*lines.columns, F.exp(F.col("fitted") / UNITS).alias("expected_price")).withColumn(
-            "is_suspect", (price > expected * tolerance) | (price < expected / tolerance)
+        price, expected = F.col("price").cast("double"), F.exp(F.col("fitted") / UNITS)
+        is_suspect = (price > expected * tolerance) | (price < expected / tolerance)
+        return rows.select(
+            *lines.columns, expected.alias("expected_price"), is_suspect.alias("is_suspect")
         )

@@ -16,7 +16,7 @@ SKETCH_BITS = 14
 
 
 def price_quantiles(lines: DataFrame) -> DataFrame:
-    """Per destination, the number of prices and estimates of their 50th, 90th and 99th percentile."""
+    """Per destination, the number of prices and their estimated 50th, 90th and 99th percentile."""
     estimate = F.percentile_approx("price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q")
     priced = lines.where("price IS NOT NULL").groupBy("destination")
     return priced.agg(F.count("*").alias("n_prices"), estimate).selectExpr(
@@ -47,11 +47,15 @@ def price_outliers(live_rates: DataFrame, factor: float = 20, min_peers: int = 5
     peers = ["card_id", "band_id", "rate_type_id"]
     usable = live_rates.where((F.col("rate") > 0) & is_finite(F.col("rate")))
     ranked = number_rows(usable, [*peers, "rate", "zone_id", "tier"], "position").rows
-    groups = ranked.groupBy(peers).agg(F.min("position").alias("first"), F.count("*").alias("n_peers"))
-    middles = groups.where(F.col("n_peers") >= min_peers).selectExpr(
-        "n_peers", "explode(sequence(first + (n_peers - 1) div 2, first + n_peers div 2)) AS position"
+    middle = "sequence(first + (n_peers - 1) div 2, first + n_peers div 2)"
+    middles = (
+        ranked.groupBy(peers)
+        .agg(F.min("position").alias("first"), F.count("*").alias("n_peers"))
+        .where(F.col("n_peers") >= min_peers)
+        .selectExpr("n_peers", f"explode({middle}) AS position")
     )
     medians = ranked.join(middles, "position").groupBy(*peers, "n_peers")
     medians = medians.agg(F.avg("rate").alias("median_rate"))
-    far_off = F.expr(f"rate > median_rate * {factor} OR rate * {factor} < median_rate")
-    return hot_join(ranked, medians, peers, also=far_off).select(*ADDRESS, "rate", "median_rate", "n_peers")
+    far_off = f"rate > median_rate * {factor} OR rate * {factor} < median_rate"
+    outliers = hot_join(ranked, medians, peers, also=far_off)
+    return outliers.select(*ADDRESS, "rate", "median_rate", "n_peers")

@@ -6,7 +6,6 @@ release. Each draft row reserves one id per step, so all joins run on the drafts
 multiply only on their way to the files.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.times import moment
 from ratebook.operators.combine import highest, hot_join, union_all
-from ratebook.operators.ordering import assign_ids
+from ratebook.operators.ordering import ID_LANES, assign_ids
 from ratebook.operators.versions import drafts
 from ratebook.schemas import SCHEMAS, VERSION_KEY
-from ratebook.sources.scratch import side_by_side
+from ratebook.sources.scratch import materialize_all
 from ratebook.sources.tables import Tables
 
 # The most copies that one task makes of one draft row.
@@ -26,9 +25,14 @@ STEPS_PER_TASK = 16
 
 # Draft entries that agree in these columns are published as one.
 ENTRY_CONTENT = [
-    name for name in SCHEMAS["card_entries"].names if name not in ("entry_id", "has_external_charge")
+    name
+    for name in SCHEMAS["card_entries"].names
+    if name not in ("entry_id", "has_external_charge")
 ]
 
+_STEP_ENTRY_ID = f"new_entry_id + (step - 1L) * {ID_LANES} AS entry_id"
+_STEP_ELEMENT_ID = f"new_element_id + (step - 1L) * {ID_LANES} AS element_id"
+
 ROW_COUNTS = ["n_zones", "n_entries", "n_elements", "n_params"]
 
 
@@ -43,6 +47,13 @@ class Signature(NamedTuple):
         return cls(modified_by, datetime.now())
 
 
+class FreshIds(NamedTuple):
+    """The results of `reserve_entry_ids` and `reserve_element_ids`."""
+
+    entries: DataFrame
+    elements: DataFrame
+
+
 def last_entry_id(tables: Tables) -> int:
     """Ids that only orphans still point at count too, or a new row would adopt them."""
     return highest("entry_id", tables.card_entries, tables.card_elements)
@@ -98,13 +109,16 @@ def publish_zones(card_zones: DataFrame, releases: DataFrame, most_versions: int
 
 
 def publishable_elements(entry_elements: DataFrame, releases: DataFrame) -> DataFrame:
-    """Of entries joined with their elements, the draft ones with a module or an external charge."""
+    """Of entries joined with elements, the draft ones with a module or an external charge."""
     charged = entry_elements.where("module_code IS NOT NULL OR has_external_charge")
     return released_drafts(charged, releases)
 
 
 def reserve_entry_ids(elements: DataFrame, after: int) -> DataFrame:
-    """One row per group of equal entries behind the publishable elements, with `new_entry_id`."""
+    """One row per group of equal entries behind the publishable elements, with `new_entry_id`.
+
+    `draft_entry_id` is the smallest id in the group, and `n_sources` the number of its entries.
+    """
     groups = elements.groupBy(*ENTRY_CONTENT, "n_versions").agg(
         F.min("entry_id").alias("draft_entry_id"), F.count_distinct("entry_id").alias("n_sources")
     )
@@ -119,7 +133,8 @@ def reserve_element_ids(elements: DataFrame, after: int) -> DataFrame:
 def _with_new_entry_ids(elements: DataFrame, entry_ids: DataFrame) -> DataFrame:
     """Structs compare null fields as equal, which is how the entries were grouped."""
     content = F.struct(*ENTRY_CONTENT).alias("content")
-    return hot_join(elements.select("*", content), entry_ids.select(content, "new_entry_id"), "content")
+    groups = entry_ids.select(content, "new_entry_id")
+    return hot_join(elements.select("*", content), groups, "content")
 
 
 def entry_id_map(elements: DataFrame, entry_ids: DataFrame) -> DataFrame:
@@ -129,14 +144,9 @@ def entry_id_map(elements: DataFrame, entry_ids: DataFrame) -> DataFrame:
 
 
 def publish_entries(entry_ids: DataFrame, most_versions: int = 1) -> DataFrame:
-    """The new entries, with the smallest id and the number of the draft entries behind each."""
-    return _per_step(entry_ids, most_versions).selectExpr(
-        "draft_entry_id",
-        "new_entry_id + step - 1 AS entry_id",
-        "n_sources",
-        *ENTRY_CONTENT,
-        "false AS has_external_charge",
-    )
+    """The new entries, with whatever `entry_ids` says about the draft entries behind each."""
+    copies = _per_step(entry_ids, most_versions)
+    return copies.selectExpr("*", _STEP_ENTRY_ID, "false AS has_external_charge")
 
 
 def publish_elements(
@@ -145,8 +155,8 @@ def publish_elements(
     """The new elements under their new entries, with the draft element behind each."""
     return _per_step(_with_new_entry_ids(element_ids, entry_ids), most_versions).selectExpr(
         "element_id AS draft_element_id",
-        "new_element_id + step - 1 AS element_id",
-        "new_entry_id + step - 1 AS entry_id",
+        _STEP_ELEMENT_ID,
+        _STEP_ENTRY_ID,
         *VERSION_KEY,
         *SCHEMAS["card_elements"].names[2:],
     )
@@ -169,19 +179,17 @@ def publish_params(params: DataFrame, element_ids: DataFrame, most_versions: int
         "element_id AS draft_element_id",
         "slot",
         "tier",
-        "new_element_id + step - 1 AS element_id",
+        _STEP_ELEMENT_ID,
         *VERSION_KEY,
         "param_value",
     )
 
 
-def reserve_ids(elements: DataFrame, tables: Tables) -> Sequence[DataFrame]:
-    """The entry ids and the element ids for these publishable elements."""
-    return side_by_side(
-        elements.sparkSession,
-        lambda: reserve_entry_ids(elements, last_entry_id(tables)),
-        lambda: reserve_element_ids(elements, last_element_id(tables)),
-    )
+def reserve_ids(elements: DataFrame, after_entry: int, after_element: int) -> FreshIds:
+    """Both kinds of ids for these publishable elements, each worked out once."""
+    entry_ids = reserve_entry_ids(elements, after_entry).drop("n_sources")
+    element_ids = reserve_element_ids(elements, after_element)
+    return FreshIds(*materialize_all(entry_ids=entry_ids, element_ids=element_ids))
 
 
 def version_sizes(cards: Tables) -> DataFrame:
@@ -191,7 +199,7 @@ def version_sizes(cards: Tables) -> DataFrame:
     """
     params = cards.card_params.groupBy("element_id").agg(F.count("*").alias("n_params"))
     elements = (
-        hot_join(cards.card_elements, params, "element_id", "left")
+        cards.card_elements.join(params, "element_id", "left")
         .groupBy("entry_id")
         .agg(F.count("*").alias("n_elements"), F.sum("n_params").alias("n_params"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import four_places
-from ratebook.operators.batches import lines_of
+from ratebook.operators.batches import dated_lines, lines_of
 from ratebook.operators.cells import (
     current_cells,
     live_addresses,
@@ -19,19 +19,20 @@ from ratebook.operators.cells import (
 from ratebook.operators.combine import hot_join, union_all
 from ratebook.operators.routing import cover, idle_mapping, routes
 from ratebook.operators.validation import price_requests, price_spread, priced_lines
-from ratebook.operators.versions import drafts, is_later_dated, published_cards
+from ratebook.operators.versions import IS_LATER_DATED, drafts, published_cards
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, PARAM_KEY, SOURCE_KEY, TARGET
-from ratebook.sources.scratch import materialize, side_by_side
+from ratebook.sources.scratch import materialize_all
 from ratebook.sources.tables import Tables
 
 _BATCH_ADDRESS = ["batch_id", *ADDRESS]
+_IS_OPEN = f"NOT {IS_LATER_DATED}"
 
 
 def _on_open_cards(rows: DataFrame, batches: DataFrame, tables: Tables) -> DataFrame:
     """Keep the rows whose card is published and not later-dated for their batch."""
     cards = published_cards(tables.card_versions).select("card_id", "valid_from")
-    dated = rows.join(batches.select("batch_id", "effective_at"), "batch_id")
-    return hot_join(dated, cards, "card_id", "semi", also=~is_later_dated()).drop("effective_at")
+    dated = dated_lines(rows, batches)
+    return hot_join(dated, cards, "card_id", "semi", also=_IS_OPEN).drop("effective_at")
 
 
 def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
@@ -40,12 +41,14 @@ def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
     A published value is `carried` where a line has no price, and where an idle mapping row covers
     a card that the batch changes anyway.
     """
-    known = materialize(routes(tables.price_mapping, tables), "routes")
-    lines = lines_of(tables.price_lines, batches).select(*LINE_KEY, "price").distinct()
+    known, lines, values = materialize_all(
+        routes=routes(tables.price_mapping, tables),
+        lines=lines_of(tables.price_lines, batches).select(*LINE_KEY, "price").distinct(),
+        values=live_cells(tables).select(*ADDRESS, "param_value").distinct(),
+    )
     asked = _on_open_cards(hot_join(lines, known, SOURCE_KEY), batches, tables)
     idle = idle_mapping(known, tables.price_lines).select(*ENTRY_ADDRESS, "mapped_tier").distinct()
     unasked = hot_join(asked.select("batch_id", "card_id").distinct(), idle, "card_id")
-    values = live_cells(tables).select(*ADDRESS, "param_value").distinct()
     return (
         cover(union_all([asked, unasked]), values)
         .selectExpr(
@@ -72,12 +75,14 @@ def settle_prices(prices: DataFrame) -> DataFrame:
     New prices go before carried values, and a carried null counts as a value.
     """
     offers = prices.groupBy(_BATCH_ADDRESS).agg(
-        F.expr("count_if(NOT carried) AS n_new"),
-        F.expr("count_if(carried) AS n_carried"),
-        F.expr("min_by(price, carried) AS new_value"),
+        F.expr("min(if(carried, NULL, price)) AS new_low"),
+        F.expr("max(if(carried, NULL, price)) AS new_high"),
+        F.expr("max(price) AS high"),
+        F.expr("min(price) <=> max(price) AND min(price IS NULL) = max(price IS NULL) AS agrees"),
+    )
+    return offers.where("coalesce(new_low = new_high, agrees)").selectExpr(
+        *_BATCH_ADDRESS, "coalesce(new_high, high) AS new_value", "new_high IS NULL AS carried"
     )
-    settled = offers.where("n_new = 1 OR n_new = 0 AND n_carried = 1")
-    return settled.selectExpr(*_BATCH_ADDRESS, "new_value", "n_new = 0 AS carried")
 
 
 def draft_cells_to_update(prices: DataFrame, tables: Tables) -> DataFrame:
@@ -106,7 +111,7 @@ def update_draft_prices(params: DataFrame, updates: DataFrame) -> DataFrame:
 def first_due_batches(cards: DataFrame) -> DataFrame:
     """For each reached card, the first batch in queue order for which it is open."""
     first = F.expr("min(struct(effective_at IS NULL, effective_at, batch_id)) AS due")
-    due = cards.where(~is_later_dated()).groupBy("card_id").agg(first)
+    due = cards.where(_IS_OPEN).groupBy("card_id").agg(first)
     return due.select("card_id", "due.batch_id", "due.effective_at")
 
 
@@ -124,7 +129,7 @@ def unreflected_keys(lines: DataFrame, tables: Tables) -> DataFrame:
     stored = stored.agg(F.min("param_value").alias("low"), F.max("param_value").alias("high"))
     controlled = cover(routes(tables.price_mapping, tables), stored).groupBy(SOURCE_KEY)
     controlled = controlled.agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    differs = F.expr("double(min_price) != high OR double(max_price) != low")
+    differs = "double(min_price) != high OR double(max_price) != low"
     keys = hot_join(price_requests(lines), controlled, SOURCE_KEY, "semi", also=differs)
     return keys.select(LINE_KEY)
 
@@ -139,11 +144,7 @@ def draft_mismatches(batches: DataFrame, tables: Tables) -> DataFrame:
     codes = [name for name in TARGET if name != "tier"]
     asked = hot_join(lines, routes(tables.price_mapping, tables, SOURCE_KEY + codes), SOURCE_KEY)
     cells = live_and_draft_cells(tables).select(*ADDRESS, "card_version", "param_value").distinct()
-    asked, cells = side_by_side(
-        batches.sparkSession,
-        lambda: materialize(asked, "asked"),
-        lambda: materialize(cells, "cells"),
-    )
+    asked, cells = materialize_all(asked=asked, cells=cells)
     live = cells.where("card_version > 0").select(ADDRESS).distinct()
     given = cover(_on_open_cards(asked, batches, tables), live).groupBy(_BATCH_ADDRESS)
     repriced = given.agg(F.expr("min(price) = max(price) AS is_settled")).where("is_settled")

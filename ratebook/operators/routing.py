@@ -10,19 +10,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.prices import match_tier
+from ratebook.functions.prices import MATCHES_TIER
+from ratebook.operators.batches import dated_lines
 from ratebook.operators.cells import live_and_draft_cells
-from ratebook.operators.combine import hot_join
+from ratebook.operators.combine import hot_join, with_keys, without_keys
 from ratebook.operators.versions import (
+    IS_LATER_DATED,
     classify_cards,
     current_plan_links,
-    is_later_dated,
     published_cards,
 )
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
 from ratebook.sources.tables import Tables
 
-CARD_KINDS = ["package", "service", "usage"]
+# The longest lists come first. While their join shuffles, Spark finds out which others are small.
+CARD_KINDS = ["service", "package", "usage"]
 CELL_KINDS = ["zone", "band", "rate_type"]
 
 
@@ -37,18 +39,18 @@ def expand_lines(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def unmapped_lines(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    return hot_join(lines, mapping.select(SOURCE_KEY).distinct(), SOURCE_KEY, "anti")
+    """The lines whose names no mapping row has."""
+    return without_keys(lines, mapping, SOURCE_KEY)
 
 
 def mapping_of(mapping: DataFrame, lines: DataFrame) -> DataFrame:
     """The mapping rows that these lines use."""
-    return hot_join(mapping, lines.select(SOURCE_KEY).distinct(), SOURCE_KEY, "semi")
+    return with_keys(mapping, lines, SOURCE_KEY)
 
 
 def idle_mapping(mapping: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Mapping rows with a destination whose service no staged line mentions, in any batch."""
-    services = all_lines.select("service").distinct()
-    return hot_join(mapping.where("destination IS NOT NULL"), services, "service", "anti")
+    return without_keys(mapping.where("destination IS NOT NULL"), all_lines, ["service"])
 
 
 def resolve_codes(
@@ -60,7 +62,8 @@ def resolve_codes(
     """
     for kind in kinds:
         column = CODE_COLUMNS[kind]
-        ids = codes.where(f"kind = '{kind}'").selectExpr(f"code AS {column}", f"code_id AS {kind}_id")
+        listed = codes.where(f"kind = '{kind}'")
+        ids = listed.selectExpr(f"code AS {column}", f"code_id AS {kind}_id")
         mapping = hot_join(mapping, ids, column, how)
     return mapping
 
@@ -77,6 +80,12 @@ def link_cards(mapping: DataFrame, tables: Tables) -> DataFrame:
     return hot_join(resolved, card_uses(tables), USE)
 
 
+def linked_cards(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Rows with the `card_id` of every card that any of these lines is linked to."""
+    codes = mapping_of(tables.price_mapping, lines).select(*map(CODE_COLUMNS.get, CARD_KINDS))
+    return link_cards(codes.distinct(), tables)
+
+
 def routes(mapping: DataFrame, tables: Tables, keep: Iterable[str] = SOURCE_KEY) -> DataFrame:
     """Where mapping rows lead: the distinct `keep` columns, entry address and `mapped_tier`.
 
@@ -88,7 +97,7 @@ def routes(mapping: DataFrame, tables: Tables, keep: Iterable[str] = SOURCE_KEY)
 
 def cover(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join routes with the cells or addresses that they cover, in either order."""
-    return hot_join(left, right, ENTRY_ADDRESS, how, also=match_tier())
+    return hot_join(left, right, ENTRY_ADDRESS, how, also=MATCHES_TIER)
 
 
 def target_cells(tables: Tables) -> DataFrame:
@@ -103,8 +112,8 @@ def _line_cards(batches: DataFrame, tables: Tables) -> DataFrame:
     """One row per line of the batches and card that it reaches, with the times of both."""
     linked = link_cards(tables.price_mapping, tables).select(*SOURCE_KEY, "card_id").distinct()
     reachable = hot_join(linked, published_cards(tables.card_versions), "card_id")
-    dates = batches.select("batch_id", "effective_at")
-    return hot_join(tables.price_lines.select(LINE_KEY).join(dates, "batch_id"), reachable, SOURCE_KEY)
+    lines = dated_lines(tables.price_lines.select(LINE_KEY), batches)
+    return hot_join(lines, reachable, SOURCE_KEY)
 
 
 def reached_cards(batches: DataFrame, tables: Tables) -> DataFrame:
@@ -128,7 +137,7 @@ def affected_cards(batches: DataFrame, tables: Tables) -> DataFrame:
 
 def backdated_lines(batches: DataFrame, tables: Tables) -> DataFrame:
     """The keys of each batch that reach later-dated cards, and the earliest time they allow."""
-    late = _line_cards(batches, tables).where(is_later_dated())
+    late = _line_cards(batches, tables).where(IS_LATER_DATED)
     return late.groupBy(LINE_KEY).agg(
         F.count_distinct("card_id").alias("n_cards"), F.max("valid_from").alias("earliest_allowed")
     )

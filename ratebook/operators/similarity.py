@@ -52,7 +52,8 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
     """
     holders = items.groupBy(_ITEM).agg(F.count("*").alias("n_holders")).where("n_holders > 1")
-    ranked = number_rows(hot_join(items, holders, _ITEM), ["card_id", "n_holders", *_ITEM], "position").rows
+    rare_first = ["card_id", "n_holders", *_ITEM]
+    ranked = number_rows(hot_join(items, holders, _ITEM), rare_first, "position").rows
     ends = ranked.groupBy("card_id").agg(F.max("position").alias("last"))
     ranked = hot_join(ranked, ends, "card_id").withColumn("n_left", F.expr("last - position + 1"))
     top, bottom = threshold.numerator, threshold.denominator
@@ -63,7 +64,7 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
 
     smaller = side("a", f"n_left * {top + bottom} >= size * {2 * top}")
     larger = side("b", f"n_left * {bottom} >= size * {top}")
-    can_reach = F.expr(
+    can_reach = (
         "(size_a < size_b OR size_a = size_b AND card_a < card_b)"
         f" AND least(left_a, left_b) * {top + bottom} >= (size_a + size_b) * {top}"
     )
@@ -71,6 +72,14 @@ def _candidate_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.select("card_a", "card_b", "size_a", "size_b").distinct()
 
 
+def _overlaps(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """For each pair of cards, the items that both hold, `n_shared`, and that either holds."""
+    probed = hot_join(candidates, items.withColumnRenamed("card_id", "card_a"), "card_a")
+    shared = probed.join(items.withColumnRenamed("card_id", "card_b"), ["card_b", *_ITEM], "semi")
+    counted = shared.groupBy(candidates.columns).agg(F.count("*").alias("n_shared"))
+    return counted.selectExpr("card_a", "card_b", "n_shared", "size_a + size_b - n_shared AS n_all")
+
+
 def similar_cards(
     live_rates: DataFrame, threshold: Fraction = Fraction(3, 5), min_items: int = 3
 ) -> DataFrame:
@@ -87,14 +96,11 @@ def similar_cards(
     models = cards.where("card_id = model").drop("model")
 
     candidates = _candidate_pairs(hot_join(items, models, "card_id"), threshold)
-    probed = hot_join(candidates, items.withColumnRenamed("card_id", "card_a"), "card_a")
-    shared = probed.join(items.withColumnRenamed("card_id", "card_b"), ["card_b", *_ITEM], "semi")
-    overlaps = shared.groupBy(candidates.columns).agg(F.count("*").alias("n_shared"))
-    overlaps = overlaps.selectExpr("card_a", "card_b", "n_shared", "size_a + size_b - n_shared AS n_all")
-    similar = overlaps.where(f"n_shared * {threshold.denominator} >= n_all * {threshold.numerator}")
-    equal = models.selectExpr("card_id AS card_a", "card_id AS card_b", "size AS n_shared", "size AS n_all")
-
-    pairs = union_all([similar, equal])
+    is_similar = f"n_shared * {threshold.denominator} >= n_all * {threshold.numerator}"
+    with_itself = models.selectExpr(
+        "card_id AS card_a", "card_id AS card_b", "size AS n_shared", "size AS n_all"
+    )
+    pairs = union_all([_overlaps(candidates, items).where(is_similar), with_itself])
     for side in "ab":
         members = cards.selectExpr(f"model AS card_{side}", f"card_id AS member_{side}")
         pairs = hot_join(pairs, members, f"card_{side}")

@@ -8,7 +8,7 @@ are those of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import hot_join, mark_matches, union_all
+from ratebook.operators.combine import hot_join, mark_matches, union_all, with_keys
 from ratebook.operators.routing import unmapped_lines
 from ratebook.schemas import SOURCE_KEY
 from ratebook.sources.scratch import materialize
@@ -18,7 +18,8 @@ _PIECE_KEY = ["service", "size", "piece_no", "piece"]
 
 def _piece(text: str, edits: int, shift: str = "0") -> str:
     """Piece `piece_no` of a name of length `size`, read from `text` at an offset of `shift`."""
-    start, end = (f"int({number} * size div {edits + 1})" for number in ("piece_no", "(piece_no + 1)"))
+    start = f"int(piece_no * size div {edits + 1})"
+    end = f"int((piece_no + 1) * size div {edits + 1})"
     return f"substring({text}, {start} + {shift} + 1, {end} - {start}) AS piece"
 
 
@@ -27,7 +28,7 @@ def _nearest_within(names: DataFrame, candidates: DataFrame, edits: int) -> Data
     indexed = candidates.selectExpr(
         "*", "length(spelling) AS size", f"explode(sequence(0, {edits})) AS piece_no"
     ).selectExpr("*", _piece("spelling", edits))
-    # Some unchanged piece has at most as many edits before it as there are pieces, and so after it.
+    # Some unchanged piece has no more edits than pieces before it, and no more after it.
     placements = ", ".join(
         f"({growth}, {piece_no}, {shift})"
         for growth in range(-edits, edits + 1)
@@ -36,7 +37,7 @@ def _nearest_within(names: DataFrame, candidates: DataFrame, edits: int) -> Data
         if abs(growth - shift) <= edits - piece_no
     )
     probes = (
-        names.selectExpr(*SOURCE_KEY, "typed", f"inline(array({placements})) AS (growth, piece_no, shift)")
+        names.selectExpr("*", f"inline(array({placements})) AS (growth, piece_no, shift)")
         .withColumn("size", F.expr("length(typed) - growth"))
         .selectExpr("*", _piece("typed", edits, "shift"))
     )
@@ -59,7 +60,7 @@ def suggest_mappings(lines: DataFrame, mapping: DataFrame, max_edits: int = 3) -
     )
     names = materialize(mark_matches(names, mapping, ["service"], "service_known"), "unmapped")
     candidates = (
-        mapping.where("destination NOT IN ('', '*')")
+        with_keys(mapping.where("destination NOT IN ('', '*')"), names, ["service"])
         .selectExpr("service", "destination AS suggestion")
         .distinct()
         .withColumn("spelling", F.lower(F.trim("suggestion")))

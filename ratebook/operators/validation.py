@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.codes import all_filled
 from ratebook.operators.batches import flag_lines
-from ratebook.operators.combine import hot_join, mark_matches
-from ratebook.operators.routing import distinct_mapping, expand_lines, unmapped_lines
+from ratebook.operators.combine import hot_join, mark_matches, union_all
+from ratebook.operators.routing import expand_lines, unmapped_lines
 from ratebook.schemas import LINE_KEY, SOURCE_KEY, TARGET
 from ratebook.status import Status
 
@@ -51,21 +52,27 @@ def conflicting_targets(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     return given.groupBy("batch_id", *TARGET).agg(*price_spread()).where("n_prices > 1")
 
 
-def conflicting_keys(requests: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Source keys mapped to targets with two prices in a batch, with `n_targets` for each.
+def _targeted(requests: DataFrame, mapping: DataFrame) -> DataFrame:
+    # With every null check spelled out, all uses of this join share one shuffle of the mapping.
+    return expand_lines(requests, mapping.where(all_filled(SOURCE_KEY + TARGET)))
 
-    The batch need not hold such a key itself: another key may share the target.
-    """
-    given = hot_join(requests, mapping, SOURCE_KEY)
-    ranges = given.groupBy("batch_id", *TARGET).agg(*merged_price_range())
-    conflicts = ranges.where("min_price < max_price").select("batch_id", *TARGET)
-    traced = hot_join(distinct_mapping(mapping), conflicts, TARGET)
-    return traced.groupBy(LINE_KEY).agg(F.count("*").alias("n_targets"))
+
+def _two_prices(targeted: DataFrame) -> DataFrame:
+    ranges = targeted.groupBy("batch_id", *TARGET).agg(*merged_price_range())
+    return ranges.where("min_price < max_price").select("batch_id", *TARGET)
+
+
+def _conflicting_pairs(requests: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each request with each of its distinct targets that has two prices in the batch."""
+    targeted = _targeted(requests, mapping)
+    return hot_join(targeted, _two_prices(targeted), ["batch_id", *TARGET], "semi")
 
 
 def conflicting_lines(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """The lines, priced or not, that are mapped to a target with two prices in their batch."""
-    return hot_join(lines, conflicting_keys(price_requests(lines), mapping), LINE_KEY)
+    pairs = _conflicting_pairs(price_requests(lines), mapping)
+    keys = pairs.groupBy(LINE_KEY).agg(F.count("*").alias("n_targets"))
+    return hot_join(lines, keys, LINE_KEY)
 
 
 def validate_mapping(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -84,5 +91,22 @@ def validate_unique_prices(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 def mapping_faults(requests: DataFrame, mapping: DataFrame) -> DataFrame:
     """The keys of each batch that fail either check, with the `status` of their fault."""
     unmapped = unmapped_lines(requests, mapping)
-    conflicting = requests.join(conflicting_keys(requests, mapping), LINE_KEY, "semi")
+    conflicting = _conflicting_pairs(requests, mapping).select(LINE_KEY).distinct()
     return as_faults(unmapped, Status.UNMAPPED).union(as_faults(conflicting, Status.TWO_PRICES))
+
+
+def batch_verdicts(requests: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per batch: its lines, those unmapped, its targets with two prices, and its `status`.
+
+    A source key may come as several requests, such as one for each delivery of a stream.
+    """
+    unmapped = unmapped_lines(requests, mapping).selectExpr("batch_id", "n_lines AS n_unmapped")
+    conflicts = _two_prices(_targeted(requests, mapping)).selectExpr("batch_id", "1 AS n_conflicts")
+    counts = ("n_lines", "n_unmapped", "n_conflicts")
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
+    status = f"""CASE
+        WHEN n_unmapped > 0 THEN {Status.UNMAPPED}
+        WHEN n_conflicts > 0 THEN {Status.TWO_PRICES}
+        ELSE {Status.VALIDATED} END AS status"""
+    tallies = union_all([requests, unmapped, conflicts]).groupBy("batch_id").agg(*sums)
+    return tallies.selectExpr("*", status)

@@ -1,11 +1,14 @@
 """Which version of a card, plan or model counts. The highest number wins, whatever its date."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.combine import hot_join, union_all
 from ratebook.operators.ordering import number_rows, running_totals
 
+# Whether a card's latest version starts after a batch takes effect. Null times never do.
+IS_LATER_DATED = "coalesce(valid_from > effective_at, false)"
+
 
 def published_headers(card_versions: DataFrame) -> DataFrame:
     return card_versions.where("card_version > 0")
@@ -38,14 +41,9 @@ def next_versions(card_versions: DataFrame) -> DataFrame:
     return ready.selectExpr("card_id", "card_version + 1 AS card_version", "1 AS n_versions")
 
 
-def is_later_dated() -> Column:
-    """Whether a card's `valid_from` is after a batch's `effective_at`. Null times never are."""
-    return F.expr("coalesce(valid_from > effective_at, false)")
-
-
 def classify_cards(cards: DataFrame) -> DataFrame:
     """Add `card_action`: ERR where the change would be back-dated, else ADD."""
-    return cards.withColumn("card_action", F.when(is_later_dated(), "ERR").otherwise("ADD"))
+    return cards.withColumn("card_action", F.expr(f"if({IS_LATER_DATED}, 'ERR', 'ADD')"))
 
 
 def _newest(model_versions: DataFrame, kind: str) -> DataFrame:
@@ -57,7 +55,7 @@ def _newest(model_versions: DataFrame, kind: str) -> DataFrame:
 
 def current_plan_links(plan_links: DataFrame, model_versions: DataFrame) -> DataFrame:
     """The distinct links of each plan's highest listed version."""
-    is_newest = F.expr("plan_version = newest_plan")
+    is_newest = "plan_version = newest_plan"
     newest = _newest(model_versions, "plan")
     return hot_join(plan_links, newest, "plan_id", "semi", also=is_newest).distinct()
 

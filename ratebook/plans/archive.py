@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import moment
@@ -32,7 +33,7 @@ def archive_finished_lines(store: Store) -> None:
 
 
 def purge_old_versions(store: Store, cutoff: datetime) -> Tables:
-    """Move the versions that were superseded by `cutoff`, with all their rows, to `<table>_archive`.
+    """Move the versions superseded by `cutoff`, with all their rows, to `<table>_archive`.
 
     Drafts, versions without a header and orphans stay. Returns the rows that were moved.
     """
@@ -40,12 +41,14 @@ def purge_old_versions(store: Store, cutoff: datetime) -> Tables:
     headers = published_headers(tables.card_versions)
     started = headers.where(F.col("valid_from") <= moment(cutoff))
     in_force = started.groupBy("card_id").agg(F.max("card_version").alias("in_force"))
-    old = hot_join(headers, in_force, "card_id", "semi", also=F.expr("card_version < in_force"))
-    versions, n_versions = materialize_measuring(old.select(VERSION_KEY), F.count("*"), "versions")
+    old = hot_join(headers, in_force, "card_id", "semi", also="card_version < in_force")
+    versions, n_versions = materialize_measuring(old.select(VERSION_KEY), "versions", "count(*)")
     if not n_versions:
         return Tables(lambda name: tables[name].limit(0))
-    entries = materialize(hot_join(tables.card_entries, versions, VERSION_KEY, "semi").select("entry_id"))
-    elements = materialize(tables.card_elements.join(entries, "entry_id", "semi").select("element_id"))
+    entries = hot_join(tables.card_entries, versions, VERSION_KEY, "semi")
+    entries = materialize(entries.select("entry_id"), "entries")
+    elements = tables.card_elements.join(entries, "entry_id", "semi")
+    elements = materialize(elements.select("element_id"), "elements")
     leaving = {
         "card_versions": versions,
         "card_zones": versions,
@@ -53,13 +56,11 @@ def purge_old_versions(store: Store, cutoff: datetime) -> Tables:
         "card_elements": entries,
         "card_params": elements,
     }
-    stored = store.commit(
-        Changes(
-            replace={name: tables[name].join(ids, ids.columns, "anti") for name, ids in leaving.items()},
-            append={
-                f"{name}_archive": tables[name].join(ids, ids.columns, "semi")
-                for name, ids in leaving.items()
-            },
-        )
-    )
+
+    def part(name: str, how: str) -> DataFrame:
+        return hot_join(tables[name], leaving[name], leaving[name].columns, how)
+
+    kept = {name: part(name, "anti") for name in leaving}
+    moved = {f"{name}_archive": part(name, "semi") for name in leaving}
+    stored = store.commit(Changes(replace=kept, append=moved))
     return Tables(lambda name: stored.append[f"{name}_archive"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import price_sum
-from ratebook.operators.combine import hot_join, union_all, with_counts
+from ratebook.operators.combine import hot_join, union_all, with_counts, without_keys
 from ratebook.operators.price_files import (
     accepted,
     file_lines,
@@ -17,11 +17,18 @@ from ratebook.plans.load_plan import LoadOptions
 from ratebook.plans.load_reports import batch_outcomes
 from ratebook.schemas import FILE_LINE
 from ratebook.sources.changes import Changes
-from ratebook.sources.delimited import load_delimited
+from ratebook.sources.delimited import load_delimited, read_price_files
 from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
 
 
+def receive_files(store: Store, folder: str) -> None:
+    """Add the lines of the files under `folder` to the inbox, unless it knows the file's name."""
+    arrived = read_price_files(store.spark, folder)
+    unknown = without_keys(arrived, store.read("price_inbox"), ["file_name"])
+    store.commit(Changes(append={"price_inbox": unknown}))
+
+
 def newly_rejected(parsed: DataFrame, store: Store) -> DataFrame:
     """The rejected file lines that the quarantine does not hold yet."""
     return rejected(parsed).join(store.read("price_quarantine"), FILE_LINE, "anti")
@@ -60,7 +67,7 @@ def ingest_inbox(store: Store) -> DataFrame:
 def files_to_catalog(store: Store, options: LoadOptions | None = None) -> DataFrame:
     """Ingest the inbox, then load everything that is pending. Returns the new files' outcomes.
 
-    The two halves commit separately. After a stop between them, a restart goes straight to the load.
+    The halves commit separately. After a stop between them, a restart goes straight to the load.
     """
     registered = ingest_inbox(store)
     return registered.join(batch_outcomes(load_pending(store, options)), "batch_id")
@@ -71,7 +78,7 @@ def bulk_load(store: Store, folder: str, table: str) -> DataFrame:
 
     Returns the totals per `outcome`, counted from what was written.
     """
-    parsed, rejects = load_delimited(store.spark, folder), f"{table}_rejects"
+    parsed, rejects = materialize(load_delimited(store.spark, folder), "parsed"), f"{table}_rejects"
     store.commit(Changes(replace={table: accepted(parsed), rejects: rejected(parsed)}))
     loaded = store.read(table).groupBy(F.lit("loaded").alias("outcome"))
     loaded = loaded.agg(

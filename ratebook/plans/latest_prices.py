@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.batches import dated_lines
 from ratebook.schemas import SOURCE_KEY
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.sources.store import Store
@@ -13,11 +14,11 @@ _RANK = "struct(effective_at, batch_id, price)"
 
 def dated_prices(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """The priced lines of these batches, with their batch's `effective_at`."""
-    return lines.where("price IS NOT NULL").join(batches.select("batch_id", "effective_at"), "batch_id")
+    return dated_lines(lines.where("price IS NOT NULL"), batches)
 
 
-def merge_latest_prices(store: Store, prices: DataFrame) -> DataFrame:
-    """Upsert the dated prices that beat the stored row of their key, and return those.
+def newer_prices(store: Store, prices: DataFrame) -> Upsert:
+    """The dated prices that beat the stored row of their key.
 
     A price wins by its effective time, then its batch id, then its amount. So the order and any
     repetition of merges make no difference to the table.
@@ -25,16 +26,16 @@ def merge_latest_prices(store: Store, prices: DataFrame) -> DataFrame:
     best = prices.groupBy(SOURCE_KEY).agg(F.expr(f"max({_RANK}) AS offered"))
     stored = store.read("latest_prices").selectExpr(*SOURCE_KEY, f"{_RANK} AS stored")
     winners = best.join(stored, SOURCE_KEY, "left").where("stored IS NULL OR offered > stored")
-    upsert = Upsert(winners.select(*SOURCE_KEY, "offered.*"), SOURCE_KEY)
-    return store.commit(Changes(upsert={"latest_prices": upsert})).upsert["latest_prices"].rows
+    return Upsert(winners.select(*SOURCE_KEY, "offered.*"), SOURCE_KEY)
 
 
 def upsert_latest_prices(store: Store, batches: DataFrame) -> DataFrame:
     """Merge the lines of these batches, and return the table with each row's `outcome`."""
     known = store.read("latest_prices").selectExpr(*SOURCE_KEY, "true AS was_known")
-    written = merge_latest_prices(store, dated_prices(store.read("price_lines"), batches))
-    written = written.selectExpr(*SOURCE_KEY, "true AS was_written")
+    winners = newer_prices(store, dated_prices(store.read("price_lines"), batches))
+    written = store.commit(Changes(upsert={"latest_prices": winners})).upsert["latest_prices"]
+    written = written.rows.selectExpr(*SOURCE_KEY, "true AS was_written")
     table = store.read("latest_prices")
-    outcome = "CASE WHEN was_known IS NULL THEN 'inserted' WHEN was_written THEN 'updated' ELSE 'kept' END"
     marked = table.join(known, SOURCE_KEY, "left").join(written, SOURCE_KEY, "left")
+    outcome = "if(was_known, if(was_written, 'updated', 'kept'), 'inserted')"
     return marked.selectExpr(*table.columns, f"{outcome} AS outcome")

@@ -1,40 +1,53 @@
 """Working out a load: the verdict on every batch, and the rows that would record it."""
 
 from dataclasses import dataclass, field
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ratebook.operators import price_spans as spans_of
-from ratebook.operators import verdicts
 from ratebook.operators.batches import (
     batch_trace,
     deciding_flags,
     lines_of,
-    replace_flags,
+    queue_order,
+    reflagged_lines,
     set_batch_status,
 )
-from ratebook.operators.combine import hot_join, union_all
-from ratebook.operators.publishing import Signature
+from ratebook.operators.combine import union_all, without_keys
+from ratebook.operators.ordering import Numbered, number_rows
+from ratebook.operators.price_spans import (
+    final_draft_params,
+    params_by_span,
+    price_spans,
+    value_changes,
+)
+from ratebook.operators.publishing import (
+    Signature,
+    publish_headers,
+    publishable_elements,
+    reserve_ids,
+)
 from ratebook.operators.repricing import stamp_draft_dates
-from ratebook.operators.scope import Scope, cut_scope
-from ratebook.operators.validation import mapping_faults, price_requests
+from ratebook.operators.scope import Scope, cut_scope, offers
+from ratebook.operators.validation import mapping_faults
+from ratebook.operators.verdicts import Verdicts, catalog_faults, judge_queue, stored_cards
 from ratebook.operators.versions import classify_cards, drafts
-from ratebook.plans.publish import new_version_rows
-from ratebook.schemas import CARD_TABLES, PARAM_KEY, SCHEMAS, VERSION_KEY
+from ratebook.plans.publish import child_rows, last_ids
+from ratebook.schemas import (
+    CARD_TABLES,
+    LINE_KEY,
+    PARAM_KEY,
+    REACHED_CARDS,
+    REPRICED_PARAMS,
+    SCHEMAS,
+    VERSION_KEY,
+)
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.scratch import materialize, materialize_measuring, side_by_side
+from ratebook.sources.scratch import materialize, side_by_side
 from ratebook.sources.tables import Tables, empty_table
 from ratebook.status import Status
 
-_CARDS = "batch_id long, card_id long, card_version int, valid_from timestamp_ntz, card_action string"
-_REPRICED = (
-    "batch_id long, element_id long, slot int, tier int, card_id long, card_version int,"
-    " old_value double, new_value double"
-)
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -72,8 +85,8 @@ class Load:
         added = {name: empty_table(spark, SCHEMAS[name]) for name in [*CARD_TABLES, "publications"]}
         return cls(
             empty_table(spark, SCHEMAS["price_batches"]),
-            empty_table(spark, StructType.fromDDL(_CARDS)),
-            empty_table(spark, StructType.fromDDL(_REPRICED)),
+            empty_table(spark, REACHED_CARDS),
+            empty_table(spark, REPRICED_PARAMS),
             Changes(append=added),
         )
 
@@ -93,109 +106,131 @@ class Load:
 
 def record_outcomes(outcomes: DataFrame, faults: DataFrame, lines: DataFrame) -> Changes:
     """Store the batches' statuses, and flag exactly the lines that caused them."""
-    flagged = replace_flags(lines_of(lines, outcomes), deciding_flags(faults, outcomes))
+    flagged = reflagged_lines(lines_of(lines, outcomes), deciding_flags(faults, outcomes))
     return Changes(
         upsert={
             "price_batches": Upsert(outcomes.select(SCHEMAS["price_batches"].names), ["batch_id"]),
-            "price_lines": Upsert(flagged, ["batch_id"]),
+            "price_lines": Upsert(flagged, LINE_KEY),
         }
     )
 
 
-def _without(rows: DataFrame, batches: DataFrame | None) -> DataFrame:
-    if batches is None:
-        return rows
-    return hot_join(rows, batches.select("batch_id").distinct(), "batch_id", "anti")
+class _Facts(NamedTuple):
+    """All that the verdicts need from the stored tables. None of it depends on a verdict."""
+
+    scope: Scope
+    offers: DataFrame
+    invalid: DataFrame
+    cards: DataFrame
+    queue: Numbered
+    last_ids: list[int]
+
+
+def _gather_facts(tables: Tables, batches: DataFrame, order_by: str, check_mapping: bool) -> _Facts:
+    scope = cut_scope(lines_of(tables.price_lines, batches), tables)
+    checked = scope.requests if check_mapping else scope.requests.limit(0)
+    others = side_by_side(
+        batches.sparkSession,
+        lambda: materialize(offers(scope), "offers"),
+        lambda: materialize(mapping_faults(checked, tables.price_mapping), "invalid"),
+        lambda: materialize(stored_cards(tables), "cards"),
+        lambda: number_rows(batches, queue_order(order_by), "turn"),
+        lambda: last_ids(tables),
+    )
+    return _Facts(scope, *others)
+
+
+def _headers(tables: Tables, published: DataFrame, signature: Signature) -> Changes:
+    """A header and a publication record per new version, and each draft's last date."""
+    stamps = published.groupBy("card_id").agg(
+        F.max_by("batch_id", "step").alias("batch_id"),
+        F.max_by("effective_at", "step").alias("effective_at"),
+    )
+    dated = stamp_draft_dates(drafts(tables.card_versions), stamps).where("batch_id IS NOT NULL")
+    versions = published.selectExpr(*VERSION_KEY, "effective_at AS valid_from")
+    return Changes(
+        upsert={"card_versions": Upsert(dated.drop("batch_id"), VERSION_KEY)},
+        append={
+            "card_versions": publish_headers(tables.card_versions, versions, signature),
+            "publications": published.select(SCHEMAS["publications"].names),
+        },
+    )
 
 
 def _reprice_and_publish(
-    tables: Tables, scope: Scope, offers: DataFrame, visits: DataFrame, signature: Signature
+    tables: Tables, facts: _Facts, verdicts: Verdicts, signature: Signature
 ) -> tuple[DataFrame, Changes]:
     """The draft values that the accepted batches change, and their changes to the catalog."""
-    published = visits.where(f"status = {Status.PUBLISHED}").selectExpr(
+    scope, most_versions = facts.scope, verdicts.most_versions
+    published = verdicts.visits.where(f"status = {Status.PUBLISHED}").selectExpr(
         "batch_id",
         "card_id",
         "card_version + 1 AS card_version",
         "effective_at",
         "card_version + 1 - stored_version AS step",
     )
-    per_card = published.groupBy("card_id").agg(
-        F.min("card_version").alias("card_version"),
-        F.max("step").alias("n_versions"),
-        F.max_by("batch_id", "step").alias("batch_id"),
-        F.max_by("effective_at", "step").alias("effective_at"),
-    )
-    per_card, most_versions = materialize_measuring(per_card, F.max("n_versions"), "releases")
-    steps = published.drop("effective_at")
-    spans = materialize(spans_of.price_spans(offers, scope.addresses, steps, most_versions), "spans")
-    added = new_version_rows(
-        tables,
-        published.selectExpr(*VERSION_KEY, "effective_at AS valid_from"),
-        per_card.select(*VERSION_KEY, "n_versions"),
-        scope.elements,
-        spans_of.params_by_span(scope.params, spans),
-        signature,
-        most_versions,
-    )
-    stamps = per_card.select("card_id", "batch_id", "effective_at")
-    dated = stamp_draft_dates(drafts(tables.card_versions), stamps).where("batch_id IS NOT NULL")
-    changes = Changes(
-        upsert={
-            "card_versions": Upsert(dated.drop("batch_id"), VERSION_KEY),
-            "card_params": Upsert(spans_of.final_draft_params(scope.params, spans), PARAM_KEY),
-        },
-        append=added | {"publications": published.select(SCHEMAS["publications"].names)},
+    releases = published.groupBy("card_id").agg(
+        F.min("card_version").alias("card_version"), F.max("step").alias("n_versions")
     )
-    return spans_of.value_changes(scope.params, spans, steps), changes
 
+    def reprice() -> tuple[DataFrame, DataFrame, DataFrame]:
+        spans = materialize(price_spans(facts.offers, published, most_versions), "spans")
+        return (
+            params_by_span(scope.params, spans),
+            final_draft_params(scope.params, spans),
+            value_changes(scope.params, spans, published),
+        )
 
-def _plan_pass(
-    tables: Tables, queue: DataFrame, last_turn: int, check_mapping: bool, options: LoadOptions
-) -> tuple[Load, DataFrame | None]:
-    """Plan the queue, apart from the batches that must wait. Those are returned beside the plan."""
-    spark = queue.sparkSession
-    requests = materialize(price_requests(lines_of(tables.price_lines, queue)), "requests")
-    checked = requests if check_mapping else requests.limit(0)
-    invalid, scope = side_by_side(
-        spark,
-        lambda: materialize(mapping_faults(checked, tables.price_mapping), "invalid"),
-        lambda: cut_scope(requests, tables),
-    )
-    evidence = verdicts.gather_evidence(scope)
-    visits = verdicts.settle_visits(
-        _without(queue, invalid), last_turn, scope, evidence, tables.card_versions
+    (params, new_draft_params, repriced), ids, headers = side_by_side(
+        published.sparkSession,
+        reprice,
+        lambda: reserve_ids(publishable_elements(scope.elements, releases), *facts.last_ids),
+        lambda: _headers(tables, published, signature),
     )
-    postponed = verdicts.batches_to_postpone(visits, tables.card_entries)
-    visits = _without(visits, postponed)
-    cards = classify_cards(visits).select(StructType.fromDDL(_CARDS).names)
-
-    def conclude() -> tuple[DataFrame, Changes]:
-        at_odds = _without(verdicts.catalog_faults(visits, scope, evidence), invalid)
-        faults = materialize(invalid.union(at_odds), "faults")
-        findings = union_all([faults, visits.select("batch_id", "status")])
-        outcomes = set_batch_status(_without(queue, postponed), findings, Status.NO_CARD)
-        if options.trace:
-            outcomes = batch_trace(outcomes, cards)
-        outcomes = materialize(outcomes.select(SCHEMAS["price_batches"].names), "outcomes")
-        return outcomes, record_outcomes(outcomes, faults, tables.price_lines)
-
-    (outcomes, staging_changes), (repriced, catalog_changes) = side_by_side(
-        spark,
-        conclude,
-        lambda: _reprice_and_publish(tables, scope, evidence.offers, visits, options.signature),
+    below_headers = Changes(
+        upsert={"card_params": Upsert(new_draft_params, PARAM_KEY)},
+        append=child_rows(tables.card_zones, params, releases, ids, most_versions),
     )
-    return Load(outcomes, cards, repriced, staging_changes.then(catalog_changes)), postponed
+    return repriced, headers.then(below_headers)
+
+
+def _conclude(tables: Tables, facts: _Facts, verdicts: Verdicts, trace: bool) -> Changes:
+    """The changes to the staging tables: the status of each batch and the flags on its lines."""
+    at_odds = catalog_faults(verdicts, facts.scope.asked, facts.offers)
+    faults = facts.invalid.union(without_keys(at_odds, facts.invalid, ["batch_id"]))
+    faults = materialize(faults, "faults")
+    judged = facts.queue.rows
+    if verdicts.postponed is not None:
+        judged = judged.join(verdicts.postponed, "batch_id", "anti")
+    findings = union_all([faults, verdicts.visits.select("batch_id", "status")])
+    outcomes = set_batch_status(judged, findings, Status.NO_CARD)
+    if trace:
+        outcomes = batch_trace(outcomes, classify_cards(verdicts.visits))
+    return record_outcomes(materialize(outcomes, "outcomes"), faults, tables.price_lines)
 
 
 def plan_load(
-    tables: Tables, queue: DataFrame, last_turn: int, check_mapping: bool, options: LoadOptions
-) -> Load:
-    """Plan the batches of `queue` as if they ran one by one, in the order of their `turn`."""
-    passes = []
-    while True:
-        load, postponed = _plan_pass(tables, queue, last_turn, check_mapping, options)
-        passes.append(load)
-        if postponed is None:
-            return reduce(Load.then, passes)
-        tables = load.changes.applied_to(tables)
-        queue = queue.join(postponed, "batch_id", "semi")
+    tables: Tables, batches: DataFrame, options: LoadOptions, order_by: str, check_mapping: bool
+) -> tuple[Load, DataFrame | None]:
+    """Plan these batches as if they ran one by one, by the time in `order_by` and then by id.
+
+    Batches that can only be judged once this plan is in place are returned beside it.
+    """
+    facts = _gather_facts(tables, batches, order_by, check_mapping)
+    queue, n_batches = facts.queue
+    valid = Numbered(without_keys(queue, facts.invalid, ["batch_id"]), n_batches)
+    verdicts = judge_queue(valid, facts.scope.asked, facts.offers, facts.cards)
+    staging, (repriced, catalog) = side_by_side(
+        batches.sparkSession,
+        lambda: _conclude(tables, facts, verdicts, options.trace),
+        lambda: _reprice_and_publish(tables, facts, verdicts, options.signature),
+    )
+    load = Load(
+        outcomes=staging.upsert["price_batches"].rows,
+        cards=classify_cards(verdicts.visits).select(REACHED_CARDS.names),
+        repriced=repriced,
+        changes=staging.then(catalog),
+    )
+    if verdicts.postponed is None:
+        return load, None
+    return load, queue.drop("turn").join(verdicts.postponed, "batch_id", "semi")

@@ -33,13 +33,13 @@ def migrate_table(
     """
     if new_table in store:
         raise ValueError(f"The store already holds {new_table}.")
-    carried = [] if drop_unused else list(unused)
-    rebuilt = store.read(alias).select(*(value.alias(name) for name, value in columns.items()), *carried)
+    shaped = [value.alias(name) for name, value in columns.items()]
+    rebuilt = store.read(alias).select(*shaped, *([] if drop_unused else unused))
     store.commit(Changes(replace={new_table: rebuilt}), aliases={alias: new_table})
 
 
 def decimal_params() -> dict[str, Column]:
-    """The shape of card_params with a decimal `amount`, and `is_lossy` where that loses something."""
+    """The shape of card_params with a decimal `amount`, and `is_lossy` where that is inexact."""
     value = F.col("param_value")
     amount = to_price(value)
     key = {name: F.col(name) for name in PARAM_KEY}

@@ -1,38 +1,35 @@
 """Publishing drafts as new versions across the five card tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ratebook.operators import publishing
-from ratebook.operators.publishing import Signature
+from ratebook.operators.publishing import FreshIds, Signature
 from ratebook.operators.versions import next_versions
 from ratebook.schemas import SCHEMAS, VERSION_KEY
 from ratebook.sources.changes import Changes
+from ratebook.sources.scratch import side_by_side
 from ratebook.sources.store import Store
 from ratebook.sources.tables import Tables
 
 
-def new_version_rows(
-    tables: Tables,
-    versions: DataFrame,
-    releases: DataFrame,
-    entry_elements: DataFrame,
+def child_rows(
+    card_zones: DataFrame,
     params: DataFrame,
-    signature: Signature,
+    releases: DataFrame,
+    ids: FreshIds,
     most_versions: int = 1,
 ) -> dict[str, DataFrame]:
-    """The rows to append to each card table.
+    """The rows that hang below the new headers, by card table.
 
-    `versions` has a row per new version and `releases` one per card. `entry_elements` and `params`
-    hold at least the drafts of those cards.
+    `card_zones` and `params` hold at least the drafts of the released cards.
     """
-    elements = publishing.publishable_elements(entry_elements, releases)
-    entry_ids, element_ids = publishing.reserve_ids(elements, tables)
     rows = {
-        "card_versions": publishing.publish_headers(tables.card_versions, versions, signature),
-        "card_zones": publishing.publish_zones(tables.card_zones, releases, most_versions),
-        "card_entries": publishing.publish_entries(entry_ids, most_versions),
-        "card_elements": publishing.publish_elements(element_ids, entry_ids, most_versions),
-        "card_params": publishing.publish_params(params, element_ids, most_versions),
+        "card_zones": publishing.publish_zones(card_zones, releases, most_versions),
+        "card_entries": publishing.publish_entries(ids.entries, most_versions),
+        "card_elements": publishing.publish_elements(ids.elements, ids.entries, most_versions),
+        "card_params": publishing.publish_params(params, ids.elements, most_versions),
     }
     return {name: added.select(SCHEMAS[name].names) for name, added in rows.items()}
 
@@ -41,16 +38,21 @@ def stored_entry_elements(tables: Tables) -> DataFrame:
     return tables.card_elements.join(tables.card_entries, "entry_id")
 
 
+def last_ids(tables: Tables) -> list[int]:
+    """The highest entry id and the highest element id in use."""
+    lookups = (publishing.last_entry_id, publishing.last_element_id)
+    spark = tables.card_entries.sparkSession
+    return side_by_side(spark, *(partial(lookup, tables) for lookup in lookups))
+
+
 def publish_drafts(store: Store, signature: Signature | None = None) -> Tables:
     """Publish every published card's stored draft as its next version. Returns the added rows."""
     tables = store.tables()
     releases = next_versions(tables.card_versions)
-    rows = new_version_rows(
-        tables,
-        releases.select(VERSION_KEY),
-        releases,
-        stored_entry_elements(tables),
-        tables.card_params,
-        signature or Signature.now(),
+    elements = publishing.publishable_elements(stored_entry_elements(tables), releases)
+    ids = publishing.reserve_ids(elements, *last_ids(tables))
+    headers = publishing.publish_headers(
+        tables.card_versions, releases.select(VERSION_KEY), signature or Signature.now()
     )
-    return store.commit(Changes(append=rows)).appended
+    children = child_rows(tables.card_zones, tables.card_params, releases, ids)
+    return store.commit(Changes(append={"card_versions": headers} | children)).appended

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.batches import flag_lines, lines_of, with_status
+from ratebook.functions.codes import default_nulls
+from ratebook.operators.batches import lines_of, with_status
 from ratebook.operators.combine import hot_join, union_all, with_counts
 from ratebook.operators.constraints import STAGING_RULES, enforce_schema
 from ratebook.operators.repricing import unreflected_keys
@@ -38,7 +39,8 @@ def reset_and_seed(store: Store, mapping: DataFrame) -> None:
 
 def row_counts(tables: Tables, names: Iterable[str], column: str = "n_rows") -> DataFrame:
     return union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}") for name in names
+        tables[name].selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}")
+        for name in names
     )
 
 
@@ -48,11 +50,12 @@ def install_staging(store: Store, mapping: DataFrame) -> DataFrame:
     created = F.col("table_name").isin(ensure_tables(store)).alias("created")
     reset_and_seed(store, mapping)
     after = row_counts(store.tables(), STAGING_TABLES, "rows_after")
-    return before.join(after, "table_name").select("table_name", created, "rows_before", "rows_after")
+    sizes = before.join(after, "table_name")
+    return sizes.select("table_name", created, "rows_before", "rows_after")
 
 
 def enforce_staging_schema(store: Store) -> DataFrame:
-    """Keep the conforming rows of the staging tables, and move the others to `<table>_set_aside`.
+    """Keep the conforming rows of the staging tables, and move the rest to `<table>_set_aside`.
 
     Returns the violations that were found.
     """
@@ -67,7 +70,8 @@ def enforce_staging_schema(store: Store) -> DataFrame:
         )
     )
     return union_all(
-        check.violations.selectExpr(f"'{name}' AS table_name", "*") for name, check in checks.items()
+        check.violations.selectExpr(f"'{name}' AS table_name", "*")
+        for name, check in checks.items()
     )
 
 
@@ -79,12 +83,12 @@ def reconcile_draft(store: Store) -> DataFrame:
     tables = store.tables()
     waiting = with_status(tables.price_batches, *WAITING).select("batch_id")
     lines = lines_of(tables.price_lines, waiting)
-    keys = materialize(unreflected_keys(lines, tables), "unreflected")
-    flagged = flag_lines(lines, keys, Status.DRAFT_DIFFERS)
-    store.commit(Changes(upsert={"price_lines": Upsert(flagged, ["batch_id"])}))
+    differing = hot_join(lines, unreflected_keys(lines, tables), LINE_KEY, "semi")
+    differing = materialize(differing, "unreflected")
+    flagged = default_nulls(differing, {"status": Status.DRAFT_DIFFERS})
+    store.commit(Changes(upsert={"price_lines": Upsert(flagged, LINE_KEY)}))
     counts = (
-        hot_join(tables.price_lines, keys, LINE_KEY, "semi")
-        .groupBy(LINE_KEY)
+        differing.groupBy(LINE_KEY)
         .agg(F.expr("count_if(status IS NULL) AS n_flagged"))
         .groupBy("batch_id")
         .agg(F.count("*").alias("n_keys"), F.sum("n_flagged").alias("n_flagged"))

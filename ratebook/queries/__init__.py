@@ -1,8 +1,8 @@
-"""Ready-made questions about a folder of tables. Each takes `(spark, folder)` and returns a DataFrame.
+"""Ready-made questions. Each takes `(spark, folder)` and returns a DataFrame.
 
-The folder is only read. A query that runs a job does so on a trial store in scratch space, so it
-shows what the job would leave behind. To keep the result, run the job of `ratebook.plans` on a store
-of your own.
+The folder is a store, or holds one `<table>.parquet` per table. It is only read. A query that runs
+a job does so on a trial store in scratch space, so it shows what the job would leave behind. To
+keep the result, run the job of `ratebook.plans` on a store of your own.
 
 Where plain SQL can state a query's result, `sql/<name>.sql` does so for DuckDB.
 """

@@ -4,33 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import cells, constraints, dependencies, profiling, similarity, versions
 from ratebook.schemas import ADDRESS
-from ratebook.sources.tables import Tables, scan_table
+from ratebook.sources.store import open_tables
 
 
 def _live_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return cells.rates(cells.live_cells(Tables.from_folder(spark, folder)))
+    return cells.rates(cells.live_cells(open_tables(spark, folder)))
 
 
 def latest_card_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The header of each card's highest published version."""
-    return versions.latest_card_versions(scan_table(spark, folder, "card_versions"))
+    return versions.latest_card_versions(open_tables(spark, folder).card_versions)
 
 
 def current_plan_links(spark: SparkSession, folder: str) -> DataFrame:
     """The cards that each rate plan uses in its newest version."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return versions.current_plan_links(tables.plan_links, tables.model_versions)
 
 
 def current_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The entries, of any card version, that are on the newest zone and time models."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return versions.current_entries(tables.card_entries, tables.model_versions)
 
 
 def price_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every price in the catalog with its address, across all card and model versions."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return cells.price_cells(tables.card_entries, tables).selectExpr(
         "element_id", "slot", *ADDRESS, "card_version", "param_value AS price"
     )
@@ -38,17 +38,17 @@ def price_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_price_list(spark: SparkSession, folder: str) -> DataFrame:
     """A readable price list of every card's latest version and draft."""
-    return cells.price_list(Tables.from_folder(spark, folder))
+    return cells.price_list(open_tables(spark, folder))
 
 
 def catalog_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """The rows whose parent is missing, along every link between the tables."""
-    return constraints.catalog_integrity(Tables.from_folder(spark, folder))
+    return constraints.catalog_integrity(open_tables(spark, folder))
 
 
 def card_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of cards that price files tie together, and that can be loaded independently."""
-    return dependencies.card_groups(Tables.from_folder(spark, folder))
+    return dependencies.card_groups(open_tables(spark, folder))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,4 +63,4 @@ def similar_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_card_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's number of params, and estimates of its distinct elements and values."""
-    return profiling.card_profile(scan_table(spark, folder, "card_params"))
+    return profiling.card_profile(open_tables(spark, folder).card_params)

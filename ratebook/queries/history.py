@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import batch_reports, history, profiling, routing, versions
-from ratebook.sources.tables import Tables, scan_table
+from ratebook.sources.store import open_tables
 
 AUDIT_MOMENTS = (datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2025, 1, 1))
 
 
 def versions_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """For each batch and card that it reaches, the version in force at its effective time."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     reached = routing.reached_cards(tables.price_batches, tables)
     requests = reached.select("batch_id", "card_id", "effective_at")
     return versions.versions_as_of(requests, tables.card_versions, "effective_at")
@@ -23,40 +23,40 @@ def prices_as_of(
     spark: SparkSession, folder: str, moments: Iterable[datetime] = AUDIT_MOMENTS
 ) -> DataFrame:
     """The whole price list as it stood at each of the moments."""
-    return history.prices_as_of(Tables.from_folder(spark, folder), moments)
+    return history.prices_as_of(open_tables(spark, folder), moments)
 
 
 def version_price_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that each published version added, removed or changed."""
-    return history.version_price_diff(Tables.from_folder(spark, folder))
+    return history.version_price_diff(open_tables(spark, folder))
 
 
 def price_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """One validity interval per address and unchanged price."""
-    return history.price_intervals(Tables.from_folder(spark, folder))
+    return history.price_intervals(open_tables(spark, folder))
 
 
 def draft_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Draft edits that nobody has published yet, and that the next load could release unnoticed."""
-    return history.draft_drift(Tables.from_folder(spark, folder))
+    return history.draft_drift(open_tables(spark, folder))
 
 
 def version_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Card histories that would mislead the back-dating check or block publishing."""
-    return history.version_anomalies(scan_table(spark, folder, "card_versions"))
+    return history.version_anomalies(open_tables(spark, folder).card_versions)
 
 
 def published_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the prices of published batches stand in the versions in force on their dates."""
-    return batch_reports.published_batch_audit(Tables.from_folder(spark, folder))
+    return batch_reports.published_batch_audit(open_tables(spark, folder))
 
 
 def batch_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Batches and their lines by load month and outcome."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return batch_reports.batch_status_report(tables.price_batches, tables.price_lines)
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of all requested prices, per destination."""
-    return profiling.price_quantiles(scan_table(spark, folder, "price_lines"))
+    return profiling.price_quantiles(open_tables(spark, folder).price_lines)

@@ -4,48 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import constraints, mapping_health, routing, spelling
 from ratebook.operators.batches import pending_lines
-from ratebook.sources.tables import Tables
+from ratebook.sources.store import open_tables
 
 
 def resolve_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every mapping row with the catalog ids of its six codes and names."""
-    tables = Tables.from_folder(spark, folder)
-    return routing.resolve_codes(routing.distinct_mapping(tables.price_mapping), tables.catalog_codes)
+    tables = open_tables(spark, folder)
+    mapping = routing.distinct_mapping(tables.price_mapping)
+    return routing.resolve_codes(mapping, tables.catalog_codes)
 
 
 def strict_code_lookup(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Every code of the mapping as ok, unknown or ambiguous. With `strict`, ambiguity is an error."""
-    tables = Tables.from_folder(spark, folder)
+    """Every code of the mapping as ok, unknown or ambiguous. With `strict`, ambiguity fails."""
+    tables = open_tables(spark, folder)
     return constraints.look_up_codes(tables.price_mapping, tables.catalog_codes, strict)
 
 
 def target_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The live and draft cells that each service and destination controls."""
-    return routing.target_cells(Tables.from_folder(spark, folder))
+    return routing.target_cells(open_tables(spark, folder))
 
 
 def dead_mapping_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Mapping rows that lead to no published price, and where their path breaks."""
-    return mapping_health.dead_mapping_rows(Tables.from_folder(spark, folder))
+    return mapping_health.dead_mapping_rows(open_tables(spark, folder))
 
 
 def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each card's published prices a price file can change at all."""
-    return mapping_health.mapping_coverage(Tables.from_folder(spark, folder))
+    return mapping_health.mapping_coverage(open_tables(spark, folder))
 
 
 def mapping_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses that several service and destination names control."""
-    return mapping_health.mapping_collisions(Tables.from_folder(spark, folder))
+    return mapping_health.mapping_collisions(open_tables(spark, folder))
 
 
 def suggest_mappings(spark: SparkSession, folder: str) -> DataFrame:
     """The unmapped names of pending batches, each with the nearest mapped spelling."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return spelling.suggest_mappings(pending_lines(tables), tables.price_mapping)
 
 
 def frequent_unmapped_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """The destination names that most often lack a mapping."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return mapping_health.frequent_unmapped_destinations(tables.price_lines, tables.price_mapping)

@@ -9,12 +9,13 @@ from ratebook.operators.validation import priced_lines
 from ratebook.plans import staging
 from ratebook.queries.trial import trial_store
 from ratebook.schemas import PARAM_KEY, VERSION_KEY
+from ratebook.sources.store import open_tables
 from ratebook.sources.tables import Tables
 from ratebook.status import Status
 
 
 def _pending(spark: SparkSession, folder: str) -> tuple[DataFrame, Tables]:
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return pending_batches(tables.price_batches), tables
 
 
@@ -62,7 +63,7 @@ def stamp_draft_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def draft_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """The draft values that would still differ from a batch after repricing, each with a message."""
+    """The draft values that would still differ from a batch after repricing, with messages."""
     return repricing.mismatch_messages(repricing.draft_mismatches(*_pending(spark, folder)))
 
 
@@ -93,6 +94,7 @@ def batch_waves(spark: SparkSession, folder: str) -> DataFrame:
 
 def expected_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Pending prices beside what published batches lead one to expect, with likely typos marked."""
-    tables = Tables.from_folder(spark, folder)
-    model = PriceModel.fit(lines_of(tables.price_lines, with_status(tables.price_batches, Status.PUBLISHED)))
+    tables = open_tables(spark, folder)
+    published = with_status(tables.price_batches, Status.PUBLISHED)
+    model = PriceModel.fit(lines_of(tables.price_lines, published))
     return model.predict(priced_lines(pending_lines(tables)).where("price > 0"))

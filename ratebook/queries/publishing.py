@@ -7,7 +7,8 @@ from ratebook.operators.publishing import Signature
 from ratebook.plans import publish
 from ratebook.queries.trial import TRIAL_SIGNATURE, trial_store
 from ratebook.schemas import SCHEMAS, VERSION_KEY
-from ratebook.sources.tables import Tables, scan_table
+from ratebook.sources.store import open_tables
+from ratebook.sources.tables import Tables
 
 
 def _elements(tables: Tables) -> DataFrame:
@@ -23,7 +24,7 @@ def publish_drafts(spark: SparkSession, folder: str) -> DataFrame:
 
 def publishable_elements(spark: SparkSession, folder: str) -> DataFrame:
     """The draft elements that each card's next version would take over."""
-    elements = _elements(Tables.from_folder(spark, folder))
+    elements = _elements(open_tables(spark, folder))
     return elements.select(*VERSION_KEY, *SCHEMAS["card_elements"].names)
 
 
@@ -31,26 +32,29 @@ def publish_headers(
     spark: SparkSession, folder: str, signature: Signature = TRIAL_SIGNATURE
 ) -> DataFrame:
     """The header of each card's next version."""
-    headers = scan_table(spark, folder, "card_versions")
-    return publishing.publish_headers(headers, versions.next_versions(headers).select(VERSION_KEY), signature)
+    headers = open_tables(spark, folder).card_versions
+    numbers = versions.next_versions(headers).select(VERSION_KEY)
+    return publishing.publish_headers(headers, numbers, signature)
 
 
 def publish_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Each draft's zone settings under the card's next version."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return publishing.publish_zones(tables.card_zones, versions.next_versions(tables.card_versions))
 
 
 def publish_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of each card's next version, equal ones merged, with fresh ids."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     entry_ids = publishing.reserve_entry_ids(_elements(tables), publishing.last_entry_id(tables))
-    return publishing.publish_entries(entry_ids).drop("has_external_charge")
+    return publishing.publish_entries(entry_ids).select(
+        "draft_entry_id", "entry_id", "n_sources", *publishing.ENTRY_CONTENT
+    )
 
 
 def entry_id_map(spark: SparkSession, folder: str) -> DataFrame:
     """From every draft entry that would be published to the id of its copy."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     elements = _elements(tables)
     entry_ids = publishing.reserve_entry_ids(elements, publishing.last_entry_id(tables))
     return publishing.entry_id_map(elements, entry_ids)
@@ -58,13 +62,17 @@ def entry_id_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_elements(spark: SparkSession, folder: str) -> DataFrame:
     """The elements of each card's next version, under their new entries and with fresh ids."""
-    tables = Tables.from_folder(spark, folder)
-    entry_ids, element_ids = publishing.reserve_ids(_elements(tables), tables)
-    return publishing.publish_elements(element_ids, entry_ids)
+    tables = open_tables(spark, folder)
+    elements, (last_entry, last_element) = _elements(tables), publish.last_ids(tables)
+    return publishing.publish_elements(
+        publishing.reserve_element_ids(elements, last_element),
+        publishing.reserve_entry_ids(elements, last_entry),
+    )
 
 
 def publish_params(spark: SparkSession, folder: str) -> DataFrame:
     """The params of each card's next version, under their new elements."""
-    tables = Tables.from_folder(spark, folder)
-    element_ids = publishing.reserve_element_ids(_elements(tables), publishing.last_element_id(tables))
+    tables = open_tables(spark, folder)
+    last_element = publishing.last_element_id(tables)
+    element_ids = publishing.reserve_element_ids(_elements(tables), last_element)
     return publishing.publish_params(tables.card_params, element_ids)

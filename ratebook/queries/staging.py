@@ -8,18 +8,19 @@ from ratebook.operators.price_files import FIELDS
 from ratebook.plans import ingest, load, staging
 from ratebook.queries.trial import trial_store
 from ratebook.schemas import LINE_KEY, TARGET
-from ratebook.sources.tables import Tables, scan_table
+from ratebook.sources.store import open_tables
 
 
 def install_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Install the staging tables over a store that holds only batches and lines."""
     store = trial_store(spark, folder, ["price_batches", "price_lines"])
-    return staging.install_staging(store, scan_table(spark, folder, "price_mapping"))
+    return staging.install_staging(store, open_tables(spark, folder).price_mapping)
 
 
 def parse_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the inbox, typed or with the reason for which it was quarantined."""
-    return ingest.parse_inbox(trial_store(spark, folder)).select("file_name", "line_no", *FIELDS, "reason")
+    parsed = ingest.parse_inbox(trial_store(spark, folder))
+    return parsed.select("file_name", "line_no", *FIELDS, "reason")
 
 
 def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +32,7 @@ def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Price files that were sent again under another name."""
-    return similarity.duplicate_files(scan_table(spark, folder, "price_inbox"))
+    return similarity.duplicate_files(open_tables(spark, folder).price_inbox)
 
 
 def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +43,7 @@ def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated and null keys among the lines and the mapping."""
     return union_all(
-        constraints.key_violations(scan_table(spark, folder, name), key).selectExpr(
+        constraints.key_violations(open_tables(spark, folder)[name], key).selectExpr(
             f"'{name}' AS table_name", "*"
         )
         for name, key in {"price_lines": LINE_KEY, "price_mapping": TARGET}.items()
@@ -51,19 +52,19 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The pending batches in the order in which they will be applied."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return batches.pending_queue(tables.price_batches, tables.price_lines)
 
 
 def expand_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each pending line with every target that it stands for."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return routing.expand_lines(batches.pending_lines(tables).drop("status"), tables.price_mapping)
 
 
 def unmapped_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The staged lines, of any batch, whose names the mapping does not know."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return routing.unmapped_lines(tables.price_lines, tables.price_mapping)
 
 
@@ -74,17 +75,17 @@ def validate_pending(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """The pending lines, flagged where they have no mapping, with their batch's verdict."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return validation.validate_mapping(batches.pending_lines(tables), tables.price_mapping)
 
 
 def validate_unique_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The pending lines behind targets that get two prices, flagged."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return validation.validate_unique_prices(batches.pending_lines(tables), tables.price_mapping)
 
 
 def conflicting_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The targets to which a pending batch gives more than one price."""
-    tables = Tables.from_folder(spark, folder)
+    tables = open_tables(spark, folder)
     return validation.conflicting_targets(batches.pending_lines(tables), tables.price_mapping)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import price_sum
-from ratebook.operators.batches import pending_batches, with_status
+from ratebook.operators.batches import dated_lines, pending_batches, with_status
 from ratebook.operators.combine import union_all
 from ratebook.operators.mapping_health import current_source_prices
 from ratebook.operators.publishing import ROW_COUNTS, version_sizes
@@ -18,7 +18,7 @@ from ratebook.sources import xml
 from ratebook.sources.delimited import export_price_files
 from ratebook.sources.partitioned import PartitionedTable, period_name, range_upper_bound
 from ratebook.sources.scratch import materialize, scratch_path
-from ratebook.sources.tables import Tables, scan_table
+from ratebook.sources.store import open_tables
 from ratebook.status import Status
 
 SETUP_TABLES = ("price_mapping", "price_batches", "catalog_codes", "card_versions", "plan_links")
@@ -30,7 +30,8 @@ def archive_finished_lines(spark: SparkSession, folder: str) -> DataFrame:
     archive.archive_finished_lines(store)
     places = {"live": "price_lines", "history": "price_history"}
     return union_all(
-        store.read(table).selectExpr(f"'{place}' AS stored_in", "*") for place, table in places.items()
+        store.read(table).selectExpr(f"'{place}' AS stored_in", "*")
+        for place, table in places.items()
     )
 
 
@@ -45,9 +46,8 @@ def purge_old_versions(
 def upsert_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the table of latest prices from published batches, then merge the pending ones in."""
     store = trial_store(spark, folder)
-    batches, lines = store.read("price_batches"), store.read("price_lines")
-    published = latest_prices.dated_prices(lines, with_status(batches, Status.PUBLISHED))
-    latest_prices.merge_latest_prices(store, published)
+    batches = store.read("price_batches")
+    latest_prices.upsert_latest_prices(store, with_status(batches, Status.PUBLISHED))
     return latest_prices.upsert_latest_prices(store, pending_batches(batches))
 
 
@@ -55,15 +55,14 @@ def migrate_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild card_params with decimal amounts and without its filing key, behind an alias."""
     store = trial_store(spark, folder)
     migrate.point_alias(store, "params", "card_params")
-    migrate.migrate_table(
-        store, "params", "card_amounts", migrate.decimal_params(), unused=["card_id"], drop_unused=True
-    )
+    shape = migrate.decimal_params()
+    migrate.migrate_table(store, "params", "card_amounts", shape, ["card_id"], drop_unused=True)
     return store.read("params")
 
 
 def export_current_prices(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the live prices as price files under `root`, by the names that senders use."""
-    prices = materialize(current_source_prices(Tables.from_folder(spark, folder)), "prices")
+    prices = materialize(current_source_prices(open_tables(spark, folder)), "prices")
     export_price_files(prices, root or scratch_path(spark, "export"))
     return prices
 
@@ -77,7 +76,7 @@ def export_xml(
 ) -> DataFrame:
     """Write the selected tables as XML under `root`; the rows and values in each table's files."""
     root = root or scratch_path(spark, "export")
-    written = xml.export_xml(spark, Tables.from_folder(spark, folder), root, include, exclude)
+    written = xml.export_xml(spark, open_tables(spark, folder), root, include, exclude)
     return union_all(
         xml.read_xml(spark, path, SCHEMAS[name]).selectExpr(
             f"'{name}' AS table_name",
@@ -92,7 +91,7 @@ def write_range_partitioned(spark: SparkSession, folder: str, root: str | None =
     """Lay the card entries out under `root` by ranges of their version; one row per range."""
     table = PartitionedTable(spark, root or scratch_path(spark, "entries"), "upper_bound")
     bound = range_upper_bound("card_version", first_bound=2, width=1)
-    table.write(scan_table(spark, folder, "card_entries").withColumn(table.column, bound))
+    table.write(open_tables(spark, folder).card_entries.withColumn(table.column, bound))
     return (
         table.read()
         .groupBy(table.column)
@@ -112,8 +111,8 @@ def write_date_partitioned(
     high_bound: datetime = datetime(2025, 7, 1),
 ) -> DataFrame:
     """Lay the price lines out under `root` by effective month; one row per period."""
-    tables = Tables.from_folder(spark, folder)
-    dated = tables.price_lines.join(tables.price_batches.select("batch_id", "effective_at"), "batch_id", "left")
+    tables = open_tables(spark, folder)
+    dated = dated_lines(tables.price_lines, tables.price_batches, "left")
     table = PartitionedTable(spark, root or scratch_path(spark, "lines"), "period_name")
     table.write(dated.withColumn(table.column, period_name("effective_at", high_bound)))
     return (

@@ -13,7 +13,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-ID, INT, TEXT, FLAG = LongType(), IntegerType(), StringType(), BooleanType()
+ID = COUNT = LongType()
+INT, TEXT, FLAG = IntegerType(), StringType(), BooleanType()
 TIME, DOUBLE, PRICE = TimestampNTZType(), DoubleType(), DecimalType(10, 4)
 
 
@@ -107,7 +108,35 @@ KEPT_SCHEMAS = {
     ),
 }
 
-SCHEMAS = INPUT_SCHEMAS | KEPT_SCHEMAS
+# The results and the state of the streams.
+STREAM_SCHEMAS = {
+    "staged_lines": _table(file_name=TEXT, line_no=ID, service=TEXT, destination=TEXT, price=PRICE),
+    "line_deliveries": _table(file_name=TEXT, line_no=ID, n_rows=COUNT, first_arrival=TIME),
+    "hourly_arrivals": _table(hour_start=TIME, file_name=TEXT, n_rows=COUNT, n_blank=COUNT),
+    "line_requests": _table(
+        batch_id=ID, service=TEXT, destination=TEXT, n_lines=COUNT, min_price=PRICE, max_price=PRICE
+    ),
+    "batch_verdicts": _table(
+        batch_id=ID, n_lines=COUNT, n_unmapped=COUNT, n_conflicts=COUNT, status=INT
+    ),
+    "arrived_batches": _table(batch_id=ID, effective_at=TIME),
+    "waiting_lines": _table(batch_id=ID, service=TEXT, destination=TEXT, price=PRICE),
+}
+
+SCHEMAS = INPUT_SCHEMAS | KEPT_SCHEMAS | STREAM_SCHEMAS
+
+# What a load reports beside the rows that it stores.
+REACHED_CARDS = _table(batch_id=ID, card_id=ID, card_version=INT, valid_from=TIME, card_action=TEXT)
+REPRICED_PARAMS = _table(
+    batch_id=ID,
+    element_id=ID,
+    slot=INT,
+    tier=INT,
+    card_id=ID,
+    card_version=INT,
+    old_value=DOUBLE,
+    new_value=DOUBLE,
+)
 
 STAGING_TABLES = ["price_mapping", "price_batches", "price_lines", "price_history"]
 CARD_TABLES = ["card_versions", "card_zones", "card_entries", "card_elements", "card_params"]

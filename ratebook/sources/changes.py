@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ratebook.operators.combine import append_rows, upsert_rows
+from ratebook.operators.combine import append_rows, union_all, upsert_rows, without_keys
 from ratebook.sources.tables import Tables
 
 
@@ -33,7 +33,10 @@ class Changes:
         """The tables as they would be after a commit."""
 
         def read(name: str) -> DataFrame:
-            return self._onto(name, self.replace[name] if name in self.replace else tables[name])
+            rows = self.replace[name] if name in self.replace else tables[name]
+            if name in self.upsert:
+                rows = upsert_rows(rows, *self.upsert[name])
+            return append_rows(rows, self.append[name]) if name in self.append else rows
 
         return Tables(read)
 
@@ -41,14 +44,12 @@ class Changes:
         """These changes followed by `later`, as one set. Neither may replace a table."""
         if self.replace or later.replace:
             raise ValueError("Only upserts and appends can be chained.")
-        upsert = dict(self.upsert)
+        upsert, append = dict(self.upsert), dict(self.append)
         for name, (rows, key) in later.upsert.items():
             merged = upsert_rows(upsert[name].rows, rows, key) if name in upsert else rows
             upsert[name] = Upsert(merged, key)
-        appended_before = {name: later._onto(name, rows) for name, rows in self.append.items()}
-        return Changes(upsert=upsert, append=later.append | appended_before)
-
-    def _onto(self, name: str, rows: DataFrame) -> DataFrame:
-        if name in self.upsert:
-            rows = upsert_rows(rows, *self.upsert[name])
-        return append_rows(rows, self.append[name]) if name in self.append else rows
+            if name in append:
+                append[name] = without_keys(append[name], rows, key)
+        for name, rows in later.append.items():
+            append[name] = union_all([append[name], rows]) if name in append else rows
+        return Changes(upsert=upsert, append=append)

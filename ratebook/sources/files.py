@@ -1,9 +1,15 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A local file system renames over an existing file, so threads take turns.
+_renaming = Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,14 +48,29 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(located) or not system.rename(hidden, located):
-        raise FileExistsError(path)
+    with _renaming:
+        if system.exists(located) or not system.rename(hidden, located):
+            raise FileExistsError(path)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under `parent` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/ratebook-{uuid4().hex}"
-    system, located = _locate(spark, path)
+def _new_folder(spark: SparkSession, parent: str):
+    system, located = _locate(spark, f"{parent.rstrip('/')}/ratebook-{uuid4().hex}")
     system.mkdirs(located)
-    system.deleteOnExit(located)
-    return path
+    return system, located
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under `parent` that goes away when the application ends."""
+    system, made = _new_folder(spark, parent)
+    system.deleteOnExit(made)
+    return made.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under `parent` that goes away when the block ends."""
+    system, made = _new_folder(spark, parent)
+    try:
+        yield made.toString()
+    finally:
+        system.delete(made, True)

@@ -19,13 +19,14 @@ class ConcurrentCommitError(RuntimeError):
 class Journal:
     """Numbered JSON files under `root/_commits`, of which the highest is the current state."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
+        """Open the journal at its last entry, or at the entry with this `number`."""
         self.spark = spark
         self.root = files.qualified(spark, root)
-        names = files.list_names(spark, f"{self.root}/_commits")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.number = max(numbers, default=0)
-        self.state = json.loads(files.read_text(spark, self._file(self.number))) if numbers else {}
+        self.number = self._last_number() if number is None else number
+        self.state = {}
+        if self.number:
+            self.state = json.loads(files.read_text(spark, self._file(self.number)))
 
     def new_folder(self, name: str) -> str:
         """An unused folder for the next commit, relative to the root.
@@ -46,5 +47,10 @@ class Journal:
         self.number += 1
         self.state = state
 
+    def _last_number(self) -> int:
+        names = files.list_names(self.spark, f"{self.root}/_commits")
+        entries = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+        return max(map(int, entries), default=0)
+
     def _file(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"

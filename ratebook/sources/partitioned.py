@@ -14,8 +14,8 @@ from ratebook.sources.tables import empty_table
 
 def range_upper_bound(value: str, first_bound: int, width: int) -> Column:
     """The exclusive end of a value's range: everything below `first_bound`, then even steps."""
-    steps = f"(bigint(`{value}`) - {first_bound}) div {width} + 1"
-    return F.expr(f"if(`{value}` < {first_bound}, {first_bound}, {first_bound} + ({steps}) * {width})")
+    above = f"(bigint(`{value}`) - {first_bound})"
+    return F.expr(f"{first_bound} + if({above} < 0, 0, {above} div {width} + 1) * {width}")
 
 
 def period_name(time: str, high_bound: datetime) -> Column:
@@ -48,7 +48,8 @@ class PartitionedTable:
         """The whole table. A filter on the partition column skips the other folders."""
         state = self._journal.state
         schema = StructType.fromJson(state["schema"])
-        paths = [self._journal.path(f"{folder}/{name}") for name, folder in state["partitions"].items()]
+        folders = [f"{folder}/{name}" for name, folder in state["partitions"].items()]
+        paths = [self._journal.path(folder) for folder in folders]
         if not paths:
             return empty_table(self.spark, schema)
         names = schema.fieldNames()

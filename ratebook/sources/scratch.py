@@ -5,15 +5,24 @@ one, it also lets later steps prune columns and tells the planner its true size.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from ratebook.sources.files import temporary_folder
+from ratebook.sources import files
+
+# Nobody waits for a success marker in these folders, so none is written.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_application_folder = cache(files.application_folder)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,36 +37,56 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-_own_folder = cache(temporary_folder)
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the application, or a `short_lived_scratch` block, ends."""
+    folder = _block_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Drop what the block materializes when it ends, so that a stream can run for months."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
-def materialize(
-    rows: DataFrame, purpose: str = "rows", spark: SparkSession | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, for steps that read them several times.
 
     A stream hands out its rows in a session of its own. Pass `spark` to get them back in yours.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column, purpose: str) -> tuple[DataFrame, int]:
-    """Materialize `rows` and compute one whole-number aggregate in the same pass; null gives 0."""
+def materialize_measuring(rows: DataFrame, purpose: str, *measures: str) -> tuple:
+    """Materialize `rows` and compute whole-number SQL aggregates in the same pass.
+
+    Returns the rows followed by each measure, with 0 for null.
+    """
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), purpose)
-    return stored, observation.get["measure"] or 0
+    named = [F.expr(f"{measure} AS measure_{n}") for n, measure in enumerate(measures)]
+    stored = materialize(rows.observe(observation, *named), purpose)
+    measured = observation.get
+    return stored, *(measured[f"measure_{n}"] or 0 for n in range(len(measures)))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order."""
+    # Each step needs its own copy of the job properties, so each is wrapped afresh.
+    in_same_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in in_same_job_group]
         return [future.result() for future in futures]
+
+
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side. Each keyword names its frame's purpose."""
+    spark = next(iter(frames.values())).sparkSession
+    return side_by_side(spark, *(partial(materialize, rows, name) for name, rows in frames.items()))

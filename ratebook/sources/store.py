@@ -1,11 +1,15 @@
 """Parquet tables that change together or not at all.
 
-Publishing a card touches five tables, and repricing changes a few rows of the largest one. So a
-table is a list of folders: an append adds one, an upsert adds one whose keys hide older rows, and a
-single journal entry switches all tables at once. A store has one writer at a time.
+Publishing a card touches five tables, and repricing changes a few rows of the largest one. Plain
+Parquet has neither transactions nor updates. So a table is a list of folders that Spark writes: an
+append adds one, an upsert adds one whose keys hide older rows, and a single journal entry switches
+all tables at once.
+
+Each job needs its own `Store` object. Jobs that write different tables can run side by side. Of two
+that write the same table, the slower fails without having changed anything.
 """
 
-from copy import deepcopy
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,87 +20,94 @@ from ratebook.operators.combine import hot_join
 from ratebook.schemas import INPUT_SCHEMAS, SCHEMAS
 from ratebook.sources import files
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.journal import Journal
-from ratebook.sources.scratch import side_by_side
-from ratebook.sources.tables import Tables, empty_table, table_path
+from ratebook.sources.journal import ConcurrentCommitError, Journal
+from ratebook.sources.scratch import NO_MARKER, side_by_side
+from ratebook.sources.tables import Tables, empty_table, scan_table
+
+# A table with more upserts than this is rewritten, so that reading it does not get ever slower.
+MOST_UPSERTS = 64
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Where the rows of one table lie.
 
+    origin: the folder of tables or the other store that it started from, if any.
+    origin_commit: the commit of that other store.
+    """
 
-def _new_table(schema: StructType, source: str | None = None) -> dict:
-    declared = schema.toNullable().jsonValue()
-    return {"schema": declared, "source": source, "appends": [], "upserts": [], "key": []}
+    schema: dict
+    origin: str | None = None
+    origin_commit: int | None = None
+    appends: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
+    @classmethod
+    def empty(cls, schema: StructType) -> "_Layout":
+        return cls(schema.toNullable().jsonValue())
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Store:
     """The tables under `root`, as of the last commit that this object has seen or made."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commit_no: int | None = None):
+        """Open a store, which may be new. With `commit_no`, read it as it was at that commit."""
         self.spark = spark
-        self._journal = Journal(spark, root)
+        self._journal = Journal(spark, root, commit_no)
         self.root = self._journal.root
 
-    def attach(self, folder: str, names: list[str] | None = None) -> "Store":
-        """Take over the tables of a folder without copying them. Their files never change."""
-        present = files.list_names(self.spark, str(folder))
-        names = names or [name for name in INPUT_SCHEMAS if f"{name}.parquet" in present]
-        if not names:
-            raise FileNotFoundError(f"No tables in {folder}")
+    def __contains__(self, name: str) -> bool:
+        return name in self._section("tables")
+
+    @property
+    def commit_no(self) -> int:
+        """The number of commits so far."""
+        return self._journal.number
+
+    @property
+    def table_names(self) -> list[str]:
+        return list(self._section("tables"))
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed."""
+        self._journal = Journal(self.spark, self.root)
+
+    def attach(self, origin: str, names: list[str] | None = None) -> "Store":
+        """Start from the tables of a folder or another store, without copying or changing them."""
+        other = Store(self.spark, origin)
+        if other.commit_no:
+            schemas = {name: layout.columns for name, layout in other._layouts().items()}
+        else:
+            found = files.list_names(self.spark, other.root)
+            schemas = {name: SCHEMAS[name] for name in INPUT_SCHEMAS if f"{name}.parquet" in found}
+        names = names or list(schemas)
+        if not names or not schemas.keys() >= set(names):
+            raise FileNotFoundError(f"{origin} lacks the tables to attach.")
         if taken := [name for name in names if name in self]:
             raise ValueError(f"The store already holds {', '.join(taken)}.")
-        folder = files.qualified(self.spark, folder)
-        attached = {name: _new_table(SCHEMAS[name], table_path(folder, name)) for name in names}
-        self._journal.commit(self._journal.state | {"tables": self._section("tables") | attached})
+        attached = {
+            name: _Layout(schemas[name].jsonValue(), other.root, other.commit_no) for name in names
+        }
+        self._switch_to(attached)
         return self
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._section("tables")
-
     def tables(self) -> Tables:
         """The tables as they are now, whatever is committed later."""
-        return Tables(partial(self._read, self._section("tables")))
-
-    def resolve(self, name: str) -> str:
-        """The table behind an alias. Any other name stands for itself."""
-        return self._section("aliases").get(name, name)
+        return Tables(partial(self._read, self._layouts()))
 
     def read(self, name: str) -> DataFrame:
-        return self.tables()[self.resolve(name)]
+        """A table by its name or by an alias."""
+        return self.tables()[self._section("aliases").get(name, name)]
 
     def last_epoch(self, stream: str) -> int:
         """The last delivery of a stream that was committed, or -1."""
         return self._section("epochs").get(stream, -1)
 
-    def prepare(self, changes: Changes) -> tuple[dict, Changes]:
-        """Write the files of `changes` where no reader looks yet.
-
-        Returns a description of the tables that would result, and the changes read back.
-        """
-        tables = deepcopy(self._section("tables"))
-        writes = []
-
-        def add(name: str, rows: DataFrame, kind: str) -> dict:
-            table = tables.setdefault(name, _new_table(SCHEMAS.get(name) or rows.schema))
-            folder = self._journal.new_folder(name)
-            table[kind].append(folder)
-            writes.append(partial(self._write, rows, table, folder))
-            return table
-
-        for name, rows in changes.replace.items():
-            tables.pop(name, None)
-            add(name, rows, "appends")
-        for name, (rows, key) in changes.upsert.items():
-            table = add(name, rows, "upserts")
-            if table["key"] not in ([], key):
-                raise ValueError(f"{name} is upserted by {table['key']}, not by {key}.")
-            table["key"] = key
-        for name, rows in changes.append.items():
-            add(name, rows, "appends")
-        stored = iter(side_by_side(self.spark, *writes))
-        return tables, Changes(
-            replace={name: next(stored) for name in changes.replace},
-            upsert={name: Upsert(next(stored), key) for name, (_, key) in changes.upsert.items()},
-            append={name: next(stored) for name in changes.append},
-        )
-
     def commit(
         self,
         changes: Changes,
@@ -105,52 +116,109 @@ class Store:
         aliases: dict[str, str] | None = None,
     ) -> Changes:
         """Save changes, stream progress and aliases as one. Returns the changes as stored."""
-        tables, stored = self.prepare(changes)
-        self._journal.commit(
-            {
-                "tables": tables,
-                "epochs": self._section("epochs") | (epochs or {}),
-                "aliases": self._section("aliases") | (aliases or {}),
-            }
-        )
+        layouts, stored = self.write_files(changes)
+        self._switch_to(layouts, epochs, aliases)
+        if worn := [name for name, table in layouts.items() if len(table.upserts) > MOST_UPSERTS]:
+            self.compact(worn)
         return stored
 
     def compact(self, names: list[str]) -> None:
         """Rewrite tables as one folder each, which spares readers the join with their upserts."""
         self.commit(Changes(replace={name: self.read(name) for name in names}))
 
+    def write_files(self, changes: Changes) -> tuple[dict[str, _Layout], Changes]:
+        """The first half of a commit: write the rows where no reader looks yet.
+
+        Returns the new layout of each changed table, and the changes read back.
+        """
+        layouts, writes = self._layouts(), []
+
+        def add(name: str, rows: DataFrame, key: list[str] | None = None) -> None:
+            table = layouts.get(name) or _Layout.empty(SCHEMAS.get(name) or rows.schema)
+            folder = self._journal.new_folder(name)
+            if key is None:
+                layouts[name] = replace(table, appends=[*table.appends, folder])
+            elif table.key in ([], key):
+                layouts[name] = replace(table, upserts=[*table.upserts, folder], key=key)
+            else:
+                raise ValueError(f"{name} is upserted by {table.key}, not by {key}.")
+            writes.append(partial(self._write, rows, table.columns, folder))
+
+        for name, rows in changes.replace.items():
+            layouts.pop(name, None)
+            add(name, rows)
+        for name, (rows, key) in changes.upsert.items():
+            add(name, rows, key)
+        for name, rows in changes.append.items():
+            add(name, rows)
+        stored = iter(side_by_side(self.spark, *writes))
+        changed = [*changes.replace, *changes.upsert, *changes.append]
+        return {name: layouts[name] for name in changed}, Changes(
+            replace={name: next(stored) for name in changes.replace},
+            upsert={name: Upsert(next(stored), key) for name, (_, key) in changes.upsert.items()},
+            append={name: next(stored) for name in changes.append},
+        )
+
     def _section(self, name: str) -> dict:
         return self._journal.state.get(name, {})
 
-    def _write(self, rows: DataFrame, table: dict, folder: str) -> DataFrame:
-        schema, path = StructType.fromJson(table["schema"]), self._journal.path(folder)
-        rows.select(schema.names).to(schema).write.parquet(path)
+    def _layouts(self) -> dict[str, _Layout]:
+        return {name: _Layout(**table) for name, table in self._section("tables").items()}
+
+    def _switch_to(
+        self, changed: dict[str, _Layout], epochs: dict | None = None, aliases: dict | None = None
+    ) -> None:
+        """Write the journal entry. Other jobs' commits are taken in, unless they share a table."""
+        tables = {name: asdict(table) for name, table in changed.items()}
+        news = {"tables": tables, "epochs": epochs or {}, "aliases": aliases or {}}
+        seen = self._section("tables")
+        while True:
+            try:
+                self._journal.commit({part: self._section(part) | news[part] for part in news})
+                return
+            except ConcurrentCommitError:
+                self.refresh()
+                if any(self._section("tables").get(name) != seen.get(name) for name in changed):
+                    raise
+
+    def _write(self, rows: DataFrame, schema: StructType, folder: str) -> DataFrame:
+        path = self._journal.path(folder)
+        rows.select(schema.names).to(schema).write.options(**NO_MARKER).parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
-    def _scan(self, name: str, table: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"]).add("commit_no", "long")
+    def _scan(self, name: str, table: _Layout, folders: list[str]) -> DataFrame:
+        """The rows of these folders, each with the `commit_no` that wrote it."""
+        schema = table.columns.add("commit_no", "long")
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema.add("write_id", "string"))
         reader = reader.option("basePath", self._journal.path(name))
         return reader.parquet(*map(self._journal.path, folders)).drop("write_id")
 
-    def _read(self, tables: dict, name: str) -> DataFrame:
-        if name not in tables and name not in SCHEMAS:
+    def _first_rows(self, name: str, table: _Layout) -> DataFrame:
+        if table.origin_commit:
+            return Store(self.spark, table.origin, table.origin_commit).tables()[name]
+        return scan_table(self.spark, table.origin, name)
+
+    def _read(self, layouts: dict[str, _Layout], name: str) -> DataFrame:
+        if name not in layouts and name not in SCHEMAS:
             raise KeyError(f"No table {name} in {self.root}")
-        table = tables.get(name) or _new_table(SCHEMAS[name])
-        folders = table["appends"] + table["upserts"]
-        if table["source"]:
-            schema = StructType.fromJson(table["schema"])
-            rows = self.spark.read.schema(schema).parquet(table["source"])
-            if not folders:
-                return rows
-            rows = rows.withColumn("commit_no", F.lit(0)).union(self._scan(name, table, folders))
-        else:
-            rows = self._scan(name, table, folders)
-        if table["upserts"]:
-            upserted = self._scan(name, table, table["upserts"])
-            newest = upserted.groupBy(table["key"]).agg(F.max("commit_no").alias("upserted_in"))
-            rows = hot_join(rows, newest, table["key"], "left")
+        table = layouts.get(name) or _Layout.empty(SCHEMAS[name])
+        folders = table.appends + table.upserts
+        if table.origin and not folders:
+            return self._first_rows(name, table)
+        rows = self._scan(name, table, folders)
+        if table.origin:
+            rows = rows.union(self._first_rows(name, table).withColumn("commit_no", F.lit(0)))
+        if table.upserts:
+            upserted = self._scan(name, table, table.upserts)
+            newest = upserted.groupBy(table.key).agg(F.max("commit_no").alias("upserted_in"))
+            rows = hot_join(rows, newest, table.key, "left")
             rows = rows.where("upserted_in IS NULL OR commit_no >= upserted_in")
         return rows.drop("commit_no", "upserted_in")
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a store, or of a plain folder with one `<name>.parquet` for each."""
+    store = Store(spark, folder)
+    return store.tables() if store.commit_no else Tables(partial(scan_table, spark, folder))

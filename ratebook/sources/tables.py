@@ -9,14 +9,9 @@ from pyspark.sql.types import StructType
 from ratebook.schemas import SCHEMAS
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a folder of tables keeps one table, as a Parquet file or a folder of them."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
-
-
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read `<name>.parquet`, a file or a folder of files, with the table's declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,10 +27,6 @@ class Tables:
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        return cls(lambda name: scan_table(spark, folder, name))
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._read(name)

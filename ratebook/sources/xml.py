@@ -14,7 +14,11 @@ from ratebook.sources.exports import export, exported_folders
 from ratebook.sources.store import Store
 from ratebook.sources.tables import Tables
 
-_FORMAT = {"rowTag": "row", "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_FORMAT = {
+    "rowTag": "row",
+    "encoding": "UTF-8",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # One task reads a whole XML file, so files are kept short.
 ROWS_PER_FILE = 25_000
@@ -22,7 +26,7 @@ ROWS_PER_FILE = 25_000
 # XML 1.0 has no way to write most control characters. Text that holds one, or that starts with the
 # marker itself, is written as the marker followed by its UTF-8 bytes in hexadecimal.
 _HEX_MARKER = "utf8-hex:"
-_NEEDS_HEX = rf"\A{_HEX_MARKER}|[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_NEEDS_HEX = rf"\A{_HEX_MARKER}|[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
 def _encode(text: Column) -> Column:
@@ -58,14 +62,20 @@ def read_xml(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def export_xml(
-    spark: SparkSession, tables: Tables, root: str, include: Iterable[str], exclude: Iterable[str] = ()
+    spark: SparkSession,
+    tables: Tables,
+    root: str,
+    include: Iterable[str],
+    exclude: Iterable[str] = (),
 ) -> dict[str, str]:
-    """Export the selected tables in place of the last export under `root`. Returns their folders."""
+    """Replace the last export under `root` with the selected tables. Returns their folders."""
     writers = {name: partial(write_xml, tables[name]) for name in selected(include, exclude)}
     return export(spark, root, writers)
 
 
-def import_xml(store: Store, root: str, include: Iterable[str], exclude: Iterable[str] = ()) -> list[str]:
+def import_xml(
+    store: Store, root: str, include: Iterable[str], exclude: Iterable[str] = ()
+) -> list[str]:
     """Replace the selected tables of the store, all at once. Returns their names.
 
     `root` is an export, or any folder with a subfolder of XML files for each table.

@@ -9,13 +9,13 @@ from ratebook.plans.load_plan import LoadOptions
 from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
 from ratebook.status import Status
-from ratebook.streaming.runner import StreamOptions, start
+from ratebook.streaming.runner import DRAIN, StreamOptions, start
 
 
 def load_arriving_batches(
     batches: DataFrame,
     store: Store,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = DRAIN,
     load_options: LoadOptions | None = None,
 ) -> StreamingQuery:
     """Apply each pending batch of the stream in order of arrival, to the store's lines and catalog.
@@ -26,8 +26,9 @@ def load_arriving_batches(
     """
 
     def save(arrived: DataFrame, _epoch: int) -> None:
-        arrived = materialize(arrived.dropDuplicates(["batch_id"]), "arrived", store.spark)
+        arrived = arrived.dropDuplicates(["batch_id"])
         done = store.read("price_batches").where(f"NOT status <=> {Status.PENDING}")
-        load_batches(store, arrived.join(done, "batch_id", "anti"), load_options, order_by="loaded_at")
+        due = materialize(arrived.join(done, "batch_id", "anti"), "due", store.spark)
+        load_batches(store, due, load_options, order_by="loaded_at")
 
     return start(pending_batches(batches), store, "batch_loads", save, options)

@@ -10,22 +10,22 @@ from ratebook.plans.ingest import newly_rejected
 from ratebook.sources.changes import Changes
 from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
-from ratebook.streaming.runner import StreamOptions, commit_once, keep_tally, start
+from ratebook.streaming.runner import DRAIN, StreamOptions, commit_once, keep_tally, start
 
 
-def stage_lines(inbox: DataFrame, store: Store, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def stage_lines(inbox: DataFrame, store: Store, options: StreamOptions = DRAIN) -> StreamingQuery:
     """Append each file line, once, to `staged_lines` or to the quarantine."""
 
     def changes_for(lines: DataFrame) -> Changes:
         parsed = materialize(parse_lines(lines), "parsed", store.spark)
-        added = {"staged_lines": accepted(parsed), "price_quarantine": newly_rejected(parsed, store)}
-        return Changes(append=added)
+        good, bad = accepted(parsed), newly_rejected(parsed, store)
+        return Changes(append={"staged_lines": good, "price_quarantine": bad})
 
     save = commit_once(store, "staged_lines", changes_for)
     return start(file_lines(inbox), store, "staged_lines", save, options)
 
 
-def track_files(inbox: DataFrame, store: Store, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def track_files(inbox: DataFrame, store: Store, options: StreamOptions = DRAIN) -> StreamingQuery:
     """Tally the deliveries of every line number of every file, for `file_completeness`."""
     key = ["file_name", "line_no"]
     tally = inbox.where("line_no >= 1").groupBy(key)
@@ -48,7 +48,9 @@ def file_completeness(store: Store) -> DataFrame:
     )
 
 
-def track_arrivals(inbox: DataFrame, store: Store, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def track_arrivals(
+    inbox: DataFrame, store: Store, options: StreamOptions = DRAIN
+) -> StreamingQuery:
     """Tally the rows of every file in every clock hour, for `arrival_counts`."""
     tally = inbox.groupBy(F.window("arrived_at", "1 hour"), "file_name").agg(
         F.count("*").alias("n_rows"), F.count_if(line_text().isNull()).alias("n_blank")

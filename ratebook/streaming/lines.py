@@ -4,82 +4,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratebook.operators.batches import with_status
-from ratebook.operators.combine import hot_join, mark_matches, union_all, with_counts
-from ratebook.operators.validation import merged_price_range, price_requests
-from ratebook.plans.latest_prices import merge_latest_prices
-from ratebook.schemas import SOURCE_KEY, TARGET
+from ratebook.operators.combine import hot_join, union_all, with_keys
+from ratebook.operators.validation import batch_verdicts, price_requests
+from ratebook.plans.latest_prices import dated_prices, newer_prices
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
 from ratebook.status import WAITING, Status
-from ratebook.streaming.runner import StreamOptions, commit_once, start
+from ratebook.streaming.runner import DRAIN, StreamOptions, commit_once, start
 
-# The lines of one batch wait for its record in this many separate parts of the join state.
-BATCH_SALTS = 16
 
+def validate_lines(
+    lines: DataFrame, store: Store, options: StreamOptions = DRAIN
+) -> StreamingQuery:
+    """Keep `batch_verdicts` up to date: each batch's status by the lines that have come so far.
 
-def _merged(store: Store, table: str, fresh: DataFrame, key: list[str], totals: list) -> Upsert:
-    """New totals for the keys in `fresh`, taking in what `table` holds for them already."""
-    parts = [fresh]
-    if table in store:
-        parts.append(store.read(table).join(fresh.select(key).distinct(), key, "semi"))
-    return Upsert(union_all(parts).groupBy(key).agg(*totals), key)
-
-
-def validate_lines(lines: DataFrame, store: Store, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Check lines against the store's mapping as they come, for `batch_verdicts`.
-
-    The state is two tables: line counts per batch, and the lowest and highest price per batch and
-    target. Keeping it in the store leaves the join with the mapping to adaptive execution, which
-    Spark turns off in queries with state of their own.
+    The state is the table `line_requests`, with a line count and a price range per source key.
+    A delivery judges only the batches that it adds to. Keeping the state in the store leaves the
+    join with the mapping to adaptive execution, which Spark turns off in stateful queries.
     """
 
     def changes_for(arrived: DataFrame) -> Changes:
-        mapping = store.read("price_mapping")
-        requests = materialize(price_requests(arrived), "requests", store.spark)
-        counts = mark_matches(requests, mapping, SOURCE_KEY, "is_mapped").selectExpr(
-            "batch_id", "n_lines", "if(is_mapped, 0, n_lines) AS n_unmapped"
+        fresh = materialize(price_requests(arrived), "requests", store.spark)
+        earlier = with_keys(store.read("line_requests"), fresh, ["batch_id"])
+        verdicts = batch_verdicts(union_all([earlier, fresh]), store.read("price_mapping"))
+        return Changes(
+            upsert={"batch_verdicts": Upsert(verdicts, ["batch_id"])},
+            append={"line_requests": fresh},
         )
-        sums = [F.sum(name).alias(name) for name in ("n_lines", "n_unmapped")]
-        given = hot_join(requests.where("min_price IS NOT NULL"), mapping, SOURCE_KEY)
-        state = {
-            "batch_line_counts": (counts, ["batch_id"], sums),
-            "target_price_ranges": (given, ["batch_id", *TARGET], merged_price_range()),
-        }
-        return Changes(upsert={table: _merged(store, table, *parts) for table, parts in state.items()})
 
     save = commit_once(store, "batch_verdicts", changes_for)
     return start(lines.where("batch_id IS NOT NULL"), store, "batch_verdicts", save, options)
 
 
-def batch_verdicts(store: Store) -> DataFrame:
-    """Per batch so far: its lines, those unmapped, its targets with two prices, and its `status`."""
-    conflicts = store.read("target_price_ranges").where("min_price < max_price")
-    conflicts = conflicts.groupBy("batch_id").agg(F.count("*").alias("n_conflicts"))
-    status = f"""CASE
-        WHEN n_unmapped > 0 THEN {Status.UNMAPPED}
-        WHEN n_conflicts > 0 THEN {Status.TWO_PRICES}
-        ELSE {Status.VALIDATED} END"""
-    counts = with_counts(store.read("batch_line_counts"), conflicts, "batch_id")
-    return counts.withColumn("status", F.expr(status))
-
-
 def keep_latest_prices(
-    lines: DataFrame, batches: DataFrame, store: Store, options: StreamOptions = StreamOptions()
+    lines: DataFrame, batches: DataFrame, store: Store, options: StreamOptions = DRAIN
 ) -> StreamingQuery:
     """Match two streams, in whichever order they come, and upsert the winners into `latest_prices`.
 
-    A line counts once its batch has arrived, if that batch is dated and not rejected.
+    A line counts once its batch has arrived, if that batch is dated and not rejected. A line may
+    wait for any length of time, so a stream-stream join would keep every line for ever. Here a
+    line stays in `waiting_lines` only until its batch is in `arrived_batches`.
     """
-    counted = with_status(batches, *WAITING, Status.PUBLISHED).where("effective_at IS NOT NULL")
-    records = counted.selectExpr(
-        "batch_id", "effective_at", f"explode(sequence(0, {BATCH_SALTS - 1})) AS salt"
-    )
-    salt = F.pmod(F.hash(*SOURCE_KEY, "price"), F.lit(BATCH_SALTS))
-    priced = lines.where("price IS NOT NULL").drop("status").withColumn("salt", salt)
+    date = F.when(F.col("status").isin(*WAITING, Status.PUBLISHED), F.col("effective_at"))
+    records = batches.select("batch_id", date.alias("effective_at"))
+    priced = lines.where("batch_id IS NOT NULL AND price IS NOT NULL").drop("status")
 
-    def save(matched: DataFrame, _epoch: int) -> None:
-        merge_latest_prices(store, materialize(matched, "matched", store.spark))
+    def changes_for(arrived: DataFrame) -> Changes:
+        arrived = materialize(arrived, "arrived", store.spark)
+        new_records = arrived.where("price IS NULL").select(records.columns)
+        new_lines = arrived.where("price IS NOT NULL").select(priced.columns)
+        known = store.read("arrived_batches").unionByName(new_records)
+        waiting = store.read("waiting_lines").unionByName(new_lines)
+        dated = dated_prices(waiting, known.where("effective_at IS NOT NULL"))
+        return Changes(
+            replace={"waiting_lines": hot_join(waiting, known, "batch_id", "anti")},
+            upsert={"latest_prices": newer_prices(store, dated)},
+            append={"arrived_batches": new_records},
+        )
 
-    return start(priced.join(records, ["batch_id", "salt"]), store, "latest_prices", save, options)
+    save = commit_once(store, "latest_prices", changes_for)
+    return start(union_all([priced, records]), store, "latest_prices", save, options)

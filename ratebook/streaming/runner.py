@@ -1,4 +1,4 @@
-"""What all streams share: a declared source, a checkpoint beside the tables, and one commit each."""
+"""What all streams share: a declared source, a checkpoint beside the tables, and exact commits."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratebook.schemas import SCHEMAS
 from ratebook.sources.changes import Changes, Upsert
+from ratebook.sources.scratch import short_lived_scratch
 from ratebook.sources.store import Store
 
 
@@ -16,14 +17,17 @@ class StreamOptions(NamedTuple):
 
     every: keep running at this interval, such as "1 minute". By default a stream takes what has
         arrived and stops.
-    state_partitions: how many parts its state has, fixed by the first run. By default there is one
-        per shuffle partition.
+    state_partitions: how many parts its state has, fixed by the first run. By default there is
+        one per shuffle partition.
     """
 
     every: str | None = None
     state_partitions: int | None = None
 
 
+DRAIN = StreamOptions()
+
+
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_delivery: int | None = None
 ) -> DataFrame:
@@ -49,8 +53,14 @@ def start(
     After a stop Spark may repeat the last delivery, so `save` must be idempotent. There is no
     watermark, because no row may be dropped for being late.
     """
+
+    def save_and_tidy_up(delivery: DataFrame, epoch: int) -> None:
+        with short_lived_scratch(store.spark):
+            store.refresh()
+            save(delivery, epoch)
+
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(save).trigger(**trigger)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(save_and_tidy_up).trigger(**trigger)
     writer = writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
     # A query copies the session's settings when it starts, so they can be put back at once.
     settings, partitions = store.spark.conf, "spark.sql.shuffle.partitions"

@@ -43,7 +43,7 @@ RAW_LINES = [
     f"a;b;{'9' * 50}",
     f"{'𝔸' * 128};b;1",
     f"{'a' * 129};b;x",
-    "﻿service;destination;price",
+    "\ufeffservice;destination;price",
 ]
 
 

@@ -144,7 +144,10 @@ class Catalog:
         linked = {card for _, _, card in paths}
         dates = {card: self.latest(card)["valid_from"] for card in linked if self.latest(card)}
         late = {card for card, date in dates.items() if date and when and date > when}
-        outcome.trace = [(card, "ERR" if card in late else "ADD", dates[card]) for card in sorted(dates)]
+        outcome.trace = [
+            f"{card}|{'ERR' if card in late else 'ADD'}|{date.date() if date else ''}"
+            for card, date in sorted(dates.items())
+        ]
         live = {card: self.live_cells(card) for card in linked}
         draft = {card: self.cells(self.entries[card, 0], True) for card in linked}
 
@@ -208,7 +211,8 @@ class Catalog:
                 has_module = element["module_code"] is not None
                 if not (has_module or entry["has_external_charge"]):
                     continue
-                parent = copies.setdefault(tuple(copy.values()), copy | {"entry_id": next(self.fresh_ids)})
+                fresh = copy | {"entry_id": next(self.fresh_ids)}
+                parent = copies.setdefault(tuple(copy.values()), fresh)
                 ids = {"element_id": next(self.fresh_ids)}
                 self.elements[parent["entry_id"]].append(element | ids)
                 params = self.params[element["element_id"]] if has_module else []
@@ -249,11 +253,7 @@ class Catalog:
 
     def trace_rows(self):
         return [
-            (
-                batch_id,
-                outcome.status,
-                ";".join(f"{card}|{action}|{day.date() if day else ''}" for card, action, day in outcome.trace),
-            )
+            (batch_id, outcome.status, ";".join(outcome.trace))
             for batch_id, outcome in self.outcomes.items()
             if outcome.status not in (10, 40)
         ]

@@ -4,9 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from ratebook import LoadOptions, Status, Store, Tables, load_pending
+from ratebook import LoadOptions, Status, Store, load_pending, open_tables
 from ratebook.operators.batches import with_cards_text
-from ratebook.operators.constraints import catalog_integrity
 from ratebook.plans import load_reports
 from ratebook.schemas import CARD_TABLES, PARAM_KEY, VERSION_KEY
 from tests.support.compare import assert_same_rows, bag
@@ -18,7 +17,7 @@ def run(spark, folder, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("store"))
     load = load_pending(Store(spark, root).attach(folder), LoadOptions(trace=True))
     store = Store(spark, root)
-    before = Tables.from_folder(spark, folder)
+    before = open_tables(spark, folder)
     return SimpleNamespace(load=load, store=store, before=before, after=store.tables())
 
 
@@ -81,15 +80,22 @@ def test_card_tables_grow_by_exactly_the_added_rows(run, name):
 def test_new_ids_are_unique_and_every_new_row_has_its_parent(run):
     assert max(bag(run.after.card_entries.select("entry_id")).values()) == 1
     assert max(bag(run.after.card_elements.select("element_id")).values()) == 1
-    orphans = [catalog_integrity(tables).drop("n_rows") for tables in (run.after, run.before)]
-    assert_same_rows(*orphans)
+    added = run.load.added
+    links = [
+        (added.card_zones, added.card_versions, VERSION_KEY),
+        (added.card_entries, added.card_versions, VERSION_KEY),
+        (added.card_elements, added.card_entries, "entry_id"),
+        (added.card_params, added.card_elements, "element_id"),
+    ]
+    for children, parents, key in links:
+        assert children.join(parents, key, "anti").isEmpty()
 
 
 def test_other_batches_and_their_lines_stay_as_they_are(run):
     judged = run.load.outcomes.select("batch_id")
     for name in ("price_batches", "price_lines"):
-        others = [tables[name].join(judged, "batch_id", "anti") for tables in (run.after, run.before)]
-        assert_same_rows(*others)
+        both = run.after[name], run.before[name]
+        assert_same_rows(*(rows.join(judged, "batch_id", "anti") for rows in both))
     assert_same_rows(run.after.price_lines.drop("status"), run.before.price_lines.drop("status"))
 
 
