@@ -15,13 +15,8 @@ from ratebook.operators.cells import (
     working_entries,
 )
 from ratebook.operators.combine import hot_join, union_all, with_counts
-from ratebook.operators.routing import (
-    CARD_KINDS,
-    cover,
-    distinct_mapping,
-    resolve_codes,
-    routes,
-)
+from ratebook.operators.lookups import resolve_codes
+from ratebook.operators.routing import CARD_KINDS, cover, distinct_mapping, routes
 from ratebook.operators.validation import priced_lines
 from ratebook.operators.versions import current_plan_links, published_cards, versions_as_of
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE, VERSION_KEY

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.codes import all_filled
 from ratebook.functions.prices import SPECIAL_SLOT, USUAL_SLOT, price_slot
 from ratebook.operators.combine import hot_join
+from ratebook.operators.lookups import code_list
 from ratebook.operators.versions import current_entries, mark_current, published_cards
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, VERSION_KEY
 from ratebook.sources.tables import Tables
@@ -77,9 +78,7 @@ def price_list(tables: Tables) -> DataFrame:
     entries = working_entries(tables.card_entries, tables).where("is_current")
     kinds = ["zone", "band", "rate_type"]
     for kind in kinds:
-        names = tables.catalog_codes.where(F.col("kind") == kind)
-        names = names.selectExpr(f"code_id AS {kind}_id", f"code AS {CODE_COLUMNS[kind]}")
-        entries = entries.join(names, f"{kind}_id", "left")
+        entries = entries.join(code_list(tables.catalog_codes, kind), f"{kind}_id", "left")
     return price_cells(entries, tables).select(
         "element_id",
         *ADDRESS,

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.times import moment
 from ratebook.operators.cells import live_and_draft_cells, rates, version_cells
-from ratebook.operators.combine import highest, hot_join
+from ratebook.operators.combine import highest, hot_join, union_all
 from ratebook.operators.ordering import running_totals
-from ratebook.operators.versions import published_headers
+from ratebook.operators.versions import published_cards, published_headers
 from ratebook.schemas import ADDRESS, VERSION_KEY
 from ratebook.sources.tables import Tables
 
@@ -140,3 +140,34 @@ def version_anomalies(card_versions: DataFrame) -> DataFrame:
         .agg(F.min("card_version").alias("lowest"), F.max("card_version").alias("card_version"))
     )
     return _shown(chain, of_headers).union(_shown(cards, of_cards))
+
+
+def headerless_versions(tables: Tables) -> DataFrame:
+    """Version numbers above 0 that have zones or entries but no header.
+
+    Whichever load publishes such a number adopts those rows unnoticed. `publishes_until` says how
+    many more versions of the card that takes; it is null where the number can no longer come.
+    """
+    rows = union_all(
+        [
+            tables.card_versions.selectExpr(*VERSION_KEY, "true AS is_header"),
+            tables.card_zones.selectExpr(*VERSION_KEY, "true AS is_zone"),
+            tables.card_entries.selectExpr(*VERSION_KEY, "true AS is_entry"),
+        ]
+    )
+    versions = (
+        rows.where("card_id IS NOT NULL AND card_version > 0")
+        .groupBy(VERSION_KEY)
+        .agg(
+            F.count("is_header").alias("n_headers"),
+            F.count("is_zone").alias("n_zones"),
+            F.count("is_entry").alias("n_entries"),
+        )
+    )
+    latest = published_cards(tables.card_versions).selectExpr("card_id", "card_version AS latest")
+    return hot_join(versions.where("n_headers = 0"), latest, "card_id", "left").selectExpr(
+        *VERSION_KEY,
+        "n_zones",
+        "n_entries",
+        "if(card_version > latest, card_version - latest, NULL) AS publishes_until",
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import four_places
-from ratebook.operators.batches import dated_lines, lines_of
+from ratebook.operators.batches import dated_lines
 from ratebook.operators.cells import (
     current_cells,
     live_addresses,
@@ -18,7 +18,7 @@ from ratebook.operators.cells import (
 )
 from ratebook.operators.combine import hot_join, union_all
 from ratebook.operators.routing import cover, idle_mapping, routes
-from ratebook.operators.validation import price_requests, price_spread, priced_lines
+from ratebook.operators.validation import price_requests, price_spread
 from ratebook.operators.versions import IS_LATER_DATED, drafts, published_cards
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, PARAM_KEY, SOURCE_KEY, TARGET
 from ratebook.sources.scratch import materialize_all
@@ -28,11 +28,19 @@ _BATCH_ADDRESS = ["batch_id", *ADDRESS]
 _IS_OPEN = f"NOT {IS_LATER_DATED}"
 
 
-def _on_open_cards(rows: DataFrame, batches: DataFrame, tables: Tables) -> DataFrame:
-    """Keep the rows whose card is published and not later-dated for their batch."""
-    cards = published_cards(tables.card_versions).select("card_id", "valid_from")
-    dated = dated_lines(rows, batches)
-    return hot_join(dated, cards, "card_id", "semi", also=_IS_OPEN).drop("effective_at")
+def _distinct_lines(batches: DataFrame, tables: Tables) -> DataFrame:
+    """The batches' lines without repeats, with their `effective_at`."""
+    return dated_lines(tables.price_lines.drop("status"), batches).distinct()
+
+
+def _dated_routes(tables: Tables, keep: list[str] = SOURCE_KEY, how: str = "inner") -> DataFrame:
+    """The routes to published cards, with the `valid_from` of their latest version.
+
+    Lines and routes get their dates before they meet, so the larger result needs no further join.
+    """
+    cards = published_cards(tables.card_versions)
+    cards = cards.selectExpr("card_id", "valid_from", "true AS is_published")
+    return hot_join(routes(tables.price_mapping, tables, keep), cards, "card_id", how)
 
 
 def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
@@ -42,11 +50,11 @@ def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
     a card that the batch changes anyway.
     """
     known, lines, values = materialize_all(
-        routes=routes(tables.price_mapping, tables),
-        lines=lines_of(tables.price_lines, batches).select(*LINE_KEY, "price").distinct(),
+        routes=_dated_routes(tables),
+        lines=_distinct_lines(batches, tables),
         values=live_cells(tables).select(*ADDRESS, "param_value").distinct(),
     )
-    asked = _on_open_cards(hot_join(lines, known, SOURCE_KEY), batches, tables)
+    asked = hot_join(lines, known, SOURCE_KEY, also=_IS_OPEN)
     idle = idle_mapping(known, tables.price_lines).select(*ENTRY_ADDRESS, "mapped_tier").distinct()
     unasked = hot_join(asked.select("batch_id", "card_id").distinct(), idle, "card_id")
     return (
@@ -62,9 +70,9 @@ def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
 
 def conflicting_cells(batches: DataFrame, tables: Tables) -> DataFrame:
     """Live addresses on open cards that one batch would set to more than one price."""
-    lines = priced_lines(lines_of(tables.price_lines, batches))
-    asked = hot_join(lines, routes(tables.price_mapping, tables), SOURCE_KEY)
-    given = cover(_on_open_cards(asked, batches, tables), live_addresses(tables))
+    lines = _distinct_lines(batches, tables).where("price IS NOT NULL")
+    asked = hot_join(lines, _dated_routes(tables), SOURCE_KEY, also=_IS_OPEN)
+    given = cover(asked, live_addresses(tables))
     n_keys = F.count_distinct(*SOURCE_KEY).alias("n_keys")
     return given.groupBy(_BATCH_ADDRESS).agg(*price_spread(), n_keys).where("n_prices > 1")
 
@@ -140,13 +148,13 @@ def draft_mismatches(batches: DataFrame, tables: Tables) -> DataFrame:
     Repricing gives a priced line its way exactly where the address is live, the card is open and
     the batch names no second price. Everywhere else the draft keeps its stored value.
     """
-    lines = priced_lines(lines_of(tables.price_lines, batches))
+    lines = _distinct_lines(batches, tables).where("price IS NOT NULL")
     codes = [name for name in TARGET if name != "tier"]
-    asked = hot_join(lines, routes(tables.price_mapping, tables, SOURCE_KEY + codes), SOURCE_KEY)
+    asked = hot_join(lines, _dated_routes(tables, SOURCE_KEY + codes, "left"), SOURCE_KEY)
     cells = live_and_draft_cells(tables).select(*ADDRESS, "card_version", "param_value").distinct()
     asked, cells = materialize_all(asked=asked, cells=cells)
     live = cells.where("card_version > 0").select(ADDRESS).distinct()
-    given = cover(_on_open_cards(asked, batches, tables), live).groupBy(_BATCH_ADDRESS)
+    given = cover(asked.where(f"is_published AND {_IS_OPEN}"), live).groupBy(_BATCH_ADDRESS)
     repriced = given.agg(F.expr("min(price) = max(price) AS is_settled")).where("is_settled")
     differing = cover(asked, drafts(cells)).where("double(price) != param_value")
     return (

@@ -14,6 +14,7 @@ from ratebook.functions.prices import MATCHES_TIER
 from ratebook.operators.batches import dated_lines
 from ratebook.operators.cells import live_and_draft_cells
 from ratebook.operators.combine import hot_join, with_keys, without_keys
+from ratebook.operators.lookups import resolve_codes
 from ratebook.operators.versions import (
     IS_LATER_DATED,
     classify_cards,
@@ -23,7 +24,6 @@ from ratebook.operators.versions import (
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
 from ratebook.sources.tables import Tables
 
-# The longest lists come first. While their join shuffles, Spark finds out which others are small.
 CARD_KINDS = ["service", "package", "usage"]
 CELL_KINDS = ["zone", "band", "rate_type"]
 
@@ -53,21 +53,6 @@ def idle_mapping(mapping: DataFrame, all_lines: DataFrame) -> DataFrame:
     return without_keys(mapping.where("destination IS NOT NULL"), all_lines, ["service"])
 
 
-def resolve_codes(
-    mapping: DataFrame, codes: DataFrame, kinds: Iterable[str] = CODE_COLUMNS, how: str = "inner"
-) -> DataFrame:
-    """Add `<kind>_id` for each kind. A text held by several ids gives a row for each.
-
-    A row with an unknown code is dropped, or with `how="left"` kept with a null id.
-    """
-    for kind in kinds:
-        column = CODE_COLUMNS[kind]
-        listed = codes.where(f"kind = '{kind}'")
-        ids = listed.selectExpr(f"code AS {column}", f"code_id AS {kind}_id")
-        mapping = hot_join(mapping, ids, column, how)
-    return mapping
-
-
 def card_uses(tables: Tables) -> DataFrame:
     """Each (package, service, usage) and card that current links tie, however many plans do."""
     links = current_plan_links(tables.plan_links, tables.model_versions)

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.codes import all_filled
 from ratebook.operators.batches import flag_lines
 from ratebook.operators.combine import hot_join, mark_matches, union_all
-from ratebook.operators.routing import expand_lines, unmapped_lines
-from ratebook.schemas import LINE_KEY, SOURCE_KEY, TARGET
+from ratebook.operators.routing import expand_lines, mapping_of, unmapped_lines
+from ratebook.schemas import LINE_KEY, TARGET
+from ratebook.sources.scratch import materialize
 from ratebook.status import Status
 
 
@@ -46,17 +46,24 @@ def as_faults(keys: DataFrame, status: Status) -> DataFrame:
     return keys.selectExpr(*LINE_KEY, f"{status} AS status")
 
 
+def _contested(mapping: DataFrame, requests: DataFrame) -> DataFrame:
+    """The few mapping rows through which a target could get two prices.
+
+    Either another row has the same target, or a batch asks two prices for the row's own key. The
+    digest only narrows the search: targets are compared in full afterwards.
+    """
+    digested = mapping.withColumn("digest", F.xxhash64(*TARGET))
+    repeated = digested.groupBy("digest").count().where("count > 1")
+    sharing = hot_join(digested, repeated, "digest", "semi").drop("digest")
+    return sharing.union(mapping_of(mapping, requests.where("min_price < max_price")))
+
+
 def conflicting_targets(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """The targets, as written, to which one batch gives more than one price."""
     given = expand_lines(priced_lines(lines), mapping)
     return given.groupBy("batch_id", *TARGET).agg(*price_spread()).where("n_prices > 1")
 
 
-def _targeted(requests: DataFrame, mapping: DataFrame) -> DataFrame:
-    # With every null check spelled out, all uses of this join share one shuffle of the mapping.
-    return expand_lines(requests, mapping.where(all_filled(SOURCE_KEY + TARGET)))
-
-
 def _two_prices(targeted: DataFrame) -> DataFrame:
     ranges = targeted.groupBy("batch_id", *TARGET).agg(*merged_price_range())
     return ranges.where("min_price < max_price").select("batch_id", *TARGET)
@@ -64,7 +71,7 @@ def _two_prices(targeted: DataFrame) -> DataFrame:
 
 def _conflicting_pairs(requests: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each request with each of its distinct targets that has two prices in the batch."""
-    targeted = _targeted(requests, mapping)
+    targeted = materialize(expand_lines(requests, _contested(mapping, requests)), "contested")
     return hot_join(targeted, _two_prices(targeted), ["batch_id", *TARGET], "semi")
 
 
@@ -101,7 +108,7 @@ def batch_verdicts(requests: DataFrame, mapping: DataFrame) -> DataFrame:
     A source key may come as several requests, such as one for each delivery of a stream.
     """
     unmapped = unmapped_lines(requests, mapping).selectExpr("batch_id", "n_lines AS n_unmapped")
-    conflicts = _two_prices(_targeted(requests, mapping)).selectExpr("batch_id", "1 AS n_conflicts")
+    conflicts = _two_prices(expand_lines(requests, mapping)).withColumn("n_conflicts", F.lit(1))
     counts = ("n_lines", "n_unmapped", "n_conflicts")
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
     status = f"""CASE

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import hot_join, union_all
+from ratebook.operators.combine import broadcast_if_small, hot_join, union_all
 from ratebook.operators.ordering import number_rows, running_totals
 
 # Whether a card's latest version starts after a batch takes effect. Null times never do.
@@ -63,7 +63,8 @@ def current_plan_links(plan_links: DataFrame, model_versions: DataFrame) -> Data
 def mark_current(entries: DataFrame, model_versions: DataFrame) -> DataFrame:
     """Add `is_current`: whether an entry is on the newest zone model and the newest time model."""
     for kind in ("zone_model", "time_model"):
-        entries = hot_join(entries, _newest(model_versions, kind), f"{kind}_id", "left")
+        newest = broadcast_if_small(_newest(model_versions, kind))
+        entries = hot_join(entries, newest, f"{kind}_id", "left")
     both = "zone_model_version = newest_zone_model AND time_model_version = newest_time_model"
     return entries.withColumn("is_current", F.expr(f"coalesce({both}, false)")).drop(
         "newest_zone_model", "newest_time_model"

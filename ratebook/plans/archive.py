@@ -16,11 +16,11 @@ from ratebook.sources.tables import Tables
 from ratebook.status import WAITING
 
 
-def archive_finished_lines(store: Store) -> None:
+def archive_finished_lines(store: Store) -> DataFrame:
     """Move the lines of batches that no longer wait into price_history, one row per key.
 
     Of lines that share a key, the one with the highest price and then the highest status is kept.
-    A key that the history has already is not added again.
+    A key that the history has already is not added again. Returns the rows that it gained.
     """
     tables = store.tables()
     finished = tables.price_batches.where(~F.col("status").isin(WAITING) | F.isnull("status"))
@@ -29,7 +29,8 @@ def archive_finished_lines(store: Store) -> None:
     kept = moved.groupBy(LINE_KEY).agg(F.expr("max(struct(price, status)) AS kept"))
     lacking = kept.select(*LINE_KEY, "kept.*").join(tables.price_history, LINE_KEY, "anti")
     live = hot_join(tables.price_lines, finished, "batch_id", "anti")
-    store.commit(Changes(replace={"price_lines": live}, append={"price_history": lacking}))
+    move = Changes(replace={"price_lines": live}, append={"price_history": lacking})
+    return store.commit(move).appended.price_history
 
 
 def purge_old_versions(store: Store, cutoff: datetime) -> Tables:

@@ -46,6 +46,11 @@ def version_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return history.version_anomalies(open_tables(spark, folder).card_versions)
 
 
+def headerless_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Leftover zones and entries without a header, and how soon a load would bring them to life."""
+    return history.headerless_versions(open_tables(spark, folder))
+
+
 def published_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the prices of published batches stand in the versions in force on their dates."""
     return batch_reports.published_batch_audit(open_tables(spark, folder))

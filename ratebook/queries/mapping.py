@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import constraints, mapping_health, routing, spelling
+from ratebook.operators import lookups, mapping_health, routing, spelling
 from ratebook.operators.batches import pending_lines
 from ratebook.sources.store import open_tables
 
@@ -11,13 +11,13 @@ def resolve_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every mapping row with the catalog ids of its six codes and names."""
     tables = open_tables(spark, folder)
     mapping = routing.distinct_mapping(tables.price_mapping)
-    return routing.resolve_codes(mapping, tables.catalog_codes)
+    return lookups.resolve_codes(mapping, tables.catalog_codes)
 
 
 def strict_code_lookup(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Every code of the mapping as ok, unknown or ambiguous. With `strict`, ambiguity fails."""
     tables = open_tables(spark, folder)
-    return constraints.look_up_codes(tables.price_mapping, tables.catalog_codes, strict)
+    return lookups.look_up_codes(tables.price_mapping, tables.catalog_codes, strict)
 
 
 def target_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,11 @@ def publish_drafts(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.version_sizes(added).select(*VERSION_KEY, *publishing.ROW_COUNTS)
 
 
+def next_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The cards that are ready to publish, each with the number of its next version."""
+    return versions.next_versions(open_tables(spark, folder).card_versions).select(VERSION_KEY)
+
+
 def publishable_elements(spark: SparkSession, folder: str) -> DataFrame:
     """The draft elements that each card's next version would take over."""
     elements = _elements(open_tables(spark, folder))

@@ -36,7 +36,7 @@ latest AS (
 ),
 
 -- Mapping rows with their ids, null where a code is unknown.
-resolved AS (
+resolved AS MATERIALIZED (
     SELECT m.*, p.code_id AS package_id, s.code_id AS service_id, z.code_id AS zone_id,
            b.code_id AS band_id, u.code_id AS usage_id, r.code_id AS rate_type_id
     FROM mapping m
@@ -48,7 +48,7 @@ resolved AS (
     LEFT JOIN catalog_codes r ON r.kind = 'rate_type' AND r.code = m.rate_type_code
 ),
 
-linked AS (
+linked AS MATERIALIZED (
     SELECT DISTINCT r.*, l.card_id
     FROM resolved r JOIN links l USING (package_id, service_id, usage_id)
     WHERE l.card_id IS NOT NULL
@@ -72,7 +72,7 @@ entries AS (
     LEFT JOIN newest t ON t.kind = 'time_model' AND t.model_id = e.time_model_id
 ),
 
-cells AS (
+cells AS MATERIALIZED (
     SELECT element_id, slot, e.card_id, zone_id, band_id, rate_type_id, tier, e.card_version,
            param_value, is_current, is_current AND c.card_id IS NOT NULL AS is_live
     FROM entries e
@@ -93,7 +93,7 @@ rates AS (
 ),
 
 -- Mapping rows with the cells that they cover, in any card version.
-covers AS (
+covers AS MATERIALIZED (
     SELECT DISTINCT service, destination, package_code, service_code, zone_name, band_name,
            usage_code, rate_type_code, m.tier AS mapped_tier, c.*
     FROM linked m JOIN cells c USING (card_id, zone_id, band_id, rate_type_id)

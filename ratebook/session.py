@@ -11,6 +11,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join side whose partitions are measured as small is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams drop no late rows, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles several hundred classes, and a stream runs it again and again.
@@ -19,6 +26,8 @@ SETTINGS = {
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch the session. Without `master`, the one given to spark-submit applies."""
+    """The running session, or else a new one. Without `master`, that of spark-submit applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("ratebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

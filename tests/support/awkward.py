@@ -48,7 +48,8 @@ RAW_LINES = [
 
 
 class _Builder:
-    def __init__(self, seed):
+    def __init__(self, seed, stray_share):
+        self.stray_share = stray_share
         self.random = Random(seed)
         self.pick = self.random.choice
         self.ids = count(FIRST_ID + 100)
@@ -112,8 +113,8 @@ class _Builder:
         for version in published + ([] if self.chance(0.05) else [0]):
             valid_from = self.or_null(self.pick(DAYS[:4]), 0.1)
             self.add("card_versions", card_id=card_id, card_version=version, valid_from=valid_from)
-        without_header = [max(published, default=0) + 1] if self.chance(0.05) else []
-        for version in [0, *published, *without_header]:
+        stray = [max(published, default=0) + 1] if self.chance(self.stray_share) else []
+        for version in [0, *published, *stray]:
             self.version_rows(card_id, version)
         return card_id
 
@@ -192,9 +193,12 @@ class _Builder:
                 )
 
 
-def awkward_tables(seed: int, n_carriers: int) -> dict[str, list[dict]]:
-    """Rows for every input table, by table name."""
-    builder = _Builder(seed)
+def awkward_tables(seed: int, n_carriers: int, stray_share: float = 0) -> dict[str, list[dict]]:
+    """Rows for every input table, by table name.
+
+    `stray_share` of the cards have rows without a header under their next version number.
+    """
+    builder = _Builder(seed, stray_share)
     builder.shared_lists()
     builder.inbox()
     for number in range(n_carriers):

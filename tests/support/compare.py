@@ -7,8 +7,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratebook.schemas import INPUT_SCHEMAS
 
@@ -29,6 +30,13 @@ def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares each test the Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order, with repeats counted."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

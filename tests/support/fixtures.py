@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ratebook import get_spark
+from ratebook import Store, get_spark
 from tests.support.awkward import awkward_tables
 from tests.support.compare import read_folder, write_folder
 
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 def input_rows():
     """The smallest sample tables together with made-up awkward rows, as lists of dicts."""
     sample = read_folder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-    awkward = awkward_tables(seed=1, n_carriers=150)
+    awkward = awkward_tables(seed=1, n_carriers=150, stray_share=0.02)
     return {name: rows + awkward[name] for name, rows in sample.items()}
 
 
@@ -37,3 +37,25 @@ def input_rows():
 def folder(input_rows, tmp_path_factory):
     """`input_rows` as a folder of Parquet tables."""
     return write_folder(tmp_path_factory.mktemp("tables"), input_rows)
+
+
+@pytest.fixture(scope="session")
+def store_of(spark, tmp_path_factory):
+    """Makes a store that starts with the given lists of dicts."""
+
+    def make(tables: dict[str, list[dict]]) -> Store:
+        root = tmp_path_factory.mktemp("store")
+        return Store(spark, str(root / "store")).attach(write_folder(root / "tables", tables))
+
+    return make
+
+
+@pytest.fixture
+def store(spark, folder, tmp_path):
+    """A fresh store that starts with `folder`."""
+    return Store(spark, str(tmp_path / "store")).attach(folder)
+
+
+@pytest.fixture
+def empty_store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "empty store"))
