@@ -9,18 +9,25 @@ from ratebook import Store, get_spark
 from tests.support.awkward import awkward_tables
 from tests.support.compare import read_folder, write_folder
 
+# Plans over a few rows finish before any compiler, Spark's or the JVM's, would pay off.
+_FOR_SMALL_TABLES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.driver.memory": "4g",
-        # Plans over a few rows finish before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "4",
+    folders = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = get_spark("local[4]", settings)
+    session = get_spark("local[4]", _FOR_SMALL_TABLES | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
