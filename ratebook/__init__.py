@@ -5,8 +5,8 @@ from ratebook.plans.load import apply_batches, load_pending, requeue_rejected, v
 from ratebook.plans.load_plan import Load, LoadOptions
 from ratebook.session import get_spark
 from ratebook.sources.store import Store, open_tables
-from ratebook.sources.tables import Tables
 from ratebook.status import Status
+from ratebook.tables import Tables
 
 __all__ = [
     "Load",

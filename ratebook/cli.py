@@ -1,5 +1,6 @@
 """Run the jobs on a store, or a query on a store or a folder of tables."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -115,6 +116,7 @@ def _query(args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ratebook", description=__doc__)
+    parser.add_argument("-v", "--verbose", action="store_true", help="log each step")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
@@ -151,6 +153,9 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("ratebook").setLevel(logging.INFO)
     try:
         args.run(args)
     except (FileNotFoundError, ValueError) as refusal:

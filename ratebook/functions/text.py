@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 _FIELD = r'([^";]*+|"[^"]*+(?:""[^"]*+)*+")'
 _THREE_FIELDS = rf"\A{_FIELD};{_FIELD};{_FIELD}\z"
 _NUMBER = r"\A-?[0-9]++(\.[0-9]++)?\z"
-_DATED_NAME = r"_([0-9]{4})([0-9]{2})([0-9]{2})\.csv\z"
+_DATED_NAME = r"_(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\.csv\z"
 
 
 def empty_as_null(text: Column) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.codes import default_nulls, gravest, rejection_reason
-from ratebook.operators.combine import hot_join, mark_matches, union_all, with_counts, with_keys
-from ratebook.operators.ordering import number_rows
 from ratebook.schemas import LINE_KEY
-from ratebook.sources.tables import Tables
 from ratebook.status import REJECTED, Status
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join, mark_matches, union_all, with_counts, with_keys
+from ratebook.toolkit.ordering import number_rows
 
 # The stored line statuses that each flag may overwrite.
 _OVERWRITES = {

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.codes import all_filled
 from ratebook.functions.prices import SPECIAL_SLOT, USUAL_SLOT, price_slot
-from ratebook.operators.combine import hot_join
 from ratebook.operators.lookups import code_list
 from ratebook.operators.versions import current_entries, mark_current, published_cards
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, VERSION_KEY
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join
 
 
 def is_addressed() -> Column:
@@ -23,9 +23,14 @@ def price_slots(entries: DataFrame, elements: DataFrame) -> DataFrame:
     return entries.where(is_addressed()).join(slots, "entry_id")
 
 
+def in_price_slots(params: DataFrame) -> DataFrame:
+    """The params that can hold a price under some module. The scan applies this filter."""
+    return params.where(f"slot IN ({SPECIAL_SLOT}, {USUAL_SLOT})")
+
+
 def price_cells(entries: DataFrame, tables: Tables) -> DataFrame:
     """The entries' columns plus `element_id`, `slot`, `tier` and `param_value` of each cell."""
-    params = tables.card_params.drop("card_id").where(F.col("slot").isin(SPECIAL_SLOT, USUAL_SLOT))
+    params = in_price_slots(tables.card_params).drop("card_id")
     return price_slots(entries, tables.card_elements).join(params, ["element_id", "slot"])
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ratebook.functions.codes import all_filled
-from ratebook.operators.combine import union_all
 from ratebook.schemas import VERSION_KEY
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import union_all
 
 NAME_LIMIT = 128
 

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import broadcast_if_small, hot_join
 from ratebook.schemas import CODE_COLUMNS
+from ratebook.toolkit.combine import broadcast_if_small, hot_join
 
 # The lists that usually have a few rows, however large the catalog is.
 SHORT_KINDS = {"usage", "band", "rate_type"}
@@ -27,7 +27,7 @@ def resolve_codes(
     A row with an unknown code is dropped, or with `how="left"` kept with a null id.
     """
     for kind in kinds:
-        mapping = hot_join(mapping, code_list(codes, kind), CODE_COLUMNS[kind], how)
+        mapping = mapping.join(code_list(codes, kind), CODE_COLUMNS[kind], how)
     return mapping
 
 

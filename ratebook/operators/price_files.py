@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import file_date, is_number, line_text, split_fields
-from ratebook.operators.combine import highest
 from ratebook.operators.constraints import NAME_LIMIT
-from ratebook.operators.ordering import Numbered, number_rows
 from ratebook.schemas import FILE_LINE, PRICE, SCHEMAS
 from ratebook.status import Status
+from ratebook.toolkit.combine import highest
+from ratebook.toolkit.ordering import Numbered, number_rows
 
 FIELDS = ["service", "destination", "price"]
 

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import moment
-from ratebook.operators.combine import highest, hot_join, union_all
-from ratebook.operators.ordering import ID_LANES, assign_ids
 from ratebook.operators.versions import drafts
 from ratebook.schemas import SCHEMAS, VERSION_KEY
-from ratebook.sources.scratch import materialize_all
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import highest, hot_join, union_all
+from ratebook.toolkit.ordering import ID_LANES, assign_ids
+from ratebook.toolkit.scratch import materialize_all
 
 # The most copies that one task makes of one draft row.
 STEPS_PER_TASK = 16

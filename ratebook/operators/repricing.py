@@ -16,13 +16,13 @@ from ratebook.operators.cells import (
     live_cells,
     price_slots,
 )
-from ratebook.operators.combine import hot_join, union_all
 from ratebook.operators.routing import cover, idle_mapping, routes
 from ratebook.operators.validation import price_requests, price_spread
 from ratebook.operators.versions import IS_LATER_DATED, drafts, published_cards
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, PARAM_KEY, SOURCE_KEY, TARGET
-from ratebook.sources.scratch import materialize_all
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join, union_all
+from ratebook.toolkit.scratch import materialize_all
 
 _BATCH_ADDRESS = ["batch_id", *ADDRESS]
 _IS_OPEN = f"NOT {IS_LATER_DATED}"

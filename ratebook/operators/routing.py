@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ratebook.functions.prices import MATCHES_TIER
 from ratebook.operators.batches import dated_lines
 from ratebook.operators.cells import live_and_draft_cells
-from ratebook.operators.combine import hot_join, with_keys, without_keys
 from ratebook.operators.lookups import resolve_codes
 from ratebook.operators.versions import (
     IS_LATER_DATED,
@@ -22,7 +21,8 @@ from ratebook.operators.versions import (
     published_cards,
 )
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join, with_keys, without_keys
 
 CARD_KINDS = ["service", "package", "usage"]
 CELL_KINDS = ["zone", "band", "rate_type"]

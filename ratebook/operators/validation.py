@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.batches import flag_lines
-from ratebook.operators.combine import hot_join, mark_matches, union_all
 from ratebook.operators.routing import expand_lines, mapping_of, unmapped_lines
 from ratebook.schemas import LINE_KEY, TARGET
-from ratebook.sources.scratch import materialize
 from ratebook.status import Status
+from ratebook.toolkit.combine import hot_join, mark_matches, union_all
+from ratebook.toolkit.scratch import materialize
 
 
 def price_spread() -> list[Column]:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import broadcast_if_small, hot_join, union_all
-from ratebook.operators.ordering import number_rows, running_totals
+from ratebook.toolkit.combine import broadcast_if_small, hot_join, union_all
+from ratebook.toolkit.ordering import number_rows, running_totals
 
 # Whether a card's latest version starts after a batch takes effect. Null times never do.
 IS_LATER_DATED = "coalesce(valid_from > effective_at, false)"

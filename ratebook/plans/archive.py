@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.times import moment
-from ratebook.operators.combine import hot_join
 from ratebook.operators.versions import published_headers
 from ratebook.schemas import LINE_KEY, VERSION_KEY
 from ratebook.sources.changes import Changes
-from ratebook.sources.scratch import materialize, materialize_measuring
 from ratebook.sources.store import Store
-from ratebook.sources.tables import Tables
 from ratebook.status import WAITING
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.scratch import materialize, materialize_measuring
 
 
 def archive_finished_lines(store: Store) -> DataFrame:

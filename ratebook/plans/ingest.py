@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import price_sum
-from ratebook.operators.combine import hot_join, union_all, with_counts, without_keys
 from ratebook.operators.price_files import (
     accepted,
     file_lines,
@@ -18,8 +17,9 @@ from ratebook.plans.load_reports import batch_outcomes
 from ratebook.schemas import FILE_LINE
 from ratebook.sources.changes import Changes
 from ratebook.sources.delimited import load_delimited, read_price_files
-from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
+from ratebook.toolkit.combine import hot_join, union_all, with_counts, without_keys
+from ratebook.toolkit.scratch import materialize
 
 
 def receive_files(store: Store, folder: str) -> None:

@@ -14,8 +14,6 @@ from ratebook.operators.batches import (
     reflagged_lines,
     set_batch_status,
 )
-from ratebook.operators.combine import union_all, without_keys
-from ratebook.operators.ordering import Numbered, number_rows
 from ratebook.operators.price_spans import (
     final_draft_params,
     params_by_span,
@@ -44,9 +42,11 @@ from ratebook.schemas import (
     VERSION_KEY,
 )
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.scratch import materialize, side_by_side
-from ratebook.sources.tables import Tables, empty_table
 from ratebook.status import Status
+from ratebook.tables import Tables, empty_table
+from ratebook.toolkit.combine import union_all, without_keys
+from ratebook.toolkit.ordering import Numbered, number_rows
+from ratebook.toolkit.scratch import materialize, side_by_side
 
 
 @dataclass(frozen=True)

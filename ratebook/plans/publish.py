@@ -9,9 +9,9 @@ from ratebook.operators.publishing import FreshIds, Signature
 from ratebook.operators.versions import next_versions
 from ratebook.schemas import SCHEMAS, VERSION_KEY
 from ratebook.sources.changes import Changes
-from ratebook.sources.scratch import side_by_side
 from ratebook.sources.store import Store
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.scratch import side_by_side
 
 
 def child_rows(

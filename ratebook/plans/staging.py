@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.codes import default_nulls
 from ratebook.operators.batches import lines_of, with_status
-from ratebook.operators.combine import hot_join, union_all, with_counts
 from ratebook.operators.constraints import STAGING_RULES, enforce_schema
 from ratebook.operators.repricing import unreflected_keys
 from ratebook.operators.routing import distinct_mapping
 from ratebook.schemas import LINE_KEY, SCHEMAS, STAGING_TABLES
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
-from ratebook.sources.tables import Tables, empty_table
 from ratebook.status import WAITING, Status
+from ratebook.tables import Tables, empty_table
+from ratebook.toolkit.combine import hot_join, union_all, with_counts
+from ratebook.toolkit.scratch import materialize
 
 
 def _emptied(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import cells, constraints, dependencies, profiling, similarity, versions
+from ratebook.operators import cells, constraints, versions
+from ratebook.reports import dependencies, profiling, similarity
 from ratebook.schemas import ADDRESS
 from ratebook.sources.store import open_tables
 

@@ -5,7 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import batch_reports, history, profiling, routing, versions
+from ratebook.operators import routing, versions
+from ratebook.reports import approvals, history, profiling
 from ratebook.sources.store import open_tables
 
 AUDIT_MOMENTS = (datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2025, 1, 1))
@@ -53,13 +54,13 @@ def headerless_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the prices of published batches stand in the versions in force on their dates."""
-    return batch_reports.published_batch_audit(open_tables(spark, folder))
+    return approvals.published_batch_audit(open_tables(spark, folder))
 
 
 def batch_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """Batches and their lines by load month and outcome."""
     tables = open_tables(spark, folder)
-    return batch_reports.batch_status_report(tables.price_batches, tables.price_lines)
+    return approvals.batch_status_report(tables.price_batches, tables.price_lines)
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

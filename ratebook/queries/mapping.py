@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import lookups, mapping_health, routing, spelling
+from ratebook.operators import lookups, routing
 from ratebook.operators.batches import pending_lines
+from ratebook.reports import mapping_health, spelling
+from ratebook.schemas import CODE_COLUMNS
 from ratebook.sources.store import open_tables
 
 
@@ -11,7 +13,8 @@ def resolve_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every mapping row with the catalog ids of its six codes and names."""
     tables = open_tables(spark, folder)
     mapping = routing.distinct_mapping(tables.price_mapping)
-    return lookups.resolve_codes(mapping, tables.catalog_codes)
+    resolved = lookups.resolve_codes(mapping, tables.catalog_codes)
+    return resolved.select(*mapping.columns, *(f"{kind}_id" for kind in CODE_COLUMNS))
 
 
 def strict_code_lookup(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import batch_reports, dependencies, repricing, routing
+from ratebook.operators import repricing, routing
 from ratebook.operators.batches import lines_of, pending_batches, pending_lines, with_status
-from ratebook.operators.price_model import PriceModel
+from ratebook.operators.cells import in_price_slots
 from ratebook.operators.validation import priced_lines
 from ratebook.plans import staging
 from ratebook.queries.trial import trial_store
+from ratebook.reports import approvals, dependencies
+from ratebook.reports.price_model import PriceModel
 from ratebook.schemas import PARAM_KEY, VERSION_KEY
 from ratebook.sources.store import open_tables
-from ratebook.sources.tables import Tables
 from ratebook.status import Status
+from ratebook.tables import Tables
 
 
 def _pending(spark: SparkSession, folder: str) -> tuple[DataFrame, Tables]:
@@ -43,7 +45,7 @@ def update_draft_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The draft cells that each batch writes, with their old and new values."""
     batches, tables = _pending(spark, folder)
     updates = repricing.draft_cells_to_update(repricing.resolve_prices(batches, tables), tables)
-    merged = repricing.update_draft_prices(tables.card_params, updates)
+    merged = repricing.update_draft_prices(in_price_slots(tables.card_params), updates)
     return merged.where("batch_id IS NOT NULL").selectExpr(
         "batch_id",
         *PARAM_KEY,
@@ -74,17 +76,17 @@ def reconcile_draft(spark: SparkSession, folder: str) -> DataFrame:
 
 def unapplied_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that pass validation but would change no price."""
-    return batch_reports.unapplied_lines(*_pending(spark, folder))
+    return approvals.unapplied_lines(*_pending(spark, folder))
 
 
 def plan_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The rate plans that each batch would change, including services that only share a card."""
-    return batch_reports.plan_impact(*_pending(spark, folder))
+    return approvals.plan_impact(*_pending(spark, folder))
 
 
 def largest_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The five biggest relative price moves of each batch."""
-    return batch_reports.largest_price_changes(*_pending(spark, folder))
+    return approvals.largest_price_changes(*_pending(spark, folder))
 
 
 def batch_waves(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from ratebook.plans import publish
 from ratebook.queries.trial import TRIAL_SIGNATURE, trial_store
 from ratebook.schemas import SCHEMAS, VERSION_KEY
 from ratebook.sources.store import open_tables
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
 
 
 def _elements(tables: Tables) -> DataFrame:

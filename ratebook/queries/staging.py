@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import batches, constraints, routing, similarity, validation
-from ratebook.operators.combine import union_all
+from ratebook.operators import batches, constraints, routing, validation
 from ratebook.operators.price_files import FIELDS
 from ratebook.plans import ingest, load, staging
 from ratebook.queries.trial import trial_store
+from ratebook.reports import similarity
 from ratebook.schemas import LINE_KEY, TARGET
 from ratebook.sources.store import open_tables
+from ratebook.toolkit.combine import union_all
 
 
 def install_staging(spark: SparkSession, folder: str) -> DataFrame:

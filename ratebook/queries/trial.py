@@ -1,13 +1,12 @@
-"""Throwaway stores, for trying a job without touching the tables that it starts from."""
+"""A throwaway store, for trying a job without touching the tables that it starts from."""
 
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from ratebook.operators.publishing import Signature
-from ratebook.sources.changes import Changes
-from ratebook.sources.scratch import scratch_path
 from ratebook.sources.store import Store
+from ratebook.toolkit.scratch import scratch_path
 
 # A fixed signature keeps trial results the same from run to run.
 TRIAL_SIGNATURE = Signature("loader", datetime(2025, 7, 1))
@@ -16,16 +15,3 @@ TRIAL_SIGNATURE = Signature("loader", datetime(2025, 7, 1))
 def trial_store(spark: SparkSession, folder: str, names: list[str] | None = None) -> Store:
     """A new store in scratch space that starts out with the folder's tables."""
     return Store(spark, scratch_path(spark, "store")).attach(folder, names)
-
-
-class Interrupted(RuntimeError):
-    """The stop in a recovery drill."""
-
-
-class InterruptedStore(Store):
-    """A store whose load dies in mid-commit, with only the new headers and entries written."""
-
-    def write_files(self, changes: Changes):
-        first_half = {name: changes.append[name] for name in ("card_versions", "card_entries")}
-        super().write_files(Changes(append=first_half))
-        raise Interrupted(self.root)

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.prices import price_sum
 from ratebook.operators.batches import dated_lines, pending_batches, with_status
-from ratebook.operators.combine import union_all
-from ratebook.operators.mapping_health import current_source_prices
 from ratebook.operators.publishing import ROW_COUNTS, version_sizes
 from ratebook.plans import archive, latest_prices, migrate
 from ratebook.queries.trial import trial_store
+from ratebook.reports.mapping_health import current_source_prices
 from ratebook.schemas import SCHEMAS, VERSION_KEY
 from ratebook.sources import xml
 from ratebook.sources.delimited import export_price_files
 from ratebook.sources.partitioned import PartitionedTable, period_name, range_upper_bound
-from ratebook.sources.scratch import materialize, scratch_path
 from ratebook.sources.store import open_tables
 from ratebook.status import Status
+from ratebook.toolkit.combine import union_all
+from ratebook.toolkit.scratch import materialize, scratch_path
 
 SETUP_TABLES = ("price_mapping", "price_batches", "catalog_codes", "card_versions", "plan_links")
 

@@ -7,22 +7,16 @@ from ratebook.functions.codes import default_nulls, status_label
 from ratebook.functions.prices import MATCHES_TIER, is_finite
 from ratebook.functions.times import month_name
 from ratebook.operators.batches import dated_lines, lines_of, with_status
-from ratebook.operators.cells import (
-    live_cells,
-    price_cells,
-    rates,
-    version_cells,
-    working_entries,
-)
-from ratebook.operators.combine import hot_join, union_all, with_counts
+from ratebook.operators.cells import live_cells, price_cells, rates, version_cells, working_entries
 from ratebook.operators.lookups import resolve_codes
 from ratebook.operators.routing import CARD_KINDS, cover, distinct_mapping, routes
 from ratebook.operators.validation import priced_lines
 from ratebook.operators.versions import current_plan_links, published_cards, versions_as_of
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE, VERSION_KEY
-from ratebook.sources.scratch import materialize, materialize_all
-from ratebook.sources.tables import Tables
 from ratebook.status import Status
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join, union_all, with_counts
+from ratebook.toolkit.scratch import materialize, materialize_all
 
 
 def batch_status_report(batches: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.batches import pending_batches, queue_order
-from ratebook.operators.combine import hot_join, with_counts
-from ratebook.operators.graphs import connected_components, queue_depths
-from ratebook.operators.ordering import number_rows
 from ratebook.operators.routing import reached_cards
 from ratebook.operators.versions import published_cards
-from ratebook.sources.scratch import materialize, side_by_side
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join, with_counts
+from ratebook.toolkit.graphs import connected_components, queue_depths
+from ratebook.toolkit.ordering import number_rows
+from ratebook.toolkit.scratch import materialize, side_by_side
 
 
 def _reach(batches: DataFrame, tables: Tables) -> DataFrame:

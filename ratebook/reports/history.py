@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.times import moment
 from ratebook.operators.cells import live_and_draft_cells, rates, version_cells
-from ratebook.operators.combine import highest, hot_join, union_all
-from ratebook.operators.ordering import running_totals
 from ratebook.operators.versions import published_cards, published_headers
 from ratebook.schemas import ADDRESS, VERSION_KEY
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import highest, hot_join, union_all
+from ratebook.toolkit.ordering import running_totals
 
 
 def _version_chain(card_versions: DataFrame, last_version: int) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.prices import MATCHES_TIER, to_price
 from ratebook.operators.cells import live_addresses, live_cells
-from ratebook.operators.combine import hot_join, with_counts
 from ratebook.operators.lookups import resolve_codes
 from ratebook.operators.routing import card_uses, cover, distinct_mapping, routes, unmapped_lines
 from ratebook.operators.versions import published_cards
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, SOURCE_KEY, USE
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import hot_join, with_counts
 
 
 def _named(mapping: DataFrame) -> DataFrame:

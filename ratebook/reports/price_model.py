@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import hot_join
 from ratebook.schemas import SOURCE_KEY
-from ratebook.sources.scratch import materialize, materialize_measuring
+from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.scratch import materialize, materialize_measuring
 
 # Logarithms are kept as whole multiples of 1 / UNITS. Whole sums do not depend on the order of the
 # rows, so the same lines always give the same model.

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import is_finite
-from ratebook.operators.combine import hot_join
-from ratebook.operators.ordering import number_rows
 from ratebook.schemas import ADDRESS
+from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.ordering import number_rows
 
 # Ranks are off by at most a thousandth of the prices.
 QUANTILE_ACCURACY = 1000

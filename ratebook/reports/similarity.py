@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import line_text
-from ratebook.operators.combine import hot_join, union_all
-from ratebook.operators.ordering import number_rows
-from ratebook.sources.scratch import materialize
+from ratebook.toolkit.combine import hot_join, union_all
+from ratebook.toolkit.ordering import number_rows
+from ratebook.toolkit.scratch import materialize
 
 _ITEM = ["zone_id", "band_id", "rate_type_id", "rate"]
 

@@ -8,10 +8,10 @@ are those of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import hot_join, mark_matches, union_all, with_keys
 from ratebook.operators.routing import unmapped_lines
 from ratebook.schemas import SOURCE_KEY
-from ratebook.sources.scratch import materialize
+from ratebook.toolkit.combine import hot_join, mark_matches, union_all, with_keys
+from ratebook.toolkit.scratch import materialize
 
 _PIECE_KEY = ["service", "size", "piece_no", "piece"]
 

@@ -134,6 +134,7 @@ REPRICED_PARAMS = _table(
     tier=INT,
     card_id=ID,
     card_version=INT,
+    filed_card_id=ID,
     old_value=DOUBLE,
     new_value=DOUBLE,
 )

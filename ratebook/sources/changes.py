@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ratebook.operators.combine import append_rows, union_all, upsert_rows, without_keys
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
+from ratebook.toolkit.combine import append_rows, union_all, upsert_rows, without_keys
 
 
 class Upsert(NamedTuple):

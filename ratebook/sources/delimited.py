@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.operators.price_files import FIELDS, parse_lines
 from ratebook.schemas import FILE_LINE
 from ratebook.sources.exports import export
-from ratebook.sources.scratch import materialize
+from ratebook.toolkit.scratch import materialize
 
 
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from ratebook.sources import files
+from ratebook.toolkit import files
 
 
 class ConcurrentCommitError(RuntimeError):

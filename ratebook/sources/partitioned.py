@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook.functions.times import moment, month_name
-from ratebook.sources import files
 from ratebook.sources.journal import Journal
-from ratebook.sources.tables import empty_table
+from ratebook.tables import empty_table
+from ratebook.toolkit import files
 
 
 def range_upper_bound(value: str, first_bound: int, width: int) -> Column:

@@ -9,6 +9,7 @@ Each job needs its own `Store` object. Jobs that write different tables can run
 that write the same table, the slower fails without having changed anything.
 """
 
+import logging
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebook.operators.combine import hot_join
 from ratebook.schemas import INPUT_SCHEMAS, SCHEMAS
-from ratebook.sources import files
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.sources.journal import ConcurrentCommitError, Journal
-from ratebook.sources.scratch import NO_MARKER, side_by_side
-from ratebook.sources.tables import Tables, empty_table, scan_table
+from ratebook.tables import Tables, empty_table, scan_table
+from ratebook.toolkit import files
+from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.scratch import NO_MARKER, side_by_side
+
+_log = logging.getLogger(__name__)
 
 # A table with more upserts than this is rewritten, so that reading it does not get ever slower.
 MOST_UPSERTS = 64
@@ -118,6 +121,7 @@ class Store:
         """Save changes, stream progress and aliases as one. Returns the changes as stored."""
         layouts, stored = self.write_files(changes)
         self._switch_to(layouts, epochs, aliases)
+        _log.info("Commit %d of %s changed %s", self.commit_no, self.root, list(layouts))
         if worn := [name for name, table in layouts.items() if len(table.upserts) > MOST_UPSERTS]:
             self.compact(worn)
         return stored

@@ -12,7 +12,7 @@ from ratebook.schemas import SCHEMAS
 from ratebook.sources.changes import Changes
 from ratebook.sources.exports import export, exported_folders
 from ratebook.sources.store import Store
-from ratebook.sources.tables import Tables
+from ratebook.tables import Tables
 
 _FORMAT = {
     "rowTag": "row",

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ratebook.operators.batches import pending_batches
 from ratebook.plans.load import load_batches
 from ratebook.plans.load_plan import LoadOptions
-from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
 from ratebook.status import Status
 from ratebook.streaming.runner import DRAIN, StreamOptions, start
+from ratebook.toolkit.scratch import materialize
 
 
 def load_arriving_batches(

@@ -8,9 +8,9 @@ from ratebook.functions.text import line_text
 from ratebook.operators.price_files import accepted, file_lines, parse_lines
 from ratebook.plans.ingest import newly_rejected
 from ratebook.sources.changes import Changes
-from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
 from ratebook.streaming.runner import DRAIN, StreamOptions, commit_once, keep_tally, start
+from ratebook.toolkit.scratch import materialize
 
 
 def stage_lines(inbox: DataFrame, store: Store, options: StreamOptions = DRAIN) -> StreamingQuery:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratebook.operators.combine import hot_join, union_all, with_keys
 from ratebook.operators.validation import batch_verdicts, price_requests
 from ratebook.plans.latest_prices import dated_prices, newer_prices
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.scratch import materialize
 from ratebook.sources.store import Store
 from ratebook.status import WAITING, Status
 from ratebook.streaming.runner import DRAIN, StreamOptions, commit_once, start
+from ratebook.toolkit.combine import hot_join, union_all, with_keys
+from ratebook.toolkit.scratch import materialize
 
 
 def validate_lines(

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratebook.schemas import SCHEMAS
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.scratch import short_lived_scratch
 from ratebook.sources.store import Store
+from ratebook.toolkit.scratch import short_lived_scratch
 
 
 class StreamOptions(NamedTuple):

@@ -23,6 +23,21 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 class Tables:
     """The declared tables as attributes, such as `tables.price_lines`, opened on first use."""
 
+    price_inbox: DataFrame
+    price_batches: DataFrame
+    price_lines: DataFrame
+    price_history: DataFrame
+    price_mapping: DataFrame
+    catalog_codes: DataFrame
+    model_versions: DataFrame
+    plan_links: DataFrame
+    card_versions: DataFrame
+    card_zones: DataFrame
+    card_entries: DataFrame
+    card_elements: DataFrame
+    card_params: DataFrame
+    publications: DataFrame
+
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
         self._opened: dict[str, DataFrame] = {}

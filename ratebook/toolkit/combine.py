@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.sources.files import file_size
+from ratebook.toolkit.files import file_size
 
 # A lookup list is broadcast if it takes at most this many bytes as JSON, or if the one file that it
 # comes from is so small that there is no need to measure.

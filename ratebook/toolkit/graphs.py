@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import hot_join
-from ratebook.operators.ordering import running_totals
-from ratebook.sources.scratch import materialize, materialize_measuring
+from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.ordering import running_totals
+from ratebook.toolkit.scratch import materialize, materialize_measuring
 
 # Sweeps after which a queue counts as deep enough for pointer jumping to pay off.
 PLAIN_SWEEPS = 6

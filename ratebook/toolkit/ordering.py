@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.combine import hot_join
-from ratebook.sources.scratch import materialize, materialize_measuring
+from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.scratch import materialize, materialize_measuring
 
 # The most rows of one key that a window handles in one task.
 SEGMENT_ROWS = 250_000

@@ -4,7 +4,9 @@ A written table survives the loss of any executor and cuts the plan. Unlike a ca
 one, it also lets later steps prune columns and tells the planner its true size.
 """
 
+import logging
 import tempfile
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,7 +18,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.sources import files
+from ratebook.toolkit import files
+
+_log = logging.getLogger(__name__)
 
 # Nobody waits for a success marker in these folders, so none is written.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -60,8 +64,9 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     A stream hands out its rows in a session of its own. Pass `spark` to get them back in yours.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path, started = scratch_path(spark, purpose), time.monotonic()
     rows.write.options(**NO_MARKER).parquet(path)
+    _log.info("Wrote %s in %.1f s", purpose, time.monotonic() - started)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,9 +8,9 @@ from statistics import mean, median
 
 import pytest
 
-from ratebook.operators import profiling
-from ratebook.operators.price_model import PriceModel
-from ratebook.operators.spelling import suggest_mappings
+from ratebook.reports import profiling
+from ratebook.reports.price_model import PriceModel
+from ratebook.reports.spelling import suggest_mappings
 from tests.support.compare import assert_same_rows, frame
 
 LINES = "service string, destination string, price decimal(10,4)"

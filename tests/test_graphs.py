@@ -3,7 +3,7 @@
 from itertools import pairwise
 from random import Random
 
-from ratebook.operators import graphs
+from ratebook.toolkit import graphs
 from tests.support.compare import assert_same_rows, frame
 from tests.support.settings import settings
 

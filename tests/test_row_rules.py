@@ -12,10 +12,10 @@ from ratebook.functions.codes import default_nulls, translate_codes
 from ratebook.functions.prices import four_places, to_price
 from ratebook.functions.text import file_date
 from ratebook.operators.batches import flag_lines
-from ratebook.operators.combine import append_rows
 from ratebook.operators.constraints import Rule, enforce_schema
 from ratebook.operators.lookups import strict_lookup
 from ratebook.operators.price_files import parse_lines
+from ratebook.toolkit.combine import append_rows
 from tests.support.compare import assert_same_rows, frame
 
 

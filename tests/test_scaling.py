@@ -6,10 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.operators import combine, ordering
-from ratebook.operators.combine import broadcast_if_small, hot_join
-from ratebook.operators.ordering import ID_LANES, assign_ids, number_rows, running_totals
 from ratebook.queries import catalog, history, mapping, pending, publishing
+from ratebook.toolkit import combine, ordering
+from ratebook.toolkit.combine import broadcast_if_small, hot_join
+from ratebook.toolkit.ordering import ID_LANES, assign_ids, number_rows, running_totals
 from tests.support.compare import assert_same_rows, frame
 from tests.support.settings import NO_BROADCAST, plan_of, settings
 

@@ -10,7 +10,7 @@ from ratebook import Store, open_tables
 from ratebook.sources import store as store_module
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.sources.journal import ConcurrentCommitError
-from ratebook.sources.scratch import materialize, short_lived_scratch, side_by_side
+from ratebook.toolkit.scratch import materialize, short_lived_scratch, side_by_side
 from tests.support.compare import assert_same_rows, frame
 
 
