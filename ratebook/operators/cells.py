@@ -59,7 +59,7 @@ def rates(cells: DataFrame, *per: str) -> DataFrame:
     return valued.groupBy(*ADDRESS, *per).agg(F.max("param_value").alias("rate"))
 
 
-def working_entries(entries: DataFrame, tables: Tables) -> DataFrame:
+def working_entries(tables: Tables) -> DataFrame:
     """The entries that a price change can read or write: all of the draft, and the live ones.
 
     Adds `is_current`, and `latest_version`, which is null for a card that was never published.
@@ -67,20 +67,19 @@ def working_entries(entries: DataFrame, tables: Tables) -> DataFrame:
     latest = published_cards(tables.card_versions).selectExpr(
         "card_id", "card_version AS latest_version"
     )
-    recent = hot_join(entries.where("card_id IS NOT NULL"), latest, "card_id", "left").where(
-        "card_version IN (0, latest_version)"
-    )
+    entries = hot_join(tables.card_entries.where("card_id IS NOT NULL"), latest, "card_id", "left")
+    recent = entries.where("card_version IN (0, latest_version)")
     return mark_current(recent, tables.model_versions).where("card_version = 0 OR is_current")
 
 
 def live_and_draft_cells(tables: Tables) -> DataFrame:
     """The current cells of every card's latest version and of its draft."""
-    return price_cells(working_entries(tables.card_entries, tables).where("is_current"), tables)
+    return price_cells(working_entries(tables).where("is_current"), tables)
 
 
 def price_list(tables: Tables) -> DataFrame:
     """Live and draft cells with the names of their zone, band and rate type."""
-    entries = working_entries(tables.card_entries, tables).where("is_current")
+    entries = working_entries(tables).where("is_current")
     kinds = ["zone", "band", "rate_type"]
     for kind in kinds:
         entries = entries.join(code_list(tables.catalog_codes, kind), f"{kind}_id", "left")

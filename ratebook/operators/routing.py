@@ -20,9 +20,9 @@ from ratebook.operators.versions import (
     current_plan_links,
     published_cards,
 )
-from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
+from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import hot_join, with_keys, without_keys
+from ratebook.toolkit.combine import hot_join, mark_matches, with_keys, without_keys
 
 CARD_KINDS = ["service", "package", "usage"]
 CELL_KINDS = ["zone", "band", "rate_type"]
@@ -48,9 +48,14 @@ def mapping_of(mapping: DataFrame, lines: DataFrame) -> DataFrame:
     return with_keys(mapping, lines, SOURCE_KEY)
 
 
+def mark_idle(mapping: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Add `is_idle`: whether a row has a destination and a service that no staged line names."""
+    marked = mark_matches(mapping, all_lines, ["service"], "is_sent")
+    return marked.selectExpr(*mapping.columns, "destination IS NOT NULL AND NOT is_sent AS is_idle")
+
+
 def idle_mapping(mapping: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Mapping rows with a destination whose service no staged line mentions, in any batch."""
-    return without_keys(mapping.where("destination IS NOT NULL"), all_lines, ["service"])
+    return mark_idle(mapping, all_lines).where("is_idle").drop("is_idle")
 
 
 def card_uses(tables: Tables) -> DataFrame:
@@ -65,12 +70,6 @@ def link_cards(mapping: DataFrame, tables: Tables) -> DataFrame:
     return hot_join(resolved, card_uses(tables), USE)
 
 
-def linked_cards(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Rows with the `card_id` of every card that any of these lines is linked to."""
-    codes = mapping_of(tables.price_mapping, lines).select(*map(CODE_COLUMNS.get, CARD_KINDS))
-    return link_cards(codes.distinct(), tables)
-
-
 def routes(mapping: DataFrame, tables: Tables, keep: Iterable[str] = SOURCE_KEY) -> DataFrame:
     """Where mapping rows lead: the distinct `keep` columns, entry address and `mapped_tier`.
 

@@ -14,6 +14,7 @@ from ratebook.operators.batches import (
     reflagged_lines,
     set_batch_status,
 )
+from ratebook.operators.excerpt import excerpt_for
 from ratebook.operators.price_spans import (
     final_draft_params,
     params_by_span,
@@ -28,7 +29,7 @@ from ratebook.operators.publishing import (
 )
 from ratebook.operators.repricing import stamp_draft_dates
 from ratebook.operators.scope import Scope, cut_scope, offers
-from ratebook.operators.validation import mapping_faults
+from ratebook.operators.validation import mapping_faults, price_requests
 from ratebook.operators.verdicts import Verdicts, catalog_faults, judge_queue, stored_cards
 from ratebook.operators.versions import classify_cards, drafts
 from ratebook.plans.publish import child_rows, last_ids
@@ -126,18 +127,32 @@ class _Facts(NamedTuple):
     last_ids: list[int]
 
 
+def _invalid_keys(lines: DataFrame, mapping: DataFrame, check_mapping: bool) -> DataFrame:
+    if not check_mapping:
+        return lines.select(*LINE_KEY, "status").limit(0)
+    requests = materialize(price_requests(lines), "requests")
+    return materialize(mapping_faults(requests, mapping), "invalid")
+
+
 def _gather_facts(tables: Tables, batches: DataFrame, order_by: str, check_mapping: bool) -> _Facts:
-    scope = cut_scope(lines_of(tables.price_lines, batches), tables)
-    checked = scope.requests if check_mapping else scope.requests.limit(0)
-    others = side_by_side(
-        batches.sparkSession,
-        lambda: materialize(offers(scope), "offers"),
-        lambda: materialize(mapping_faults(checked, tables.price_mapping), "invalid"),
-        lambda: materialize(stored_cards(tables), "cards"),
-        lambda: number_rows(batches, queue_order(order_by), "turn"),
-        lambda: last_ids(tables),
+    spark, lines = batches.sparkSession, lines_of(tables.price_lines, batches)
+    excerpt = excerpt_for(batches, tables)
+
+    def follow_lines() -> tuple[Scope, DataFrame]:
+        scope = cut_scope(lines, excerpt)
+        return scope, materialize(offers(scope), "offers")
+
+    def take_stock() -> tuple[DataFrame, Numbered, list[int]]:
+        cards = materialize(stored_cards(excerpt), "cards")
+        return cards, number_rows(batches, queue_order(order_by), "turn"), last_ids(tables)
+
+    followed, invalid, stock = side_by_side(
+        spark,
+        follow_lines,
+        lambda: _invalid_keys(lines, excerpt.price_mapping, check_mapping),
+        take_stock,
     )
-    return _Facts(scope, *others)
+    return _Facts(*followed, invalid, *stock)
 
 
 def _headers(tables: Tables, published: DataFrame, signature: Signature) -> Changes:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.codes import default_nulls
 from ratebook.operators.batches import lines_of, with_status
 from ratebook.operators.constraints import STAGING_RULES, enforce_schema
+from ratebook.operators.excerpt import excerpt_for
 from ratebook.operators.repricing import unreflected_keys
 from ratebook.operators.routing import distinct_mapping
 from ratebook.schemas import LINE_KEY, SCHEMAS, STAGING_TABLES
@@ -83,8 +84,8 @@ def reconcile_draft(store: Store) -> DataFrame:
     tables = store.tables()
     waiting = with_status(tables.price_batches, *WAITING).select("batch_id")
     lines = lines_of(tables.price_lines, waiting)
-    differing = hot_join(lines, unreflected_keys(lines, tables), LINE_KEY, "semi")
-    differing = materialize(differing, "unreflected")
+    keys = unreflected_keys(lines, excerpt_for(waiting, tables))
+    differing = materialize(hot_join(lines, keys, LINE_KEY, "semi"), "unreflected")
     flagged = default_nulls(differing, {"status": Status.DRAFT_DIFFERS})
     store.commit(Changes(upsert={"price_lines": Upsert(flagged, LINE_KEY)}))
     counts = (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.operators import repricing, routing
 from ratebook.operators.batches import lines_of, pending_batches, pending_lines, with_status
 from ratebook.operators.cells import in_price_slots
+from ratebook.operators.excerpt import excerpt_for
 from ratebook.operators.validation import priced_lines
 from ratebook.plans import staging
 from ratebook.queries.trial import trial_store
@@ -21,6 +22,11 @@ def _pending(spark: SparkSession, folder: str) -> tuple[DataFrame, Tables]:
     return pending_batches(tables.price_batches), tables
 
 
+def _pending_in_excerpt(spark: SparkSession, folder: str) -> tuple[DataFrame, Tables]:
+    batches, tables = _pending(spark, folder)
+    return batches, excerpt_for(batches, tables)
+
+
 def affected_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The cards that each batch reaches, whether it may change them, and their next version."""
     return routing.affected_cards(*_pending(spark, folder))
@@ -33,17 +39,17 @@ def backdated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that each batch sets, and the published values that it carries forward."""
-    return repricing.resolve_prices(*_pending(spark, folder))
+    return repricing.resolve_prices(*_pending_in_excerpt(spark, folder))
 
 
 def conflicting_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses that a batch would set to two prices, through shared cards or overlapping tiers."""
-    return repricing.conflicting_cells(*_pending(spark, folder))
+    return repricing.conflicting_cells(*_pending_in_excerpt(spark, folder))
 
 
 def update_draft_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The draft cells that each batch writes, with their old and new values."""
-    batches, tables = _pending(spark, folder)
+    batches, tables = _pending_in_excerpt(spark, folder)
     updates = repricing.draft_cells_to_update(repricing.resolve_prices(batches, tables), tables)
     merged = repricing.update_draft_prices(in_price_slots(tables.card_params), updates)
     return merged.where("batch_id IS NOT NULL").selectExpr(
@@ -66,7 +72,8 @@ def stamp_draft_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def draft_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The draft values that would still differ from a batch after repricing, with messages."""
-    return repricing.mismatch_messages(repricing.draft_mismatches(*_pending(spark, folder)))
+    mismatches = repricing.draft_mismatches(*_pending_in_excerpt(spark, folder))
+    return repricing.mismatch_messages(mismatches)
 
 
 def reconcile_draft(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +83,7 @@ def reconcile_draft(spark: SparkSession, folder: str) -> DataFrame:
 
 def unapplied_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that pass validation but would change no price."""
-    return approvals.unapplied_lines(*_pending(spark, folder))
+    return approvals.unapplied_lines(*_pending_in_excerpt(spark, folder))
 
 
 def plan_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +93,7 @@ def plan_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def largest_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The five biggest relative price moves of each batch."""
-    return approvals.largest_price_changes(*_pending(spark, folder))
+    return approvals.largest_price_changes(*_pending_in_excerpt(spark, folder))
 
 
 def batch_waves(spark: SparkSession, folder: str) -> DataFrame:

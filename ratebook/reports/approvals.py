@@ -81,7 +81,7 @@ def published_batch_audit(tables: Tables) -> DataFrame:
 def unapplied_lines(batches: DataFrame, tables: Tables) -> DataFrame:
     """Mapped keys that could not change a price, with the `reason` where their path ends."""
     addresses = (
-        price_cells(working_entries(tables.card_entries, tables), tables)
+        price_cells(working_entries(tables), tables)
         .groupBy(ADDRESS)
         .agg(
             F.expr("bool_or(card_version > 0) AS is_live"),

@@ -42,6 +42,9 @@ class Tables:
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
+    def replacing(self, **others: DataFrame) -> "Tables":
+        return Tables(lambda name: others[name] if name in others else self[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._read(name)

@@ -6,12 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.toolkit.files import file_size
-
-# A lookup list is broadcast if it takes at most this many bytes as JSON, or if the one file that it
-# comes from is so small that there is no need to measure.
+# A lookup list is broadcast if it takes at most this many bytes as JSON, or if it is planned so
+# small that there is no need to measure.
 BROADCAST_BYTES = 16 * 2**20
-SMALL_FILE_BYTES = 2**20
+EVIDENTLY_SMALL_BYTES = 2**20
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects without running a job. For a table, that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -20,8 +23,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     The planner takes such a list to be as large as its table. It would shuffle the other side of a
     join by a key with a handful of values, and leave the next stage with a handful of tasks.
     """
-    paths = lookup.inputFiles()
-    if len(paths) == 1 and file_size(lookup.sparkSession, paths[0]) <= SMALL_FILE_BYTES:
+    if planned_bytes(lookup) <= EVIDENTLY_SMALL_BYTES:
         return F.broadcast(lookup)
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,12 +30,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file that `DataFrame.inputFiles` names."""
-    system, located = _locate(spark, unquote(uri))
-    return system.getFileStatus(located).getLen()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     stream = system.open(located)

@@ -1,5 +1,6 @@
 """The load judges a whole queue at once. It must end where taking batches one by one would."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +32,10 @@ def test_the_tables_bring_about_every_outcome(expected):
     assert {outcome.status for outcome in expected.outcomes.values()} == endings
 
 
+def test_stray_entries_force_more_than_one_pass(run):
+    assert len({Path(file).parent for file in run.after.publications.inputFiles()}) > 1
+
+
 def test_outcomes(run, expected):
     assert_same_rows(load_reports.batch_outcomes(run.load), expected.batch_rows("headers"))
 

@@ -47,6 +47,8 @@ def test_a_list_is_broadcast_only_while_it_is_small(spark, monkeypatch):
         return plan_of(spark.range(10).join(broadcast_if_small(spark.range(100)), "id"))
 
     with settings(spark, NO_BROADCAST):
+        assert "Broadcast" in plan()
+        monkeypatch.setattr(combine, "EVIDENTLY_SMALL_BYTES", 0)
         assert "Broadcast" in plan()
         monkeypatch.setattr(combine, "BROADCAST_BYTES", 100)
         assert "Broadcast" not in plan()
