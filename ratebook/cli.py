@@ -8,11 +8,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ratebook.operators.publishing import Signature
-from ratebook.plans import archive, ingest, load, load_reports, publish
+from ratebook.plans import archive, ingest, load, load_reports, publish, staging
 from ratebook.plans.load_plan import Load, LoadOptions
 from ratebook.queries.listing import all_queries
+from ratebook.reports.mapping_health import current_source_prices
+from ratebook.schemas import INPUT_SCHEMAS
 from ratebook.session import get_spark
-from ratebook.sources.store import Store
+from ratebook.sources import delimited, xml
+from ratebook.sources.store import Store, open_tables
+from ratebook.streaming import batches, inbox, lines
+from ratebook.streaming.runner import StreamOptions, read_stream
+
+# Each stream with the tables whose rows it receives.
+_STREAMS = {
+    "stage-lines": (inbox.stage_lines, ["price_inbox"]),
+    "track-files": (inbox.track_files, ["price_inbox"]),
+    "track-arrivals": (inbox.track_arrivals, ["price_inbox"]),
+    "validate-lines": (lines.validate_lines, ["price_lines"]),
+    "latest-prices": (lines.keep_latest_prices, ["price_lines", "price_batches"]),
+    "load-batches": (batches.load_arriving_batches, ["price_batches"]),
+}
 
 
 def _store(args: Namespace) -> Store:
@@ -36,8 +51,8 @@ def _show_load(result: Load) -> None:
     _show_statuses(load_reports.batch_outcomes(result), "n_cards")
 
 
-def _show_statuses(batches: DataFrame, count: str) -> None:
-    load_reports.totals_by_status(batches, count).orderBy("status").show(truncate=False)
+def _show_statuses(outcomes: DataFrame, count: str) -> None:
+    load_reports.totals_by_status(outcomes, count).orderBy("status").show(truncate=False)
 
 
 def _init(args: Namespace) -> None:
@@ -46,6 +61,12 @@ def _init(args: Namespace) -> None:
     print(f"Attached {', '.join(store.table_names)}.")
 
 
+def _install(args: Namespace) -> None:
+    """Empty the staging tables and load the mapping afresh."""
+    store = _store(args)
+    staging.install_staging(store, open_tables(store.spark, args.tables).price_mapping).show()
+
+
 def _ingest(args: Namespace) -> None:
     """Register the new files of the inbox as pending batches."""
     store = _store(args)
@@ -97,6 +118,31 @@ def _compact(args: Namespace) -> None:
     _store(args).compact(args.names)
 
 
+def _stream(args: Namespace) -> None:
+    """Run a stream over the Parquet files that arrive under SOURCE/<table>."""
+    store, (start, tables) = _store(args), _STREAMS[args.name]
+    sources = [read_stream(store.spark, f"{args.source}/{table}", table) for table in tables]
+    start(*sources, store, StreamOptions(every=args.every)).awaitTermination()
+
+
+def _export_prices(args: Namespace) -> None:
+    """Write the live prices as price files, and print their folder."""
+    print(delimited.export_price_files(current_source_prices(_store(args).tables()), args.root))
+
+
+def _export_xml(args: Namespace) -> None:
+    """Write tables as XML, and print their folders."""
+    store = _store(args)
+    folders = xml.export_xml(store.spark, store.tables(), args.root, args.include, args.exclude)
+    print(*folders.values(), sep="\n")
+
+
+def _import_xml(args: Namespace) -> None:
+    """Replace tables with those of an XML export."""
+    names = xml.import_xml(_store(args), args.root, args.include, args.exclude)
+    print(f"Imported {', '.join(names)}.")
+
+
 def _queries(_args: Namespace) -> None:
     """List the queries."""
     for name, query in sorted(all_queries().items()):
@@ -124,14 +170,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    on_store, signed, loading = (ArgumentParser(add_help=False) for _ in range(3))
+    on_store, signed, loading, files, chosen = (ArgumentParser(add_help=False) for _ in range(5))
     on_store.add_argument("store", help="the root folder of the store")
     signed.add_argument("--user", default="loader", help="who signs the new versions")
     loading.add_argument("--dry-run", action="store_true", help="save nothing")
     loading.add_argument("--trace", action="store_true", help="list cards in the error texts")
     loading.add_argument("--batches-per-commit", type=int, metavar="N", help="commit in slices")
+    files.add_argument("root", help="the folder of the export")
+    chosen.add_argument("--include", nargs="+", default=list(INPUT_SCHEMAS), metavar="TABLE")
+    chosen.add_argument("--exclude", nargs="+", default=[], metavar="TABLE", help="exclusion wins")
 
     command("init", _init, on_store).add_argument("tables", help="where to start from")
+    command("install", _install, on_store).add_argument("tables", help="where the mapping lies")
     command("ingest", _ingest, on_store).add_argument("--files", help="a folder of price files")
     command("validate", _validate, on_store)
     command("load", _load, on_store, signed, loading)
@@ -143,6 +193,13 @@ def _parser() -> ArgumentParser:
     purge = command("purge", _purge, on_store)
     purge.add_argument("cutoff", type=datetime.fromisoformat, help="such as 2025-01-01")
     command("compact", _compact, on_store).add_argument("names", nargs="+", metavar="table")
+    stream = command("stream", _stream, on_store)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("source")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command("export-prices", _export_prices, on_store, files)
+    command("export-xml", _export_xml, on_store, files, chosen)
+    command("import-xml", _import_xml, on_store, files, chosen)
     command("queries", _queries)
     query = command("query", _query)
     query.add_argument("name")

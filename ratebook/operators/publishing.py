@@ -71,10 +71,8 @@ def _per_step(
     Long runs of steps are cut into blocks and spread over the cluster first.
     """
     if most_versions > STEPS_PER_TASK:
-        spark = rows.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         blocks = F.expr(f"explode(sequence({first}, {last}, {STEPS_PER_TASK}))")
-        rows = rows.withColumn("block", blocks).repartition(tasks)
+        rows = rows.withColumn("block", blocks).hint("rebalance")
         first, last = "block", f"least(block + {STEPS_PER_TASK - 1}, {last})"
     repeated = rows.withColumn("step", F.expr(f"explode(sequence({first}, {last}))"))
     return repeated.withColumn("card_version", F.expr("card_version + step - 1"))

@@ -33,11 +33,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def input_rows():
-    """The smallest sample tables together with made-up awkward rows, as lists of dicts."""
-    sample = read_folder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample():
+    """The folder of the smallest sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def input_rows(sample):
+    """The sample tables together with made-up awkward rows, as lists of dicts."""
     awkward = awkward_tables(seed=1, n_carriers=150, stray_share=0.02)
-    return {name: rows + awkward[name] for name, rows in sample.items()}
+    return {name: rows + awkward[name] for name, rows in read_folder(sample).items()}
 
 
 @pytest.fixture(scope="session")

@@ -251,6 +251,10 @@ class Catalog:
             if old != param["param_value"]
         ]
 
+    def redated_drafts(self, stored_headers):
+        drafts = (row for row in stored_headers if row["card_version"] == 0)
+        return [row for row in drafts if row != self.draft_header(row["card_id"])]
+
     def trace_rows(self):
         return [
             (batch_id, outcome.status, ";".join(outcome.trace))

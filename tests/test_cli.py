@@ -4,10 +4,12 @@ import pytest
 
 from ratebook import Store
 from ratebook.cli import main
-from ratebook.plans.ingest import files_to_catalog, receive_files
+from ratebook.plans.ingest import receive_files
 from ratebook.queries.listing import all_queries
+from ratebook.queries.loading import files_to_catalog
 from tests.support.cases import MARCH, Cases
 from tests.support.compare import assert_same_rows, write_folder
+from tests.support.deliveries import deliver
 
 
 @pytest.fixture
@@ -44,14 +46,24 @@ def test_a_file_becomes_a_published_price(spark, paths, tmp_path, capsys):
 
 
 def test_one_call_takes_the_inbox_to_the_catalog(spark, paths):
-    store = Store(spark, paths[0])
-    receive_files(store, paths[1])
-    outcomes = files_to_catalog(store).drop("batch_id", "loaded_at")
-    expected = [
-        ("good_20250301.csv", MARCH, 1, 1, 100, 1),
-        ("typo_20250301.csv", MARCH, 1, 0, 10, 0),
-    ]
-    assert_same_rows(outcomes, expected)
+    store, files = paths
+    receive_files(Store(spark, store), files)
+    expected = [("good_20250301.csv", MARCH, 1, 100, 1), ("typo_20250301.csv", MARCH, 1, 10, 0)]
+    assert_same_rows(files_to_catalog(spark, store), expected)
+
+
+def test_exports_and_streams(spark, paths, tmp_path):
+    store, xml_root = paths[0], str(tmp_path / "xml")
+    main(["export-xml", store, xml_root, "--include", "price_mapping"])
+    main(["import-xml", store, xml_root, "--include", "price_mapping"])
+    main(["export-prices", store, str(tmp_path / "prices")])
+    (file,) = (tmp_path / "prices").rglob("*.csv")
+    assert file.read_text(encoding="utf-8") == "service;destination;price\ncalls;Perú;1.0000\n"
+
+    line = {"batch_id": 7, "service": "calls", "destination": "Perú", "price": 1}
+    deliver(tmp_path / "price_lines", "price_lines", [line])
+    main(["stream", store, "validate-lines", str(tmp_path)])
+    assert_same_rows(Store(spark, store).read("batch_verdicts"), [(7, 1, 0, 0, 2)])
 
 
 def test_mistakes_end_with_a_message(paths, tmp_path):

@@ -8,15 +8,18 @@ from statistics import mean, median
 
 import pytest
 
-from ratebook.reports import profiling
+from ratebook.queries import catalog, history, mapping, pending
 from ratebook.reports.price_model import PriceModel
-from ratebook.reports.spelling import suggest_mappings
-from tests.support.compare import assert_same_rows, frame
+from tests.support.compare import assert_same_rows, frame, read_folder, write_folder
 
 LINES = "service string, destination string, price decimal(10,4)"
 
 
-def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark):
+def records(columns, rows, **constants):
+    return [dict(zip(columns.split(), row)) | constants for row in rows]
+
+
+def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark, tmp_path):
     random = Random(5)
     prices = {
         "*": sorted(Decimal(random.randrange(-1000, 10**6)) / 100 for _ in range(20_000)),
@@ -25,7 +28,8 @@ def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark):
     }
     rows = [("calls", name, price) for name, listed in prices.items() for price in listed]
     rows += [("calls", "single", None), ("calls", "unpriced", None)]
-    estimates = profiling.price_quantiles(frame(spark, LINES, rows).repartition(3)).collect()
+    folder = write_folder(tmp_path, {"price_lines": records("service destination price", rows)})
+    estimates = history.approx_price_quantiles(spark, folder).collect()
     assert {row.destination: row.n_prices for row in estimates} == {
         name: len(listed) for name, listed in prices.items()
     }
@@ -37,11 +41,12 @@ def test_quantiles_are_real_prices_within_a_percent_of_their_rank(spark):
             assert bisect_right(listed, estimate) >= (share - 0.01) * n
 
 
-def test_distinct_counts_are_within_five_percent(spark):
+def test_distinct_counts_are_within_five_percent(spark, tmp_path):
     rows = [(1, n // 2, n % 9000 / 7) for n in range(50_000)]
     rows += [(None, 1, None), (None, 1, None), (2, 1, 0.0), (2, 2, -0.0), (2, 3, float("nan"))]
-    params = frame(spark, "card_id long, element_id long, param_value double", rows)
-    profile = {row.card_id: tuple(row[1:]) for row in profiling.card_profile(params).collect()}
+    params = records("card_id element_id param_value", rows)
+    cards = catalog.approx_card_profile(spark, write_folder(tmp_path, {"card_params": params}))
+    profile = {row.card_id: tuple(row[1:]) for row in cards.collect()}
     large = 50_000, pytest.approx(25_000, rel=0.05), pytest.approx(9000, rel=0.05)
     assert profile == {1: large, None: (2, 1, 0), 2: (3, 3, 2)}
 
@@ -70,6 +75,16 @@ def test_the_price_model_beats_the_median_on_held_out_lines(spark):
     assert isfinite(rows[unseen].expected_price) and rows[unseen].expected_price > 0
 
 
+def test_the_price_model_beats_the_median_on_the_pending_sample_lines(spark, sample):
+    tables = read_folder(sample)
+    published = {batch["batch_id"] for batch in tables["price_batches"] if batch["status"] == 100}
+    prices = (line["price"] for line in tables["price_lines"] if line["batch_id"] in published)
+    usual = median(price for price in prices if price is not None and price > 0)
+    rows = pending.expected_price_model(spark, sample).collect()
+    model_error = mean(abs(log(float(row.price) / row.expected_price)) for row in rows)
+    assert model_error < 0.6 * mean(abs(log(row.price / usual)) for row in rows)
+
+
 def test_a_model_without_training_lines_still_predicts(spark):
     lines = frame(spark, LINES, [("calls", "Peru", Decimal(2))])
     assert PriceModel.fit(lines.where("price < 0")).predict(lines).first().expected_price == 1
@@ -84,7 +99,7 @@ def edit_distance(typed, known):
     return row[-1]
 
 
-def test_suggestions_equal_those_of_comparing_every_pair(spark):
+def test_suggestions_equal_those_of_comparing_every_pair(spark, tmp_path):
     random = Random(7)
 
     def names(services, n):
@@ -104,6 +119,9 @@ def test_suggestions_equal_those_of_comparing_every_pair(spark):
         n_lines = typed.count((service, name))
         expected.append((service, name, n_lines, 1, bool(known), nearest, edits))
 
-    key = "service string, destination string"
-    lines = frame(spark, key, typed).selectExpr("*", "1 AS batch_id")
-    assert_same_rows(suggest_mappings(lines, frame(spark, key, mapped)), expected)
+    tables = {
+        "price_batches": [{"batch_id": 1, "status": 0}],
+        "price_lines": records("service destination", typed, batch_id=1),
+        "price_mapping": records("service destination", mapped),
+    }
+    assert_same_rows(mapping.suggest_mappings(spark, write_folder(tmp_path, tables)), expected)

@@ -15,6 +15,7 @@ from ratebook.operators.batches import flag_lines
 from ratebook.operators.constraints import Rule, enforce_schema
 from ratebook.operators.lookups import strict_lookup
 from ratebook.operators.price_files import parse_lines
+from ratebook.operators.repricing import update_draft_prices
 from ratebook.toolkit.combine import append_rows
 from tests.support.compare import assert_same_rows, frame
 
@@ -121,6 +122,15 @@ def test_a_strict_lookup_names_the_ambiguous_key(spark):
         strict_lookup(rows, codes, ["code"], "id").count()
 
 
+def test_merging_draft_prices_neither_adds_nor_drops_a_param(spark):
+    key = "element_id long, slot int, tier int"
+    params = frame(spark, f"{key}, param_value double", [(1, 4, n, 0.5) for n in (1, 2, 3)])
+    writes = [(1, 4, 1, 7, 0.75), (1, 4, 2, 7, None), (2, 4, 1, 7, 9.0)]
+    updates = frame(spark, f"{key}, batch_id long, new_value double", writes)
+    merged = update_draft_prices(params, updates).select(params.columns)
+    assert_same_rows(merged, [(1, 4, 1, 0.75), (1, 4, 2, None), (1, 4, 3, 0.5)])
+
+
 def test_rows_are_appended_by_column_name(spark):
     table = frame(spark, "a int, b int", [(1, 2)])
     assert_same_rows(append_rows(table, frame(spark, "b int", [(3,)])), [(1, 2), (None, 3)])
