@@ -7,7 +7,7 @@ from ratebook.functions.text import file_date, is_number, line_text, split_field
 from ratebook.operators.constraints import NAME_LIMIT
 from ratebook.schemas import FILE_LINE, PRICE, SCHEMAS
 from ratebook.status import Status
-from ratebook.toolkit.combine import highest
+from ratebook.toolkit.combine import highest, without_keys
 from ratebook.toolkit.ordering import Numbered, number_rows
 
 FIELDS = ["service", "destination", "price"]
@@ -56,7 +56,7 @@ def register_batches(inbox: DataFrame, batches: DataFrame, lines: DataFrame) ->
     """A pending batch for each file that has none yet, with ids that rise in order of arrival."""
     files = inbox.groupBy("file_name").agg(F.min("arrived_at").alias("loaded_at"))
     fresh, n_fresh = number_rows(
-        files.join(batches, "file_name", "anti"),
+        without_keys(files, batches, ["file_name"]),
         ["loaded_at", "file_name"],
         "batch_id",
         after=highest("batch_id", batches, lines),

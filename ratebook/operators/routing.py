@@ -20,9 +20,9 @@ from ratebook.operators.versions import (
     current_plan_links,
     published_cards,
 )
-from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
+from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import hot_join, mark_matches, with_keys, without_keys
+from ratebook.toolkit.combine import hot_join, with_keys, without_keys
 
 CARD_KINDS = ["service", "package", "usage"]
 CELL_KINDS = ["zone", "band", "rate_type"]
@@ -48,14 +48,9 @@ def mapping_of(mapping: DataFrame, lines: DataFrame) -> DataFrame:
     return with_keys(mapping, lines, SOURCE_KEY)
 
 
-def mark_idle(mapping: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Add `is_idle`: whether a row has a destination and a service that no staged line names."""
-    marked = mark_matches(mapping, all_lines, ["service"], "is_sent")
-    return marked.selectExpr(*mapping.columns, "destination IS NOT NULL AND NOT is_sent AS is_idle")
-
-
 def idle_mapping(mapping: DataFrame, all_lines: DataFrame) -> DataFrame:
-    return mark_idle(mapping, all_lines).where("is_idle").drop("is_idle")
+    """Mapping rows with a destination whose service no staged line mentions, in any batch."""
+    return without_keys(mapping.where("destination IS NOT NULL"), all_lines, ["service"])
 
 
 def card_uses(tables: Tables) -> DataFrame:
@@ -64,10 +59,18 @@ def card_uses(tables: Tables) -> DataFrame:
     return links.where("card_id IS NOT NULL").select(*USE, "card_id").distinct()
 
 
+def named_uses(mapping: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each source key with the ids of every (package, service, usage) that it stands for.
+
+    A key has one mapping row per zone, so these collapse before any join.
+    """
+    names = mapping.select(*SOURCE_KEY, *(CODE_COLUMNS[kind] for kind in CARD_KINDS)).distinct()
+    return resolve_codes(names, codes, CARD_KINDS).select(*SOURCE_KEY, *USE)
+
+
 def link_cards(mapping: DataFrame, tables: Tables) -> DataFrame:
-    """One row per mapping row and `card_id` that it is linked to."""
-    resolved = resolve_codes(mapping, tables.catalog_codes, CARD_KINDS)
-    return hot_join(resolved, card_uses(tables), USE)
+    """Each source key with the `card_id`s that it is linked to, once for every use."""
+    return hot_join(named_uses(mapping, tables.catalog_codes), card_uses(tables), USE).drop(*USE)
 
 
 def routes(mapping: DataFrame, tables: Tables, keep: Iterable[str] = SOURCE_KEY) -> DataFrame:
@@ -75,7 +78,9 @@ def routes(mapping: DataFrame, tables: Tables, keep: Iterable[str] = SOURCE_KEY)
 
     An unknown zone, band or rate type leaves a null, as the row still reaches its card.
     """
-    resolved = resolve_codes(link_cards(mapping, tables), tables.catalog_codes, CELL_KINDS, "left")
+    codes = tables.catalog_codes
+    linked = hot_join(resolve_codes(mapping, codes, CARD_KINDS), card_uses(tables), USE)
+    resolved = resolve_codes(linked, codes, CELL_KINDS, "left")
     return resolved.selectExpr(*keep, *ENTRY_ADDRESS, "tier AS mapped_tier").distinct()
 
 
@@ -94,7 +99,7 @@ def target_cells(tables: Tables) -> DataFrame:
 
 def _line_cards(batches: DataFrame, tables: Tables) -> DataFrame:
     """One row per line of the batches and card that it reaches, with the times of both."""
-    linked = link_cards(tables.price_mapping, tables).select(*SOURCE_KEY, "card_id").distinct()
+    linked = link_cards(tables.price_mapping, tables)
     reachable = hot_join(linked, published_cards(tables.card_versions), "card_id")
     lines = dated_lines(tables.price_lines.select(LINE_KEY), batches)
     return hot_join(lines, reachable, SOURCE_KEY)

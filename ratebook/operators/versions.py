@@ -57,7 +57,7 @@ def current_plan_links(plan_links: DataFrame, model_versions: DataFrame) -> Data
     """The distinct links of each plan's highest listed version."""
     is_newest = "plan_version = newest_plan"
     newest = _newest(model_versions, "plan")
-    return hot_join(plan_links, newest, "plan_id", "semi", also=is_newest).distinct()
+    return hot_join(plan_links.distinct(), newest, "plan_id", "semi", also=is_newest)
 
 
 def mark_current(entries: DataFrame, model_versions: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from ratebook.functions.prices import MATCHES_TIER, is_finite
 from ratebook.functions.times import month_name
 from ratebook.operators.batches import dated_lines, lines_of, with_status
 from ratebook.operators.cells import live_cells, price_cells, rates, version_cells, working_entries
-from ratebook.operators.lookups import resolve_codes
-from ratebook.operators.routing import CARD_KINDS, cover, distinct_mapping, routes
+from ratebook.operators.routing import cover, distinct_mapping, named_uses, routes
 from ratebook.operators.validation import priced_lines
 from ratebook.operators.versions import current_plan_links, published_cards, versions_as_of
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE, VERSION_KEY
@@ -53,21 +52,20 @@ def published_batch_audit(tables: Tables) -> DataFrame:
     """Per published batch, its prices that stand, differ or are missing in the version in force."""
     published = with_status(tables.price_batches, Status.PUBLISHED)
     lines = dated_lines(tables.price_lines.where("price IS NOT NULL").drop("status"), published)
-    asked = hot_join(lines.distinct(), routes(tables.price_mapping, tables), SOURCE_KEY, "left")
-    asked = materialize(asked, "asked")
-    moments = asked.select("card_id", "effective_at").dropna().distinct()
+    asked = hot_join(lines.distinct(), routes(tables.price_mapping, tables), SOURCE_KEY)
+    asked = materialize(asked.where("effective_at IS NOT NULL"), "asked")
+    moments = asked.select("card_id", "effective_at").distinct()
     in_force = versions_as_of(moments, tables.card_versions, "effective_at").drop("valid_from")
     found = hot_join(
-        hot_join(asked, in_force, ["card_id", "effective_at"], "left"),
+        hot_join(asked, in_force, ["card_id", "effective_at"]),
         _stored_values(in_force, tables),
         [*ENTRY_ADDRESS, "card_version"],
-        "left",
         also=MATCHES_TIER,
     )
-    stands = "bool_and(if(tier IS NULL, NULL, agrees AND value = double(price))) AS stands"
     counts = (
-        found.groupBy(*LINE_KEY, "price")
-        .agg(F.expr(stands))
+        union_all([lines, found])
+        .groupBy(*LINE_KEY, "price")
+        .agg(F.expr("bool_and(agrees AND value = double(price)) AS stands"))
         .groupBy("batch_id")
         .agg(
             F.expr("count_if(stands) AS n_matching"),
@@ -117,8 +115,7 @@ def plan_impact(batches: DataFrame, tables: Tables) -> DataFrame:
     links = current_plan_links(tables.plan_links, tables.model_versions)
     use = F.struct(*USE).alias("use")
     links = hot_join(links, cards, "card_id", "semi").select("plan_id", "card_id", use)
-    named = resolve_codes(tables.price_mapping, tables.catalog_codes, CARD_KINDS)
-    named = named.select(*SOURCE_KEY, use).distinct()
+    named = named_uses(tables.price_mapping, tables.catalog_codes).select(*SOURCE_KEY, use)
     asked = hot_join(lines_of(tables.price_lines, batches), named, SOURCE_KEY)
     links, asked = materialize_all(links=links, asked=asked.select("batch_id", "use").distinct())
     plan_uses = links.groupBy("plan_id", "use").agg(F.expr("count(*) > 1 AS is_shared"))

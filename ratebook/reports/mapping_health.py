@@ -10,7 +10,8 @@ from ratebook.operators.routing import card_uses, cover, distinct_mapping, route
 from ratebook.operators.versions import published_cards
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, SOURCE_KEY, USE
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import hot_join, with_counts
+from ratebook.toolkit.combine import hot_join, union_all, with_counts
+from ratebook.toolkit.scratch import materialize_all
 
 
 def _named(mapping: DataFrame) -> DataFrame:
@@ -22,15 +23,20 @@ def dead_mapping_rows(tables: Tables) -> DataFrame:
     """Distinct mapping rows that cover no live cell, with the `reason` where their path breaks."""
     rows = distinct_mapping(tables.price_mapping).withColumnRenamed("tier", "mapped_tier")
     cards = published_cards(tables.card_versions).select("card_id", "card_version")
-    paths = resolve_codes(rows, tables.catalog_codes, how="left")
-    paths = hot_join(paths, card_uses(tables), USE, "left")
-    paths = hot_join(paths, cards, "card_id", "left")
-    paths = hot_join(paths, live_addresses(tables), ENTRY_ADDRESS, "left")
+    resolved, uses, addresses = materialize_all(
+        resolved=resolve_codes(rows, tables.catalog_codes, how="left"),
+        uses=hot_join(card_uses(tables), cards, "card_id", "left"),
+        addresses=live_addresses(tables),
+    )
+    # A use may lead to many cards. Those only fan out in inner joins, which Spark can split.
+    links = uses.groupBy(USE).agg(F.expr("count(card_version) > 0 AS is_published"))
+    cells = hot_join(hot_join(resolved, uses, USE), addresses, ENTRY_ADDRESS)
+    paths = union_all([hot_join(resolved, links, USE, "left"), cells])
     all_ids = ", ".join(f"{kind}_id" for kind in CODE_COLUMNS)
     reason = f"""CASE
         WHEN count({all_ids}) = 0 THEN 'unknown_code'
-        WHEN count(card_id) = 0 THEN 'no_link'
-        WHEN count(card_version) = 0 THEN 'unpublished'
+        WHEN count(is_published) = 0 THEN 'no_link'
+        WHEN count_if(is_published) = 0 THEN 'unpublished'
         WHEN count(tier) = 0 THEN 'no_cell'
         WHEN count_if(tier IS NOT NULL AND {MATCHES_TIER}) = 0 THEN 'no_tier' END AS reason"""
     judged = paths.groupBy(rows.columns).agg(F.expr(reason))

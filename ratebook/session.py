@@ -7,10 +7,13 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Catalog rows compress well, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A join side whose partitions are measured as small is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams drop no late rows, so their state outgrows the heap.

@@ -48,6 +48,7 @@ def hot_join(
     lean on the join's partitioning. An aggregate on the same key, before or after, would leave the
     hot key in one task. Passing the key through an identity expression rules out both cases.
 
+    Only an inner join is split on both sides. In the others, `right` must have few rows per key.
     `also` is a further SQL condition on a matching pair. The key columns are those of `left`.
     """
     key = [on] if isinstance(on, str) else list(on)
