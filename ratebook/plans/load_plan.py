@@ -65,6 +65,10 @@ class LoadOptions:
     batches_per_commit: int | None = None
     signature: Signature = field(default_factory=Signature.now)
 
+    def __post_init__(self) -> None:
+        if self.batches_per_commit is not None and self.batches_per_commit < 1:
+            raise ValueError("batches_per_commit must be at least 1.")
+
 
 @dataclass(frozen=True)
 class Load:

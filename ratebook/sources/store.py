@@ -27,8 +27,8 @@ from ratebook.toolkit.scratch import NO_MARKER, side_by_side
 
 _log = logging.getLogger(__name__)
 
-# A table with more upserts than this is rewritten, so that reading it does not get ever slower.
-MOST_UPSERTS = 64
+# A table with more folders than this is rewritten, so that reading it does not get ever slower.
+MOST_UPSERTS, MOST_APPENDS = 64, 1024
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,10 @@ class _Layout:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def is_scattered(self) -> bool:
+        return len(self.upserts) > MOST_UPSERTS or len(self.appends) > MOST_APPENDS
+
 
 class Store:
     """The tables under `root`, as of the last commit that this object has seen or made."""
@@ -122,8 +126,8 @@ class Store:
         layouts, stored = self.write_files(changes)
         self._switch_to(layouts, epochs, aliases)
         _log.info("Commit %d of %s changed %s", self.commit_no, self.root, list(layouts))
-        if worn := [name for name, table in layouts.items() if len(table.upserts) > MOST_UPSERTS]:
-            self.compact(worn)
+        if scattered := [name for name, table in layouts.items() if table.is_scattered]:
+            self.compact(scattered)
         return stored
 
     def compact(self, names: list[str]) -> None:

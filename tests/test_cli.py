@@ -1,5 +1,8 @@
 """From a price file on disk to a published price, the way an operator gets there."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from ratebook import Store
@@ -70,6 +73,7 @@ def test_mistakes_end_with_a_message(paths, tmp_path):
     mistakes = {
         "No store": ["load", str(tmp_path / "mistyped")],
         "Batch 7": ["apply", paths[0], "7"],
+        "at least 1": ["load", paths[0], "--batches-per-commit", "-5"],
         "No query": ["query", "unknown", paths[0]],
     }
     for message, arguments in mistakes.items():
@@ -80,4 +84,5 @@ def test_mistakes_end_with_a_message(paths, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
-    assert all(query.__doc__ for query in all_queries().values())
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", manual, re.MULTILINE)) == set(all_queries())
