@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, partial
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -30,15 +31,14 @@ _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder. Only a single-process session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratebook-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -58,6 +58,21 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a query's shuffle files as soon as it ends, for loops that write each step.
+
+    Otherwise the files of all steps pile up until the garbage collector happens to run.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, for steps that read them several times.
 
