@@ -1,15 +1,49 @@
-"""Each operator on its whole table, with production settings, as a function of `(spark, folder)`."""
+"""Each operator on its whole table with production settings, as a function of `(spark, folder)`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratebook.llm.decontamination import flag_contaminated
+from ratebook.llm.extraction import extract_text
+from ratebook.llm.licenses import KEY_PHRASES, scan_licenses
+from ratebook.llm.neighbours import build_index, search, tune
+from ratebook.llm.packing import plan_batches
+from ratebook.llm.quality import score_quality, train_quality
+from ratebook.llm.secrets import scan_secrets
 from ratebook.llm.simhash import simhash_groups
 from ratebook.llm.substrings import remove_repeats
+from ratebook.llm.tokens import Tokenizer
+from ratebook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+
+# A third of the documents is never learnt from, so that accuracy can be measured on it.
+IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
+# Every vector whose id is divisible by this number is a query.
+QUERY_STRIDE = 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
+    """A model of the folder's labels, learnt from those of `docs` that are not held out."""
+    return train_toxicity(docs, read_table(spark, folder, "labels").where(f"NOT ({IS_HELD_OUT})"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good prose, learnt from heuristics alone."""
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs, train_quality(docs))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_text(read_table(spark, folder, "pages"))
+    n_chars = "bigint(length(text)) AS n_chars"
+    return extracted.selectExpr("page_id", "url", "text", n_chars, "n_repeats")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document copies from earlier ones, and a digest of the rest."""
     return remove_repeats(read_table(spark, folder, "documents")).selectExpr(
@@ -17,6 +51,72 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one most of all."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the well-known shapes, and all spans."""
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+
+    shapes = "filter(findings, f -> f.kind != 'literal')"
+    return scan_secrets(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(findings, f -> f.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("assign", "access", "hex")
+        ),
+        f"sha2({listed(shapes)}, 256) AS base_sha256",
+        f"{listed('findings')} AS spans",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each query vector's 20 nearest others, with the recall measured against brute force."""
+    vectors = read_table(spark, folder, "embeddings")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    tuning = tune(index, queries)
+    return search(index, queries, tuning.effort).withColumn("probe_recall", F.lit(tuning.recall))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licences: the exact places of the key phrases, and all labels found."""
+
+    def labels(matches: str) -> str:
+        return f"array_join(array_sort(array_distinct({matches}.label)), ',')"
+
+    phrases = [notice.phrase for notice in KEY_PHRASES]
+    base = F.filter("matches", lambda match: match.phrase.isin(phrases) & (match.max_errors == 0))
+    scanned = scan_licenses(read_table(spark, folder, "documents")).withColumn("base", base)
+    return scanned.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        f"{labels('base')} AS base_labels",
+        f"{labels('matches')} AS labels",
+        "coalesce(array_max(matches.score), 0) AS score",
+        "array_join(transform(matches, m -> concat_ws(':', m.label, m.start, m.end)), ',') AS spans",
+    )
+
+
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and group of near duplicates."""
     return simhash_groups(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether it was held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, folder))
+    return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def training_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The bucket, batch and slot of each sequence that the documents are cut into."""
+    return plan_batches(read_table(spark, folder, "documents"), Tokenizer(spark))
