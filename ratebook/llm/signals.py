@@ -16,6 +16,9 @@ _WORD_PATTERNS = {
     "sentence_ends": r"[\pL\pM\pN][.!?。]['\")”’]?$",
 }
 
+# Each of these is the share of the runs of so many words that do not repeat an earlier run.
+_RUN_LENGTHS = {"fresh_pairs": 2, "fresh_phrases": 4, "fresh_clauses": 8}
+
 
 class Labeller(NamedTuple):
     """Votes good from `good` on and bad from `bad` on, both outwards, and abstains in between.
@@ -36,14 +39,16 @@ class Labeller(NamedTuple):
 
 # Rules of thumb for running text, in the manner of the filters of Rae et al. (2021).
 LABELLERS = (
-    Labeller("plain_words", good=0.8, bad=0.6, min_words=0),
-    Labeller("lower_words", good=0.7, bad=0.5, min_words=0),
-    Labeller("symbol_words", good=0.02, bad=0.1, min_words=1),
+    Labeller("plain_words", good=0.8, bad=0.6, min_words=8),
+    Labeller("lower_words", good=0.7, bad=0.4),
+    Labeller("symbol_words", good=0.02, bad=0.15, min_words=8),
     Labeller("short_words", good=0.1, bad=0.03),
     Labeller("sentence_ends", good=0.03, bad=0.002),
     Labeller("commonest_word", good=0.15, bad=0.3),
-    Labeller("fresh_phrases", good=0.9, bad=0.5),
-    Labeller("n_distinct", good=30, bad=3, min_words=0),
+    Labeller("single_words", good=0.2, bad=0.08),
+    Labeller("fresh_pairs", good=0.7, bad=0.4),
+    Labeller("fresh_phrases", good=0.8, bad=0.5),
+    Labeller("fresh_clauses", good=0.85, bad=0.55),
 )
 
 
@@ -64,8 +69,11 @@ def measure(words: Words) -> dict[str, np.ndarray]:
     owners, frequencies = _value_counts(words.owners, words.codes)
     totals["commonest_word"] = np.zeros(n_texts, np.int64)
     np.maximum.at(totals["commonest_word"], owners, frequencies)
-    at = words.window_starts(3)
-    phrase_owners, _ = _value_counts(words.owners[at], rolling_hashes(words.hashes(), 3)[at] >> 24)
-    totals["fresh_phrases"] = np.bincount(phrase_owners, minlength=n_texts) + n_words.clip(max=2)
+    totals["single_words"] = np.bincount(owners[frequencies == 1], minlength=n_texts)
+    hashes = words.hashes()
+    for name, length in _RUN_LENGTHS.items():
+        at = words.window_starts(length)
+        fresh, _ = _value_counts(words.owners[at], rolling_hashes(hashes, length)[at] >> 24)
+        totals[name] = np.bincount(fresh, minlength=n_texts) + n_words.clip(max=length - 1)
     shares = {name: total / n_words.clip(min=1) for name, total in totals.items()}
     return shares | {"n_words": n_words, "n_distinct": np.bincount(owners, minlength=n_texts)}
