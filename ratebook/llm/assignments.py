@@ -48,8 +48,9 @@ def _literal(match: re.Match, group: str, known: dict[str, Constant]) -> Iterato
 def _value(text: str, place: int, known: dict[str, Constant]) -> Constant:
     pieces = []
     while term := _TERM.match(text, place):
-        if term["bare"] in known:
-            pieces.append(known[term["bare"]])
+        names = (term["bare"] or "").split("+")
+        if all(name in known for name in names):
+            pieces += map(known.get, names)
         else:
             pieces += _literal(term, "bare" if term["bare"] else "string", known)
         if not (joiner := _JOINER.match(text, term.end())):
