@@ -1,8 +1,11 @@
 """The nearest mapped spelling of an unmapped destination, without comparing all pairs.
 
-Cut a mapped name into k + 1 pieces. A name within k edits of it contains one piece unchanged, close
-to its old position, so an equi-join on pieces finds every candidate. The bounds on that position
-are those of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+Names are settled by rising distance, so that only the few far ones are searched widely.
+
+- Within one edit, two names are equal once a hole is made in each. A hole leads to one best
+  candidate, so a name meets no more candidates than it has holes.
+- Within k edits, one of any k + 1 disjoint pieces of a name is unchanged. Each name uses the pieces
+  that the fewest candidates hold, so a prefix that all names share brings in no pairs.
 """
 
 from pyspark.sql import DataFrame
@@ -11,46 +14,67 @@ from pyspark.sql import functions as F
 from ratebook.operators.routing import unmapped_lines
 from ratebook.schemas import SOURCE_KEY
 from ratebook.toolkit.combine import hot_join, mark_matches, union_all, with_keys
-from ratebook.toolkit.scratch import materialize
-
-_PIECE_KEY = ["service", "size", "piece_no", "piece"]
-
-
-def _piece(text: str, edits: int, shift: str = "0") -> str:
-    """Piece `piece_no` of a name of length `size`, read from `text` at an offset of `shift`."""
-    start = f"int(piece_no * size div {edits + 1})"
-    end = f"int((piece_no + 1) * size div {edits + 1})"
-    return f"substring({text}, {start} + {shift} + 1, {end} - {start}) AS piece"
-
-
-def _nearest_within(names: DataFrame, candidates: DataFrame, edits: int) -> DataFrame:
-    """For each of `names`, the `best` candidate of its service that is at most `edits` away."""
-    indexed = candidates.selectExpr(
-        "*", "length(spelling) AS size", f"explode(sequence(0, {edits})) AS piece_no"
-    ).selectExpr("*", _piece("spelling", edits))
-    # Some unchanged piece has no more edits than pieces before it, and no more after it.
-    placements = ", ".join(
-        f"({growth}, {piece_no}, {shift})"
-        for growth in range(-edits, edits + 1)
-        for piece_no in range(edits + 1)
-        for shift in range(-piece_no, piece_no + 1)
-        if abs(growth - shift) <= edits - piece_no
+from ratebook.toolkit.scratch import materialize, materialize_measuring
+
+_PIECE_LENGTHS = "explode(array(1, 2, 3, 5)) AS size"
+_PIECE_KEY = ["service", "piece"]
+
+
+def _holes(text: str) -> str:
+    """Hashes of the text itself, and of it with a hole at or between any of its characters."""
+    around = f"xxhash64(left({text}, at), at, substr({text}, at + width + 1))"
+    both = f"transform(array(0, 1), width -> {around})"
+    each = f"transform(sequence(0, length({text})), at -> {both})"
+    return f"explode(array_append(flatten({each}), xxhash64({text}))) AS hole"
+
+
+def pairs_within_one(names: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Names with some candidates, among them the best one if that is at most one edit away."""
+    holes = candidates.selectExpr("*", _holes("spelling")).groupBy("service", "hole")
+    firsts = holes.agg(F.expr("min(struct(suggestion, spelling)) AS first"))
+    pairs = hot_join(names.selectExpr("*", _holes("typed")), firsts, ["service", "hole"])
+    return pairs.select(*names.columns, "first.*")
+
+
+def pairs_within(names: DataFrame, candidates: DataFrame, edits: int) -> DataFrame:
+    """Names with some candidates, among them all that are at most `edits` away.
+
+    A name too short to be cut meets, by the empty piece, all candidates that are short enough.
+    """
+    every_piece = "transform(sequence(1, length(spelling)), at -> substr(spelling, at, size))"
+    is_wanted = f"length(piece) = size OR piece = '' AND length(spelling) <= {2 * edits}"
+    whole = f"filter(array_append({every_piece}, ''), piece -> {is_wanted})"
+    held = candidates.selectExpr("*", _PIECE_LENGTHS).selectExpr(
+        *candidates.columns, f"explode(array_distinct({whole})) AS piece"
+    )
+    frequencies = held.groupBy(_PIECE_KEY).agg(F.count("*").alias("n"))
+
+    # Pieces of one size whose starts have the same remainder do not overlap.
+    pieces = (
+        names.selectExpr("*", _PIECE_LENGTHS)
+        .where(f"length(typed) >= size * {edits + 1}")
+        .selectExpr("*", "explode(sequence(1, length(typed) - size + 1)) AS at")
+        .selectExpr("*", "at % size AS remainder", "substr(typed, at, size) AS piece")
     )
-    probes = (
-        names.selectExpr("*", f"inline(array({placements})) AS (growth, piece_no, shift)")
-        .withColumn("size", F.expr("length(typed) - growth"))
-        .selectExpr("*", _piece("typed", edits, "shift"))
+    rarest = f"slice(sort_array(collect_list((coalesce(n, 0) AS n, piece))), 1, {edits + 1})"
+    cost = "aggregate(rarest.n, 0L, (total, n) -> total + n)"
+    chosen = (
+        hot_join(pieces, frequencies, _PIECE_KEY, "left")
+        .groupBy(*names.columns, "size", "remainder")
+        .agg(F.expr(f"{rarest} AS rarest"))
+        .where(f"size(rarest) > {edits}")
+        .groupBy(names.columns)
+        .agg(F.expr(f"min(struct({cost}, rarest.piece)).piece AS pieces"))
+        .selectExpr(*names.columns, "explode(array_distinct(pieces)) AS piece")
     )
-    pairs = hot_join(probes, indexed, _PIECE_KEY)
-    near = pairs.withColumn("edits", F.levenshtein("typed", "spelling", edits)).where("edits >= 0")
-    return near.groupBy(SOURCE_KEY).agg(F.expr("min(struct(edits, suggestion)) AS best"))
+    too_short = names.where(f"length(typed) <= {edits}").withColumn("piece", F.lit(""))
+    return hot_join(chosen.union(too_short), held, _PIECE_KEY)
 
 
 def suggest_mappings(lines: DataFrame, mapping: DataFrame, max_edits: int = 3) -> DataFrame:
     """Each unmapped source key with the closest destination that its service has mapped.
 
-    Names are compared in lower case and without outer spaces. Most slips are a single edit, and
-    long pieces match few names, so those are settled first and only the rest is searched widely.
+    Names are compared in lower case and without outer spaces. Ties go to the first destination.
     """
     names = (
         unmapped_lines(lines, mapping)
@@ -59,14 +83,26 @@ def suggest_mappings(lines: DataFrame, mapping: DataFrame, max_edits: int = 3) -
         .withColumn("typed", F.lower(F.trim("destination")))
     )
     names = materialize(mark_matches(names, mapping, ["service"], "service_known"), "unmapped")
-    candidates = (
-        with_keys(mapping.where("destination NOT IN ('', '*')"), names, ["service"])
-        .selectExpr("service", "destination AS suggestion")
-        .distinct()
-        .withColumn("spelling", F.lower(F.trim("suggestion")))
+    mapped = mapping.where("destination NOT IN ('', '*')").selectExpr(
+        "service", "destination AS suggestion", "lower(trim(destination)) AS spelling"
     )
-    close = _nearest_within(names, candidates, min(1, max_edits))
-    farther = _nearest_within(names.join(close, SOURCE_KEY, "anti"), candidates, max_edits)
-    return names.join(union_all([close, farther]), SOURCE_KEY, "left").select(
+    unsettled, settled = names.where("service_known").select(*SOURCE_KEY, "typed"), []
+    for edits in range(min(1, max_edits), max_edits + 1):
+        candidates = with_keys(mapped, unsettled, ["service"]).distinct()
+        if edits > 1:
+            pairs = pairs_within(unsettled, candidates, edits)
+        else:
+            pairs = pairs_within_one(unsettled, candidates)
+        near = pairs.withColumn("edits", F.levenshtein("typed", "spelling", edits))
+        near = near.where("edits >= 0").groupBy(SOURCE_KEY)
+        best = near.agg(F.expr("min(struct(edits, suggestion)) AS best"))
+        tried, n_left = materialize_measuring(
+            unsettled.join(best, SOURCE_KEY, "left"), "tried", "count_if(best IS NULL)"
+        )
+        settled.append(tried.where("best IS NOT NULL"))
+        unsettled = tried.where("best IS NULL").drop("best")
+        if not n_left:
+            break
+    return names.join(union_all(settled), SOURCE_KEY, "left").select(
         *SOURCE_KEY, "n_lines", "n_batches", "service_known", "best.suggestion", "best.edits"
     )

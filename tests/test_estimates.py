@@ -10,6 +10,7 @@ import pytest
 
 from ratebook.queries import catalog, history, mapping, pending
 from ratebook.reports.price_model import PriceModel
+from ratebook.reports.spelling import pairs_within, pairs_within_one
 from tests.support.compare import assert_same_rows, frame, read_folder, write_folder
 
 LINES = "service string, destination string, price decimal(10,4)"
@@ -125,3 +126,19 @@ def test_suggestions_equal_those_of_comparing_every_pair(spark, tmp_path):
         "price_mapping": records("service destination", mapped),
     }
     assert_same_rows(mapping.suggest_mappings(spark, write_folder(tmp_path, tables)), expected)
+
+
+def test_names_with_a_shared_prefix_meet_few_candidates(spark):
+    def pairs_per_name(n_names):
+        def names(prefix, suffix, *columns):
+            name = f"concat('{prefix}', left(md5(string(id)), 12), '{suffix}')"
+            named = (f"{name} AS {column}" for column in columns)
+            return spark.range(n_names).selectExpr("'calls' AS service", *named)
+
+        mapped = names("roaming zone ", "", "suggestion", "spelling")
+        near = names("roming zone ", "", "destination", "typed")
+        far = names("roming zone ", "x", "destination", "typed")
+        pairs = pairs_within_one(near, mapped), pairs_within(far, mapped, 2)
+        return [found.count() / n_names for found in pairs]
+
+    assert all(1 <= share < 4 for n_names in (500, 2000) for share in pairs_per_name(n_names))
