@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from ratebook.operators.publishing import Signature
 from ratebook.plans import archive, ingest, load, load_reports, publish, staging
 from ratebook.plans.load_plan import Load, LoadOptions
+from ratebook.plans.quarantine import quarantine_orphans
+from ratebook.plans.restore import restore_card_versions
 from ratebook.queries.listing import all_queries
 from ratebook.reports.mapping_health import current_source_prices
 from ratebook.schemas import INPUT_SCHEMAS
 from ratebook.session import get_spark
 from ratebook.sources import delimited, xml
-from ratebook.sources.store import Store, open_tables
+from ratebook.sources.claims import StoreBusyError
+from ratebook.sources.store import DEFAULT_BUCKETS, Store, open_tables
 from ratebook.streaming import batches, inbox, lines
 from ratebook.streaming.runner import StreamOptions, read_stream
 
@@ -42,6 +45,7 @@ def _load_options(args: Namespace) -> LoadOptions:
     return LoadOptions(
         commit=not args.dry_run,
         trace=args.trace,
+        strict=args.strict,
         batches_per_commit=args.batches_per_commit,
         signature=Signature.now(args.user),
     )
@@ -49,6 +53,8 @@ def _load_options(args: Namespace) -> LoadOptions:
 
 def _show_load(result: Load) -> None:
     _show_statuses(load_reports.batch_outcomes(result), "n_cards")
+    if not result.ambiguous.isEmpty():
+        result.ambiguous.orderBy("batch_id").show(truncate=False)
 
 
 def _show_statuses(outcomes: DataFrame, count: str) -> None:
@@ -57,14 +63,19 @@ def _show_statuses(outcomes: DataFrame, count: str) -> None:
 
 def _init(args: Namespace) -> None:
     """Create a store that starts from a folder of tables, or from another store."""
-    store = Store(get_spark(), args.store).attach(args.tables)
+    store = Store(get_spark(), args.store, args.buckets).attach(args.tables)
     print(f"Attached {', '.join(store.table_names)}.")
 
 
 def _install(args: Namespace) -> None:
     """Empty the staging tables and load the mapping afresh."""
     store = _store(args)
-    staging.install_staging(store, open_tables(store.spark, args.tables).price_mapping).show()
+    mapping = open_tables(store.spark, args.tables).price_mapping
+    try:
+        staging.install_staging(store, mapping, args.strict).show()
+    except staging.FaultyMappingError as refusal:
+        refusal.faulty_rows.show(truncate=False)
+        raise
 
 
 def _ingest(args: Namespace) -> None:
@@ -113,9 +124,23 @@ def _purge(args: Namespace) -> None:
     print(f"Moved {moved.card_versions.count()} versions.")
 
 
+def _restore(args: Namespace) -> None:
+    """Publish every changed card again as it stood at a time, and reset its draft."""
+    signature = Signature.now(args.user)
+    effective_at = args.effective_at or signature.modified_at
+    cards = restore_card_versions(_store(args), args.restore_point, effective_at, signature)
+    cards.groupBy("status").count().orderBy("status").show()
+
+
+def _quarantine(args: Namespace) -> None:
+    """Move the rows that belong to no card version out of the catalog."""
+    for name, rows in quarantine_orphans(_store(args)).items():
+        print(f"Moved {rows.count()} rows of {name}.")
+
+
 def _compact(args: Namespace) -> None:
     """Rewrite tables as one folder each."""
-    _store(args).compact(args.names)
+    archive.compact(_store(args), args.names)
 
 
 def _stream(args: Namespace) -> None:
@@ -175,13 +200,18 @@ def _parser() -> ArgumentParser:
     signed.add_argument("--user", default="loader", help="who signs the new versions")
     loading.add_argument("--dry-run", action="store_true", help="save nothing")
     loading.add_argument("--trace", action="store_true", help="list cards in the error texts")
+    loading.add_argument("--strict", action="store_true", help="refuse codes with several ids")
     loading.add_argument("--batches-per-commit", type=int, metavar="N", help="commit in slices")
     files.add_argument("root", help="the folder of the export")
     chosen.add_argument("--include", nargs="+", default=list(INPUT_SCHEMAS), metavar="TABLE")
     chosen.add_argument("--exclude", nargs="+", default=[], metavar="TABLE", help="exclusion wins")
 
-    command("init", _init, on_store).add_argument("tables", help="where to start from")
-    command("install", _install, on_store).add_argument("tables", help="where the mapping lies")
+    init = command("init", _init, on_store)
+    init.add_argument("tables", help="where to start from")
+    init.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for rows that change")
+    install = command("install", _install, on_store)
+    install.add_argument("tables", help="where the mapping lies")
+    install.add_argument("--strict", action="store_true", help="refuse a faulty mapping")
     command("ingest", _ingest, on_store).add_argument("--files", help="a folder of price files")
     command("validate", _validate, on_store)
     command("load", _load, on_store, signed, loading)
@@ -192,6 +222,10 @@ def _parser() -> ArgumentParser:
     command("archive", _archive, on_store)
     purge = command("purge", _purge, on_store)
     purge.add_argument("cutoff", type=datetime.fromisoformat, help="such as 2025-01-01")
+    restore = command("restore", _restore, on_store, signed)
+    restore.add_argument("restore_point", type=datetime.fromisoformat, help="such as 2025-01-01")
+    restore.add_argument("--effective-at", type=datetime.fromisoformat, help="now by default")
+    command("quarantine", _quarantine, on_store)
     command("compact", _compact, on_store).add_argument("names", nargs="+", metavar="table")
     stream = command("stream", _stream, on_store)
     stream.add_argument("name", choices=_STREAMS)
@@ -215,5 +249,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logging.getLogger("ratebook").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, ValueError) as refusal:
+    except (FileNotFoundError, StoreBusyError, ValueError) as refusal:
         raise SystemExit(str(refusal)) from refusal

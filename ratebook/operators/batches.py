@@ -78,9 +78,14 @@ def pending_queue(batches: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def flagged_status(flag: Status) -> Column:
+    """The status of a line at fault: `flag`, if that outranks the stored one."""
+    return F.expr(f"if({_OVERWRITES[flag]}, {flag}, status)")
+
+
 def flag_lines(lines: DataFrame, keys: DataFrame, flag: Status) -> DataFrame:
     """Give `flag` to the lines with these (batch, source key)s, if it outranks their status."""
-    overwrite = F.expr(f"if(is_hit AND ({_OVERWRITES[flag]}), {flag}, status)")
+    overwrite = F.when(F.col("is_hit"), flagged_status(flag)).otherwise(F.col("status"))
     marked = mark_matches(lines, keys, LINE_KEY, "is_hit")
     return marked.withColumn("status", overwrite).drop("is_hit")
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ratebook.functions.codes import all_filled
-from ratebook.schemas import VERSION_KEY
+from ratebook.functions.text import empty_as_null
+from ratebook.schemas import TARGET, VERSION_KEY
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import union_all
+from ratebook.toolkit.combine import hot_join, union_all
 
 NAME_LIMIT = 128
 
@@ -89,6 +90,21 @@ def enforce_schema(rows: DataFrame, schema: StructType, rules: Mapping[str, Rule
     )
 
 
+def judge_mapping(mapping: DataFrame) -> DataFrame:
+    """The distinct mapping rows, with empty strings as null, each with its first `fault` or null.
+
+    'missing': a target column is null. 'too_long': a text exceeds its limit. 'duplicate': another
+    row, faulty or not, has the same target.
+    """
+    limits = {name: rule.max_length for name, rule in STAGING_RULES["price_mapping"].items()}
+    rows = mapping.withColumns({name: empty_as_null(F.col(name)) for name in limits}).distinct()
+    shared = rows.groupBy(TARGET).count().where("count > 1")
+    is_too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in limits.items())
+    fault = F.when(~all_filled(TARGET), "missing").when(F.expr(is_too_long), "too_long")
+    fault = fault.when(F.isnotnull("count"), "duplicate")
+    return hot_join(rows, shared, TARGET, "left").select(*mapping.columns, fault.alias("fault"))
+
+
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that repeat or hold a null, with their rows and the distinct variants among those."""
     variants = rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))

@@ -1,64 +1,35 @@
-"""Sparing a short queue the joins over a whole, large catalog.
+"""Cutting the catalog down to the cards that a queue is linked to.
 
 Spark starts to shuffle both sides of a join before it finds out that one is small. Here each level
-of the catalog is cut down and written before the next is joined, so Spark knows its size and can
-broadcast it. The large tables are then only scanned.
+of the catalog is cut down and written before the next is joined, so Spark knows its size. For a
+short queue it then broadcasts that side, and the large tables are only scanned.
 """
 
 from pyspark.sql import DataFrame
 
 from ratebook.operators.batches import lines_of
-from ratebook.operators.routing import idle_mapping, link_cards, mapping_of
+from ratebook.operators.routing import link_cards, mapping_of
 from ratebook.operators.versions import published_cards
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import hot_join, planned_bytes
-from ratebook.toolkit.scratch import materialize, materialize_all, side_by_side
+from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.scratch import materialize
 
-# An excerpt pays if the params take more bytes than this, and the queue uses at most this share of
-# the mapping's source keys. Neither number affects a result.
-LARGE_CATALOG_BYTES = 32 * 2**20
-LARGEST_SHARE = 0.3
 
-
-def _estimated_keys(rows: DataFrame) -> int:
-    return rows.selectExpr("approx_count_distinct(xxhash64(service, destination))").first()[0]
-
-
-def _is_worth_cutting(lines: DataFrame, tables: Tables) -> bool:
-    if planned_bytes(tables.card_params) <= LARGE_CATALOG_BYTES:
-        return False
-    n_used, n_mapped = side_by_side(
-        lines.sparkSession,
-        lambda: _estimated_keys(lines),
-        lambda: _estimated_keys(tables.price_mapping),
-    )
-    return n_used <= LARGEST_SHARE * n_mapped
+def recent_entries(linked: DataFrame, tables: Tables) -> DataFrame:
+    """The entries of the linked cards but for superseded versions, with their `latest_version`."""
+    latest = published_cards(tables.card_versions)
+    latest = latest.selectExpr("card_id", "card_version AS latest_version")
+    cards = linked.select("card_id").distinct().join(latest, "card_id", "left")
+    is_recent = "card_version = 0 OR card_version >= latest_version"
+    return hot_join(tables.card_entries, cards, "card_id", also=is_recent)
 
 
 def excerpt_for(batches: DataFrame, tables: Tables) -> Tables:
-    """Tables in which these batches have the same effect, with as few rows as is worthwhile.
-
-    What may be left out are other cards, superseded versions, and mapping rows that are neither
-    used by these batches nor idle. So an excerpt cannot tell which ids are taken.
-    """
-    lines = lines_of(tables.price_lines, batches)
-    if not _is_worth_cutting(lines, tables):
-        return tables
-    used, idle = materialize_all(
-        used_mapping=mapping_of(tables.price_mapping, lines),
-        idle_mapping=idle_mapping(tables.price_mapping, tables.price_lines),
-    )
-    linked = link_cards(used, tables).select("card_id").distinct()
-    latest = published_cards(tables.card_versions).selectExpr("card_id", "card_version AS latest")
-    cards = materialize(linked.join(latest, "card_id", "left"), "linked_cards")
-    is_recent = "card_version = 0 OR card_version >= latest"
-    entries = hot_join(tables.card_entries, cards, "card_id", "semi", also=is_recent)
+    """Tables in which these batches have the same effect, without other cards and old versions."""
+    used = mapping_of(tables.price_mapping, lines_of(tables.price_lines, batches))
+    entries = recent_entries(link_cards(used, tables), tables).drop("latest_version")
     entries = materialize(entries, "linked_entries")
     elements = tables.card_elements.join(entries, "entry_id", "semi")
     elements = materialize(elements, "linked_elements")
-    return tables.replacing(
-        price_mapping=used.unionByName(idle),
-        card_entries=entries,
-        card_elements=elements,
-        card_params=tables.card_params.join(elements, "element_id", "semi"),
-    )
+    params = tables.card_params.join(elements, "element_id", "semi")
+    return tables.replacing(card_entries=entries, card_elements=elements, card_params=params)

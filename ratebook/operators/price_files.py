@@ -13,9 +13,9 @@ from ratebook.toolkit.ordering import Numbered, number_rows
 FIELDS = ["service", "destination", "price"]
 
 
-def file_lines(inbox: DataFrame) -> DataFrame:
-    """The data lines of the inbox, each once however often it was delivered. Works on streams."""
-    return inbox.where("line_no > 1").select(FILE_LINE).distinct()
+def file_lines(inbox: DataFrame, *of_file: str) -> DataFrame:
+    """The inbox's data lines, each once however often it came, with any columns of their file."""
+    return inbox.where("line_no > 1").select(*FILE_LINE, *of_file).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

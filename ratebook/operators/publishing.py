@@ -16,9 +16,9 @@ from ratebook.functions.times import moment
 from ratebook.operators.versions import drafts
 from ratebook.schemas import SCHEMAS, VERSION_KEY
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import highest, hot_join, union_all
+from ratebook.toolkit.combine import hot_join, union_all
 from ratebook.toolkit.ordering import ID_LANES, assign_ids
-from ratebook.toolkit.scratch import materialize_all
+from ratebook.toolkit.scratch import materialize
 
 # The most copies that one task makes of one draft row.
 STEPS_PER_TASK = 16
@@ -56,11 +56,11 @@ class FreshIds(NamedTuple):
 
 def last_entry_id(tables: Tables) -> int:
     """Ids that only orphans still point at count too, or a new row would adopt them."""
-    return highest("entry_id", tables.card_entries, tables.card_elements)
+    return tables.highest("entry_id", "card_entries", "card_elements")
 
 
 def last_element_id(tables: Tables) -> int:
-    return highest("element_id", tables.card_elements, tables.card_params)
+    return tables.highest("element_id", "card_elements", "card_params")
 
 
 def _per_step(
@@ -184,10 +184,10 @@ def publish_params(params: DataFrame, element_ids: DataFrame, most_versions: int
 
 
 def reserve_ids(elements: DataFrame, after_entry: int, after_element: int) -> FreshIds:
-    """Both kinds of ids for these publishable elements, each worked out once."""
-    entry_ids = reserve_entry_ids(elements, after_entry).drop("n_sources")
-    element_ids = reserve_element_ids(elements, after_element)
-    return FreshIds(*materialize_all(entry_ids=entry_ids, element_ids=element_ids))
+    """Both kinds of ids for these publishable elements, which are read once."""
+    element_ids = materialize(reserve_element_ids(elements, after_element), "element_ids")
+    entry_ids = reserve_entry_ids(element_ids, after_entry).drop("n_sources")
+    return FreshIds(materialize(entry_ids, "entry_ids"), element_ids)
 
 
 def version_sizes(cards: Tables) -> DataFrame:

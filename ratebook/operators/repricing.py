@@ -16,7 +16,7 @@ from ratebook.operators.cells import (
     live_cells,
     price_slots,
 )
-from ratebook.operators.routing import cover, idle_mapping, routes
+from ratebook.operators.routing import cover, idle_mapping, mapping_of, routes
 from ratebook.operators.validation import price_requests, price_spread
 from ratebook.operators.versions import IS_LATER_DATED, drafts, published_cards
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, PARAM_KEY, SOURCE_KEY, TARGET
@@ -49,13 +49,16 @@ def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
     A published value is `carried` where a line has no price, and where an idle mapping row covers
     a card that the batch changes anyway.
     """
+    lines, mapping = _distinct_lines(batches, tables), tables.price_mapping
+    used, idle = mapping_of(mapping, lines), idle_mapping(mapping, tables.price_lines)
+    needed = union_all([used, idle.withColumn("is_idle", F.lit(True))])
     known, lines, values = materialize_all(
-        routes=_dated_routes(tables),
-        lines=_distinct_lines(batches, tables),
+        routes=_dated_routes(tables.replacing(price_mapping=needed), [*SOURCE_KEY, "is_idle"]),
+        lines=lines,
         values=live_cells(tables).select(*ADDRESS, "param_value").distinct(),
     )
     asked = hot_join(lines, known, SOURCE_KEY, also=_IS_OPEN)
-    idle = idle_mapping(known, tables.price_lines).select(*ENTRY_ADDRESS, "mapped_tier").distinct()
+    idle = known.where("is_idle").select(*ENTRY_ADDRESS, "mapped_tier").distinct()
     unasked = hot_join(asked.select("batch_id", "card_id").distinct(), idle, "card_id")
     return (
         cover(union_all([asked, unasked]), values)

@@ -68,6 +68,17 @@ def named_uses(mapping: DataFrame, codes: DataFrame) -> DataFrame:
     return resolve_codes(names, codes, CARD_KINDS).select(*SOURCE_KEY, *USE)
 
 
+def ambiguous_codes(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Each `batch_id` with every package, service or usage `code` of its lines that has two ids."""
+    codes = tables.catalog_codes.where(F.col("kind").isin(CARD_KINDS)).groupBy("kind", "code")
+    ambiguous = codes.agg(F.expr("min(code_id) < max(code_id) AS has_two")).where("has_two")
+    by_kind = [F.col(CODE_COLUMNS[kind]).alias(kind) for kind in CARD_KINDS]
+    used = tables.price_mapping.unpivot(SOURCE_KEY, by_kind, "kind", "code")
+    doubtful = hot_join(used, ambiguous, ["kind", "code"], "semi").distinct()
+    asked = hot_join(lines.select(LINE_KEY), doubtful, SOURCE_KEY)
+    return asked.select("batch_id", "kind", "code").distinct()
+
+
 def link_cards(mapping: DataFrame, tables: Tables) -> DataFrame:
     """Each source key with the `card_id`s that it is linked to, once for every use."""
     return hot_join(named_uses(mapping, tables.catalog_codes), card_uses(tables), USE).drop(*USE)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.batches import flag_lines
+from ratebook.operators.batches import flag_lines, flagged_status
 from ratebook.operators.routing import expand_lines, mapping_of, unmapped_lines
 from ratebook.schemas import LINE_KEY, TARGET
 from ratebook.status import Status
@@ -92,7 +92,7 @@ def validate_mapping(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def validate_unique_prices(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """The conflicting lines, flagged unless they carry a status already."""
-    return conflicting_lines(lines, mapping).fillna(Status.TWO_PRICES.value, ["status"])
+    return conflicting_lines(lines, mapping).withColumn("status", flagged_status(Status.TWO_PRICES))
 
 
 def mapping_faults(requests: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Which version of a card, plan or model counts. The highest number wins, whatever its date."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions import times
 from ratebook.toolkit.combine import broadcast_if_small, hot_join, union_all
 from ratebook.toolkit.ordering import number_rows, running_totals
 
@@ -35,6 +38,12 @@ def published_cards(card_versions: DataFrame) -> DataFrame:
     return published_headers(cards)
 
 
+def versions_in_force(card_versions: DataFrame, when: datetime) -> DataFrame:
+    """Each card's highest published version that had started by then, as `in_force`."""
+    started = published_headers(card_versions).where(F.col("valid_from") <= times.moment(when))
+    return started.groupBy("card_id").agg(F.max("card_version").alias("in_force"))
+
+
 def next_versions(card_versions: DataFrame) -> DataFrame:
     """The next `card_version` of each published card that has a draft header to publish."""
     ready = published_cards(card_versions).where("has_draft")

@@ -5,17 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.times import moment
-from ratebook.operators.versions import published_headers
+from ratebook.operators.versions import published_headers, versions_in_force
 from ratebook.schemas import LINE_KEY, VERSION_KEY
 from ratebook.sources.changes import Changes
-from ratebook.sources.store import Store
+from ratebook.sources.store import Store, sole_writer
 from ratebook.status import WAITING
 from ratebook.tables import Tables
 from ratebook.toolkit.combine import hot_join
 from ratebook.toolkit.scratch import materialize, materialize_measuring
 
 
+@sole_writer
 def archive_finished_lines(store: Store) -> DataFrame:
     """Move the lines of batches that no longer wait into price_history, one row per key.
 
@@ -33,6 +33,7 @@ def archive_finished_lines(store: Store) -> DataFrame:
     return store.commit(move).appended.price_history
 
 
+@sole_writer
 def purge_old_versions(store: Store, cutoff: datetime) -> Tables:
     """Move the versions superseded by `cutoff`, with all their rows, to `<table>_archive`.
 
@@ -40,8 +41,7 @@ def purge_old_versions(store: Store, cutoff: datetime) -> Tables:
     """
     tables = store.tables()
     headers = published_headers(tables.card_versions)
-    started = headers.where(F.col("valid_from") <= moment(cutoff))
-    in_force = started.groupBy("card_id").agg(F.max("card_version").alias("in_force"))
+    in_force = versions_in_force(headers, cutoff)
     old = hot_join(headers, in_force, "card_id", "semi", also="card_version < in_force")
     versions, n_versions = materialize_measuring(old.select(VERSION_KEY), "versions", "count(*)")
     if not n_versions:
@@ -59,9 +59,16 @@ def purge_old_versions(store: Store, cutoff: datetime) -> Tables:
     }
 
     def part(name: str, how: str) -> DataFrame:
-        return hot_join(tables[name], leaving[name], leaving[name].columns, how)
+        rows, keys = tables[name], leaving[name]
+        return rows.join(keys, keys.columns, how).select(rows.columns)
 
     kept = {name: part(name, "anti") for name in leaving}
     moved = {f"{name}_archive": part(name, "semi") for name in leaving}
     stored = store.commit(Changes(replace=kept, append=moved))
     return Tables(lambda name: stored.append[f"{name}_archive"])
+
+
+@sole_writer
+def compact(store: Store, names: list[str]) -> None:
+    """Rewrite tables that many commits have scattered over folders."""
+    store.commit(Changes(replace={name: store.read(name) for name in names}))

@@ -1,9 +1,12 @@
 """Bringing price files into the store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import price_sum
+from ratebook.functions.times import moment
 from ratebook.operators.price_files import (
     accepted,
     file_lines,
@@ -16,17 +19,25 @@ from ratebook.plans.load_plan import LoadOptions
 from ratebook.plans.load_reports import batch_outcomes
 from ratebook.schemas import FILE_LINE
 from ratebook.sources.changes import Changes
-from ratebook.sources.delimited import load_delimited, read_price_files
-from ratebook.sources.store import Store
-from ratebook.toolkit.combine import hot_join, union_all, with_counts, without_keys
+from ratebook.sources.delimited import load_delimited
+from ratebook.sources.store import Store, sole_writer
+from ratebook.sources.text_files import read_lines
+from ratebook.toolkit.combine import hot_join, union_all, with_counts
 from ratebook.toolkit.scratch import materialize
 
 
-def receive_files(store: Store, folder: str) -> None:
-    """Add the lines of the files under `folder` to the inbox, unless it knows the file's name."""
-    arrived = read_price_files(store.spark, folder)
-    unknown = without_keys(arrived, store.read("price_inbox"), ["file_name"])
-    store.commit(Changes(append={"price_inbox": unknown}))
+@sole_writer
+def receive_files(store: Store, folder: str, arrived_at: datetime | None = None) -> DataFrame:
+    """Add the lines under `folder` whose file and number the inbox lacks, and return them.
+
+    A file is named by its path relative to the folder. Without `arrived_at`, a line counts as
+    arrived when its file was last written.
+    """
+    lines = read_lines(store.spark, folder)
+    if arrived_at:
+        lines = lines.withColumn("arrived_at", moment(arrived_at))
+    unknown = lines.join(store.read("price_inbox"), ["file_name", "line_no"], "anti")
+    return store.commit(Changes(append={"price_inbox": unknown})).appended.price_inbox
 
 
 def newly_rejected(parsed: DataFrame, store: Store) -> DataFrame:
@@ -34,6 +45,7 @@ def newly_rejected(parsed: DataFrame, store: Store) -> DataFrame:
     return rejected(parsed).join(store.read("price_quarantine"), FILE_LINE, "anti")
 
 
+@sole_writer
 def parse_inbox(store: Store) -> DataFrame:
     """Judge every file line of the inbox, and quarantine the bad ones. Nothing is staged."""
     parsed = materialize(parse_lines(file_lines(store.read("price_inbox"))), "parsed")
@@ -41,6 +53,7 @@ def parse_inbox(store: Store) -> DataFrame:
     return parsed
 
 
+@sole_writer
 def ingest_inbox(store: Store) -> DataFrame:
     """Register each new file of the inbox as a pending batch, together with its good lines.
 
@@ -48,22 +61,23 @@ def ingest_inbox(store: Store) -> DataFrame:
     """
     tables = store.tables()
     batches, n_new = register_batches(tables.price_inbox, tables.price_batches, tables.price_lines)
-    arrived = hot_join(tables.price_inbox, batches.select("file_name"), "file_name", "semi")
-    lines = hot_join(file_lines(arrived), batches.select("file_name", "batch_id"), "file_name")
-    parsed = materialize(parse_lines(lines), "parsed")
-    if n_new:
-        added = {
-            "price_batches": batches,
-            "price_lines": accepted(parsed).withColumn("status", F.expr("int(NULL)")),
-            "price_quarantine": newly_rejected(parsed, store),
-        }
-        store.commit(Changes(append=added))
+    if not n_new:
+        return batches.selectExpr("* EXCEPT (status, error_text)", "0L n_staged", "0L n_rejected")
+    arrived = hot_join(tables.price_inbox, batches.select("file_name", "batch_id"), "file_name")
+    parsed = materialize(parse_lines(file_lines(arrived, "batch_id")), "parsed")
+    added = {
+        "price_batches": batches,
+        "price_lines": accepted(parsed).withColumn("status", F.expr("int(NULL)")),
+        "price_quarantine": newly_rejected(parsed, store),
+    }
+    store.commit(Changes(append=added))
     counts = parsed.groupBy("batch_id").agg(
         F.expr("count_if(reason IS NULL) AS n_staged"), F.count("reason").alias("n_rejected")
     )
     return with_counts(batches.drop("status", "error_text"), counts, "batch_id")
 
 
+@sole_writer
 def files_to_catalog(store: Store, options: LoadOptions | None = None) -> DataFrame:
     """Ingest the inbox, then load everything that is pending. Returns the new files' outcomes.
 
@@ -73,6 +87,7 @@ def files_to_catalog(store: Store, options: LoadOptions | None = None) -> DataFr
     return registered.join(batch_outcomes(load_pending(store, options)), "batch_id")
 
 
+@sole_writer
 def bulk_load(store: Store, folder: str, table: str) -> DataFrame:
     """Load a folder of price files as `table`, with the bad lines in `<table>_rejects`.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratebook.operators.batches import dated_lines
 from ratebook.schemas import SOURCE_KEY
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.store import Store
+from ratebook.sources.store import Store, sole_writer
+from ratebook.toolkit.scratch import materialize
 
 # Structs compare field by field, with nulls lowest.
 _RANK = "struct(effective_at, batch_id, price)"
@@ -23,12 +24,13 @@ def newer_prices(store: Store, prices: DataFrame) -> Upsert:
     A price wins by its effective time, then its batch id, then its amount. So the order and any
     repetition of merges make no difference to the table.
     """
-    best = prices.groupBy(SOURCE_KEY).agg(F.expr(f"max({_RANK}) AS offered"))
-    stored = store.read("latest_prices").selectExpr(*SOURCE_KEY, f"{_RANK} AS stored")
+    best = materialize(prices.groupBy(SOURCE_KEY).agg(F.expr(f"max({_RANK}) AS offered")), "best")
+    stored = store.read_near("latest_prices", best).selectExpr(*SOURCE_KEY, f"{_RANK} AS stored")
     winners = best.join(stored, SOURCE_KEY, "left").where("stored IS NULL OR offered > stored")
     return Upsert(winners.select(*SOURCE_KEY, "offered.*"), SOURCE_KEY)
 
 
+@sole_writer
 def upsert_latest_prices(store: Store, batches: DataFrame) -> DataFrame:
     """Merge the lines of these batches, and return the table with each row's `outcome`."""
     known = store.read("latest_prices").selectExpr(*SOURCE_KEY, "true AS was_known")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.functions.times import moment
 from ratebook.operators.batches import (
     batch_trace,
     deciding_flags,
@@ -14,7 +15,6 @@ from ratebook.operators.batches import (
     reflagged_lines,
     set_batch_status,
 )
-from ratebook.operators.excerpt import excerpt_for
 from ratebook.operators.price_spans import (
     final_draft_params,
     params_by_span,
@@ -28,22 +28,23 @@ from ratebook.operators.publishing import (
     reserve_ids,
 )
 from ratebook.operators.repricing import stamp_draft_dates
+from ratebook.operators.routing import ambiguous_codes
 from ratebook.operators.scope import Scope, cut_scope, offers
 from ratebook.operators.validation import mapping_faults, price_requests
 from ratebook.operators.verdicts import Verdicts, catalog_faults, judge_queue, stored_cards
 from ratebook.operators.versions import classify_cards, drafts
 from ratebook.plans.publish import child_rows, last_ids
 from ratebook.schemas import (
+    AMBIGUOUS_CODES,
     CARD_TABLES,
     LINE_KEY,
     PARAM_KEY,
-    REACHED_CARDS,
     REPRICED_PARAMS,
     SCHEMAS,
     VERSION_KEY,
 )
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.status import Status
+from ratebook.status import AMBIGUITY_REASON, Status
 from ratebook.tables import Tables, empty_table
 from ratebook.toolkit.combine import union_all, without_keys
 from ratebook.toolkit.ordering import Numbered, number_rows
@@ -55,13 +56,16 @@ class LoadOptions:
     """How to run a load.
 
     commit: save the result. Without it, the load only says what it would do.
-    trace: add each batch's cards to its error text.
+    trace: also list each batch's cards in its error text. They are always kept in `card_traces`.
+    strict: refuse a valid batch, leaving it validated, if a package, service or usage code of its
+        lines stands for several ids. Otherwise the cards of all those ids are repriced.
     batches_per_commit: commit a long queue in slices, so that a restart repeats less.
     signature: what to write into the headers of new versions.
     """
 
     commit: bool = True
     trace: bool = False
+    strict: bool = False
     batches_per_commit: int | None = None
     signature: Signature = field(default_factory=Signature.now)
 
@@ -75,35 +79,40 @@ class Load:
     """The result of a load.
 
     outcomes: the rows of price_batches that it judged, with their new status and error text.
-    cards: each card that a batch reached, with the version that it found and `card_action`.
+    ambiguous: each batch that a strict load refused, with every `kind` and `code` at fault.
     repriced: each draft param that a batch changed for a version, with its old and new value.
     changes: the rows for the store.
     """
 
     outcomes: DataFrame
-    cards: DataFrame
+    ambiguous: DataFrame
     repriced: DataFrame
     changes: Changes
 
     @classmethod
     def nothing(cls, spark: SparkSession) -> "Load":
-        added = {name: empty_table(spark, SCHEMAS[name]) for name in [*CARD_TABLES, "publications"]}
+        grown = [*CARD_TABLES, "publications", "card_traces"]
         return cls(
             empty_table(spark, SCHEMAS["price_batches"]),
-            empty_table(spark, REACHED_CARDS),
+            empty_table(spark, AMBIGUOUS_CODES),
             empty_table(spark, REPRICED_PARAMS),
-            Changes(append=added),
+            Changes.publishing({name: empty_table(spark, SCHEMAS[name]) for name in grown}),
         )
 
     @property
     def added(self) -> Tables:
-        """The new rows of the five card tables and of `publications`."""
+        """The new rows of the five card tables, `publications` and `card_traces`."""
         return self.changes.appended
 
+    @property
+    def cards(self) -> DataFrame:
+        """Each card that a batch reached, with the version that it found and `card_action`."""
+        return self.added.card_traces
+
     def then(self, later: "Load") -> "Load":
         return Load(
             self.outcomes.unionByName(later.outcomes),
-            self.cards.unionByName(later.cards),
+            self.ambiguous.unionByName(later.ambiguous),
             self.repriced.unionByName(later.repriced),
             self.changes.then(later.changes),
         )
@@ -126,7 +135,7 @@ class _Facts(NamedTuple):
     scope: Scope
     offers: DataFrame
     invalid: DataFrame
-    cards: DataFrame
+    ambiguous: DataFrame
     queue: Numbered
     last_ids: list[int]
 
@@ -138,25 +147,27 @@ def _invalid_keys(lines: DataFrame, mapping: DataFrame, check_mapping: bool) ->
     return materialize(mapping_faults(requests, mapping), "invalid")
 
 
-def _gather_facts(tables: Tables, batches: DataFrame, order_by: str, check_mapping: bool) -> _Facts:
+def _gather_facts(
+    tables: Tables, batches: DataFrame, order_by: str, check_mapping: bool, strict: bool
+) -> _Facts:
     spark, lines = batches.sparkSession, lines_of(tables.price_lines, batches)
-    excerpt = excerpt_for(batches, tables)
 
     def follow_lines() -> tuple[Scope, DataFrame]:
-        scope = cut_scope(lines, excerpt)
+        scope = cut_scope(lines, tables)
         return scope, materialize(offers(scope), "offers")
 
-    def take_stock() -> tuple[DataFrame, Numbered, list[int]]:
-        cards = materialize(stored_cards(excerpt), "cards")
-        return cards, number_rows(batches, queue_order(order_by), "turn"), last_ids(tables)
+    def check_lines() -> tuple[DataFrame, DataFrame]:
+        invalid = _invalid_keys(lines, tables.price_mapping, check_mapping)
+        if not strict:
+            return invalid, empty_table(spark, AMBIGUOUS_CODES)
+        of_valid = without_keys(ambiguous_codes(lines, tables), invalid, ["batch_id"])
+        return invalid, materialize(of_valid, "ambiguous")
 
-    followed, invalid, stock = side_by_side(
-        spark,
-        follow_lines,
-        lambda: _invalid_keys(lines, excerpt.price_mapping, check_mapping),
-        take_stock,
-    )
-    return _Facts(*followed, invalid, *stock)
+    def take_stock() -> tuple[Numbered, list[int]]:
+        return number_rows(batches, queue_order(order_by), "turn"), last_ids(tables)
+
+    followed, checked, stock = side_by_side(spark, follow_lines, check_lines, take_stock)
+    return _Facts(*followed, *checked, *stock)
 
 
 def _headers(tables: Tables, published: DataFrame, signature: Signature) -> Changes:
@@ -167,13 +178,20 @@ def _headers(tables: Tables, published: DataFrame, signature: Signature) -> Chan
     )
     dated = stamp_draft_dates(drafts(tables.card_versions), stamps).where("batch_id IS NOT NULL")
     versions = published.selectExpr(*VERSION_KEY, "effective_at AS valid_from")
-    return Changes(
-        upsert={"card_versions": Upsert(dated.drop("batch_id"), VERSION_KEY)},
-        append={
-            "card_versions": publish_headers(tables.card_versions, versions, signature),
-            "publications": published.select(SCHEMAS["publications"].names),
-        },
+    added = {
+        "card_versions": publish_headers(tables.card_versions, versions, signature),
+        "publications": published.select(SCHEMAS["publications"].names),
+    }
+    return Changes.publishing(added, {"card_versions": Upsert(dated.drop("batch_id"), VERSION_KEY)})
+
+
+def _traces(visits: DataFrame, signature: Signature) -> Changes:
+    """What each batch found on each card that it reached, and what it did there."""
+    new_version = F.expr(f"if(status = {Status.PUBLISHED}, card_version + 1, NULL)")
+    traced = classify_cards(visits).withColumns(
+        {"new_version": new_version, "traced_at": moment(signature.modified_at)}
     )
+    return Changes.publishing({"card_traces": traced.select(SCHEMAS["card_traces"].names)})
 
 
 def _reprice_and_publish(
@@ -206,9 +224,9 @@ def _reprice_and_publish(
         lambda: reserve_ids(publishable_elements(scope.elements, releases), *facts.last_ids),
         lambda: _headers(tables, published, signature),
     )
-    below_headers = Changes(
-        upsert={"card_params": Upsert(new_draft_params, PARAM_KEY)},
-        append=child_rows(tables.card_zones, params, releases, ids, most_versions),
+    below_headers = Changes.publishing(
+        child_rows(tables.card_zones, params, releases, ids, most_versions),
+        {"card_params": Upsert(new_draft_params, PARAM_KEY)},
     )
     return repriced, headers.then(below_headers)
 
@@ -221,8 +239,11 @@ def _conclude(tables: Tables, facts: _Facts, verdicts: Verdicts, trace: bool) ->
     judged = facts.queue.rows
     if verdicts.postponed is not None:
         judged = judged.join(verdicts.postponed, "batch_id", "anti")
-    findings = union_all([faults, verdicts.visits.select("batch_id", "status")])
+    refused = facts.ambiguous.selectExpr("batch_id", f"{Status.VALIDATED} AS status")
+    findings = union_all([faults, refused, verdicts.visits.select("batch_id", "status")])
     outcomes = set_batch_status(judged, findings, Status.NO_CARD)
+    reason = F.when(F.col("status") == Status.VALIDATED, AMBIGUITY_REASON)
+    outcomes = outcomes.withColumn("error_text", reason.otherwise(F.col("error_text")))
     if trace:
         outcomes = batch_trace(outcomes, classify_cards(verdicts.visits))
     return record_outcomes(materialize(outcomes, "outcomes"), faults, tables.price_lines)
@@ -235,10 +256,11 @@ def plan_load(
 
     Batches that can only be judged once this plan is in place are returned beside it.
     """
-    facts = _gather_facts(tables, batches, order_by, check_mapping)
+    facts = _gather_facts(tables, batches, order_by, check_mapping, options.strict)
     queue, n_batches = facts.queue
-    valid = Numbered(without_keys(queue, facts.invalid, ["batch_id"]), n_batches)
-    verdicts = judge_queue(valid, facts.scope.asked, facts.offers, facts.cards)
+    valid = queue.join(union_all([facts.invalid, facts.ambiguous]), "batch_id", "anti")
+    cards = stored_cards(tables.card_versions, facts.scope.entries)
+    verdicts = judge_queue(Numbered(valid, n_batches), facts.scope.asked, facts.offers, cards)
     staging, (repriced, catalog) = side_by_side(
         batches.sparkSession,
         lambda: _conclude(tables, facts, verdicts, options.trace),
@@ -246,9 +268,9 @@ def plan_load(
     )
     load = Load(
         outcomes=staging.upsert["price_batches"].rows,
-        cards=classify_cards(verdicts.visits).select(REACHED_CARDS.names),
+        ambiguous=facts.ambiguous,
         repriced=repriced,
-        changes=staging.then(catalog),
+        changes=staging.then(catalog).then(_traces(verdicts.visits, options.signature)),
     )
     if verdicts.postponed is None:
         return load, None

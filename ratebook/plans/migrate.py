@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ratebook.functions.prices import to_price
 from ratebook.schemas import PARAM_KEY
 from ratebook.sources.changes import Changes
-from ratebook.sources.store import Store
+from ratebook.sources.store import Store, sole_writer
 
 
+@sole_writer
 def point_alias(store: Store, alias: str, table: str) -> None:
     """Let readers find `table` under the name `alias`."""
     if table not in store:
@@ -18,6 +19,7 @@ def point_alias(store: Store, alias: str, table: str) -> None:
     store.commit(Changes(), aliases={alias: table})
 
 
+@sole_writer
 def migrate_table(
     store: Store,
     alias: str,

@@ -9,7 +9,7 @@ from ratebook.operators.publishing import FreshIds, Signature
 from ratebook.operators.versions import next_versions
 from ratebook.schemas import SCHEMAS, VERSION_KEY
 from ratebook.sources.changes import Changes
-from ratebook.sources.store import Store
+from ratebook.sources.store import Store, sole_writer
 from ratebook.tables import Tables
 from ratebook.toolkit.scratch import side_by_side
 
@@ -45,6 +45,7 @@ def last_ids(tables: Tables) -> list[int]:
     return side_by_side(spark, *(partial(lookup, tables) for lookup in lookups))
 
 
+@sole_writer
 def publish_drafts(store: Store, signature: Signature | None = None) -> Tables:
     """Publish every published card's stored draft as its next version. Returns the added rows."""
     tables = store.tables()
@@ -55,4 +56,4 @@ def publish_drafts(store: Store, signature: Signature | None = None) -> Tables:
         tables.card_versions, releases.select(VERSION_KEY), signature or Signature.now()
     )
     children = child_rows(tables.card_zones, tables.card_params, releases, ids)
-    return store.commit(Changes(append={"card_versions": headers} | children)).appended
+    return store.commit(Changes.publishing({"card_versions": headers} | children)).appended

@@ -5,25 +5,44 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.codes import default_nulls
-from ratebook.operators.batches import lines_of, with_status
-from ratebook.operators.constraints import STAGING_RULES, enforce_schema
+from ratebook.operators.batches import flagged_status, lines_of, with_status
+from ratebook.operators.constraints import STAGING_RULES, enforce_schema, judge_mapping
 from ratebook.operators.excerpt import excerpt_for
 from ratebook.operators.repricing import unreflected_keys
 from ratebook.operators.routing import distinct_mapping
 from ratebook.schemas import LINE_KEY, SCHEMAS, STAGING_TABLES
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.store import Store
+from ratebook.sources.store import Store, sole_writer
 from ratebook.status import WAITING, Status
 from ratebook.tables import Tables, empty_table
 from ratebook.toolkit.combine import hot_join, union_all, with_counts
-from ratebook.toolkit.scratch import materialize
+from ratebook.toolkit.scratch import materialize, materialize_measuring
+
+
+class FaultyMappingError(ValueError):
+    """A strict install was refused. `judged` has every offered row with its `fault`, or null."""
+
+    def __init__(self, judged: DataFrame, n_faulty: int):
+        super().__init__(f"The mapping has {n_faulty} faulty rows, so nothing was installed.")
+        self.judged = judged
+
+    @property
+    def faulty_rows(self) -> DataFrame:
+        return self.judged.where("fault IS NOT NULL")
+
+
+def _faultless(mapping: DataFrame) -> DataFrame:
+    judged, n_faulty = materialize_measuring(judge_mapping(mapping), "mapping", "count(fault)")
+    if n_faulty:
+        raise FaultyMappingError(judged, n_faulty)
+    return judged.drop("fault")
 
 
 def _emptied(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: empty_table(store.spark, SCHEMAS[name]) for name in names}
 
 
+@sole_writer
 def ensure_tables(store: Store, names: Iterable[str] = STAGING_TABLES) -> list[str]:
     """Create those of the declared tables that are missing, and return their names."""
     missing = [name for name in names if name not in store]
@@ -32,6 +51,7 @@ def ensure_tables(store: Store, names: Iterable[str] = STAGING_TABLES) -> list[s
     return missing
 
 
+@sole_writer
 def reset_and_seed(store: Store, mapping: DataFrame) -> None:
     """Empty the staging tables and load the mapping, in one commit."""
     seeded = _emptied(store, STAGING_TABLES) | {"price_mapping": distinct_mapping(mapping)}
@@ -45,8 +65,14 @@ def row_counts(tables: Tables, names: Iterable[str], column: str = "n_rows") ->
     )
 
 
-def install_staging(store: Store, mapping: DataFrame) -> DataFrame:
-    """Create, empty and seed the staging tables. Returns their sizes before and after."""
+@sole_writer
+def install_staging(store: Store, mapping: DataFrame, strict: bool = False) -> DataFrame:
+    """Create, empty and seed the staging tables. Returns their sizes before and after.
+
+    If `strict`, a mapping that breaks its key or lengths raises FaultyMappingError before anything
+    is written, and empty strings are installed as null.
+    """
+    mapping = _faultless(mapping) if strict else mapping
     before = row_counts(store.tables(), STAGING_TABLES, "rows_before")
     created = F.col("table_name").isin(ensure_tables(store)).alias("created")
     reset_and_seed(store, mapping)
@@ -55,6 +81,7 @@ def install_staging(store: Store, mapping: DataFrame) -> DataFrame:
     return sizes.select("table_name", created, "rows_before", "rows_after")
 
 
+@sole_writer
 def enforce_staging_schema(store: Store) -> DataFrame:
     """Keep the conforming rows of the staging tables, and move the rest to `<table>_set_aside`.
 
@@ -76,6 +103,7 @@ def enforce_staging_schema(store: Store) -> DataFrame:
     )
 
 
+@sole_writer
 def reconcile_draft(store: Store) -> DataFrame:
     """Flag the lines of waiting batches that the stored drafts do not reflect.
 
@@ -86,7 +114,7 @@ def reconcile_draft(store: Store) -> DataFrame:
     lines = lines_of(tables.price_lines, waiting)
     keys = unreflected_keys(lines, excerpt_for(waiting, tables))
     differing = materialize(hot_join(lines, keys, LINE_KEY, "semi"), "unreflected")
-    flagged = default_nulls(differing, {"status": Status.DRAFT_DIFFERS})
+    flagged = differing.withColumn("status", flagged_status(Status.DRAFT_DIFFERS))
     store.commit(Changes(upsert={"price_lines": Upsert(flagged, LINE_KEY)}))
     counts = (
         differing.groupBy(LINE_KEY)

@@ -1,14 +1,15 @@
 """Getting price files staged, and checking what is staged against the mapping."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratebook.operators import batches, constraints, routing, validation
 from ratebook.operators.price_files import FIELDS
 from ratebook.plans import ingest, load, staging
 from ratebook.queries.trial import trial_store
 from ratebook.reports import similarity
-from ratebook.schemas import LINE_KEY, TARGET
-from ratebook.sources.store import open_tables
+from ratebook.schemas import LINE_KEY, STAGING_TABLES, TARGET
+from ratebook.sources.store import Store, open_tables
 from ratebook.toolkit.combine import union_all
 
 
@@ -18,6 +19,37 @@ def install_staging(spark: SparkSession, folder: str) -> DataFrame:
     return staging.install_staging(store, open_tables(spark, folder).price_mapping)
 
 
+def strict_install(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer the whole mapping to a strict install, and then only its faultless rows."""
+    store = trial_store(spark, folder, ["price_batches", "price_lines"])
+    offered, attempts = open_tables(spark, folder).price_mapping, []
+    for attempt in (1, 2):
+        faulty = offered.limit(0).selectExpr("'' AS fault")
+        try:
+            staging.install_staging(store, offered, strict=True)
+        except staging.FaultyMappingError as refusal:
+            faulty = refusal.faulty_rows
+            offered = refusal.judged.where("fault IS NULL").drop("fault")
+        attempts.append(_state_after(attempt, faulty, store))
+    return union_all(attempts)
+
+
+def _state_after(attempt: int, faulty: DataFrame, store: Store) -> DataFrame:
+    """One row: an install's faulty rows by fault, and the size of each table, null if missing."""
+    faults = ["missing", "too_long", "duplicate"]
+    present = [name for name in STAGING_TABLES if name in store]
+    stored = [store.read(name).select(F.lit(name).alias("fault")) for name in present]
+    counts = {name: f"count_if(fault = '{name}')" for name in faults + present}
+    return union_all([faulty.select("fault"), *stored]).selectExpr(
+        f"{attempt} AS attempt",
+        f"{' + '.join(counts[fault] for fault in faults)} = 0 AS installed",
+        *(
+            f"{counts.get(name, 'bigint(NULL)')} AS n_{name.removeprefix('price_')}"
+            for name in faults + STAGING_TABLES
+        ),
+    )
+
+
 def parse_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the inbox, typed or with the reason for which it was quarantined."""
     parsed = ingest.parse_inbox(trial_store(spark, folder))

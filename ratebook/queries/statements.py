@@ -13,7 +13,8 @@ def _with_terms(statement: str) -> str:
     return f"{terms}\nSELECT * FROM (\n{statement})"
 
 
-def statements_beside(module: ModuleType) -> dict[str, str]:
+def statements_beside(module: ModuleType, with_terms: bool = True) -> dict[str, str]:
     """The statements in the folder `sql` next to a module, by query name."""
     files = sorted(Path(module.__file__).with_name("sql").glob("*.sql"))
-    return {file.stem: _with_terms(file.read_text(encoding="utf-8")) for file in files}
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+    return {name: _with_terms(text) if with_terms else text for name, text in texts.items()}

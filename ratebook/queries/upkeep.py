@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from ratebook.functions.prices import price_sum
 from ratebook.operators.batches import dated_lines, pending_batches, with_status
 from ratebook.operators.publishing import ROW_COUNTS, version_sizes
-from ratebook.plans import archive, latest_prices, migrate
-from ratebook.queries.trial import trial_store
+from ratebook.plans import archive, latest_prices, migrate, quarantine, restore
+from ratebook.queries.trial import TRIAL_SIGNATURE, trial_store
 from ratebook.reports.mapping_health import current_source_prices
-from ratebook.schemas import SCHEMAS, VERSION_KEY
+from ratebook.schemas import PARAM_KEY, SCHEMAS, VERSION_KEY
 from ratebook.sources import xml
 from ratebook.sources.delimited import export_price_files
 from ratebook.sources.partitioned import PartitionedTable, period_name, range_upper_bound
@@ -43,6 +43,25 @@ def purge_old_versions(
     return version_sizes(moved).select(*VERSION_KEY, *ROW_COUNTS)
 
 
+def restore_card_versions(
+    spark: SparkSession,
+    folder: str,
+    restore_point: datetime = datetime(2025, 1, 1),
+    effective_at: datetime = datetime(2025, 7, 1),
+) -> DataFrame:
+    """Publish every changed card again as it stood at the restore point, and reset its draft."""
+    store = trial_store(spark, folder)
+    return restore.restore_card_versions(store, restore_point, effective_at, TRIAL_SIGNATURE)
+
+
+def quarantine_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the rows that belong to no card version to a quarantine; each with its reason."""
+    moved = quarantine.quarantine_orphans(trial_store(spark, folder))
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in moved.items())
+    keys = *VERSION_KEY, "zone_id", "entry_id", *PARAM_KEY
+    return union_all(named).select("table_name", "reason", *keys)
+
+
 def upsert_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the table of latest prices from published batches, then merge the pending ones in."""
     store = trial_store(spark, folder)
@@ -78,7 +97,7 @@ def export_xml(
     root = root or scratch_path(spark, "export")
     written = xml.export_xml(spark, open_tables(spark, folder), root, include, exclude)
     return union_all(
-        xml.read_xml(spark, path, SCHEMAS[name]).selectExpr(
+        xml.read_xml(spark, path, SCHEMAS[name], is_export=True).selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS n_rows",
             " + ".join(f"count({column})" for column in SCHEMAS[name].names) + " AS n_values",

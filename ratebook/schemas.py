@@ -103,6 +103,16 @@ KEPT_SCHEMAS = {
     "price_history": _LINES,
     "price_quarantine": _table(file_name=TEXT, line_no=ID, raw_line=TEXT, reason=TEXT),
     "publications": _table(batch_id=ID, card_id=ID, card_version=INT),
+    "card_traces": _table(
+        batch_id=ID,
+        card_id=ID,
+        status=INT,
+        card_action=TEXT,
+        card_version=INT,
+        valid_from=TIME,
+        new_version=INT,
+        traced_at=TIME,
+    ),
     "latest_prices": _table(
         service=TEXT, destination=TEXT, price=PRICE, batch_id=ID, effective_at=TIME
     ),
@@ -111,6 +121,7 @@ KEPT_SCHEMAS = {
 # The results and the state of the streams.
 STREAM_SCHEMAS = {
     "staged_lines": _table(file_name=TEXT, line_no=ID, service=TEXT, destination=TEXT, price=PRICE),
+    "seen_lines": _table(file_name=TEXT, line_no=ID, digest=TEXT),
     "line_deliveries": _table(file_name=TEXT, line_no=ID, n_rows=COUNT, first_arrival=TIME),
     "hourly_arrivals": _table(hour_start=TIME, file_name=TEXT, n_rows=COUNT, n_blank=COUNT),
     "line_requests": _table(
@@ -126,7 +137,7 @@ STREAM_SCHEMAS = {
 SCHEMAS = INPUT_SCHEMAS | KEPT_SCHEMAS | STREAM_SCHEMAS
 
 # What a load reports beside the rows that it stores.
-REACHED_CARDS = _table(batch_id=ID, card_id=ID, card_version=INT, valid_from=TIME, card_action=TEXT)
+AMBIGUOUS_CODES = _table(batch_id=ID, kind=TEXT, code=TEXT)
 REPRICED_PARAMS = _table(
     batch_id=ID,
     element_id=ID,

@@ -10,19 +10,43 @@ from ratebook.toolkit.combine import append_rows, union_all, upsert_rows, withou
 
 
 class Upsert(NamedTuple):
-    """Rows that take the place of all stored rows with the same key. Keys hold no nulls."""
+    """Rows that take the place of all stored rows with the same key. Keys hold no nulls.
+
+    removed: further keys, whose stored rows go without a replacement.
+    Draft elements and params name their card in an extra column `owner`.
+    """
 
     rows: DataFrame
     key: list[str]
+    removed: DataFrame | None = None
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        kept = table if self.removed is None else without_keys(table, self.removed, self.key)
+        return upsert_rows(kept, self.rows.drop("owner"), self.key)
 
 
 @dataclass(frozen=True)
 class Changes:
-    """Changes by table name. They apply in the order replace, upsert, append."""
+    """Changes by table name. Upserts apply before appends; a replaced table takes no upsert.
+
+    final: the tables whose appended rows will never change, such as those of published versions.
+    """
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     upsert: dict[str, Upsert] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
+    final: frozenset[str] = frozenset()
+
+    def __post_init__(self) -> None:
+        if both := self.replace.keys() & self.upsert.keys():
+            raise ValueError(f"{', '.join(sorted(both))} cannot be replaced and upserted at once.")
+
+    @classmethod
+    def publishing(
+        cls, added: dict[str, DataFrame], drafts: dict[str, Upsert] | None = None
+    ) -> "Changes":
+        """Add rows for good, and change the drafts beside them."""
+        return cls(upsert=drafts or {}, append=added, final=frozenset(added))
 
     @property
     def appended(self) -> Tables:
@@ -35,21 +59,23 @@ class Changes:
         def read(name: str) -> DataFrame:
             rows = self.replace[name] if name in self.replace else tables[name]
             if name in self.upsert:
-                rows = upsert_rows(rows, *self.upsert[name])
+                rows = self.upsert[name].applied_to(rows)
             return append_rows(rows, self.append[name]) if name in self.append else rows
 
         return Tables(read)
 
     def then(self, later: "Changes") -> "Changes":
-        """These changes followed by `later`, as one set. Neither may replace a table."""
-        if self.replace or later.replace:
-            raise ValueError("Only upserts and appends can be chained.")
+        """These changes followed by `later`, as one set. Neither may replace or remove rows."""
+        upserts = [*self.upsert.values(), *later.upsert.values()]
+        if self.replace or later.replace or any(one.removed is not None for one in upserts):
+            raise ValueError("Only plain upserts and appends can be chained.")
         upsert, append = dict(self.upsert), dict(self.append)
-        for name, (rows, key) in later.upsert.items():
+        for name, (rows, key, _) in later.upsert.items():
             merged = upsert_rows(upsert[name].rows, rows, key) if name in upsert else rows
             upsert[name] = Upsert(merged, key)
-            if name in append:
+            if name in append and name not in self.final:
                 append[name] = without_keys(append[name], rows, key)
         for name, rows in later.append.items():
             append[name] = union_all([append[name], rows]) if name in append else rows
-        return Changes(upsert=upsert, append=append)
+        open_to_change = (self.append.keys() - self.final) | (later.append.keys() - later.final)
+        return Changes(upsert=upsert, append=append, final=frozenset(append) - open_to_change)

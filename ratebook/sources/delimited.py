@@ -2,45 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators.price_files import FIELDS, parse_lines
 from ratebook.schemas import FILE_LINE
 from ratebook.sources.exports import export
-from ratebook.toolkit.scratch import materialize
+from ratebook.sources.text_files import read_lines
 
 
-def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under `folder`, as rows for price_inbox.
+def load_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the files under `folder`. Each file's first line is its header, whatever it says.
 
     Files are read as text, because Spark's CSV reader mends or skips some of the lines that must
-    be rejected. A large file is read in splits, and each split's lines are numbered on from the
-    splits before it. A file's modification time stands for its arrival.
+    be rejected.
     """
-    reader = spark.read.schema("raw_line string").options(lineSep="\n", recursiveFileLookup=True)
-    lines = reader.text(str(folder)).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at",
-        "raw_line",
-        "monotonically_increasing_id() AS row_id",
-    )
-    lines = materialize(lines, "text")
-    splits = lines.groupBy("file_path", "split").agg(
-        F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id")
-    )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = splits.withColumn("shift", last_line_no - F.col("last_row_id"))
-    return lines.join(shifts, ["file_path", "split"]).selectExpr(
-        "file_name", "row_id + shift AS line_no", "arrived_at", "raw_line"
-    )
-
-
-def load_delimited(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the files under `folder`. Each file's first line is its header, whatever it says."""
-    return parse_lines(read_price_files(spark, folder).where("line_no > 1").select(FILE_LINE))
+    return parse_lines(read_lines(spark, folder).where("line_no > 1").select(FILE_LINE))
 
 
 def export_price_files(prices: DataFrame, root: str) -> str:

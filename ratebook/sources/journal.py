@@ -1,6 +1,6 @@
-"""The rule behind every write: fill new folders first, then name them in one small file.
+"""The rule behind every write: fill new folders first, then name them in one small manifest.
 
-Nothing is overwritten or removed. A job that stops early leaves folders that no commit names,
+Nothing is overwritten or removed. A job that stops early leaves folders that no manifest names,
 and readers never see those.
 """
 
@@ -17,27 +17,27 @@ class ConcurrentCommitError(RuntimeError):
 
 
 class Journal:
-    """Numbered JSON files under `root/_commits`, of which the highest is the current state."""
+    """Numbered JSON manifests under `root/_commits`, of which the highest is the current state."""
 
-    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
-        """Open the journal at its last entry, or at the entry with this `number`."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.number = self._last_number() if number is None else number
+        self.number = self._last_number()
         self.state = {}
         if self.number:
             self.state = json.loads(files.read_text(spark, self._file(self.number)))
 
     def new_folder(self, name: str) -> str:
-        """An unused folder for the next commit, relative to the root.
+        """An unused folder, relative to the root.
 
-        Its parts read as the partition columns `commit_no` and `write_id`, so one scan can cover
-        the folders of many commits.
+        Its last step reads as the partition column `write_id`, so that one scan can cover the
+        partitions of many writes.
         """
-        return f"{name}/commit_no={self.number + 1}/write_id={uuid4().hex}"
+        return f"{name}/write_id={self.number + 1}-{uuid4().hex}"
 
     def path(self, folder: str) -> str:
-        return f"{self.root}/{folder}"
+        """The full path of a folder, which may be full already."""
+        return folder if ":/" in folder else f"{self.root}/{folder}"
 
     def commit(self, state: dict) -> None:
         try:

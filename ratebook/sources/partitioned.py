@@ -1,6 +1,8 @@
 """Tables laid out in one folder per range or period, so that readers open only what they need."""
 
+from collections.abc import Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from ratebook.sources.journal import Journal
 from ratebook.tables import empty_table
 from ratebook.toolkit import files
 
+# What Spark calls the folder of a null value.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+
 
 def range_upper_bound(value: str, first_bound: int, width: int) -> Column:
     """The exclusive end of a value's range: everything below `first_bound`, then even steps."""
@@ -33,16 +38,30 @@ class PartitionedTable:
         self._journal = Journal(spark, root)
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, all at once, and leave the others alone.
+        """Make `rows` the whole table."""
+        self._journal.commit({"schema": rows.schema.jsonValue(), "partitions": self._fill(rows)})
+
+    def replace_partitions(self, values: Iterable[str | int | None], rows: DataFrame) -> None:
+        """Put `rows` in the place of the named partitions, all at once, and leave the others alone.
+
+        A named partition without rows is emptied. A row outside them raises ValueError.
+        """
+        named = {f"{self.column}={_NULL if value in (None, '') else value}" for value in values}
+        written, stored = self._fill(rows), self._journal.state.get("partitions", {})
+        if others := set(map(unquote, written)) - named:
+            raise ValueError(f"Some rows belong to {', '.join(sorted(others))}.")
+        kept = {name: folder for name, folder in stored.items() if unquote(name) not in named}
+        self._journal.commit({"schema": rows.schema.jsonValue(), "partitions": kept | written})
+
+    def _fill(self, rows: DataFrame) -> dict[str, str]:
+        """Write a new folder, and name it for each partition that it holds.
 
         Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
         """
         folder = self._journal.new_folder("data")
         path = self._journal.path(folder)
         rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(path)
-        written = [name for name in files.list_names(self.spark, path) if "=" in name]
-        partitions = self._journal.state.get("partitions", {}) | dict.fromkeys(written, folder)
-        self._journal.commit({"schema": rows.schema.jsonValue(), "partitions": partitions})
+        return {name: folder for name in files.list_names(self.spark, path) if "=" in name}
 
     def read(self) -> DataFrame:
         """The whole table. A filter on the partition column skips the other folders."""
@@ -53,5 +72,5 @@ class PartitionedTable:
         if not paths:
             return empty_table(self.spark, schema)
         names = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add("commit_no", "long").add("write_id", "string"))
+        reader = self.spark.read.schema(schema.add("write_id", "string"))
         return reader.option("basePath", self._journal.path("data")).parquet(*paths).select(names)

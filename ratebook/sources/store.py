@@ -1,75 +1,90 @@
 """Parquet tables that change together or not at all.
 
-Publishing a card touches five tables, and repricing changes a few rows of the largest one. Plain
-Parquet has neither transactions nor updates. So a table is a list of folders that Spark writes: an
-append adds one, an upsert adds one whose keys hide older rows, and a single journal entry switches
-all tables at once.
-
-Each job needs its own `Store` object. Jobs that write different tables can run side by side. Of two
-that write the same table, the slower fails without having changed anything.
+Publishing a card touches five tables, and plain Parquet has no transactions. So Spark writes new
+folders, and one manifest, written last, lists the folders of every table. Reading a table is a
+plain scan of its folders. An update rewrites the buckets that it touches; see `layout`.
 """
 
 import logging
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, wraps
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook.schemas import INPUT_SCHEMAS, SCHEMAS
 from ratebook.sources.changes import Changes, Upsert
-from ratebook.sources.journal import ConcurrentCommitError, Journal
+from ratebook.sources.claims import claim
+from ratebook.sources.journal import Journal
+from ratebook.sources.layout import ANCESTORS, OWNERS, SETTLED, with_bucket
 from ratebook.tables import Tables, empty_table, scan_table
 from ratebook.toolkit import files
-from ratebook.toolkit.combine import hot_join
-from ratebook.toolkit.scratch import NO_MARKER, side_by_side
+from ratebook.toolkit.combine import union_all
+from ratebook.toolkit.scratch import NO_MARKER, materialize_measuring, side_by_side
 
 _log = logging.getLogger(__name__)
 
-# A table with more folders than this is rewritten, so that reading it does not get ever slower.
-MOST_UPSERTS, MOST_APPENDS = 64, 1024
+DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """Where the rows of one table lie.
+class _Table:
+    """A table's entry in the manifest.
 
-    origin: the folder of tables or the other store that it started from, if any.
-    origin_commit: the commit of that other store.
+    folders: each with its bucket, or None while its rows have not been sorted into buckets.
+    key: what the table is upserted by.
+    highest: for some id columns, a value that no row exceeds.
     """
 
     schema: dict
-    origin: str | None = None
-    origin_commit: int | None = None
-    appends: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    folders: dict[str, int | None] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    highest: dict[str, int] = field(default_factory=dict)
 
     @classmethod
-    def empty(cls, schema: StructType) -> "_Layout":
+    def empty(cls, schema: StructType) -> "_Table":
         return cls(schema.toNullable().jsonValue())
 
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
-    @property
-    def is_scattered(self) -> bool:
-        return len(self.upserts) > MOST_UPSERTS or len(self.appends) > MOST_APPENDS
+    def folders_of(self, buckets: Iterable[int | None]) -> list[str]:
+        wanted = set(buckets)
+        return [folder for folder, bucket in self.folders.items() if bucket in wanted]
+
+    def after(self, write: "_Write") -> "_Table":
+        kept = {name: at for name, at in self.folders.items() if name not in write.superseded}
+        ids = {name: max(old, write.highest.get(name) or 0) for name, old in self.highest.items()}
+        return replace(self, folders=kept | write.folders, highest=ids)
+
+
+class _Write(NamedTuple):
+    """New folders, the highest ids in them, and the folders whose place they take."""
+
+    folders: dict[str, int | None]
+    highest: dict[str, int | None]
+    superseded: frozenset[str] = frozenset()
 
 
 class Store:
-    """The tables under `root`, as of the last commit that this object has seen or made."""
+    """The tables under `root`, as of the last commit that this object has seen or made.
+
+    `n_buckets` counts only for a new store. Choose it so that one bucket of the drafts is quick to
+    rewrite. Each job needs its own object.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, commit_no: int | None = None):
-        """Open a store, which may be new. With `commit_no`, read it as it was at that commit."""
-        self.spark = spark
-        self._journal = Journal(spark, root, commit_no)
-        self.root = self._journal.root
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self.n_buckets = spark, files.qualified(spark, root), n_buckets
+        self._is_writer = False
+        self.refresh()
 
     def __contains__(self, name: str) -> bool:
-        return name in self._section("tables")
+        return name in self._tables
 
     @property
     def commit_no(self) -> int:
@@ -78,38 +93,53 @@ class Store:
 
     @property
     def table_names(self) -> list[str]:
-        return list(self._section("tables"))
+        return list(self._tables)
 
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
         self._journal = Journal(self.spark, self.root)
+        self.n_buckets = self._journal.state.get("n_buckets", self.n_buckets)
+        self._tables = {name: _Table(**table) for name, table in self._section("tables").items()}
+
+    @contextmanager
+    def writing(self, wait: bool = False) -> Iterator[None]:
+        """Be the only writer, starting from the last commit. See `claims.claim`."""
+        if self._is_writer:
+            yield
+            return
+        with claim(self.spark, self.root, wait):
+            self.refresh()
+            self._is_writer = True
+            try:
+                yield
+            finally:
+                self._is_writer = False
 
     def attach(self, origin: str, names: list[str] | None = None) -> "Store":
-        """Start from the tables of a folder or another store, without copying or changing them."""
-        other = Store(self.spark, origin)
-        if other.commit_no:
-            schemas = {name: layout.columns for name, layout in other._layouts().items()}
-        else:
-            found = files.list_names(self.spark, other.root)
-            schemas = {name: SCHEMAS[name] for name in INPUT_SCHEMAS if f"{name}.parquet" in found}
-        names = names or list(schemas)
-        if not names or not schemas.keys() >= set(names):
+        """Start from the files of a folder of tables or of a store, which are never changed."""
+        offered = Store(self.spark, origin)._as_unsorted_files()
+        names = names or list(offered)
+        if not names or not offered.keys() >= set(names):
             raise FileNotFoundError(f"{origin} lacks the tables to attach.")
         if taken := [name for name in names if name in self]:
             raise ValueError(f"The store already holds {', '.join(taken)}.")
-        attached = {
-            name: _Layout(schemas[name].jsonValue(), other.root, other.commit_no) for name in names
-        }
-        self._switch_to(attached)
+        self._switch_to(self._tables | {name: offered[name] for name in names})
         return self
 
     def tables(self) -> Tables:
         """The tables as they are now, whatever is committed later."""
-        return Tables(partial(self._read, self._layouts()))
+        known = {name: table.highest for name, table in self._tables.items()}
+        return Tables(partial(self._read, self._tables), known)
 
     def read(self, name: str) -> DataFrame:
         """A table by its name or by an alias."""
-        return self.tables()[self._section("aliases").get(name, name)]
+        return self._read(self._tables, self._section("aliases").get(name, name))
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The buckets of a table in which the owners of these rows lie. Reads `rows` once."""
+        table = self._tables.get(name) or _Table.empty(SCHEMAS[name])
+        buckets = self._with_bucket(name, table, rows).agg(F.collect_set("bucket")).first()[0]
+        return self._scan(table.columns, table.folders_of([None, *buckets]))
 
     def last_epoch(self, stream: str) -> int:
         """The last delivery of a stream that was committed, or -1."""
@@ -123,107 +153,152 @@ class Store:
         aliases: dict[str, str] | None = None,
     ) -> Changes:
         """Save changes, stream progress and aliases as one. Returns the changes as stored."""
-        layouts, stored = self.write_files(changes)
-        self._switch_to(layouts, epochs, aliases)
-        _log.info("Commit %d of %s changed %s", self.commit_no, self.root, list(layouts))
-        if scattered := [name for name, table in layouts.items() if table.is_scattered]:
-            self.compact(scattered)
+        tables, stored = self.write_files(changes)
+        self._switch_to(tables, epochs, aliases)
+        _log.info("Made commit %d of %s", self.commit_no, self.root)
         return stored
 
-    def compact(self, names: list[str]) -> None:
-        """Rewrite tables as one folder each, which spares readers the join with their upserts."""
-        self.commit(Changes(replace={name: self.read(name) for name in names}))
-
-    def write_files(self, changes: Changes) -> tuple[dict[str, _Layout], Changes]:
+    def write_files(self, changes: Changes) -> tuple[dict[str, _Table], Changes]:
         """The first half of a commit: write the rows where no reader looks yet.
 
-        Returns the new layout of each changed table, and the changes read back.
+        Returns the tables of the next manifest, and the changes read back.
         """
-        layouts, writes = self._layouts(), []
-
-        def add(name: str, rows: DataFrame, key: list[str] | None = None) -> None:
-            table = layouts.get(name) or _Layout.empty(SCHEMAS.get(name) or rows.schema)
-            folder = self._journal.new_folder(name)
-            if key is None:
-                layouts[name] = replace(table, appends=[*table.appends, folder])
-            elif table.key in ([], key):
-                layouts[name] = replace(table, upserts=[*table.upserts, folder], key=key)
-            else:
-                raise ValueError(f"{name} is upserted by {table.key}, not by {key}.")
-            writes.append(partial(self._write, rows, table.columns, folder))
-
-        for name, rows in changes.replace.items():
-            layouts.pop(name, None)
-            add(name, rows)
-        for name, (rows, key) in changes.upsert.items():
-            add(name, rows, key)
-        for name, rows in changes.append.items():
-            add(name, rows)
-        stored = iter(side_by_side(self.spark, *writes))
-        changed = [*changes.replace, *changes.upsert, *changes.append]
-        return {name: layouts[name] for name in changed}, Changes(
-            replace={name: next(stored) for name in changes.replace},
-            upsert={name: Upsert(next(stored), key) for name, (_, key) in changes.upsert.items()},
-            append={name: next(stored) for name in changes.append},
-        )
+        tables = self._ready_for(changes)
+        steps = [
+            *((name, self._write_plainly, rows) for name, rows in changes.replace.items()),
+            *((name, self._upsert, upsert) for name, upsert in changes.upsert.items()),
+            *(
+                (name, self._settle if name in changes.final else self._append, rows)
+                for name, rows in changes.append.items()
+            ),
+        ]
+        writes = [partial(write, name, tables[name], rows) for name, write, rows in steps]
+        done = side_by_side(self.spark, *writes)
+        for (name, _, _), (write, _) in zip(steps, done):
+            tables[name] = tables[name].after(write)
+        stored = (rows for _, rows in done)
+        kinds = changes.replace, changes.upsert, changes.append
+        return tables, Changes(*(dict(zip(names, stored)) for names in kinds), changes.final)
 
     def _section(self, name: str) -> dict:
         return self._journal.state.get(name, {})
 
-    def _layouts(self) -> dict[str, _Layout]:
-        return {name: _Layout(**table) for name, table in self._section("tables").items()}
-
     def _switch_to(
-        self, changed: dict[str, _Layout], epochs: dict | None = None, aliases: dict | None = None
+        self, tables: dict[str, _Table], epochs: dict | None = None, aliases: dict | None = None
     ) -> None:
-        """Write the journal entry. Other jobs' commits are taken in, unless they share a table."""
-        tables = {name: asdict(table) for name, table in changed.items()}
-        news = {"tables": tables, "epochs": epochs or {}, "aliases": aliases or {}}
-        seen = self._section("tables")
-        while True:
-            try:
-                self._journal.commit({part: self._section(part) | news[part] for part in news})
-                return
-            except ConcurrentCommitError:
-                self.refresh()
-                if any(self._section("tables").get(name) != seen.get(name) for name in changed):
-                    raise
-
-    def _write(self, rows: DataFrame, schema: StructType, folder: str) -> DataFrame:
-        path = self._journal.path(folder)
-        rows.select(schema.names).to(schema).write.options(**NO_MARKER).parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _scan(self, name: str, table: _Layout, folders: list[str]) -> DataFrame:
-        """The rows of these folders, each with the `commit_no` that wrote it."""
-        schema = table.columns.add("commit_no", "long")
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema.add("write_id", "string"))
-        reader = reader.option("basePath", self._journal.path(name))
-        return reader.parquet(*map(self._journal.path, folders)).drop("write_id")
-
-    def _first_rows(self, name: str, table: _Layout) -> DataFrame:
-        if table.origin_commit:
-            return Store(self.spark, table.origin, table.origin_commit).tables()[name]
-        return scan_table(self.spark, table.origin, name)
-
-    def _read(self, layouts: dict[str, _Layout], name: str) -> DataFrame:
-        if name not in layouts and name not in SCHEMAS:
+        manifest = {
+            "n_buckets": self.n_buckets,
+            "tables": {name: asdict(table) for name, table in tables.items()},
+            "epochs": self._section("epochs") | (epochs or {}),
+            "aliases": self._section("aliases") | (aliases or {}),
+        }
+        self._journal.commit(manifest)
+        self._tables = tables
+
+    def _as_unsorted_files(self) -> dict[str, _Table]:
+        if self.commit_no:
+            return {
+                name: _Table(table.schema, dict.fromkeys(map(self._journal.path, table.folders)))
+                for name, table in self._tables.items()
+            }
+        found = files.list_names(self.spark, self.root)
+        return {
+            name: _Table(schema.jsonValue(), {f"{self.root}/{name}.parquet": None})
+            for name, schema in INPUT_SCHEMAS.items()
+            if f"{name}.parquet" in found
+        }
+
+    def _ready_for(self, changes: Changes) -> dict[str, _Table]:
+        """The tables to write into: new and replaced ones empty, each upserted one with its key."""
+        tables = {name: old for name, old in self._tables.items() if name not in changes.replace}
+        upserted = {name: upsert.rows for name, upsert in changes.upsert.items()}
+        for name, rows in (changes.append | upserted | changes.replace).items():
+            if name not in tables:
+                tables[name] = _Table.empty(SCHEMAS.get(name) or rows.schema)
+        for name, (_, key, _) in changes.upsert.items():
+            if tables[name].key not in ([], key):
+                raise ValueError(f"{name} is upserted by {tables[name].key}, not by {key}.")
+            tables[name] = replace(tables[name], key=key)
+        # New parents may give stored rows another owner, so those must be sorted afresh.
+        renewed = changes.replace.keys() | changes.append.keys() - changes.final
+        for name in (name for name in tables if renewed & ANCESTORS.get(name, set())):
+            tables[name] = replace(tables[name], folders=dict.fromkeys(tables[name].folders))
+        return tables
+
+    def _read(self, tables: dict[str, _Table], name: str) -> DataFrame:
+        if name not in tables and name not in SCHEMAS:
             raise KeyError(f"No table {name} in {self.root}")
-        table = layouts.get(name) or _Layout.empty(SCHEMAS[name])
-        folders = table.appends + table.upserts
-        if table.origin and not folders:
-            return self._first_rows(name, table)
-        rows = self._scan(name, table, folders)
-        if table.origin:
-            rows = rows.union(self._first_rows(name, table).withColumn("commit_no", F.lit(0)))
-        if table.upserts:
-            upserted = self._scan(name, table, table.upserts)
-            newest = upserted.groupBy(table.key).agg(F.max("commit_no").alias("upserted_in"))
-            rows = hot_join(rows, newest, table.key, "left")
-            rows = rows.where("upserted_in IS NULL OR commit_no >= upserted_in")
-        return rows.drop("commit_no", "upserted_in")
+        table = tables.get(name) or _Table.empty(SCHEMAS[name])
+        return self._scan(table.columns, table.folders)
+
+    def _scan(self, schema: StructType, folders: Iterable[str], **options: str) -> DataFrame:
+        if paths := [self._journal.path(folder) for folder in folders]:
+            return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        return empty_table(self.spark, schema)
+
+    def _with_bucket(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+        return with_bucket(name, rows, table.key, self.tables(), self.n_buckets)
+
+    def _write(self, name: str, table: _Table, rows: DataFrame, *split: str) -> tuple[str, dict]:
+        """Fill a new folder. Returns it with the highest ids that went into it."""
+        folder, observation = self._journal.new_folder(name), Observation()
+        schema = table.columns.add(*split, "integer") if split else table.columns
+        rows = rows.select(schema.names).to(schema)
+        if table.highest:
+            rows = rows.observe(observation, *(F.max(name).alias(name) for name in table.highest))
+        rows.write.options(**NO_MARKER).partitionBy(*split).parquet(self._journal.path(folder))
+        return folder, observation.get if table.highest else {}
+
+    def _write_plainly(
+        self, name: str, table: _Table, rows: DataFrame, bucket: int | None = None
+    ) -> tuple[_Write, DataFrame]:
+        folder, highest = self._write(name, table, rows)
+        return _Write({folder: bucket}, highest), self._scan(table.columns, [folder])
+
+    def _write_buckets(self, name: str, table: _Table, rows: DataFrame) -> _Write:
+        folder, highest = self._write(name, table, rows.hint("rebalance", "bucket"), "bucket")
+        parts = files.list_names(self.spark, self._journal.path(folder))
+        buckets = [part.removeprefix("bucket=") for part in parts if part.startswith("bucket=")]
+        return _Write({f"{folder}/bucket={bucket}": int(bucket) for bucket in buckets}, highest)
+
+    def _settle(self, name: str, table: _Table, rows: DataFrame) -> tuple[_Write, DataFrame]:
+        return self._write_plainly(name, table, rows, SETTLED)
+
+    def _append(self, name: str, table: _Table, rows: DataFrame) -> tuple[_Write, DataFrame]:
+        """Rows go straight to their buckets if the rest of the table lies in buckets."""
+        if name in ANCESTORS or not (name in OWNERS or table.key) or table.folders_of([None]):
+            return self._write_plainly(name, table, rows)
+        write = self._write_buckets(name, table, self._with_bucket(name, table, rows))
+        return write, self._scan(table.columns, write.folders)
+
+    def _upsert(self, name: str, table: _Table, upsert: Upsert) -> tuple[_Write, Upsert]:
+        """Rewrite the touched buckets. The first upsert also sorts the rest into buckets."""
+        keys = [upsert.rows.withColumn("is_new", F.lit(True)), upsert.removed]
+        keys = self._with_bucket(name, table, union_all(rows for rows in keys if rows is not None))
+        keys, touched = materialize_measuring(keys, "upsert", "collect_set(bucket)")
+        new_rows = keys.where("is_new")
+        stored = upsert._replace(rows=new_rows.select(upsert.rows.columns))
+        if not touched:
+            return _Write({}, {}), stored
+        unsorted, in_buckets = table.folders_of([None]), table.folders_of(touched)
+        with_folder = table.columns.add("write_id", "string").add("bucket", "integer")
+        old_rows = [self._scan(with_folder, in_buckets, basePath=self._journal.path(name))]
+        if unsorted:
+            old_rows.append(self._with_bucket(name, table, self._scan(table.columns, unsorted)))
+        kept = union_all(old_rows).join(keys.select(table.key), table.key, "anti")
+        write = self._write_buckets(name, table, union_all([kept, new_rows]))
+        return write._replace(superseded=frozenset(unsorted + in_buckets)), stored
+
+
+def sole_writer(job: Callable) -> Callable:
+    """Let a job hold the store, its first argument, from before its first read to its end."""
+
+    @wraps(job)
+    def run(store: Store, *arguments, **options):
+        with store.writing():
+            return job(store, *arguments, **options)
+
+    return run
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:

@@ -11,7 +11,7 @@ from ratebook.functions.text import empty_as_null
 from ratebook.schemas import SCHEMAS
 from ratebook.sources.changes import Changes
 from ratebook.sources.exports import export, exported_folders
-from ratebook.sources.store import Store
+from ratebook.sources.store import Store, sole_writer
 from ratebook.tables import Tables
 
 _FORMAT = {
@@ -55,10 +55,13 @@ def write_xml(rows: DataFrame, folder: str) -> None:
     writer.options(**_FORMAT).xml(folder)
 
 
-def read_xml(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a folder of XML files. A value that does not fit its column fails the job."""
+def read_xml(spark: SparkSession, folder: str, schema: StructType, is_export: bool) -> DataFrame:
+    """Read a folder of XML files. A value that does not fit its column fails the job.
+
+    Only in an export of this library does the hexadecimal marker mean anything.
+    """
     reader = spark.read.schema(schema).options(ignoreSurroundingSpaces=False, mode="FAILFAST")
-    return _on_texts(reader.options(**_FORMAT).xml(folder), _decode)
+    return _on_texts(reader.options(**_FORMAT).xml(folder), _decode if is_export else empty_as_null)
 
 
 def export_xml(
@@ -73,6 +76,7 @@ def export_xml(
     return export(spark, root, writers)
 
 
+@sole_writer
 def import_xml(
     store: Store, root: str, include: Iterable[str], exclude: Iterable[str] = ()
 ) -> list[str]:
@@ -80,10 +84,9 @@ def import_xml(
 
     `root` is an export, or any folder with a subfolder of XML files for each table.
     """
-    folders = exported_folders(store.spark, root)
-    imported = {
-        name: read_xml(store.spark, folders[name] if folders else f"{root}/{name}", SCHEMAS[name])
-        for name in selected(include, exclude)
-    }
+    exported, imported = exported_folders(store.spark, root), {}
+    for name in selected(include, exclude):
+        folder = exported[name] if exported else f"{root}/{name}"
+        imported[name] = read_xml(store.spark, folder, SCHEMAS[name], is_export=bool(exported))
     store.commit(Changes(replace=imported))
     return list(imported)

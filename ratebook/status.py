@@ -15,10 +15,12 @@ class Status(IntEnum):
     PUBLISHED = 100
 
 
-# A batch ends with the first of these that applies to it.
+# A batch ends with the first of these that applies to it. A strict load leaves a batch that it
+# refuses as validated, before any look at the catalog.
 PRECEDENCE = [
     Status.UNMAPPED,
     Status.TWO_PRICES,
+    Status.VALIDATED,
     Status.DRAFT_DIFFERS,
     Status.BACKDATED,
     Status.NO_CARD,
@@ -34,6 +36,7 @@ REASONS = {
     Status.NO_DRAFT: "A card has no draft, or the batch has no effective time.",
     Status.NO_CARD: "The batch reaches no card.",
 }
+AMBIGUITY_REASON = "A package, service or usage code stands for several ids."
 
 WAITING = [Status.PENDING, Status.VALIDATED]
 REJECTED = list(REASONS)

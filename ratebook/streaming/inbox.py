@@ -14,29 +14,46 @@ from ratebook.toolkit.scratch import materialize
 
 
 def stage_lines(inbox: DataFrame, store: Store, options: StreamOptions = DRAIN) -> StreamingQuery:
-    """Append each file line, once, to `staged_lines` or to the quarantine."""
+    """Append each file line, once, to `staged_lines` or to the quarantine.
 
-    def changes_for(lines: DataFrame) -> Changes:
-        parsed = materialize(parse_lines(lines), "parsed", store.spark)
+    A line may come again at any time. Its digest is kept in `seen_lines`, not in Spark's state, and
+    a delivery reads only the buckets of its own files.
+    """
+
+    def changes_for(arrived: DataFrame) -> Changes:
+        lines = file_lines(arrived).withColumn("digest", F.sha2("raw_line", 256))
+        lines = materialize(lines, "lines", store.spark)
+        seen = store.read_near("seen_lines", lines)
+        parsed = materialize(parse_lines(lines.join(seen, seen.columns, "anti")), "parsed")
         good, bad = accepted(parsed), newly_rejected(parsed, store)
-        return Changes(append={"staged_lines": good, "price_quarantine": bad})
+        return Changes(append={"staged_lines": good, "price_quarantine": bad, "seen_lines": parsed})
 
     save = commit_once(store, "staged_lines", changes_for)
-    return start(file_lines(inbox), store, "staged_lines", save, options)
+    return start(inbox, store, "staged_lines", save, options)
 
 
 def track_files(inbox: DataFrame, store: Store, options: StreamOptions = DRAIN) -> StreamingQuery:
-    """Tally the deliveries of every line number of every file, for `file_completeness`."""
-    key = ["file_name", "line_no"]
-    tally = inbox.where("line_no >= 1").groupBy(key)
-    tally = tally.agg(F.count("*").alias("n_rows"), F.min("arrived_at").alias("first_arrival"))
-    return keep_tally(tally, store, "line_deliveries", key, options)
+    """Tally the deliveries of every line number of every file, for `file_completeness`.
+
+    Counts add up and minima combine, so a delivery appends its own tally and reads nothing.
+    """
+
+    def changes_for(arrived: DataFrame) -> Changes:
+        tally = arrived.groupBy("file_name", "line_no").agg(
+            F.count("*").alias("n_rows"), F.min("arrived_at").alias("first_arrival")
+        )
+        return Changes(append={"line_deliveries": tally})
+
+    save = commit_once(store, "line_deliveries", changes_for)
+    return start(inbox.where("line_no >= 1"), store, "line_deliveries", save, options)
 
 
 def file_completeness(store: Store) -> DataFrame:
     """Per file so far: its last line number, its holes, its repeats and when it last grew."""
     return (
         store.read("line_deliveries")
+        .groupBy("file_name", "line_no")
+        .agg(F.sum("n_rows").alias("n_rows"), F.min("first_arrival").alias("first_arrival"))
         .groupBy("file_name")
         .agg(
             F.max("line_no").alias("last_line_no"),

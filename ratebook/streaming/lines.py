@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratebook.operators.batches import lines_of
 from ratebook.operators.validation import batch_verdicts, price_requests
 from ratebook.plans.latest_prices import dated_prices, newer_prices
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.sources.store import Store
 from ratebook.status import WAITING, Status
 from ratebook.streaming.runner import DRAIN, StreamOptions, commit_once, start
-from ratebook.toolkit.combine import hot_join, union_all, with_keys
+from ratebook.toolkit.combine import union_all, with_keys, without_keys
 from ratebook.toolkit.scratch import materialize
 
 
@@ -20,13 +21,14 @@ def validate_lines(
     """Keep `batch_verdicts` up to date: each batch's status by the lines that have come so far.
 
     The state is the table `line_requests`, with a line count and a price range per source key.
-    A delivery judges only the batches that it adds to. Keeping the state in the store leaves the
-    join with the mapping to adaptive execution, which Spark turns off in stateful queries.
+    A delivery judges only the batches that it adds to, and reads only their buckets. Keeping the
+    state in the store leaves the join with the mapping to adaptive execution, which Spark turns off
+    in stateful queries.
     """
 
     def changes_for(arrived: DataFrame) -> Changes:
         fresh = materialize(price_requests(arrived), "requests", store.spark)
-        earlier = with_keys(store.read("line_requests"), fresh, ["batch_id"])
+        earlier = with_keys(store.read_near("line_requests", fresh), fresh, ["batch_id"])
         verdicts = batch_verdicts(union_all([earlier, fresh]), store.read("price_mapping"))
         return Changes(
             upsert={"batch_verdicts": Upsert(verdicts, ["batch_id"])},
@@ -44,7 +46,8 @@ def keep_latest_prices(
 
     A line counts once its batch has arrived, if that batch is dated and not rejected. A line may
     wait for any length of time, so a stream-stream join would keep every line for ever. Here a
-    line stays in `waiting_lines` only until its batch is in `arrived_batches`.
+    line stays in `waiting_lines` only until its batch is in `arrived_batches`. A delivery touches
+    only the buckets of the batches and names in it.
     """
     date = F.when(F.col("status").isin(*WAITING, Status.PUBLISHED), F.col("effective_at"))
     records = batches.select("batch_id", date.alias("effective_at"))
@@ -54,13 +57,14 @@ def keep_latest_prices(
         arrived = materialize(arrived, "arrived", store.spark)
         new_records = arrived.where("price IS NULL").select(records.columns)
         new_lines = arrived.where("price IS NOT NULL").select(priced.columns)
-        known = store.read("arrived_batches").unionByName(new_records)
-        waiting = store.read("waiting_lines").unionByName(new_lines)
-        dated = dated_prices(waiting, known.where("effective_at IS NOT NULL"))
+        known = store.read_near("arrived_batches", new_lines).unionByName(new_records)
+        released = lines_of(store.read_near("waiting_lines", new_records), new_records)
+        dated = dated_prices(released.unionByName(new_lines), known.dropna())
+        leaving = Upsert(released.limit(0), ["batch_id"], released.select("batch_id").distinct())
+        early = without_keys(new_lines, known, ["batch_id"])
         return Changes(
-            replace={"waiting_lines": hot_join(waiting, known, "batch_id", "anti")},
-            upsert={"latest_prices": newer_prices(store, dated)},
-            append={"arrived_batches": new_records},
+            upsert={"latest_prices": newer_prices(store, dated), "waiting_lines": leaving},
+            append={"arrived_batches": new_records, "waiting_lines": early},
         )
 
     save = commit_once(store, "latest_prices", changes_for)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratebook.schemas import SCHEMAS
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.sources.store import Store
-from ratebook.toolkit.scratch import short_lived_scratch
+from ratebook.toolkit.scratch import materialize, short_lived_scratch
 
 
 class StreamOptions(NamedTuple):
@@ -51,12 +51,12 @@ def start(
     """Hand each delivery of `rows` and its epoch to `save`, resuming from the store's checkpoint.
 
     After a stop Spark may repeat the last delivery, so `save` must be idempotent. There is no
-    watermark, because no row may be dropped for being late.
+    watermark, because no row may be dropped for being late. A delivery waits until no other job
+    writes to the store, so several streams can share one.
     """
 
     def save_and_tidy_up(delivery: DataFrame, epoch: int) -> None:
-        with short_lived_scratch(store.spark):
-            store.refresh()
+        with store.writing(wait=True), short_lived_scratch(store.spark):
             save(delivery, epoch)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
@@ -91,5 +91,8 @@ def keep_tally(
     tally: DataFrame, store: Store, table: str, key: Sequence[str], options: StreamOptions
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table. Each delivery writes only the groups it changed."""
-    save = commit_once(store, table, lambda rows: Changes(upsert={table: Upsert(rows, list(key))}))
-    return start(tally, store, table, save, options, "update")
+
+    def changes_for(groups: DataFrame) -> Changes:
+        return Changes(upsert={table: Upsert(materialize(groups, table, store.spark), list(key))})
+
+    return start(tally, store, table, commit_once(store, table, changes_for), options, "update")

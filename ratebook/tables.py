@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook.schemas import SCHEMAS
+from ratebook.toolkit.combine import union_all
 
 
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,11 +38,22 @@ class Tables:
     card_elements: DataFrame
     card_params: DataFrame
     publications: DataFrame
+    card_traces: DataFrame
 
-    def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+    def __init__(self, read: Callable[[str], DataFrame], highest: dict[str, dict] | None = None):
+        """`highest` holds what is known of each table's ids, and takes in what is found out."""
+        self._read, self._highest = read, highest or {}
         self._opened: dict[str, DataFrame] = {}
 
+    def highest(self, column: str, *names: str) -> int:
+        """A value, at least 0, that no id in this column of these tables exceeds."""
+        known = {name: self._highest.setdefault(name, {}) for name in names}
+        if unknown := [name for name in names if column not in known[name]]:
+            ids = union_all(self[name].select(F.col(column).alias(name)) for name in unknown)
+            for name, largest in zip(unknown, ids.agg(*map(F.max, unknown)).first()):
+                known[name][column] = max(largest or 0, 0)
+        return max(ids[column] for ids in known.values())
+
     def replacing(self, **others: DataFrame) -> "Tables":
         return Tables(lambda name: others[name] if name in others else self[name])
 

@@ -30,6 +30,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+def modification_times(spark: SparkSession, folder: str) -> list[float]:
+    """When each file in a folder was last written, in seconds."""
+    system, located = _locate(spark, folder)
+    return [entry.getModificationTime() / 1000 for entry in system.listStatus(located)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file anew, which also works where times cannot be set."""
+    system, located = _locate(spark, path)
+    system.create(located, True).close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     stream = system.open(located)
@@ -74,3 +86,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield made.toString()
     finally:
         system.delete(made, True)
+
+
+@contextmanager
+def temporary_file(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new empty file under `parent` that goes away when the block ends."""
+    path = f"{parent}/{uuid4().hex}"
+    system, made = _locate(spark, path)
+    system.create(made, False).close()
+    try:
+        yield path
+    finally:
+        system.delete(made, False)

@@ -51,8 +51,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def assert_matches_statement(rows: DataFrame, statement: str, folder: str) -> None:
     """Compare a result with what DuckDB makes of the statement, which must give some rows."""
     with duckdb.connect(config=_DUCKDB_LIMITS) as database:
-        for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         stated = database.sql(statement)
         assert sorted(stated.columns) == sorted(rows.columns)
         expected = database.sql(f"SELECT {', '.join(rows.columns)} FROM ({statement})").fetchall()

@@ -28,6 +28,7 @@ class Outcome:
     status: int = 0
     flags: dict = field(default_factory=dict)
     trace: list = field(default_factory=list)
+    cards: list = field(default_factory=list)
     counts: Counter = field(default_factory=Counter)
 
 
@@ -106,7 +107,7 @@ class Catalog:
                 if row["tier"] in (0, tier):
                     yield place, tier, params
 
-    def load(self, statuses=(0,), order_by="effective_at", check_mapping=True):
+    def load(self, statuses=(0,), order_by="effective_at", check_mapping=True, strict=False):
         queue = [batch for batch in self.batches if batch["status"] in statuses]
         queue.sort(key=lambda batch: (batch[order_by] or datetime.max, batch["batch_id"]))
         for batch in queue:
@@ -115,6 +116,8 @@ class Catalog:
             outcome.flags = dict.fromkeys(map(source_key, lines))
             if check_mapping:
                 self.check_mapping(lines, outcome)
+            if strict and not outcome.status:
+                self.check_codes(lines, outcome)
             if not outcome.status:
                 self.apply(batch, lines, outcome)
         return self
@@ -133,6 +136,12 @@ class Catalog:
                 outcome.status = 40
                 outcome.flags |= dict.fromkeys(map(source_key, sharing), 40)
 
+    def check_codes(self, lines, outcome):
+        rows = [row for line in lines for row in self.mapping[source_key(line)]]
+        codes = {(k, row[f"{k}_code"]) for row in rows for k in ("package", "service", "usage")}
+        outcome.counts["ambiguous"] = sum(len(self.ids(*code)) > 1 for code in codes)
+        outcome.status = 2 if outcome.counts["ambiguous"] else 0
+
     def apply(self, batch, lines, outcome):
         when = batch["effective_at"]
         paths = [
@@ -148,6 +157,10 @@ class Catalog:
             f"{card}|{'ERR' if card in late else 'ADD'}|{date.date() if date else ''}"
             for card, date in sorted(dates.items())
         ]
+        outcome.cards = [
+            (card, "ERR" if card in late else "ADD", self.latest(card)["card_version"], date)
+            for card, date in dates.items()
+        ]
         live = {card: self.live_cells(card) for card in linked}
         draft = {card: self.cells(self.entries[card, 0], True) for card in linked}
 
@@ -261,3 +274,11 @@ class Catalog:
             for batch_id, outcome in self.outcomes.items()
             if outcome.status not in (10, 40)
         ]
+
+    def card_trace_rows(self):
+        return [
+            (batch_id, card, one.status, action, n, date, n + 1 if one.status == 100 else None)
+            for batch_id, one in self.outcomes.items()
+            for card, action, n, date in one.cards
+            if one.status not in (10, 40)
+        ]

@@ -1,4 +1,4 @@
-"""Cutting a large catalog down to a queue's cards changes no result."""
+"""Cutting the catalog down to a queue's cards changes no result."""
 
 import pytest
 
@@ -11,16 +11,8 @@ from tests.support.compare import assert_matches_statement, assert_same_rows
 from tests.support.one_by_one import Catalog
 
 
-@pytest.fixture(autouse=True)
-def always_cut(monkeypatch):
-    monkeypatch.setattr(excerpt, "LARGE_CATALOG_BYTES", 0)
-    monkeypatch.setattr(excerpt, "LARGEST_SHARE", 2)
-
-
-def test_only_a_short_queue_gets_an_excerpt(spark, folder, monkeypatch):
-    monkeypatch.setattr(excerpt, "LARGEST_SHARE", 0.3)
+def test_a_short_queue_gets_a_small_excerpt(spark, folder):
     tables = open_tables(spark, folder)
-    assert excerpt.excerpt_for(tables.price_batches, tables) is tables
     cut = excerpt.excerpt_for(tables.price_batches.where("status = 20"), tables)
     assert 0 < cut.card_params.count() < tables.card_params.count() / 2
 

@@ -63,6 +63,11 @@ def test_trace(run, expected):
         assert (row.error_text == row.cards_text) == (row.status == Status.PUBLISHED)
 
 
+def test_the_store_alone_holds_the_trace_of_each_card(run, expected):
+    stored = run.after.card_traces.where("status != 40").drop("traced_at")
+    assert_same_rows(stored, expected.card_trace_rows())
+
+
 def test_stored_params_change_only_where_batches_repriced_them(run, expected):
     now = run.after.card_params.selectExpr(*PARAM_KEY, "param_value AS new_value")
     pairs = run.before.card_params.join(now, PARAM_KEY, "left")
@@ -107,3 +112,4 @@ def test_other_batches_and_their_lines_stay_as_they_are(run):
 def test_a_second_run_finds_nothing_to_do(run):
     assert load_reports.change_counts(load_pending(run.store)).isEmpty()
     assert run.store.read("card_versions").count() == run.after.card_versions.count()
+    assert run.store.read("card_traces").count() == run.after.card_traces.count()

@@ -9,25 +9,47 @@ from xml.etree import ElementTree
 
 import pytest
 
-from ratebook.plans.ingest import bulk_load
+from ratebook import open_tables
+from ratebook.plans.ingest import bulk_load, ingest_inbox, receive_files
+from ratebook.queries import upkeep
 from ratebook.sources import xml
-from ratebook.sources.delimited import export_price_files, load_delimited, read_price_files
+from ratebook.sources.delimited import export_price_files, load_delimited
 from ratebook.sources.exports import exported_folders
 from ratebook.sources.jdbc import DatabaseTable, copy_table
 from ratebook.sources.partitioned import PartitionedTable, period_name, range_upper_bound
+from ratebook.sources.text_files import read_lines
 from tests.support.compare import assert_same_rows, frame
-from tests.support.settings import settings
 
 # Made-up names with everything that a file format might trip over.
 NAMES = ["Côte d'Ivoire", " padded ", "a;b", 'say "hi"', "<A & B>", "back\\slash", "#1", "e\u0301"]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    expected = [(name, n, f"line {n} of {name}") for name in ("a", "b") for n in range(1, 300)]
-    for name in ("a", "b"):
-        (tmp_path / name).write_text("\n".join(row[2] for row in expected if row[0] == name))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert_same_rows(read_price_files(spark, tmp_path).drop("arrived_at"), expected)
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, split_bytes):
+    texts = ["\ufeffmarked", "", "é\r", "a\u2028b\x0bc", ""]
+    texts += [f"line {n}" for n in range(split_bytes)]
+    (tmp_path / "ended").write_text("\n".join(texts) + "\n", encoding="utf-8")
+    (tmp_path / "open.gz").write_text("\n".join(texts), encoding="utf-8")
+    (tmp_path / "empty").touch()
+    expected = [(name, *line) for name in ("ended", "open.gz") for line in enumerate(texts, 1)]
+    assert_same_rows(read_lines(spark, tmp_path, split_bytes).drop("arrived_at"), expected)
+
+
+def test_each_file_is_received_once_under_its_own_path(empty_store, tmp_path):
+    names = ["a/rates.csv", "b/rates.csv", "Côte d.csv", "5%20+[x].csv", "_a.csv", ".k=v/.b.csv"]
+    for name in names:
+        (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "drop" / name).write_text("header\ncalls;Peru;1\n")
+    received = receive_files(empty_store, str(tmp_path / "drop"))
+    assert_same_rows(received.select("file_name"), [(name,) for name in names * 2])
+    batches = ingest_inbox(empty_store).select("file_name", "n_staged")
+    assert_same_rows(batches, [(name, 1) for name in names])
+    assert receive_files(empty_store, str(tmp_path / "drop")).isEmpty()
+
+    (tmp_path / "drop" / "_a.csv").write_text("edited\nedited\ngrown")
+    when = datetime(2025, 7, 1)
+    grown = receive_files(empty_store, str(tmp_path / "drop"), when)
+    assert_same_rows(grown, [("_a.csv", 3, when, "grown")])
 
 
 def test_exported_prices_read_back_unchanged(spark, tmp_path):
@@ -66,6 +88,14 @@ def test_xml_keeps_every_value(spark, store_of, empty_store, tmp_path):
     assert_same_rows(imported, [(text or None, when) for text in texts * 2])
 
 
+def test_foreign_xml_is_taken_as_it_stands(empty_store, tmp_path):
+    (tmp_path / "xml" / "catalog_codes").mkdir(parents=True)
+    content = "<rows><row><code>utf8-hex:41</code></row></rows>"
+    (tmp_path / "xml" / "catalog_codes" / "codes.xml").write_text(content)
+    xml.import_xml(empty_store, str(tmp_path / "xml"), ["catalog_codes"])
+    assert_same_rows(empty_store.read("catalog_codes"), [(None, None, "utf8-hex:41")])
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """Tables of an in-memory database inside this JVM."""
@@ -85,6 +115,13 @@ def test_a_database_copy_is_exact_however_it_is_cut(spark, database):
         copy_table(spark, source, database("SOURCE_ROWS"), "id", 2)
 
 
+def test_segments_stay_even_with_strided_and_far_off_keys(spark, database):
+    table = database("strided_rows")
+    table.fill(frame(spark, "id long", [(n,) for n in [*range(0, 3600, 6), 10**15]]), segments=1)
+    sizes = table.read(spark, "id", 6).selectExpr("spark_partition_id() AS part").groupBy("part")
+    assert all(80 < segment["count"] < 120 for segment in sizes.count().collect())
+
+
 def test_rewriting_one_partition_leaves_the_others(spark, tmp_path):
     def table():
         return PartitionedTable(spark, str(tmp_path), "period")
@@ -92,7 +129,7 @@ def test_rewriting_one_partition_leaves_the_others(spark, tmp_path):
     schema = "n int, period string"
     table().write(frame(spark, schema, [(1, "2025-01"), (1, "2025-01"), (2, "later"), (3, None)]))
     files_before = set(table().read().inputFiles())
-    table().write(frame(spark, schema, [(4, "later")]))
+    table().replace_partitions(["later"], frame(spark, schema, [(4, "later")]))
     assert_same_rows(table().read(), [(1, "2025-01"), (1, "2025-01"), (4, "later"), (3, None)])
     assert len(files_before & set(table().read().inputFiles())) == 2
 
@@ -101,6 +138,31 @@ def test_rewriting_one_partition_leaves_the_others(spark, tmp_path):
     assert_same_rows(table().read().where("period = 'later'"), [(4, "later")])
 
 
+def test_a_named_partition_can_be_emptied_and_no_other_be_written(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "period")
+    rows = frame(spark, "n int, period string", [(1, "a/b"), (2, "later"), (3, None)])
+    table.write(rows)
+    with pytest.raises(ValueError, match="period=later"):
+        table.replace_partitions(["a/b", None], rows)
+    table.replace_partitions(["a/b", None], rows.limit(0))
+    assert_same_rows(table.read(), [(2, "later")])
+
+
+def test_a_second_write_with_a_moved_bound_holds_every_line_once(spark, folder, tmp_path):
+    root, n_lines = str(tmp_path), open_tables(spark, folder).price_lines.count()
+    upkeep.write_date_partitioned(spark, folder, root)
+    periods = upkeep.write_date_partitioned(spark, folder, root, datetime(2026, 7, 1)).collect()
+    assert sum(period.n_rows for period in periods) == n_lines
+
+
+def test_a_range_that_lost_its_rows_is_gone_after_a_second_write(spark, store_of, tmp_path):
+    entries = [{"entry_id": n, "card_id": 1, "card_version": n} for n in (1, 2, 3)]
+    for kept in (entries, entries[::2]):
+        store = store_of({"card_entries": kept})
+        ranges = upkeep.write_range_partitioned(spark, store.root, str(tmp_path))
+    assert_same_rows(ranges.select("upper_bound", "n_rows"), [(2, 1), (4, 1)])
+
+
 def test_range_and_period_bounds_are_exclusive(spark):
     values = frame(spark, "n int", [(-7,), (9,), (10,), (14,), (15,), (None,)])
     bounds = values.select("n", range_upper_bound("n", first_bound=10, width=5))

@@ -1,17 +1,22 @@
 """Tables change together or not at all."""
 
+import os
+import time
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook import Store, open_tables
-from ratebook.sources import store as store_module
+from ratebook import Store, apply_batches, load_pending, open_tables, validate_pending
+from ratebook.plans.archive import compact
+from ratebook.sources import claims
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.sources.journal import ConcurrentCommitError
 from ratebook.toolkit.scratch import materialize, short_lived_scratch, side_by_side
+from tests.support.cases import APRIL, Cases
 from tests.support.compare import assert_same_rows, frame
+from tests.support.settings import NO_BROADCAST, plan_of, settings
 
 
 @pytest.fixture
@@ -29,7 +34,7 @@ def upsert(new_rows):
     return Changes(upsert={"notes": Upsert(new_rows, ["id"])})
 
 
-def test_an_upsert_hides_older_rows_but_not_later_ones(spark, store, rows):
+def test_an_upsert_replaces_older_rows_but_not_later_ones(spark, store, rows):
     store.commit(upsert(rows((1, "new"), (3, "added"))))
     store.commit(Changes(append={"notes": rows((1, "later"))}))
     expected = [(1, "new"), (1, "later"), (2, "b"), (3, "added"), (None, "c")]
@@ -58,35 +63,94 @@ def test_readers_keep_the_state_that_they_opened(spark, store, rows):
     opened = store.tables()
     store.commit(Changes(replace={"notes": rows((9, "z"))}))
     assert opened["notes"].count() == 4
-    assert Store(spark, store.root, commit_no=1).read("notes").count() == 4
+    assert Store(spark, store.root).read("notes").count() == 1
 
 
-def test_of_two_jobs_on_one_table_the_slower_fails(spark, store, rows):
+def test_keys_can_be_removed_without_a_replacement(store, rows):
+    store.commit(Changes(upsert={"notes": Upsert(rows((3, "c")), ["id"], rows((1, None)))}))
+    assert_same_rows(store.read("notes"), [(2, "b"), (3, "c"), (None, "c")])
+
+
+def test_a_commit_on_top_of_an_outdated_state_fails(spark, store, rows):
     slower = Store(spark, store.root)
     store.commit(upsert(rows((2, "faster"))))
     with pytest.raises(ConcurrentCommitError):
         slower.commit(upsert(rows((2, "slower"))))
-    assert_same_rows(slower.read("notes").where("id = 2"), [(2, "faster")])
+    assert_same_rows(Store(spark, store.root).read("notes").where("id = 2"), [(2, "faster")])
 
 
-def test_jobs_on_different_tables_both_commit(spark, store, rows):
+def test_a_second_writer_is_refused_before_it_starts(spark, store, rows):
     other = Store(spark, store.root)
-    store.commit(upsert(rows((2, "new"))), epochs={"one": 3})
-    other.commit(Changes(append={"more": rows((7, "g"))}), epochs={"two": 0})
+    with store.writing():
+        with pytest.raises(claims.StoreBusyError):
+            validate_pending(other)
+        store.commit(upsert(rows((2, "new"))), epochs={"one": 3})
+    with other.writing():
+        other.commit(Changes(append={"more": rows((7, "g"))}), epochs={"two": 0})
     both = Store(spark, store.root)
     assert (both.last_epoch("one"), both.last_epoch("two"), both.last_epoch("none")) == (3, 0, -1)
     assert_same_rows(both.read("notes").where("id = 2"), [(2, "new")])
     assert_same_rows(both.read("more"), [(7, "g")])
 
 
-def test_many_upserts_are_folded_into_one_folder(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MOST_UPSERTS", 1)
+def test_a_claim_lasts_while_its_job_lives_and_no_longer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(claims, "RENEW_SECONDS", 0.05)
+    (tmp_path / "_writers").mkdir()
+    killed = tmp_path / "_writers" / "killed"
+    killed.touch()
+    os.utime(killed, (0, 0))
+    with claims.claim(spark, str(tmp_path)):
+        (own,) = set(killed.parent.glob("[!.]*")) - {killed}
+        os.utime(own, (0, 0))
+        time.sleep(1)
+        with pytest.raises(claims.StoreBusyError), claims.claim(spark, str(tmp_path)):
+            pass
+    assert list(killed.parent.iterdir()) == [killed]
+
+
+def test_compacting_gathers_a_table_in_one_folder(store, rows):
     for note in ("x", "y"):
         store.commit(upsert(rows((1, note))))
+    compact(store, ["notes"])
     assert_same_rows(store.read("notes"), [(1, "y"), (2, "b"), (None, "c")])
     assert len({Path(file).parent for file in store.read("notes").inputFiles()}) == 1
 
 
+def test_a_later_load_rewrites_one_bucket_of_drafts_and_reads_stay_scans(spark, store_of):
+    cases = Cases()
+    for card_id in range(1, 41):
+        cases.card(card_id)
+        cases.map("calls", f"place {card_id}", card_id)
+        cases.batch(card_id, ("calls", f"place {card_id}", "0.5"))
+    cases.batch(99, ("calls", "place 7", "0.7"), effective_at=APRIL, status=2)
+    store = store_of(cases.tables)
+    load_pending(store)
+    before = set(store.read("card_params").inputFiles())
+    apply_batches(store, [99])
+
+    tables = Store(spark, store.root).tables()
+    superseded = spark.read.parquet(*before - set(tables.card_params.inputFiles())).drop("card_id")
+    cells = superseded.join(tables.card_elements, "element_id")
+    cells = cells.join(tables.card_entries, "entry_id")
+    versions = {tuple(row) for row in cells.select("card_id", "card_version").collect()}
+    assert (7, 0) in versions and len(versions) < 15 and {number for _, number in versions} == {0}
+    assert len({Path(file).parent for file in superseded.inputFiles()}) == 1
+    assert tables.card_params.where("param_value = 0.7").count() == 4
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(tables.card_params)
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_the_highest_id_is_remembered_and_kept_up_to_date(spark, store, rows):
+    assert store.tables().highest("id", "notes") == 2
+    store.commit(upsert(rows((8, "h"))))
+    store.commit(Changes(append={"notes": rows((5, "e"))}))
+    # Deliberately ruined: the answer must come from the manifest.
+    for file in store.read("notes").inputFiles():
+        Path(unquote(urlparse(file).path)).write_bytes(b"not parquet")
+    assert Store(spark, store.root).tables().highest("id", "notes") == 8
+
+
 def test_a_store_can_start_from_another_without_touching_it(spark, store, rows, tmp_path):
     branch = Store(spark, str(tmp_path / "branch")).attach(store.root)
     branch.commit(upsert(rows((1, "branch"))))
