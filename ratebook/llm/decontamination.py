@@ -43,7 +43,7 @@ class TilingOptions(NamedTuple):
 
 
 def _excerpt(min_match: int, bloom=None) -> Column:
-    """The seeds that pass the broadcast filter, if any, and the places and hashes of their words."""
+    """The seeds that pass the broadcast filter, if any, and their words' places and hashes."""
 
     def compute(texts: pa.Array) -> pa.Array:
         words = split_words(fold(texts))
@@ -129,7 +129,7 @@ def _tiles(min_match: int) -> Column:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, options: TilingOptions) -> DataFrame:
-    """Each `document` key with the `item_id`, `coverage` and `tiles` of every item that it holds."""
+    """Each `document` key with the `item_id`, `coverage` and `tiles` of every item in it."""
     min_match = options.min_match
     if min_match < 1 or not 0 < options.min_coverage <= 1:
         raise ValueError("A tile has at least one word, and coverage is above 0 and at most 1.")

@@ -178,7 +178,7 @@ def _sharded(pages: DataFrame, options: ExtractionOptions) -> DataFrame:
 
 
 def _for_every_shard(per_host: DataFrame) -> GroupedData:
-    return per_host.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))")).groupBy(_SHARD)
+    return per_host.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard").groupBy(_SHARD)
 
 
 def extract_text(pages: DataFrame, options: ExtractionOptions = ExtractionOptions()) -> DataFrame:
@@ -194,7 +194,8 @@ def extract_text(pages: DataFrame, options: ExtractionOptions = ExtractionOption
     shards = _sharded(pages, options).groupBy(_SHARD)
     substring = "host string, n_shards int, substring long"
     proposed = shards.applyInArrow(lambda shard: _propose(shard, options), substring)
-    counted = shards.cogroup(_for_every_shard(proposed.where("host != ''").distinct())).applyInArrow(
+    proposed = proposed.where("host != ''").distinct()
+    counted = shards.cogroup(_for_every_shard(proposed)).applyInArrow(
         lambda shard, proposed: _count(shard, proposed, options),
         f"{substring}, n_having long, n_pages long",
     )

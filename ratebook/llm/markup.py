@@ -30,6 +30,7 @@ _CHROME_NAME = re.compile(
 )
 _STATE_NAME = re.compile(r"(?<!\S)(category|has|is|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MENU_LINK_SHARE = 0.7
 
 
 class Block(NamedTuple):
@@ -130,8 +131,8 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             element = next(one for one in reversed(self._open) if one.zone != HIDDEN)
-            is_link_list = element.zone != ARTICLE and self._n_linked > 0.7 * len(text)
-            self.blocks.append(Block(text, CHROME if is_link_list else element.zone, element.family))
+            is_menu = element.zone != ARTICLE and self._n_linked > _MENU_LINK_SHARE * len(text)
+            self.blocks.append(Block(text, CHROME if is_menu else element.zone, element.family))
         self._pieces, self._n_linked = [], 0
 
 

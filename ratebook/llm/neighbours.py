@@ -109,7 +109,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, effort: int | None)
         scores = np.einsum("ij,j->i", vectors.take(rows, axis=0) if effort else vectors, query)
         is_other = ids[rows] != query_id
         rows, scores = rows[is_other], scores[is_other]
-        close = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(rows) > k else -np.inf))
+        kth_score = np.partition(scores, -k)[-k] if len(rows) > k else -np.inf
+        close = np.flatnonzero(scores >= kth_score)
         best = close[np.argsort(-scores[close], kind="stable")[:k]]
         efforts = forest.efforts(query_hashes, (ends - starts).sum(axis=1), rows[best])
         found.append((np.full(len(best), query_id), ids[rows[best]], scores[best], efforts))

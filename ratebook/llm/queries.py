@@ -31,6 +31,11 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> Toxicit
     return train_toxicity(docs, read_table(spark, folder, "labels").where(f"NOT ({IS_HELD_OUT})"))
 
 
+def _listed(spans: str, name: str) -> str:
+    """SQL that writes an array of spans as `name:start:end`, joined by commas."""
+    return f"array_join(transform({spans}, s -> concat_ws(':', s.{name}, s.start, s.end)), ',')"
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good prose, learnt from heuristics alone."""
     docs = read_table(spark, folder, "documents")
@@ -59,10 +64,6 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the well-known shapes, and all spans."""
-
-    def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
-
     shapes = "filter(findings, f -> f.kind != 'literal')"
     return scan_secrets(read_table(spark, folder, "documents")).selectExpr(
         "doc_id",
@@ -70,8 +71,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
             f"bigint(size(filter(findings, f -> f.kind = '{kind}'))) AS n_{kind}"
             for kind in ("assign", "access", "hex")
         ),
-        f"sha2({listed(shapes)}, 256) AS base_sha256",
-        f"{listed('findings')} AS spans",
+        f"sha2({_listed(shapes, 'kind')}, 256) AS base_sha256",
+        f"{_listed('findings', 'kind')} AS spans",
     )
 
 
@@ -101,7 +102,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         f"{labels('base')} AS base_labels",
         f"{labels('matches')} AS labels",
         "coalesce(array_max(matches.score), 0) AS score",
-        "array_join(transform(matches, m -> concat_ws(':', m.label, m.start, m.end)), ',') AS spans",
+        f"{_listed('matches', 'label')} AS spans",
     )
 
 

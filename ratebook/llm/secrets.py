@@ -41,7 +41,7 @@ _STRONG_BITS = 40
 
 
 class Finding(NamedTuple):
-    """Code points from `start` to before `end`, and the `name` that they are assigned to, if any."""
+    """Code points from `start` to before `end`, and any `name` that they are assigned to."""
 
     kind: str
     start: int
@@ -112,10 +112,13 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     return docs.select("doc_id", secret_findings("text", min_score).alias("findings"))
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mark: str = "[REDACTED]", min_score: float = 0.5, length: str | None = None
+) -> DataFrame:
     """All rows and columns, with `mark` in the place of each stretch of overlapping findings.
 
-    Texts without findings, null among them, stay as they are.
+    `length` may name a column with the number of characters, to be kept up to date. Rows without
+    findings, null texts among them, stay as they are.
     """
 
     def redact(text: str) -> str | None:
@@ -126,4 +129,6 @@ def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]", min_score: float =
             reached = max(reached, finding.end)
         return mark.join([*kept, text[reached:]]) if kept else None
 
-    return docs.withColumn("text", F.coalesce(per_text("text", redact, pa.string()), "text"))
+    redacted = per_text("text", redact, pa.string())
+    changed = {"text": redacted} | ({length: F.length(redacted)} if length else {})
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in changed.items()})

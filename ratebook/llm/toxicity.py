@@ -111,7 +111,7 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text is toxic; at most 0.5 without a toxic window, as for null."""
+        """The chance that a whole text is toxic; at most 0.5 if no window is, as for null."""
 
         def compute(texts: pa.Array) -> pa.Array:
             windows, owners = _Respelt.of(texts).windows()

@@ -18,7 +18,7 @@ _SHORT_WORDS = "the of and a to in is it".split()
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:
-    """Rows in several partitions, with extra columns whose names might clash."""
+    """These rows, with extra columns whose names might clash."""
     extras = dict.fromkeys(CLASHING_COLUMNS, F.lit("extra"))
     rows = frame(spark, schema, rows)
     return rows.withColumns({name: extras[name] for name in extras if name not in rows.columns})

@@ -26,7 +26,7 @@ def plain_tiles(pattern, text, min_match):
         p, t, length = best
         if length < min_match:
             return tiles
-        pattern[p : p + length], text[t : t + length] = ["in pattern"] * length, ["in text"] * length
+        pattern[p : p + length], text[t : t + length] = ["p marked"] * length, ["t marked"] * length
         tiles.append(best)
 
 

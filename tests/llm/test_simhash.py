@@ -65,7 +65,8 @@ def test_crowded_buckets_are_split_without_losing_or_repeating_a_pair(spark, dis
     centre, bits = random.getrandbits(64), [*random.sample(range(63), 9), 63]
     unsigned = {centre ^ sum(1 << bit for bit in random.sample(bits, n % 4)) for n in range(90)}
     prints = sorted(value - (value >> 63 << 64) for value in unsigned)
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     table = frame(spark, "fingerprint long", [(value,) for value in prints])
     assert_same_rows(close_pairs(table, SimHashOptions(3, distance, bucket_size=1)), close)
 
