@@ -1,7 +1,7 @@
 """The results of queries, stated independently in DuckDB's SQL.
 
 A statement is a file `sql/<query>.sql` that starts with SELECT or WITH. It may use the shared terms
-of `terms.sql`, which are put in front of it.
+of `terms.sql`, which are put in front of it. Only tests use statements, and they are not installed.
 """
 
 from pathlib import Path

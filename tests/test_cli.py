@@ -69,11 +69,21 @@ def test_exports_and_streams(spark, paths, tmp_path):
     assert_same_rows(Store(spark, store).read("batch_verdicts"), [(7, 1, 0, 0, 2)])
 
 
+def test_repairs_leave_a_sound_catalog_as_it_is(spark, paths, capsys):
+    before = Store(spark, paths[0]).read("card_params")
+    main(["quarantine", paths[0]])
+    main(["restore", paths[0], "2025-06-01"])
+    assert "Moved 0 rows of card_params." in capsys.readouterr().out
+    assert_same_rows(Store(spark, paths[0]).read("card_params"), before)
+
+
 def test_mistakes_end_with_a_message(paths, tmp_path):
+    faulty = {"price_mapping": [{"service": "calls"}]}
     mistakes = {
         "No store": ["load", str(tmp_path / "mistyped")],
         "Batch 7": ["apply", paths[0], "7"],
         "at least 1": ["load", paths[0], "--batches-per-commit", "-5"],
+        "faulty rows": ["install", paths[0], write_folder(tmp_path / "bad", faulty), "--strict"],
         "No query": ["query", "unknown", paths[0]],
     }
     for message, arguments in mistakes.items():

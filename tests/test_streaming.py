@@ -105,3 +105,20 @@ def test_lines_wait_for_their_batch_and_no_longer(play, empty_store):
     ]
     assert_same_rows(empty_store.read("latest_prices"), expected)
     assert_same_rows(empty_store.read("waiting_lines"), [(9, "calls", "Cuba", 3)])
+
+
+def test_a_small_delivery_leaves_the_other_buckets_alone(play, empty_store):
+    def run(price_lines, batch_ids):
+        batches = [(batch_id, "a.csv", None, MARCH, 0) for batch_id in batch_ids]
+        deliveries = {"price_lines": [price_lines], "price_batches": [batches]}
+        play(lines.keep_latest_prices, empty_store, "latest_prices", **deliveries)
+        return [set(empty_store.read(name).inputFiles()) for name in tables]
+
+    tables = "latest_prices", "waiting_lines"
+    before = run([(n, "calls", f"place {n}", 1) for n in range(200)], range(100))
+    after = run([], [150])
+    assert [len(files) for files in before] == [empty_store.n_buckets] * 2
+    assert [len(old - new) for old, new in zip(before, after)] == [1, 1]
+    assert [empty_store.read(name).count() for name in tables] == [101, 99]
+    one_batch = empty_store.read("waiting_lines").where("batch_id = 160")
+    assert len(empty_store.read_near("waiting_lines", one_batch).inputFiles()) == 1
