@@ -52,7 +52,7 @@ class _Windows(NamedTuple):
         return cls(*map(np.frombuffer, packed, kinds))
 
     def pick(self, which: np.ndarray, values: np.ndarray) -> "_Windows":
-        return _Windows(self.doc_id[which], self.variant[which], self.place[which], values[which])
+        return _Windows(self.doc_id[which], self.variant[which], self.place[which], values)
 
     def pack(self, routes: np.ndarray, n_shards: int, is_question: bool) -> pa.RecordBatch:
         """One parcel for each shard that the 64-bit `routes` lead to."""
@@ -75,13 +75,44 @@ class _Windows(NamedTuple):
         return self.pack(routes, n_shards, is_question=False)
 
 
-def _per_equal_key(keys: np.ndarray, values: np.ndarray, *merges: np.ufunc) -> list[np.ndarray]:
-    """For each row, the `values` of all rows with its key, reduced by each of the `merges`."""
+def _extremes(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that share their key, and for each the least and greatest value under that key."""
     order = np.argsort(keys)
     is_first = group_starts(keys[order])
-    groups = np.empty(len(keys), np.int64)
+    has_twin = ~(is_first & np.roll(is_first, -1))
+    order, is_first = order[has_twin], is_first[has_twin]
+    groups = np.full(len(keys), -1, np.int32)
     groups[order] = np.cumsum(is_first) - 1
-    return [merge.reduceat(values[order], np.flatnonzero(is_first))[groups] for merge in merges]
+    rows, firsts = np.flatnonzero(groups >= 0), np.flatnonzero(is_first)
+    least, greatest = (pick.reduceat(values[order], firsts) for pick in (np.minimum, np.maximum))
+    return rows, least[groups[rows]], greatest[groups[rows]]
+
+
+def _windows_of(passages: pa.RecordBatch, length: int) -> tuple[_Windows, np.ndarray]:
+    """Every window with its hash, and a second hash that routes it."""
+    words = split_words(passages["text"])
+    at, hashes = words.window_starts(length), words.hashes()
+    n_windows = (words.counts() - length + 1).clip(min=0)
+    shifts = passages["start"].to_numpy() - words.offsets()[:-1]
+    windows = _Windows(
+        passages["doc_id"].to_numpy().repeat(n_windows),
+        passages["variant"].to_numpy().repeat(n_windows),
+        (at + shifts.repeat(n_windows)).astype(np.int32),
+        rolling_hashes(hashes, length)[at],
+    )
+    return windows, rolling_hashes(hashes.byteswap(), length)[at]
+
+
+def _settle(windows: _Windows) -> tuple[_Windows, np.ndarray]:
+    """The verdicts that follow from windows in id order alone, and which must be asked about."""
+    doc_id, variant, place, keys = windows
+    rows, first, last = _extremes(keys, np.arange(len(keys)))
+    is_copy = doc_id[rows] > doc_id[first]
+    must_ask = np.ones(len(keys), bool)
+    must_ask[rows] = ~is_copy & ((first == rows) | (variant[rows] != variant[first]))
+    verdicts = np.select([is_copy, must_ask[rows]], [_COPY, _ORIGINAL], place[first])
+    is_known = ~must_ask[rows] | (doc_id[rows] < doc_id[last])
+    return windows.pick(rows[is_known], verdicts[is_known].astype(np.int32)), must_ask
 
 
 def _ask(
@@ -89,32 +120,20 @@ def _ask(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy()):
-            passages = batch[part].sort_by("doc_id")
-            words = split_words(passages["text"])
-            at = words.window_starts(length)
-            keys, routes = (rolling_hashes(words.hashes(seed), length)[at] for seed in (0, 1))
-            owners, everyone = words.owners[at], np.arange(len(at))
-            doc_id, variant = (passages[name].to_numpy()[owners] for name in ("doc_id", "variant"))
-            shifts = passages["start"].to_numpy() - words.offsets()[:-1]
-            windows = _Windows(doc_id, variant, (at + shifts[owners]).astype(np.int32), keys)
-
-            first, last = _per_equal_key(keys, everyone, np.minimum, np.maximum)
-            is_copy = doc_id > doc_id[first]
-            must_ask = ~is_copy & ((first == everyone) | (variant != variant[first]))
-            verdicts = np.select([is_copy, must_ask], [_COPY, _ORIGINAL], windows.place[first])
-            is_known = ~must_ask | (doc_id < doc_id[last])
-            yield windows.pick(is_known, verdicts.astype(np.int32)).pack_verdicts(n_shards)
-
-            leading_bits = (keys >> (64 - np.iinfo(key_type).bits)).astype(key_type)
-            questions = windows.pick(must_ask, leading_bits)
+            windows, routes = _windows_of(batch[part].sort_by("doc_id"), length)
+            settled, must_ask = _settle(windows)
+            yield settled.pack_verdicts(n_shards)
+            keys = windows.value[must_ask] >> (64 - np.iinfo(key_type).bits)
+            questions = windows.pick(must_ask, keys.astype(key_type))
             yield questions.pack(routes[must_ask], n_shards, is_question=True)
 
 
 def _answer(parcels: pa.Table, key_type: type, n_shards: int) -> pa.Table:
     asked = _Windows.unpack(parcels.filter(parcels["is_question"]), key_type)
-    first, last = _per_equal_key(asked.value, asked.doc_id, np.minimum, np.maximum)
-    verdicts = np.where(asked.doc_id > first, _COPY, _ORIGINAL).astype(np.int32)
-    answers = pa.table(asked.pick(first < last, verdicts).pack_verdicts(n_shards))
+    rows, first, last = _extremes(asked.value, asked.doc_id)
+    verdicts = np.where(asked.doc_id[rows] > first, _COPY, _ORIGINAL).astype(np.int32)
+    repeated = asked.pick(rows[first < last], verdicts[first < last])
+    answers = pa.table(repeated.pack_verdicts(n_shards))
     settled = parcels.filter(pc.invert(parcels["is_question"]))
     return pa.concat_tables([answers, settled.cast(answers.schema)])
 

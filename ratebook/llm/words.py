@@ -11,7 +11,6 @@ from xxhash import xxh3_64_intdigest
 # Any odd number can be the base of a polynomial hash modulo 2**64. This is 2**64 over the golden
 # ratio.
 HASH_BASE = 0x9E3779B97F4A7C15
-_INVERSE_BASE = pow(HASH_BASE, -1, 2**64)
 
 
 class Words(NamedTuple):
@@ -34,9 +33,9 @@ class Words(NamedTuple):
         """Where each text's words begin, followed by where the last one's end."""
         return offsets_of(self.owners, self.n_texts)
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each word. Different seeds give independent hashes."""
-        return hash_strings(self.vocabulary, seed)[self.codes]
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return hash_strings(self.vocabulary)[self.codes]
 
     def window_starts(self, length: int) -> np.ndarray:
         """The places at which `length` consecutive words belong to one text."""
@@ -50,8 +49,9 @@ def split_words(texts: pa.Array) -> Words:
     encoded = pc.dictionary_encode(lists.flatten())
     codes = encoded.indices.to_numpy()
     owners = np.repeat(np.arange(len(texts)), lists.value_lengths().fill_null(0).to_numpy())
-    is_word = codes != pc.index(encoded.dictionary, "").as_py()
-    return Words(codes[is_word], owners[is_word], encoded.dictionary, len(texts))
+    if (empty := pc.index(encoded.dictionary, "").as_py()) >= 0:
+        codes, owners = codes[codes != empty], owners[codes != empty]
+    return Words(codes, owners, encoded.dictionary, len(texts))
 
 
 def fold(texts: pa.Array) -> pa.Array:
@@ -65,12 +65,14 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
 
 
 def rolling_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The Karp-Rabin hash of every `length` consecutive hashes, in time linear in their number."""
-    n_windows = max(len(hashes) - length + 1, 0)
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * np.full(len(hashes), HASH_BASE, np.uint64).cumprod(), out=sums[1:])
-    shifts = np.full(n_windows, _INVERSE_BASE, np.uint64).cumprod()
-    return (sums[length:] - sums[:n_windows]) * shifts
+    """The Karp-Rabin hash of every `length` consecutive hashes, put together from halves."""
+    if length == 1 or length > len(hashes):
+        return hashes[length - 1 :]
+    tail = 1 if length % 2 else length // 2
+    heads = rolling_hashes(hashes, length - tail)
+    joined = heads[:-tail] * np.uint64(pow(HASH_BASE, tail, 2**64))
+    joined += hashes[length - 1 :] if length % 2 else heads[tail:]
+    return joined
 
 
 def offsets_of(owners: np.ndarray, n_owners: int) -> np.ndarray:
@@ -86,7 +88,7 @@ def group_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Whether each of `size` places lies in a window that begins at one of the distinct `starts`."""
+    """Whether each of `size` places lies in a window from one of the distinct `starts`."""
     steps = np.zeros(size + 1, np.int32)
     steps[starts] += 1
     steps[starts + length] -= 1
