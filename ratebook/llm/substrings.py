@@ -4,10 +4,14 @@ A window can repeat only if all shorter windows inside it do. So the first level
 window of a few words, and each later level looks, at twice the length, only inside the runs that
 survived. The one step that would pass over `min_words` stops there, since that level decides what
 is removed. The doubling then goes on until nothing survives, which grades each repeat by length.
+
+Of equal passages that survive the first level only the earliest goes on. The others are copies at
+every length, so whole copied documents are not carried up through all the levels.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +23,7 @@ from ratebook.toolkit.combine import hot_join, union_all
 from ratebook.toolkit.scratch import freeing_shuffles, materialize, materialize_measuring
 
 _DOCUMENT = ["doc_id", "variant"]
-_PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "text": pa.string()}))
+_PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "text": pa.string()}))
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CLEANED = pa.struct(
     {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS}
@@ -28,6 +32,9 @@ _CLEANED = pa.struct(
 # Sizes the first level's shards. Texts of one-letter words make them 2.5 times as large as meant.
 _BYTES_PER_WORD = 5
 
+# After so many levels a window is longer than any text that Spark can hold.
+_MOST_LEVELS = 34
+
 
 def window_lengths(first_words: int, min_words: int) -> Iterator[int]:
     """The length at each level, without end; for instance 7, 13, 26, 52."""
@@ -53,7 +60,7 @@ def _cut_out(passages: list[dict], runs: list[dict]) -> list[tuple]:
     for run in runs:
         holder = bisect_right(starts, run["start"]) - 1
         inside = slice(run["start"] - starts[holder], run["end"] - starts[holder])
-        cuts.append((run["start"], b" ".join(words[holder][inside])))
+        cuts.append((run["start"], run["end"], b" ".join(words[holder][inside])))
     return cuts
 
 
@@ -79,6 +86,23 @@ def _narrowed(candidates: DataFrame, runs: DataFrame) -> DataFrame:
     return hot_join(candidates, listed, _DOCUMENT).select(*_DOCUMENT, passages.alias("passages"))
 
 
+def _set_copies_aside(candidates: DataFrame) -> tuple[DataFrame, int]:
+    """Move each of the `passages` that a smaller id has as a whole to its document's `copies`.
+
+    Returns the documents, and the words in their remaining passages.
+    """
+    passages = candidates.selectExpr(*_DOCUMENT, "inline(passages)")
+    passages = passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    firsts = passages.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    documents = hot_join(passages, firsts, "digest").groupBy(_DOCUMENT)
+    documents = documents.agg(
+        F.expr("sort_array(collect_set(if(doc_id = first_id, (start, end, text), NULL))) passages"),
+        F.expr("collect_set(if(doc_id > first_id, (start, end), NULL)) copies"),
+    )
+    n_words = "sum(aggregate(passages, 0L, (n, passage) -> n + passage.end - passage.start))"
+    return materialize_measuring(documents, "originals", n_words)
+
+
 def copied_spans(docs: DataFrame, min_words: int = 13, first_words: int = 7) -> DataFrame:
     """For each level's `length` from `min_words` up, the spans that copy an earlier document.
 
@@ -90,10 +114,9 @@ def copied_spans(docs: DataFrame, min_words: int = 13, first_words: int = 7) ->
     docs = _identified(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
     n_words = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     candidates = docs.selectExpr(*_DOCUMENT, "array(struct(0L AS start, text)) AS passages")
-    lengths, levels = window_lengths(first_words, min_words), []
-    length = next(lengths)
+    lengths, spans = list(islice(window_lengths(first_words, min_words), _MOST_LEVELS)), []
     with freeing_shuffles(docs.sparkSession):
-        for longer in lengths:
+        for length, longer in pairwise(lengths):
             passages = candidates.selectExpr(*_DOCUMENT, "inline(passages)")
             survives = f"NOT is_copy AND end - start >= {longer}"
             runs, n_words = materialize_measuring(
@@ -101,13 +124,15 @@ def copied_spans(docs: DataFrame, min_words: int = 13, first_words: int = 7) ->
                 "runs",
                 f"sum(if({survives}, end - start, 0))",
             )
-            copies = runs.where("is_copy").drop("is_copy").withColumn("length", F.lit(length))
-            levels.append(copies)
+            spans.append(runs.where("is_copy").drop("is_copy").withColumn("length", F.lit(length)))
             if not n_words:
                 break
             candidates = materialize(_narrowed(candidates, runs.where(survives)), "candidates")
-            length = longer
-    return union_all(levels).where(F.col("length") >= min_words)
+            if length == lengths[0]:
+                candidates, n_words = _set_copies_aside(candidates)
+                each_level = f"explode(array({', '.join(map(str, lengths[1:]))})) AS length"
+                spans.append(candidates.selectExpr(*_DOCUMENT, "inline(copies)", each_level))
+    return union_all(spans).where(f"length BETWEEN {min_words} AND end - start")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, first_words: int = 7) -> DataFrame:
