@@ -102,7 +102,8 @@ def _propose(shard: pa.Table, options: ExtractionOptions) -> pa.Table:
 
 
 def _count(shard: pa.Table, proposed: pa.Table, options: ExtractionOptions) -> pa.Table:
-    substrings = proposed["substring"][: len(proposed) if len(shard) else 0]
+    """How many of a shard's pages have each proposal. A shard without pages reports nothing."""
+    substrings = proposed["substring"] if len(shard) else proposed["substring"][:0]
     stream = _Stream(shard, options.min_words)
     starts, which = stream.find(substrings)
     once_per_page = np.unique(which << 32 | stream.by_page.owners[starts]) >> 32

@@ -94,3 +94,9 @@ def test_markup_of_pages_without_a_host(spark):
 def test_an_empty_table_and_a_host_of_empty_pages(spark):
     assert extracted(spark, []).isEmpty()
     assert_same_rows(extracted(spark, [(1, "http://x.example", None)]), [(1, "")])
+
+
+def test_rows_that_all_fall_into_one_shard_of_their_host(spark):
+    text = prose(Random(9), 50)
+    rows = [(1, "http://x.example", text)] * 300
+    assert_same_rows(extracted(spark, rows, shard_bytes=1), [(1, text)] * 300)
