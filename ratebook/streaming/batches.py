@@ -26,9 +26,11 @@ def load_arriving_batches(
     """
 
     def save(arrived: DataFrame, _epoch: int) -> None:
-        arrived = arrived.dropDuplicates(["batch_id"])
-        done = store.read("price_batches").where(f"NOT status <=> {Status.PENDING}")
-        due = materialize(arrived.join(done, "batch_id", "anti"), "due", store.spark)
-        load_batches(store, due, load_options, order_by="loaded_at")
+        def not_yet_done(stored: DataFrame) -> DataFrame:
+            done = stored.where(f"NOT status <=> {Status.PENDING}")
+            due = arrived.dropDuplicates(["batch_id"]).join(done, "batch_id", "anti")
+            return materialize(due, "due", store.spark)
+
+        load_batches(store, not_yet_done, load_options, order_by="loaded_at")
 
     return start(pending_batches(batches), store, "batch_loads", save, options)
