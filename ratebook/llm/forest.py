@@ -42,8 +42,8 @@ class Forest:
         """
         depth = np.flatnonzero((ends - starts).sum(axis=1) >= effort).max(initial=0)
         is_candidate = np.zeros(len(self._hashes), bool)
-        for rows, start, end in zip(self._rows, starts[depth].tolist(), ends[depth].tolist()):
-            is_candidate[rows[start:end]] = True
+        ranges = zip(self._rows, starts[depth].tolist(), ends[depth].tolist())
+        is_candidate[np.concatenate([rows[start:end] for rows, start, end in ranges])] = True
         return np.flatnonzero(is_candidate)
 
     def efforts(self, query: np.ndarray, n_entries: np.ndarray, rows: np.ndarray) -> np.ndarray:

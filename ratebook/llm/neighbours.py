@@ -96,24 +96,45 @@ def build_index(vectors: DataFrame, options: ForestOptions = ForestOptions()) ->
     return _hashed(usable, options, lengths.first()[0])
 
 
+class _Scorer:
+    """Picks the best of a query's candidates among the vectors of one shard."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._vectors = vectors
+        scaled = vectors / np.abs(vectors).max()
+        self._coarse = (scaled / np.linalg.norm(scaled, axis=1).max()).astype(np.float32)
+        self._gathered = np.empty_like(self._coarse)
+
+    def best(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best rows, ties to the first, and their scores in double precision.
+
+        Single precision first rules out the rows that trail by more than its error can explain.
+        """
+        if len(rows) > k:
+            direction = (query / np.abs(query).max()).astype(np.float32)
+            coarse = self._coarse.take(rows, 0, self._gathered[: len(rows)], "clip") @ direction
+            error = (len(query) + 4) * np.finfo(np.float32).eps * np.linalg.norm(direction)
+            rows = rows[coarse >= np.partition(coarse, -k)[-k] - 2 * error]
+        scores = (self._vectors[rows].astype(np.float64) * query).sum(axis=1)
+        order = np.argsort(-scores, kind="stable")[:k]
+        return rows[order], scores[order]
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, effort: int | None) -> pa.Table:
+    """Each query's best rows in a shard. Brute force also tells what effort would find them."""
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
-    shard = shard.sort_by("vec_id")
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"]).astype(np.float64)
+    shard, found = shard.sort_by("vec_id"), []
+    ids, scorer = shard["vec_id"].to_numpy(), _Scorer(_matrix(shard["vector"]))
     forest = Forest(_matrix(shard["hashes"]).view(np.uint32))
-    queries, hashes = _matrix(block["vector"]), _matrix(block["hashes"]).view(np.uint32)
-    found, asked = [], zip(block["vec_id"].to_numpy(), queries.astype(np.float64), hashes)
-    for (query_id, query, query_hashes), starts, ends in zip(asked, *forest.descend(hashes)):
+    hashes = _matrix(block["hashes"]).view(np.uint32)
+    asked = block["vec_id"].to_numpy(), _matrix(block["vector"]), hashes, *forest.descend(hashes)
+    for query_id, query, query_hashes, starts, ends in zip(*asked):
         rows = forest.ascend(starts, ends, effort) if effort else np.arange(len(ids))
-        scores = np.einsum("ij,j->i", vectors.take(rows, axis=0) if effort else vectors, query)
-        is_other = ids[rows] != query_id
-        rows, scores = rows[is_other], scores[is_other]
-        kth_score = np.partition(scores, -k)[-k] if len(rows) > k else -np.inf
-        close = np.flatnonzero(scores >= kth_score)
-        best = close[np.argsort(-scores[close], kind="stable")[:k]]
-        efforts = forest.efforts(query_hashes, (ends - starts).sum(axis=1), rows[best])
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best], efforts))
+        rows, scores = scorer.best(query, rows, k + 1)
+        others = np.flatnonzero(ids[rows] != query_id)[:k]
+        needed = effort or forest.efforts(query_hashes, (ends - starts).sum(axis=1), rows[others])
+        found.append(np.broadcast_arrays(query_id, ids[rows[others]], scores[others], needed))
     return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 
 
