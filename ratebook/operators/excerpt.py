@@ -15,8 +15,9 @@ from ratebook.toolkit.combine import hot_join
 from ratebook.toolkit.scratch import materialize
 
 
-def recent_entries(linked: DataFrame, tables: Tables) -> DataFrame:
-    """The entries of the linked cards but for superseded versions, with their `latest_version`."""
+def recent_entries(lines: DataFrame, tables: Tables) -> DataFrame:
+    """The entries of the lines' cards but for superseded versions, with their `latest_version`."""
+    linked = link_cards(mapping_of(tables.price_mapping, lines), tables)
     latest = published_cards(tables.card_versions)
     latest = latest.selectExpr("card_id", "card_version AS latest_version")
     cards = linked.select("card_id").distinct().join(latest, "card_id", "left")
@@ -25,11 +26,20 @@ def recent_entries(linked: DataFrame, tables: Tables) -> DataFrame:
 
 
 def excerpt_for(batches: DataFrame, tables: Tables) -> Tables:
-    """Tables in which these batches have the same effect, without other cards and old versions."""
-    used = mapping_of(tables.price_mapping, lines_of(tables.price_lines, batches))
-    entries = recent_entries(link_cards(used, tables), tables).drop("latest_version")
-    entries = materialize(entries, "linked_entries")
-    elements = tables.card_elements.join(entries, "entry_id", "semi")
-    elements = materialize(elements, "linked_elements")
-    params = tables.card_params.join(elements, "element_id", "semi")
-    return tables.replacing(card_entries=entries, card_elements=elements, card_params=params)
+    """Tables in which these batches have the same effect, without other cards and old versions.
+
+    Each is cut when it is first used, so that other work can run beside the cutting.
+    """
+
+    def cut(name: str) -> DataFrame:
+        if name == "card_entries":
+            entries = recent_entries(lines_of(tables.price_lines, batches), tables)
+            return materialize(entries.drop("latest_version"), name)
+        if name == "card_elements":
+            return materialize(tables[name].join(excerpt.card_entries, "entry_id", "semi"), name)
+        if name == "card_params":
+            return tables[name].join(excerpt.card_elements, "element_id", "semi")
+        return tables[name]
+
+    excerpt = Tables(cut)
+    return excerpt

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.prices import four_places
-from ratebook.operators.batches import dated_lines
+from ratebook.operators.batches import dated_lines, lines_of
 from ratebook.operators.cells import (
     current_cells,
     live_addresses,
@@ -22,7 +22,7 @@ from ratebook.operators.versions import IS_LATER_DATED, drafts, published_cards
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, PARAM_KEY, SOURCE_KEY, TARGET
 from ratebook.tables import Tables
 from ratebook.toolkit.combine import hot_join, union_all
-from ratebook.toolkit.scratch import materialize_all
+from ratebook.toolkit.scratch import materialize, materialize_all, side_by_side
 
 _BATCH_ADDRESS = ["batch_id", *ADDRESS]
 _IS_OPEN = f"NOT {IS_LATER_DATED}"
@@ -49,13 +49,15 @@ def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
     A published value is `carried` where a line has no price, and where an idle mapping row covers
     a card that the batch changes anyway.
     """
-    lines, mapping = _distinct_lines(batches, tables), tables.price_mapping
-    used, idle = mapping_of(mapping, lines), idle_mapping(mapping, tables.price_lines)
+    used = mapping_of(tables.price_mapping, lines_of(tables.price_lines, batches))
+    idle = idle_mapping(tables.price_mapping, tables.price_lines)
     needed = union_all([used, idle.withColumn("is_idle", F.lit(True))])
-    known, lines, values = materialize_all(
-        routes=_dated_routes(tables.replacing(price_mapping=needed), [*SOURCE_KEY, "is_idle"]),
-        lines=lines,
-        values=live_cells(tables).select(*ADDRESS, "param_value").distinct(),
+    narrowed = tables.replacing(price_mapping=needed)
+    known, lines, values = side_by_side(
+        batches.sparkSession,
+        lambda: materialize(_dated_routes(narrowed, [*SOURCE_KEY, "is_idle"]), "routes"),
+        lambda: materialize(_distinct_lines(batches, tables), "lines"),
+        lambda: live_cells(tables).select(*ADDRESS, "param_value").distinct(),
     )
     asked = hot_join(lines, known, SOURCE_KEY, also=_IS_OPEN)
     idle = known.where("is_idle").select(*ENTRY_ADDRESS, "mapped_tier").distinct()

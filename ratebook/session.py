@@ -25,6 +25,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles several hundred classes, and a stream runs it again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Equal stages share one compiled class only if they share its name and its class loader.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

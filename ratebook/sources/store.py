@@ -255,8 +255,10 @@ class Store:
         folder, highest = self._write(name, table, rows)
         return _Write({folder: bucket}, highest), self._scan(table.columns, [folder])
 
-    def _write_buckets(self, name: str, table: _Table, rows: DataFrame) -> _Write:
-        folder, highest = self._write(name, table, rows.hint("rebalance", "bucket"), "bucket")
+    def _write_buckets(self, name: str, table: _Table, rows: DataFrame, *rest: DataFrame) -> _Write:
+        """Gather `rows` by bucket. The `rest` is all of one bucket, and is written as it lies."""
+        gathered = union_all([rows.hint("rebalance", "bucket"), *rest])
+        folder, highest = self._write(name, table, gathered, "bucket")
         parts = files.list_names(self.spark, self._journal.path(folder))
         buckets = [part.removeprefix("bucket=") for part in parts if part.startswith("bucket=")]
         return _Write({f"{folder}/bucket={bucket}": int(bucket) for bucket in buckets}, highest)
@@ -282,11 +284,15 @@ class Store:
             return _Write({}, {}), stored
         unsorted, in_buckets = table.folders_of([None]), table.folders_of(touched)
         with_folder = table.columns.add("write_id", "string").add("bucket", "integer")
-        old_rows = [self._scan(with_folder, in_buckets, basePath=self._journal.path(name))]
+        old_rows = self._scan(with_folder, in_buckets, basePath=self._journal.path(name))
+        settled = []
         if unsorted:
-            old_rows.append(self._with_bucket(name, table, self._scan(table.columns, unsorted)))
-        kept = union_all(old_rows).join(keys.select(table.key), table.key, "anti")
-        write = self._write_buckets(name, table, union_all([kept, new_rows]))
+            sorted_now = self._with_bucket(name, table, self._scan(table.columns, unsorted))
+            may_change = F.expr(f"bucket != {SETTLED} OR {SETTLED in touched}")
+            old_rows = union_all([old_rows, sorted_now.where(may_change)])
+            settled.append(sorted_now.where(~may_change))
+        kept = old_rows.join(keys.select(table.key), table.key, "anti")
+        write = self._write_buckets(name, table, union_all([kept, new_rows]), *settled)
         return write._replace(superseded=frozenset(unsorted + in_buckets)), stored
 
 
