@@ -132,27 +132,37 @@ def _train(text: _Respelt) -> bytes:
     return trained.as_bytes()
 
 
-def _first_mentions(text: _Respelt) -> _Respelt:
-    """Each code once per text, by code, and only in contexts that no earlier text has.
+def _in_fresh_context(text: _Respelt) -> np.ndarray:
+    """The numbers of the words whose neighbourhood has not occurred before."""
+    contexts = rolling_hashes(np.pad(text.codes[1::2], (1, 2)), 4)
+    return np.sort(np.unique(contexts, return_index=True)[1])
 
-    A group of near copies would otherwise make all its words look typical of its class.
+
+def _count_mentions(text: _Respelt, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, and by fold and class the texts that have each in a fresh context.
+
+    `groups` is twice each text's fold plus its class. Were known contexts counted too, a group of
+    near copies would make all its words look typical of its class.
     """
-    _, fresh = np.unique(rolling_hashes(np.pad(text.codes, 3), 7), return_index=True)
-    fresh.sort()
-    by_code = text.where(fresh[np.argsort(text.codes[fresh], kind="stable")])
-    return by_code.where(group_starts(by_code.codes, by_code.owners))
-
-
-def _telling_codes(mentions: _Respelt, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes that are much more frequent in toxic texts, and how certain that is for each."""
-    in_toxic, is_first = is_toxic[mentions.owners], group_starts(mentions.codes)
-    groups, usual = np.cumsum(is_first) - 1, (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-    n_texts = np.bincount(groups)
-    share = (np.bincount(groups, in_toxic) / n_texts).clip(1e-9, 1 - 1e-9)
+    fresh, codes, counts = _in_fresh_context(text), [], []
+    for at in (2 * fresh, 2 * fresh + 1):
+        by_code = text.where(at[np.argsort(text.codes[at], kind="stable")])
+        once = by_code.where(group_starts(by_code.codes, by_code.owners))
+        is_first = group_starts(once.codes)
+        codes.append(once.codes[is_first])
+        counts.append(np.zeros((is_first.sum(), 2 * _FOLDS), np.int32))
+        np.add.at(counts[-1], (np.cumsum(is_first) - 1, groups[once.owners]), 1)
+    return np.concatenate(codes), np.concatenate(counts).reshape(-1, _FOLDS, 2)
+
+
+def _certainties(n_ordinary: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
+    """How certain it is that each code sets toxic text apart; 0 unless its counts say it does."""
+    n_texts = n_ordinary + n_toxic
+    usual = (n_toxic.sum() + 1) / (n_texts.sum() + 2)
+    share = (n_toxic / n_texts.clip(min=1)).clip(1e-9, 1 - 1e-9)
     for_toxic, for_ordinary = np.log(share / usual), np.log((1 - share) / (1 - usual))
-    certainty = 2 * n_texts * (share * for_toxic + (1 - share) * for_ordinary)
-    is_telling = for_toxic - for_ordinary >= np.log(_LEAST_RATIO)
-    return mentions.codes[is_first][is_telling], certainty[is_telling]
+    statistic = 2 * n_texts * (share * for_toxic + (1 - share) * for_ordinary)
+    return statistic * (for_toxic - for_ordinary >= np.log(_LEAST_RATIO))
 
 
 def _calibrate(gains: dict[int, np.ndarray], owners: np.ndarray, is_toxic: np.ndarray) -> tuple:
@@ -170,27 +180,28 @@ def _calibrate(gains: dict[int, np.ndarray], owners: np.ndarray, is_toxic: np.nd
 def _fit(ordinary_texts: pa.Array, toxic_texts: pa.Array, toxic_odds: float) -> ToxicityModel:
     text = _Respelt.of(pa.concat_arrays([ordinary_texts, toxic_texts]))
     is_toxic = np.arange(text.n_texts) >= len(ordinary_texts)
-    mentions = _first_mentions(text)
+    folds = np.arange(text.n_texts) % _FOLDS
+    codes, counts = _count_mentions(text, 2 * folds + is_toxic)
     ordinary = _train(text.where(~is_toxic[text.owners]))
 
-    def toxic_dictionaries(is_used: np.ndarray) -> dict[int, bytes]:
-        codes, certainties = _telling_codes(mentions.where(is_used[mentions.owners]), is_toxic)
-        toxic = text.where((is_toxic & is_used)[text.owners])
+    def toxic_dictionaries(used: np.ndarray) -> dict[int, bytes]:
+        certainties = _certainties(*counts.sum(axis=1, where=used[:, None]).T)
+        toxic = text.where((is_toxic & used[folds])[text.owners])
         return {
             level: _train(toxic.only(codes[certainties >= level])) + ordinary
             for level in _CERTAINTIES
         }
 
-    windows, owners = text.windows()
-    usual_sizes, folds = _packed_sizes(windows, ordinary), np.arange(text.n_texts) % _FOLDS
-    gains = {level: usual_sizes.copy() for level in _CERTAINTIES}
+    gains, owners = dict.fromkeys(_CERTAINTIES, np.zeros(0, int)), np.zeros(0, int)
     for unseen in range(_FOLDS):
-        tested = np.flatnonzero(folds[owners] == unseen)
-        for level, dictionary in toxic_dictionaries(folds != unseen).items():
-            gains[level][tested] -= _packed_sizes([windows[at] for at in tested], dictionary)
+        windows, their_owners = text.where((folds == unseen)[text.owners]).windows()
+        usual_sizes, owners = _packed_sizes(windows, ordinary), np.append(owners, their_owners)
+        for level, dictionary in toxic_dictionaries(np.arange(_FOLDS) != unseen).items():
+            gains[level] = np.append(gains[level], usual_sizes - _packed_sizes(windows, dictionary))
     level, thresholds, weights = _calibrate(gains, owners, is_toxic)
     weights[0] += np.log(toxic_odds * len(ordinary_texts) / len(toxic_texts))
-    return ToxicityModel(ordinary, toxic_dictionaries(folds >= 0)[level], thresholds, weights)
+    toxic = toxic_dictionaries(np.ones(_FOLDS, bool))[level]
+    return ToxicityModel(ordinary, toxic, thresholds, weights)
 
 
 def train_toxicity(
