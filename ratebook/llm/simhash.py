@@ -169,6 +169,10 @@ def drop_near_duplicates(docs: DataFrame, options: SimHashOptions = SimHashOptio
 
     Of rows that are equal in id and text, one stays.
     """
-    keepers = _grouped(docs, options).where("document = first").select("document")
+    fates = _grouped(docs, options).groupBy("document", F.expr("document = first AS stays")).count()
+    notable = fates.where("NOT stays OR count > 1")
+    notable, n_repeated = materialize_measuring(notable, "duplicates", "count_if(stays)")
+    leaving = broadcast_if_small(notable.where("NOT stays").select("document"))
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["document"]).join(keepers, "document", "semi").select("row.*")
+    kept = hot_join(rows, leaving, "document", "anti")
+    return (kept.dropDuplicates(["document"]) if n_repeated else kept).select("row.*")
