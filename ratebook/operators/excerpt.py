@@ -6,21 +6,26 @@ short queue it then broadcasts that side, and the large tables are only scanned.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratebook.operators.batches import lines_of
 from ratebook.operators.routing import link_cards, mapping_of
-from ratebook.operators.versions import published_cards
+from ratebook.operators.versions import published_headers
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import hot_join
+from ratebook.toolkit.combine import hot_join, union_all
 from ratebook.toolkit.scratch import materialize
 
 
-def recent_entries(lines: DataFrame, tables: Tables) -> DataFrame:
-    """The entries of the lines' cards but for superseded versions, with their `latest_version`."""
-    linked = link_cards(mapping_of(tables.price_mapping, lines), tables)
-    latest = published_cards(tables.card_versions)
-    latest = latest.selectExpr("card_id", "card_version AS latest_version")
-    cards = linked.select("card_id").distinct().join(latest, "card_id", "left")
+def recent_entries(mapping: DataFrame, tables: Tables) -> DataFrame:
+    """The entries of the rows' cards but for superseded versions, with their `latest_version`."""
+    linked = link_cards(mapping, tables).selectExpr("card_id", "true AS is_linked")
+    cards = (
+        union_all([linked, published_headers(tables.card_versions)])
+        .groupBy("card_id")
+        .agg(F.max("card_version").alias("latest_version"), F.max("is_linked").alias("is_linked"))
+        .where("is_linked")
+        .drop("is_linked")
+    )
     is_recent = "card_version = 0 OR card_version >= latest_version"
     return hot_join(tables.card_entries, cards, "card_id", also=is_recent)
 
@@ -33,8 +38,8 @@ def excerpt_for(batches: DataFrame, tables: Tables) -> Tables:
 
     def cut(name: str) -> DataFrame:
         if name == "card_entries":
-            entries = recent_entries(lines_of(tables.price_lines, batches), tables)
-            return materialize(entries.drop("latest_version"), name)
+            used = mapping_of(tables.price_mapping, lines_of(tables.price_lines, batches))
+            return materialize(recent_entries(used, tables).drop("latest_version"), name)
         if name == "card_elements":
             return materialize(tables[name].join(excerpt.card_entries, "entry_id", "semi"), name)
         if name == "card_params":

@@ -16,7 +16,7 @@ from ratebook.operators.cells import (
     live_cells,
     price_slots,
 )
-from ratebook.operators.routing import cover, idle_mapping, mapping_of, routes
+from ratebook.operators.routing import cover, mapping_of, needed_mapping, routes
 from ratebook.operators.validation import price_requests, price_spread
 from ratebook.operators.versions import IS_LATER_DATED, drafts, published_cards
 from ratebook.schemas import ADDRESS, ENTRY_ADDRESS, LINE_KEY, PARAM_KEY, SOURCE_KEY, TARGET
@@ -49,9 +49,7 @@ def resolve_prices(batches: DataFrame, tables: Tables) -> DataFrame:
     A published value is `carried` where a line has no price, and where an idle mapping row covers
     a card that the batch changes anyway.
     """
-    used = mapping_of(tables.price_mapping, lines_of(tables.price_lines, batches))
-    idle = idle_mapping(tables.price_mapping, tables.price_lines)
-    needed = union_all([used, idle.withColumn("is_idle", F.lit(True))])
+    needed = needed_mapping(lines_of(tables.price_lines, batches), tables)
     narrowed = tables.replacing(price_mapping=needed)
     known, lines, values = side_by_side(
         batches.sparkSession,
@@ -138,9 +136,13 @@ def stamp_draft_dates(card_versions: DataFrame, stamps: DataFrame) -> DataFrame:
 
 def unreflected_keys(lines: DataFrame, tables: Tables) -> DataFrame:
     """The (batch, source key)s with a price that some covered draft cell does not hold now."""
-    stored = current_cells(drafts(tables.card_entries), tables).groupBy(ADDRESS)
+    known, stored = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(routes(mapping_of(tables.price_mapping, lines), tables), "routes"),
+        lambda: current_cells(drafts(tables.card_entries), tables).groupBy(ADDRESS),
+    )
     stored = stored.agg(F.min("param_value").alias("low"), F.max("param_value").alias("high"))
-    controlled = cover(routes(tables.price_mapping, tables), stored).groupBy(SOURCE_KEY)
+    controlled = cover(known, stored).groupBy(SOURCE_KEY)
     controlled = controlled.agg(F.min("low").alias("low"), F.max("high").alias("high"))
     differs = "double(min_price) != high OR double(max_price) != low"
     keys = hot_join(price_requests(lines), controlled, SOURCE_KEY, "semi", also=differs)

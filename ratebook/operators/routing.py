@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.prices import MATCHES_TIER
 from ratebook.operators.batches import dated_lines
 from ratebook.operators.cells import live_and_draft_cells
-from ratebook.operators.lookups import resolve_codes
+from ratebook.operators.lookups import code_list, resolve_codes
 from ratebook.operators.versions import (
     IS_LATER_DATED,
     classify_cards,
@@ -22,10 +22,11 @@ from ratebook.operators.versions import (
 )
 from ratebook.schemas import ADDRESS, CODE_COLUMNS, ENTRY_ADDRESS, LINE_KEY, SOURCE_KEY, USE
 from ratebook.tables import Tables
-from ratebook.toolkit.combine import hot_join, with_keys, without_keys
+from ratebook.toolkit.combine import hot_join, union_all, with_keys, without_keys
 
 CARD_KINDS = ["service", "package", "usage"]
 CELL_KINDS = ["zone", "band", "rate_type"]
+_CARD_CODES = [CODE_COLUMNS[kind] for kind in CARD_KINDS]
 
 
 def distinct_mapping(mapping: DataFrame) -> DataFrame:
@@ -53,6 +54,13 @@ def idle_mapping(mapping: DataFrame, all_lines: DataFrame) -> DataFrame:
     return without_keys(mapping.where("destination IS NOT NULL"), all_lines, ["service"])
 
 
+def needed_mapping(lines: DataFrame, tables: Tables) -> DataFrame:
+    """All that repricing needs of the mapping: the rows of these lines, and those `is_idle`."""
+    used = mapping_of(tables.price_mapping, lines).withColumn("is_idle", F.lit(False))
+    idle = idle_mapping(tables.price_mapping, tables.price_lines).withColumn("is_idle", F.lit(True))
+    return union_all([used, idle])
+
+
 def card_uses(tables: Tables) -> DataFrame:
     """Each (package, service, usage) and card that current links tie, however many plans do."""
     links = current_plan_links(tables.plan_links, tables.model_versions)
@@ -64,7 +72,7 @@ def named_uses(mapping: DataFrame, codes: DataFrame) -> DataFrame:
 
     A key has one mapping row per zone, so these collapse before any join.
     """
-    names = mapping.select(*SOURCE_KEY, *(CODE_COLUMNS[kind] for kind in CARD_KINDS)).distinct()
+    names = mapping.select(*SOURCE_KEY, *_CARD_CODES).distinct()
     return resolve_codes(names, codes, CARD_KINDS).select(*SOURCE_KEY, *USE)
 
 
@@ -79,9 +87,18 @@ def ambiguous_codes(lines: DataFrame, tables: Tables) -> DataFrame:
     return asked.select("batch_id", "kind", "code").distinct()
 
 
+def _coded_uses(tables: Tables) -> DataFrame:
+    """`card_uses` under the mapping's codes, so that the larger mapping needs a single join."""
+    uses = card_uses(tables)
+    for kind in CARD_KINDS:
+        uses = uses.join(code_list(tables.catalog_codes, kind), f"{kind}_id")
+    return uses.drop(*USE)
+
+
 def link_cards(mapping: DataFrame, tables: Tables) -> DataFrame:
     """Each source key with the `card_id`s that it is linked to, once for every use."""
-    return hot_join(named_uses(mapping, tables.catalog_codes), card_uses(tables), USE).drop(*USE)
+    names = mapping.select(*SOURCE_KEY, *_CARD_CODES).distinct()
+    return hot_join(names, _coded_uses(tables), _CARD_CODES).drop(*_CARD_CODES)
 
 
 def routes(mapping: DataFrame, tables: Tables, keep: Iterable[str] = SOURCE_KEY) -> DataFrame:
@@ -89,9 +106,8 @@ def routes(mapping: DataFrame, tables: Tables, keep: Iterable[str] = SOURCE_KEY)
 
     An unknown zone, band or rate type leaves a null, as the row still reaches its card.
     """
-    codes = tables.catalog_codes
-    linked = hot_join(resolve_codes(mapping, codes, CARD_KINDS), card_uses(tables), USE)
-    resolved = resolve_codes(linked, codes, CELL_KINDS, "left")
+    linked = hot_join(mapping, _coded_uses(tables), _CARD_CODES)
+    resolved = resolve_codes(linked, tables.catalog_codes, CELL_KINDS, "left")
     return resolved.selectExpr(*keep, *ENTRY_ADDRESS, "tier AS mapped_tier").distinct()
 
 

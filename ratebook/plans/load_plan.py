@@ -28,7 +28,7 @@ from ratebook.operators.publishing import (
     reserve_ids,
 )
 from ratebook.operators.repricing import stamp_draft_dates
-from ratebook.operators.routing import ambiguous_codes
+from ratebook.operators.routing import ambiguous_codes, needed_mapping
 from ratebook.operators.scope import Scope, cut_scope, offers
 from ratebook.operators.validation import mapping_faults, price_requests
 from ratebook.operators.verdicts import Verdicts, catalog_faults, judge_queue, stored_cards
@@ -151,23 +151,26 @@ def _gather_facts(
     tables: Tables, batches: DataFrame, order_by: str, check_mapping: bool, strict: bool
 ) -> _Facts:
     spark, lines = batches.sparkSession, lines_of(tables.price_lines, batches)
+    mapping, queue, ids = side_by_side(
+        spark,
+        lambda: materialize(needed_mapping(lines, tables), "mapping"),
+        lambda: number_rows(batches, queue_order(order_by), "turn"),
+        lambda: last_ids(tables),
+    )
 
     def follow_lines() -> tuple[Scope, DataFrame]:
-        scope = cut_scope(lines, tables)
+        scope = cut_scope(lines, mapping, tables)
         return scope, materialize(offers(scope), "offers")
 
     def check_lines() -> tuple[DataFrame, DataFrame]:
-        invalid = _invalid_keys(lines, tables.price_mapping, check_mapping)
+        invalid = _invalid_keys(lines, mapping.where("NOT is_idle"), check_mapping)
         if not strict:
             return invalid, empty_table(spark, AMBIGUOUS_CODES)
         of_valid = without_keys(ambiguous_codes(lines, tables), invalid, ["batch_id"])
         return invalid, materialize(of_valid, "ambiguous")
 
-    def take_stock() -> tuple[Numbered, list[int]]:
-        return number_rows(batches, queue_order(order_by), "turn"), last_ids(tables)
-
-    followed, checked, stock = side_by_side(spark, follow_lines, check_lines, take_stock)
-    return _Facts(*followed, *checked, *stock)
+    followed, checked = side_by_side(spark, follow_lines, check_lines)
+    return _Facts(*followed, *checked, queue, ids)
 
 
 def _headers(tables: Tables, published: DataFrame, signature: Signature) -> Changes:

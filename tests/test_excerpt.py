@@ -3,7 +3,7 @@
 import pytest
 
 from ratebook import apply_batches, open_tables, queries
-from ratebook.operators import excerpt
+from ratebook.operators import excerpt, routing
 from ratebook.plans.load_reports import new_prices
 from ratebook.queries import pending
 from ratebook.queries.statements import statements_beside
@@ -17,6 +17,18 @@ def test_a_short_queue_gets_a_small_excerpt(spark, folder):
     assert 0 < cut.card_params.count() < tables.card_params.count() / 2
 
 
+def test_a_queue_needs_only_its_own_and_the_idle_mapping_rows(spark, folder, input_rows):
+    lines, tables = input_rows["price_lines"], open_tables(spark, folder)
+    batch_id = next(line["batch_id"] for line in lines if line["batch_id"])
+    asked = {(one["service"], one["destination"]) for one in lines if one["batch_id"] == batch_id}
+    mentioned = {line["service"] for line in lines}
+    names = [(row["service"], row["destination"]) for row in input_rows["price_mapping"]]
+    expected = [(*key, False) for key in names if key in asked]
+    expected += [(*key, True) for key in names if key[0] not in mentioned and key[1] is not None]
+    needed = routing.needed_mapping(tables.price_lines.where(f"batch_id = {batch_id}"), tables)
+    assert_same_rows(needed.select("service", "destination", "is_idle"), expected)
+
+
 @pytest.mark.parametrize("query", [pending.update_draft_prices, pending.draft_mismatches])
 def test_reports_are_the_same(spark, folder, query):
     statement = statements_beside(queries)[query.__name__]
