@@ -1,20 +1,30 @@
 """From raw documents to training batches.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-tables `documents`, `labels` and `benchmark`.
+tables `documents`, `labels` and `benchmark`. To keep the cleaned documents and the token batches:
+
+    spark-submit corpus_pipeline.py FOLDER STORE
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook import Store, get_spark
 from ratebook.llm.decontamination import drop_contaminated
-from ratebook.llm.packing import plan_batches
+from ratebook.llm.packing import fill_batches, plan_batches
 from ratebook.llm.queries import read_table, toxicity_model
 from ratebook.llm.secrets import redact_secrets
 from ratebook.llm.simhash import drop_near_duplicates
 from ratebook.llm.tokens import Tokenizer
 from ratebook.llm.toxicity import drop_toxic
+from ratebook.sources.changes import Changes
 from ratebook.toolkit.scratch import freeing_shuffles, materialize
 
+# The first id that the default vocabulary leaves free.
+PAD_ID = 50_256
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labels rejects."""
@@ -57,3 +67,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def prepare(store: Store, sf_dir: str, pad_id: int = PAD_ID) -> None:
+    """Commit each stage's result to `store` under the stage's name, and then the padded `batches`.
+
+    A stage whose table is there already is skipped, so a stopped run goes on where it was. A store
+    therefore serves one corpus only.
+    """
+    spark = store.spark
+    with store.writing(), freeing_shuffles(spark):
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES:
+            if name not in store:
+                store.commit(Changes(replace={name: stage(spark, docs, sf_dir)}))
+            cleaned, docs = docs, store.read(name)
+        if "batches" not in store:
+            batches = fill_batches(docs, cleaned, Tokenizer(spark), pad_id)
+            store.commit(Changes(replace={"batches": batches}))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training batches.")
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("store", help="where the result of every stage is kept")
+    parser.add_argument("--pad-id", type=int, default=PAD_ID, help="the token that fills batches")
+    given = parser.parse_args(arguments)
+    store = Store(get_spark(), given.store)
+    prepare(store, given.folder, given.pad_id)
+    for name in store.table_names:
+        print(f"{name}: {store.read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -6,10 +6,13 @@ from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ratebook import Store
 from ratebook.llm import queries
 from ratebook.llm.secrets import scan_secrets
+from ratebook.llm.tokens import Tokenizer
 from ratebook.queries.statements import statements_beside
 from ratebook.toolkit.scratch import materialize
 from tests.llm.support import odd_rows
@@ -90,3 +93,24 @@ def test_the_pipeline_takes_an_empty_corpus(spark, corpus, tmp_path):
         no_rows = pq.read_schema(f"{corpus}/{name}.parquet").empty_table()
         pq.write_table(no_rows, tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_preparation_goes_on_and_keeps_every_token(
+    spark, sample, tmp_path, monkeypatch, capsys
+):
+    def stop(*_):
+        raise InterruptedError
+
+    stages, root = corpus_pipeline.STAGES, str(tmp_path)
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.prepare(Store(spark, root), sample)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    corpus_pipeline.main([sample, root, "--pad-id=-1"])
+
+    store = Store(spark, root)
+    assert f"batches: {store.read('batches').count()} rows" in capsys.readouterr().out
+    packed = store.read("batches").selectExpr("explode(flatten(input_ids)) AS id").where("id >= 0")
+    cleaned = store.read("secret_scan").select(F.explode(Tokenizer(spark).ids("text")).alias("id"))
+    assert_same_rows(packed.groupBy("id").count(), cleaned.groupBy("id").count())
