@@ -2,7 +2,6 @@
 
 import os
 from base64 import b64decode
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +12,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from ratebook.llm.texts import over_texts, per_text
+from ratebook.llm.words import HASH_BASE
 
 # The split pattern that GPT-2 style vocabularies were made with.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers the counts of this many words, of at most so many characters.
-_CACHED_WORDS, _CACHED_LENGTH = 2**18, 40
+# Each worker remembers the counts of words of up to 16 bytes, in a table of 17 MiB.
+_SLOT_BITS = 20
+_SLOT = np.dtype([("head", "<u8"), ("tail", "<u8"), ("count", "u1")])
+
+# For 0 to 8 bytes of a word, what fills the rest of eight. UTF-8 never uses the byte 255.
+_FILLERS = np.array([2**64 - 256**n_bytes for n_bytes in range(9)], np.uint64)
 
 
 def default_vocabulary() -> Path:
@@ -26,36 +30,58 @@ def default_vocabulary() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _word_cuts(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
+    """The ends of texts, and places at which the pattern always splits, so that no token changes.
+
+    It splits before a space with a visible character on either side, and where ASCII letters end
+    at another ASCII character.
+    """
+    is_visible, is_letter = (data > 32) & (data < 127), (data | 32) - ord("a") < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == 32) & (is_visible[:-2] | is_visible[2:])
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+    is_cut[(text_ends - 1).clip(min=0)] = False
+    is_cut[0] = is_cut[text_ends] = True
+    return np.flatnonzero(is_cut)
+
+
 class _Encoder:
     def __init__(self, rank_file: bytes):
         lines = map(bytes.split, rank_file.splitlines())
         ranks = {b64decode(token): int(rank) for token, rank in lines}
         encoding = tiktoken.Encoding("", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.encode = encoding.encode_ordinary
-        self._remembered_count = lru_cache(_CACHED_WORDS)(lambda word: len(self.encode(word)))
+        self._remembered = np.zeros(2**_SLOT_BITS, _SLOT)
 
     def count(self, texts: pa.Array) -> pa.Array:
-        """Count word by word, encoding each distinct word once.
-
-        The pattern always splits before a space that has a visible character on either side, so
-        cutting there changes no token.
-        """
-        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+        """Count word by word, encoding only the words that are not remembered."""
+        data = b"".join(texts.cast(pa.binary()).to_pylist())
         text_ends = np.cumsum(pc.binary_length(texts).to_numpy())
-        is_visible, is_cut = (data > 32) & (data < 127), np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == 32) & (is_visible[:-2] | is_visible[2:])
-        is_cut[text_ends.clip(max=len(data) - 1) + 1] = is_cut[(text_ends - 1).clip(min=0)] = False
-        is_cut[0] = is_cut[text_ends] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words, remembered = pc.dictionary_encode(words), self._remembered_count
-        counts = [
-            remembered(word) if len(word) <= _CACHED_LENGTH else len(self.encode(word))
-            for word in words.dictionary.to_numpy(False)
-        ]
-        totals = np.append(0, np.array(counts, np.int64)[words.indices.to_numpy()].cumsum())
+        cuts = _word_cuts(np.frombuffer(data, np.uint8), text_ends)
+        totals = np.append(0, self._word_counts(data, cuts).cumsum())
         return pa.array(np.diff(totals[np.searchsorted(cuts, text_ends)], prepend=0))
 
+    def _word_counts(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
+        """A slot holds its word in full, so words that share one only displace each other."""
+        starts, sizes = cuts[:-1], np.diff(cuts)
+        eight_from = np.ndarray(len(data) + 8, "<u8", data + bytes(16), strides=1)
+        heads = eight_from[starts] | _FILLERS.take(sizes, mode="clip")
+        tails = eight_from[starts + 8] | _FILLERS.take(sizes - 8, mode="clip")
+        slots = ((heads * HASH_BASE ^ tails) * HASH_BASE >> 64 - _SLOT_BITS).view(np.int64)
+        found, fits = self._remembered.take(slots), sizes <= 16
+        is_same = fits & (found["head"] == heads) & (found["tail"] == tails)
+        counts = found["count"].astype(np.int64) * is_same
+
+        new = np.flatnonzero(counts == 0)
+        words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pc.dictionary_encode(words.take(new))
+        encoded = map(self.encode, words.dictionary.to_numpy(False))
+        counts[new] = np.fromiter(map(len, encoded), np.int64)[words.indices.to_numpy()]
+        kept = new[fits[new]]
+        filled = np.rec.fromarrays([heads[kept], tails[kept], counts[kept]], _SLOT)
+        self._remembered.put(slots[kept], filled)
+        return counts
+
 
 def _encoder(shared: Broadcast) -> _Encoder:
     """The worker's encoder. It is kept beside the vocabulary, so that it outlasts a task."""

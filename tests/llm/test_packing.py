@@ -47,6 +47,16 @@ def test_counting_word_by_word_equals_encoding_whole_texts(spark, tokenizer):
     assert blank.select(tokenizer.count("text")).first()[0] == 0
 
 
+def test_remembered_counts_tell_apart_words_that_begin_alike(spark):
+    random, tokenizer = Random(13), Tokenizer(spark)
+    texts = [letter * n for letter in "a\0é" for n in range(20)]
+    texts += [f"international{ending}" for ending in ("ise", "ised", "isation", "isxqzkj")]
+    texts += ["".join(random.choices("  aZ\n\t'srelé.1\0@[`{", k=n % 30)) for n in range(3000)]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    for _ in ("encoded", "remembered"):
+        assert docs.where(tokenizer.count("text") != F.size(tokenizer.ids("text"))).isEmpty()
+
+
 def test_batches_keep_their_budget_and_give_every_text_back(spark, tokenizer):
     random = Random(12)
     rows = [(n, prose(random, random.choice([3, 3, 3, 20, 45, 200]))) for n in range(300)]
