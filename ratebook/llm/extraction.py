@@ -27,7 +27,7 @@ from ratebook.llm.suffixes import shared_substrings
 from ratebook.llm.texts import per_text
 from ratebook.llm.words import covered, rolling_hashes, split_words
 from ratebook.toolkit.combine import broadcast_if_small, hot_join
-from ratebook.toolkit.scratch import materialize
+from ratebook.toolkit.scratch import materialize_measuring
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), '//(?:[^/?#@]*@)?([^/?#:]*)', 1))"
 _SHARD = ["host", "n_shards", "shard"]
@@ -43,7 +43,7 @@ class ExtractionOptions(NamedTuple):
     """min_words: the shortest substring that counts as a repeat.
     recurring_share: a repeat recurs if this share of the host's pages, and at least two, have it.
     template_share, template_pages: the share and number of pages that make it the host's template.
-    shard_bytes: the html that one suffix array is meant to cover. It changes no result.
+    shard_bytes: the most html that one suffix array is meant to cover. It changes no result.
     """
 
     min_words: int = 8
@@ -161,12 +161,21 @@ def _extract(shard: pa.Table, repeats: pa.Table, options: ExtractionOptions) ->
 
 
 def _sharded(pages: DataFrame, options: ExtractionOptions) -> DataFrame:
-    """Parse pages and deal out each host's. A shard has enough pages for a share to mean much."""
+    """Parse pages and deal out each host's.
+
+    A shard is no larger than a partition's even share of the corpus, so that a large cluster is
+    kept busy, but has enough pages for a share of them to mean much.
+    """
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "html", f"{_HOST} AS host")
-    by_size = f"ceil(sum(coalesce(octet_length(html), 0) + 256) / {options.shard_bytes})"
-    by_count = f"floor(count(*) * {options.recurring_share} / 5)"
-    split = pages.groupBy("host").agg(F.expr(f"int(least({by_size}, {by_count})) AS n_shards"))
-    split = broadcast_if_small(materialize(split.where("n_shards > 1"), "hosts"))
+    hosts = pages.groupBy("host").agg(
+        F.expr("sum(coalesce(octet_length(html), 0) + 256) AS n_bytes"), F.count("*").alias("n")
+    )
+    hosts, n_bytes = materialize_measuring(hosts, "hosts", "sum(n_bytes)")
+    even_share = n_bytes // int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    by_size = f"ceil(n_bytes / {min(options.shard_bytes, even_share)})"
+    by_count = f"floor(n * {options.recurring_share} / 5)"
+    split = hosts.selectExpr("host", f"int(least({by_size}, {by_count})) AS n_shards")
+    split = broadcast_if_small(split.where("n_shards > 1"))
     pages = hot_join(pages, split, "host", "left").fillna(1, ["n_shards"])
     return pages.select(
         "host",

@@ -36,6 +36,7 @@ def test_the_suffix_array_finds_what_counting_every_substring_finds(length):
 
 @pytest.mark.parametrize("shard_bytes", [1, 2**30])
 def test_repetition_alone_strips_a_site_without_telling_markup(spark, shard_bytes):
+    """The other host's blanks outweigh the site, so that it is split only by `shard_bytes`."""
     random = Random(7)
     top, legal, *adverts = (prose(random, 14) for _ in range(22))
     articles = [[prose(random, 20), prose(random, 30)] for _ in range(400)]
@@ -49,7 +50,7 @@ def test_repetition_alone_strips_a_site_without_telling_markup(spark, shard_byte
         )
         for n, (first, second) in enumerate(articles)
     ]
-    rows.append((400, "http://other.example.com", f"<div>{top}</div>"))
+    rows.append((400, "http://other.example.com", f"<div>{top}</div>" + " " * 2**21))
     expected = [*enumerate(map("\n\n".join, articles)), (400, top)]
     assert_same_rows(extracted(spark, rows, shard_bytes=shard_bytes), expected)
 
