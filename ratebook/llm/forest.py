@@ -3,10 +3,15 @@
 A tree is a sorted array of hash strings, in which the rows under any prefix lie side by side.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 HASH_BITS = 32
 
+# So many queries descend together. Each takes about 1 KiB per tree.
+QUERIES_AT_ONCE = 1_024
+
 # For each prefix length from 0 to HASH_BITS, the bits behind the prefix.
 _TAILS = ((2**HASH_BITS - 1) >> np.arange(HASH_BITS + 1)).astype(np.uint32)
 
@@ -26,13 +31,14 @@ class Forest:
         self._rows = np.argsort(hashes.T, axis=1)
         self._trees = np.take_along_axis(hashes.T, self._rows, axis=1)
 
-    def descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By query, prefix length and tree: where the rows with that prefix start and end."""
-        starts, ends = [], []
-        for tree, asked in zip(self._trees, queries.T[:, :, None]):
-            starts.append(np.searchsorted(tree, asked & ~_TAILS))
-            ends.append(np.searchsorted(tree, asked | _TAILS, side="right"))
-        return np.stack(starts, axis=2), np.stack(ends, axis=2)
+    def descend(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, by prefix length and tree: where the rows with that prefix start and end."""
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            some, starts, ends = queries[first : first + QUERIES_AT_ONCE], [], []
+            for tree, asked in zip(self._trees, some.T[:, :, None]):
+                starts.append(np.searchsorted(tree, asked & ~_TAILS))
+                ends.append(np.searchsorted(tree, asked | _TAILS, side="right"))
+            yield from zip(np.stack(starts, axis=2), np.stack(ends, axis=2))
 
     def ascend(self, starts: np.ndarray, ends: np.ndarray, effort: int) -> np.ndarray:
         """One query's candidate rows, in rising order.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.forest import Forest, plane_hashes
+from ratebook.llm.forest import QUERIES_AT_ONCE, Forest, plane_hashes
 from ratebook.toolkit.scratch import materialize, materialize_measuring
 
 _TASK = ["size", "shard", "block"]
@@ -27,11 +27,14 @@ _FOUND = pa.schema(
 
 
 class ForestOptions(NamedTuple):
-    """shard_rows, block_rows: about how many indexed rows, and queries, one task holds."""
+    """shard_rows, block_rows: about how many indexed rows, and queries, one task holds at most.
+
+    Each shard travels once per block and each block once per shard, so equal sizes shuffle least.
+    """
 
     n_trees: int = 64
     shard_rows: int = 16_384
-    block_rows: int = 1_024
+    block_rows: int = 16_384
     seed: int = 2005
 
 
@@ -128,8 +131,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, effort: int | None)
     ids, scorer = shard["vec_id"].to_numpy(), _Scorer(_matrix(shard["vector"]))
     forest = Forest(_matrix(shard["hashes"]).view(np.uint32))
     hashes = _matrix(block["hashes"]).view(np.uint32)
-    asked = block["vec_id"].to_numpy(), _matrix(block["vector"]), hashes, *forest.descend(hashes)
-    for query_id, query, query_hashes, starts, ends in zip(*asked):
+    asked = block["vec_id"].to_numpy(), _matrix(block["vector"]), hashes, forest.descend(hashes)
+    for query_id, query, query_hashes, (starts, ends) in zip(*asked):
         rows = forest.ascend(starts, ends, effort) if effort else np.arange(len(ids))
         rows, scores = scorer.best(query, rows, k + 1)
         others = np.flatnonzero(ids[rows] != query_id)[:k]
@@ -138,12 +141,19 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, effort: int | None)
     return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
 
 
+def task_grid(index: Index, n_queries: int) -> tuple[int, int]:
+    """The number of shards and of query blocks. Blocks shrink only to give each partition work."""
+    n_shards = max(ceil(index.n_rows / index.options.shard_rows), 1)
+    n_partitions = int(index.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_fill = min(n_partitions / n_shards, n_queries / QUERIES_AT_ONCE)
+    return n_shards, ceil(max(n_queries / index.options.block_rows, to_fill, 1))
+
+
 def _nearest(index: Index, queries: Index, k: int, effort: int | None) -> DataFrame:
     """The k best per query at this effort, or by brute force without one."""
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
-    n_shards = max(ceil(index.n_rows / index.options.shard_rows), 1)
-    n_blocks = max(ceil(queries.n_rows / index.options.block_rows), 1)
+    n_shards, n_blocks = task_grid(index, queries.n_rows)
 
     def dealt(rows: DataFrame, shard: str, block: str):
         tasks = rows.selectExpr("*", "size(vector) AS size", f"{shard} shard", f"{block} block")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ratebook.llm.forest import Forest, plane_hashes
-from ratebook.llm.neighbours import ForestOptions, build_index, search, tune
+from ratebook.llm.neighbours import ForestOptions, Index, build_index, search, task_grid, tune
 from tests.llm.support import table
 from tests.support.compare import assert_same_rows
 
@@ -45,7 +45,7 @@ def test_the_ascent_meets_a_row_at_exactly_its_effort_and_spares_other_clusters(
     points = points_of("clustered")
     hashes = plane_hashes(points, n_trees=16, seed=1)
     forest, nearest = Forest(hashes), np.argsort(-points @ points[0])[:20]
-    (starts,), (ends,) = forest.descend(hashes[:1])
+    ((starts, ends),) = forest.descend(hashes[:1])
     efforts = forest.efforts(hashes[0], (ends - starts).sum(axis=1), nearest)
     for row, effort in zip(nearest, efforts):
         assert row in forest.ascend(starts, ends, effort)
@@ -53,6 +53,20 @@ def test_the_ascent_meets_a_row_at_exactly_its_effort_and_spares_other_clusters(
     assert len(forest.ascend(starts, ends, efforts.max())) < len(points) / 20
 
 
+def test_every_query_of_a_large_block_descends_to_its_own_row():
+    hashes = plane_hashes(points_of("clustered"), n_trees=4, seed=1)
+    forest = Forest(hashes)
+    met = [row in forest.ascend(*ranges, 1) for row, ranges in enumerate(forest.descend(hashes))]
+    assert met == [True] * len(hashes)
+
+
+def test_blocks_are_full_on_a_large_index_and_smaller_where_partitions_would_idle(spark):
+    rows, options = vectors(spark, []), ForestOptions(shard_rows=10_000, block_rows=10_000)
+    assert task_grid(Index(rows, 10**8, options), 5 * 10**6) == (10_000, 500)
+    assert task_grid(Index(rows, 10_000, options), 3_000) == (1, 3)
+    assert task_grid(Index(rows, 0, options), 0) == (1, 1)
+
+
 def test_ties_and_odd_vectors(spark):
     usable = [(0, [1, 0]), (5, [2, 1]), (5, [2, 1]), (3, [2, -1]), (4, [-1, 0]), (6, [1, 0, 0])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
