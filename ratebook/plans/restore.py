@@ -16,7 +16,8 @@ from ratebook.status import Status
 from ratebook.tables import Tables
 from ratebook.toolkit.combine import hot_join, mark_matches, with_counts
 from ratebook.toolkit.ordering import ID_LANES, assign_ids
-from ratebook.toolkit.scratch import materialize, materialize_all
+from ratebook.toolkit.scratch import materialize
+from ratebook.toolkit.sieves import join_children, sieve
 
 
 def _changed_cards(headers: DataFrame, point: datetime, effective_at: datetime) -> DataFrame:
@@ -31,22 +32,26 @@ def _changed_cards(headers: DataFrame, point: datetime, effective_at: datetime)
     )
 
 
+def _of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    return hot_join(sieve(rows, versions, VERSION_KEY).candidates, versions, VERSION_KEY)
+
+
 def _source_rows(tables: Tables, cards: DataFrame) -> dict[str, DataFrame]:
     """The rows of the source versions. Each entry and element reserves an id for both copies."""
     sources = cards.selectExpr("card_id", "source_version AS card_version", "new_version")
     rows = {
-        name: hot_join(tables[name], sources, VERSION_KEY)
+        name: _of_versions(tables[name], sources)
         for name in ("card_versions", "card_zones", "card_entries")
     }
     last_entry, last_element = last_ids(tables)
     entries = assign_ids(rows["card_entries"], ["entry_id"], "new_entry_id", last_entry, "2")
     entries = materialize(entries, "entries")
     parents = entries.select("entry_id", "new_entry_id", "card_id", "new_version")
-    elements = tables.card_elements.join(parents, "entry_id")
+    elements = join_children(tables.card_elements, parents, "entry_id")
     elements = assign_ids(elements, ["element_id"], "new_element_id", last_element, "2")
     elements = materialize(elements, "elements")
     parents = elements.select("element_id", "new_element_id", "card_id", "new_version")
-    params = tables.card_params.drop("card_id").join(parents, "element_id")
+    params = join_children(tables.card_params.drop("card_id"), parents, "element_id")
     below = {"card_elements": elements, "card_params": materialize(params, "params")}
     return rows | {"card_entries": entries} | below
 
@@ -69,12 +74,13 @@ def _copy(sources: dict[str, DataFrame], is_draft: bool, **values) -> dict[str,
 def _old_draft_keys(tables: Tables, cards: DataFrame) -> dict[str, DataFrame]:
     """For each card table, the keys of the rows in these cards' drafts, with their `owner`."""
     versions = cards.selectExpr("card_id", "0 AS card_version", "card_id AS owner")
-    entries = hot_join(tables.card_entries, versions, VERSION_KEY).select("entry_id", "owner")
-    elements = tables.card_elements.join(entries, "entry_id").select("element_id", "owner")
-    params = tables.card_params.join(elements, "element_id").select(*PARAM_KEY, "owner")
-    below = materialize_all(card_elements=elements, card_params=params)
+    entries = hot_join(drafts(tables.card_entries), versions, VERSION_KEY)
+    elements = join_children(tables.card_elements, entries.select("entry_id", "owner"), "entry_id")
+    elements = materialize(elements.select("element_id", "owner"), "card_elements")
+    params = join_children(tables.card_params, elements, "element_id")
+    params = materialize(params.select(*PARAM_KEY, "owner"), "card_params")
     by_version = dict.fromkeys(["card_versions", "card_zones", "card_entries"], versions)
-    return by_version | dict(zip(["card_elements", "card_params"], below))
+    return by_version | {"card_elements": elements, "card_params": params}
 
 
 @sole_writer

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from ratebook import load_pending
+from ratebook.plans import restore
 from ratebook.plans.load_reports import new_prices
 from ratebook.toolkit import sieves
 from ratebook.toolkit.sieves import sieve
@@ -70,3 +71,9 @@ def test_a_load_does_not_shuffle_the_params_that_it_leaves_alone(spark, store_of
     assert shuffled_rows(spark, lambda: load_pending(store)) < N_BYSTANDERS
     assert store.read("publications").count() == 1
     assert store.read("card_params").where("card_id IS NULL").count() >= N_BYSTANDERS
+
+
+def test_a_restore_does_not_shuffle_the_params_that_it_leaves_alone(spark, store_of, crowded):
+    store, times = store_of(crowded), (datetime(2021, 6, 1), datetime(2023, 1, 1))
+    assert shuffled_rows(spark, lambda: restore.restore_card_versions(store, *times)) < N_BYSTANDERS
+    assert store.read("card_versions").where("card_id = 2 AND card_version = 3").count() == 1
