@@ -13,6 +13,7 @@ from ratebook.status import WAITING
 from ratebook.tables import Tables
 from ratebook.toolkit.combine import hot_join
 from ratebook.toolkit.scratch import materialize, materialize_measuring
+from ratebook.toolkit.sieves import sieve
 
 
 @sole_writer
@@ -46,24 +47,16 @@ def purge_old_versions(store: Store, cutoff: datetime) -> Tables:
     versions, n_versions = materialize_measuring(old.select(VERSION_KEY), "versions", "count(*)")
     if not n_versions:
         return Tables(lambda name: tables[name].limit(0))
-    entries = hot_join(tables.card_entries, versions, VERSION_KEY, "semi")
-    entries = materialize(entries.select("entry_id"), "entries")
-    elements = tables.card_elements.join(entries, "entry_id", "semi")
-    elements = materialize(elements.select("element_id"), "elements")
-    leaving = {
-        "card_versions": versions,
-        "card_zones": versions,
-        "card_entries": versions,
-        "card_elements": entries,
-        "card_params": elements,
+    parts = {
+        name: sieve(tables[name], versions, VERSION_KEY)
+        for name in ("card_versions", "card_zones", "card_entries")
     }
-
-    def part(name: str, how: str) -> DataFrame:
-        rows, keys = tables[name], leaving[name]
-        return rows.join(keys, keys.columns, how).select(rows.columns)
-
-    kept = {name: part(name, "anti") for name in leaving}
-    moved = {f"{name}_archive": part(name, "semi") for name in leaving}
+    entries = materialize(parts["card_entries"].matched.select("entry_id"), "entries")
+    parts["card_elements"] = sieve(tables.card_elements, entries, "entry_id")
+    elements = materialize(parts["card_elements"].matched.select("element_id"), "elements")
+    parts["card_params"] = sieve(tables.card_params, elements, "element_id")
+    kept = {name: part.unmatched for name, part in parts.items()}
+    moved = {f"{name}_archive": part.matched for name, part in parts.items()}
     stored = store.commit(Changes(replace=kept, append=moved))
     return Tables(lambda name: stored.append[f"{name}_archive"])
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from ratebook import load_pending
-from ratebook.plans import restore
+from ratebook.plans import archive, restore
 from ratebook.plans.load_reports import new_prices
 from ratebook.toolkit import sieves
 from ratebook.toolkit.sieves import sieve
@@ -77,3 +77,10 @@ def test_a_restore_does_not_shuffle_the_params_that_it_leaves_alone(spark, store
     store, times = store_of(crowded), (datetime(2021, 6, 1), datetime(2023, 1, 1))
     assert shuffled_rows(spark, lambda: restore.restore_card_versions(store, *times)) < N_BYSTANDERS
     assert store.read("card_versions").where("card_id = 2 AND card_version = 3").count() == 1
+
+
+def test_a_purge_does_not_shuffle_the_params_that_stay(spark, store_of, crowded):
+    store, cutoff = store_of(crowded), datetime(2022, 6, 1)
+    assert shuffled_rows(spark, lambda: archive.purge_old_versions(store, cutoff)) < N_BYSTANDERS
+    assert store.read("card_versions_archive").count() == 1
+    assert store.read("card_params").count() == len(crowded["card_params"])
