@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.operators import repricing, routing
 from ratebook.operators.batches import lines_of, pending_batches, pending_lines, with_status
 from ratebook.operators.cells import in_price_slots
-from ratebook.operators.excerpt import excerpt_for
+from ratebook.operators.excerpt import excerpt_for, narrowed_to_drafts
 from ratebook.operators.validation import priced_lines
 from ratebook.plans import staging
 from ratebook.queries.trial import trial_store
@@ -51,7 +51,8 @@ def update_draft_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The draft cells that each batch writes, with their old and new values."""
     batches, tables = _pending_in_excerpt(spark, folder)
     updates = repricing.draft_cells_to_update(repricing.resolve_prices(batches, tables), tables)
-    merged = repricing.update_draft_prices(in_price_slots(tables.card_params), updates)
+    params = in_price_slots(narrowed_to_drafts(tables).card_params)
+    merged = repricing.update_draft_prices(params, updates)
     return merged.where("batch_id IS NOT NULL").selectExpr(
         "batch_id",
         *PARAM_KEY,

@@ -7,10 +7,11 @@ import pytest
 from ratebook import load_pending
 from ratebook.plans import archive, restore
 from ratebook.plans.load_reports import new_prices
+from ratebook.queries import pending
 from ratebook.toolkit import sieves
 from ratebook.toolkit.sieves import sieve
 from tests.support.cases import Cases
-from tests.support.compare import assert_same_rows, frame
+from tests.support.compare import assert_same_rows, frame, write_folder
 from tests.support.one_by_one import Catalog
 from tests.support.settings import NO_BROADCAST, settings
 from tests.support.shuffles import shuffled_rows
@@ -84,3 +85,10 @@ def test_a_purge_does_not_shuffle_the_params_that_stay(spark, store_of, crowded)
     assert shuffled_rows(spark, lambda: archive.purge_old_versions(store, cutoff)) < N_BYSTANDERS
     assert store.read("card_versions_archive").count() == 1
     assert store.read("card_params").count() == len(crowded["card_params"])
+
+
+@pytest.mark.parametrize("query", [pending.update_draft_prices])
+def test_draft_reports_do_not_shuffle_the_params_of_others(spark, tmp_path, crowded, query):
+    folder, rows = write_folder(tmp_path, crowded), []
+    assert shuffled_rows(spark, lambda: rows.extend(query(spark, folder).collect())) < N_BYSTANDERS
+    assert rows
