@@ -87,7 +87,7 @@ def test_a_purge_does_not_shuffle_the_params_that_stay(spark, store_of, crowded)
     assert store.read("card_params").count() == len(crowded["card_params"])
 
 
-@pytest.mark.parametrize("query", [pending.update_draft_prices])
+@pytest.mark.parametrize("query", [pending.update_draft_prices, pending.reconcile_draft])
 def test_draft_reports_do_not_shuffle_the_params_of_others(spark, tmp_path, crowded, query):
     folder, rows = write_folder(tmp_path, crowded), []
     assert shuffled_rows(spark, lambda: rows.extend(query(spark, folder).collect())) < N_BYSTANDERS
