@@ -6,6 +6,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from ratebook import open_tables
+from ratebook.operators.routing import unmapped_lines
 from ratebook.queries import catalog, history, mapping, pending, publishing
 from ratebook.toolkit import combine, ordering
 from ratebook.toolkit.combine import broadcast_if_small, hot_join
@@ -54,6 +56,15 @@ def test_a_list_is_broadcast_only_while_it_is_small(spark, monkeypatch):
         assert "Broadcast" not in plan()
 
 
+def test_the_names_of_a_large_mapping_are_not_broadcast(spark, folder, monkeypatch):
+    tables = open_tables(spark, folder)
+    of_small = unmapped_lines(tables.price_lines, tables.price_mapping)
+    monkeypatch.setattr(combine, "EVIDENTLY_SMALL_BYTES", 0)
+    of_large = unmapped_lines(tables.price_lines, tables.price_mapping)
+    assert "Broadcast" in plan_of(of_small) and "Broadcast" not in plan_of(of_large)
+    assert_same_rows(of_large, of_small)
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     values = Random(1).sample(range(-500, 500), 300)
     rows = frame(spark, "v int", [(value,) for value in [*values, None]])
