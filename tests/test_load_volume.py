@@ -2,10 +2,11 @@
 
 import pytest
 
+from ratebook import LoadOptions, load_pending
 from ratebook.schemas import LINE_KEY
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.toolkit import sieves
-from tests.support.cases import Cases
+from tests.support.cases import DRAFT_VALUE, Cases
 from tests.support.compare import assert_same_rows
 from tests.support.settings import NO_BROADCAST, settings
 from tests.support.shuffles import shuffled_rows
@@ -44,3 +45,17 @@ def test_an_update_of_every_bucket_does_not_shuffle_the_table(spark, store_of, c
     lines = store.read("price_lines")
     assert_same_rows(lines.groupBy("status").count(), [(20, 1), (10, 99), (None, N_ROWS - 100)])
     assert store.read_near("price_lines", lines.where("status = 20")).count() < N_ROWS / 2
+
+
+def test_params_without_a_price_are_shuffled_only_to_be_copied(spark, store_of, cases):
+    cases.batch(1, ("calls", "north", "0.5"))
+    for n in range(N_ROWS):
+        cases.add("card_params", element_id=1, slot=1 + n % 2, tier=n, param_value=7.0)
+    store, values = store_of(cases.tables), []
+
+    def publish():
+        params = load_pending(store, LoadOptions(commit=False)).added.card_params
+        values.extend(params.select("param_value").collect())
+
+    assert shuffled_rows(spark, publish) < 1.5 * N_ROWS
+    assert_same_rows(values, [(7.0,)] * N_ROWS + [(0.5,), (DRAFT_VALUE,)] * 2)
