@@ -59,3 +59,10 @@ def test_params_without_a_price_are_shuffled_only_to_be_copied(spark, store_of,
 
     assert shuffled_rows(spark, publish) < 1.5 * N_ROWS
     assert_same_rows(values, [(7.0,)] * N_ROWS + [(0.5,), (DRAFT_VALUE,)] * 2)
+
+
+def test_a_run_of_ids_is_stored_in_less_than_a_byte_each(spark, empty_store, tmp_path):
+    rows = spark.range(N_ROWS, numPartitions=1).selectExpr("id * 3 AS element_id")
+    empty_store.commit(Changes(replace={"ids": rows}))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < N_ROWS
+    assert_same_rows(empty_store.read("ids"), rows)
