@@ -3,9 +3,12 @@
 import pytest
 
 from ratebook import LoadOptions, load_pending
+from ratebook.operators import publishing
+from ratebook.plans.publish import stored_entry_elements
 from ratebook.schemas import LINE_KEY
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.toolkit import sieves
+from ratebook.toolkit.scratch import materialize
 from tests.support.cases import DRAFT_VALUE, Cases
 from tests.support.compare import assert_same_rows
 from tests.support.settings import NO_BROADCAST, settings
@@ -66,3 +69,25 @@ def test_a_run_of_ids_is_stored_in_less_than_a_byte_each(spark, empty_store, tmp
     empty_store.commit(Changes(replace={"ids": rows}))
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < N_ROWS
     assert_same_rows(empty_store.read("ids"), rows)
+
+
+def test_elements_get_both_their_ids_in_one_shuffle(spark, store_of, cases):
+    for n in range(100, 100 + N_ROWS):
+        zone_id = n % 1000 or None
+        cases.add("card_entries", entry_id=n, card_id=2, card_version=1, zone_id=zone_id)
+        cases.add("card_elements", element_id=n, entry_id=n, quantity_id=zone_id)
+    joined = stored_entry_elements(store_of(cases.tables).tables()).where("card_id = 2")
+    released = materialize(joined.selectExpr("*", "2 n_versions"), "released")
+    elements, entries = [], []
+
+    def publish():
+        ids = publishing.reserve_ids(released, 10**6, 10**7)
+        elements.extend(publishing.publish_elements(ids.elements, ids.entries, 2).collect())
+        entries.extend(publishing.publish_entries(ids.entries, 2).collect())
+
+    assert shuffled_rows(spark, publish) == N_ROWS
+    parents = {entry.entry_id: (entry.zone_id, entry.card_version) for entry in entries}
+    element_ids = {element.element_id for element in elements}
+    assert len(parents) == len(entries) == 2 * 1000 and min(parents) > 10**6
+    assert len(element_ids) == len(elements) == 2 * N_ROWS and min(element_ids) > 10**7
+    assert all(parents[one.entry_id] == (one.quantity_id, one.card_version) for one in elements)
