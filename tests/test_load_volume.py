@@ -3,7 +3,7 @@
 import pytest
 
 from ratebook import LoadOptions, load_pending
-from ratebook.operators import publishing
+from ratebook.operators import publishing, scope
 from ratebook.plans.publish import stored_entry_elements
 from ratebook.schemas import LINE_KEY
 from ratebook.sources.changes import Changes, Upsert
@@ -91,3 +91,18 @@ def test_elements_get_both_their_ids_in_one_shuffle(spark, store_of, cases):
     assert len(parents) == len(entries) == 2 * 1000 and min(parents) > 10**6
     assert len(element_ids) == len(elements) == 2 * N_ROWS and min(element_ids) > 10**7
     assert all(parents[one.entry_id] == (one.quantity_id, one.card_version) for one in elements)
+
+
+def _addresses(spark, *columns):
+    address = ["1L card_id", "id zone_id", "1L band_id", "1L rate_type_id", "1 tier"]
+    return materialize(spark.range(N_ROWS).selectExpr(*address, *columns), "addresses")
+
+
+def test_offers_shuffle_each_cell_and_each_route_once(spark):
+    flags = [f"true {name}" for name in ("is_draft", "is_current", "has_module")]
+    cells = _addresses(spark, "2d param_value", *flags)
+    routed = _addresses(spark, "1L batch_id", "0.5 min_price", "0.5 max_price", "0 mapped_tier")
+    cut, offers = scope.Scope(routed.drop("tier"), None, None, cells, None), []
+    assert shuffled_rows(spark, lambda: offers.extend(scope.offers(cut).collect())) == 2 * N_ROWS
+    found = [(one.zone_id, one.live_now, one.value_next, one.min_price) for one in offers]
+    assert_same_rows(found, [(n, False, 2.0, 0.5) for n in range(N_ROWS)])
