@@ -4,13 +4,14 @@ import pytest
 
 from ratebook import LoadOptions, load_pending
 from ratebook.operators import publishing, scope
+from ratebook.operators.price_spans import price_spans
 from ratebook.plans.publish import stored_entry_elements
 from ratebook.schemas import LINE_KEY
 from ratebook.sources.changes import Changes, Upsert
 from ratebook.toolkit import sieves
 from ratebook.toolkit.scratch import materialize
 from tests.support.cases import DRAFT_VALUE, Cases
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, frame
 from tests.support.settings import NO_BROADCAST, settings
 from tests.support.shuffles import shuffled_rows
 
@@ -106,3 +107,14 @@ def test_offers_shuffle_each_cell_and_each_route_once(spark):
     assert shuffled_rows(spark, lambda: offers.extend(scope.offers(cut).collect())) == 2 * N_ROWS
     found = [(one.zone_id, one.live_now, one.value_next, one.min_price) for one in offers]
     assert_same_rows(found, [(n, False, 2.0, 0.5) for n in range(N_ROWS)])
+
+
+def test_writes_are_shuffled_by_address_once(spark):
+    facts = [f"true {fact}_{when}" for fact in ("live", "agrees") for when in ("now", "next")]
+    values = ["0.5 min_price", "1d value_now", "2d value_next"]
+    offers, spans = _addresses(spark, "1L batch_id", *values, *facts), []
+    steps = frame(spark, "batch_id bigint, card_id bigint, step int", [(1, 1, 1)])
+    n_shuffled = shuffled_rows(spark, lambda: spans.extend(price_spans(offers, steps, 1).collect()))
+    assert n_shuffled < 2.5 * N_ROWS
+    found = [(span.zone_id, span.first_step, span.last_step, span.value) for span in spans]
+    assert_same_rows(found, [(n, 1, None, 0.5) for n in range(N_ROWS)])
