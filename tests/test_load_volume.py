@@ -5,6 +5,7 @@ import pytest
 from ratebook import LoadOptions, load_pending
 from ratebook.operators import publishing, scope
 from ratebook.operators.price_spans import price_spans
+from ratebook.plans import load_reports
 from ratebook.plans.publish import stored_entry_elements
 from ratebook.schemas import LINE_KEY
 from ratebook.sources.changes import Changes, Upsert
@@ -118,3 +119,14 @@ def test_writes_are_shuffled_by_address_once(spark):
     assert n_shuffled < 2.5 * N_ROWS
     found = [(span.zone_id, span.first_step, span.last_step, span.value) for span in spans]
     assert_same_rows(found, [(n, 1, None, 0.5) for n in range(N_ROWS)])
+
+
+def test_line_flags_do_not_shuffle_the_lines_of_other_batches(spark, store_of, cases):
+    cases.map("calls", "without a card", 9)
+    cases.batch(1, *(("calls", name, "0.5") for name in ("north", "without a card", "unknown")))
+    cases.batch(2, *(("calls", str(n), "1") for n in range(N_ROWS)), status=100)
+    store, flags = store_of(cases.tables), []
+    report = load_reports.line_flags(load_pending(store), store.read("price_lines"))
+    assert shuffled_rows(spark, lambda: flags.extend(report.collect())) < N_ROWS / 2
+    expected = {"north": None, "without a card": None, "unknown": 10}
+    assert {flag.destination: flag.status for flag in flags} == expected
