@@ -3,7 +3,7 @@
 import pytest
 
 from ratebook import LoadOptions, load_pending
-from ratebook.operators import publishing, scope
+from ratebook.operators import publishing, routing, scope
 from ratebook.operators.price_spans import price_spans
 from ratebook.plans import load_reports
 from ratebook.plans.publish import stored_entry_elements
@@ -130,3 +130,18 @@ def test_line_flags_do_not_shuffle_the_lines_of_other_batches(spark, store_of, c
     assert shuffled_rows(spark, lambda: flags.extend(report.collect())) < N_ROWS / 2
     expected = {"north": None, "without a card": None, "unknown": 10}
     assert {flag.destination: flag.status for flag in flags} == expected
+
+
+def test_only_rows_with_an_ambiguous_code_are_shuffled(spark, store_of, cases):
+    cases.add("catalog_codes", code_id=9, kind="service", code="S1")
+    cases.batch(1, ("calls", "north", "0.5"))
+    cases.batch(2, *(("calls", str(n), "1") for n in range(N_ROWS)))
+    for n in range(N_ROWS):
+        cases.map("calls", str(n), 2)
+    tables, found = store_of(cases.tables).tables(), []
+
+    def search():
+        found.extend(routing.ambiguous_codes(tables.price_lines, tables).collect())
+
+    assert shuffled_rows(spark, search) < N_ROWS / 2
+    assert_same_rows(found, [(1, "service", "S1")])
