@@ -145,3 +145,12 @@ def test_only_rows_with_an_ambiguous_code_are_shuffled(spark, store_of, cases):
 
     assert shuffled_rows(spark, search) < N_ROWS / 2
     assert_same_rows(found, [(1, "service", "S1")])
+
+
+def test_net_changes_shuffle_only_the_last_value_of_a_param(spark, store_of, cases):
+    for n in range(1, 11):
+        cases.batch(n, ("calls", "north", str(n + 10)))
+    load, rows = load_pending(store_of(cases.tables), LoadOptions(commit=False)), []
+    changes = load_reports.net_param_changes(load)
+    assert shuffled_rows(spark, lambda: rows.extend(changes.collect())) == 2
+    assert_same_rows(rows, [(1, 4, tier, 1, DRAFT_VALUE, 20.0) for tier in (1, 2)])
