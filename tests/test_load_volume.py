@@ -154,3 +154,16 @@ def test_net_changes_shuffle_only_the_last_value_of_a_param(spark, store_of, cas
     changes = load_reports.net_param_changes(load)
     assert shuffled_rows(spark, lambda: rows.extend(changes.collect())) == 2
     assert_same_rows(rows, [(1, 4, tier, 1, DRAFT_VALUE, 20.0) for tier in (1, 2)])
+
+
+def test_a_preview_does_not_shuffle_the_lines_that_stay(spark, store_of, cases):
+    cases.batch(1, ("calls", "unknown", "0.5"))
+    cases.batch(2, *(("calls", str(n), "1") for n in range(N_ROWS)), status=100)
+    store, rows = store_of(cases.tables), []
+    load = load_pending(store, LoadOptions(commit=False))
+
+    def preview():
+        rows.extend(load_reports.preview_changes(store.tables(), load)["price_lines"].collect())
+
+    assert shuffled_rows(spark, preview) < N_ROWS / 2
+    assert [(row.key.batch_id, row.old.status, row.new.status) for row in rows] == [(1, None, 10)]
