@@ -6,6 +6,7 @@ from ratebook import LoadOptions, load_pending
 from ratebook.operators import publishing, routing, scope
 from ratebook.operators.price_spans import price_spans
 from ratebook.plans import load_reports
+from ratebook.plans.load import requeue_rejected
 from ratebook.plans.publish import stored_entry_elements
 from ratebook.schemas import LINE_KEY
 from ratebook.sources.changes import Changes, Upsert
@@ -167,3 +168,12 @@ def test_a_preview_does_not_shuffle_the_lines_that_stay(spark, store_of, cases):
 
     assert shuffled_rows(spark, preview) < N_ROWS / 2
     assert [(row.key.batch_id, row.old.status, row.new.status) for row in rows] == [(1, None, 10)]
+
+
+def test_a_retry_does_not_shuffle_the_mapping_of_other_names(spark, store_of, cases):
+    cases.batch(1, ("calls", "north", "0.5"), status=10)
+    for n in range(N_ROWS):
+        cases.map("calls", str(n), 2)
+    store = store_of(cases.tables)
+    assert shuffled_rows(spark, lambda: requeue_rejected(store)) < N_ROWS / 2
+    assert_same_rows(store.read("publications"), [(1, 1, 2)])
