@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratebook import LoadOptions, load_pending
+from ratebook import LoadOptions, apply_batches, load_pending
 from ratebook.operators import publishing, routing, scope
 from ratebook.operators.price_spans import price_spans
 from ratebook.plans import load_reports
@@ -177,3 +177,15 @@ def test_a_retry_does_not_shuffle_the_mapping_of_other_names(spark, store_of, ca
     store = store_of(cases.tables)
     assert shuffled_rows(spark, lambda: requeue_rejected(store)) < N_ROWS / 2
     assert_same_rows(store.read("publications"), [(1, 1, 2)])
+
+
+def test_applying_a_batch_shuffles_neither_other_cards_nor_old_versions(spark, store_of, cases):
+    cases.batch(1, ("calls", "north", "0.5"), status=2)
+    cases.add("card_versions", card_id=1, card_version=2)
+    cases.entry(1, 2, "North", 1.0)
+    for n in range(N_ROWS):
+        cases.add("card_entries", entry_id=100 + n, card_id=1, card_version=1)
+        cases.add("card_zones", card_id=n, card_version=0, zone_id=1)
+    store = store_of(cases.tables)
+    assert shuffled_rows(spark, lambda: apply_batches(store)) < N_ROWS / 2
+    assert_same_rows(store.read("card_zones").where("card_version = 3").select("card_id"), [(1,)])
